@@ -97,18 +97,15 @@ def rolling_form(fact: DataFrame, n: int = 5) -> DataFrame:
     if n < 2:
         raise ValueError("a moving average needs at least two maps")
     scores = fact.select("fk_player", *PLAY_ORDER, "fantasy_score")
-    careers = (
-        OrderedGroups.of(scores, ["fk_player"], PLAY_ORDER)
-        .with_previous("fantasy_score", n - 1)
-        .with_running_sums(map_seq=F.lit(1))
-    )
+    careers = OrderedGroups.of(scores, ["fk_player"], PLAY_ORDER)
+    history = careers.with_history("fantasy_score", n - 1).rows()
     frame = [F.col("fantasy_score"), *(F.col("previous")[back] for back in range(n - 1))]
     points = sum(F.coalesce(score, F.lit(0.0)) for score in frame)
     n_scored = sum(score.isNotNull().cast("int") for score in frame)
-    return careers.rows().select(
+    return history.select(
         "pms_id",
         "fk_player",
-        "map_seq",
+        F.col("position").alias("map_seq"),
         "fantasy_score",
         F.try_divide(points, n_scored).alias("rolling_avg"),
         (frame[0] - frame[1]).alias("score_change"),

@@ -4,6 +4,7 @@ Spark first removes every candidate that provably cannot be needed, which leaves
 most two candidates per role and price. An exact knapsack then runs on what is left.
 """
 
+import heapq
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -56,9 +57,9 @@ def best_lineups(
     offers: DataFrame, budget: float = BUDGET, formation: Mapping[str, int] = FORMATION
 ) -> DataFrame:
     """For each week that has one, the cheapest of the highest-scoring line-ups of ``offers``."""
-    weeks = _contenders(offers, budget, formation).groupBy(*WEEK)
+    contenders = _contenders(offers, budget, formation)
     return apply_per_group(
-        weeks, _solve_week, _RESULT_SCHEMA, budget=budget, formation=dict(formation)
+        contenders, WEEK, _solve_week, _RESULT_SCHEMA, budget=budget, formation=dict(formation)
     )
 
 
@@ -88,29 +89,31 @@ def _contenders(offers: DataFrame, budget: float, formation: Mapping[str, int])
 
 
 def _solve_week(week: pd.DataFrame, budget: float, formation: dict[str, int]) -> pd.DataFrame:
+    cheapest_first = sorted(
+        zip(*(week[column].tolist() for column in ("role", "price", "points", "fk_player")))
+    )
     lineups = _Frontier(np.zeros(1), np.zeros(1), np.empty((1, 0), dtype=np.int64))
     for role, seats in formation.items():
-        lineups = _fill_role(lineups, week[week["role"] == role], seats, budget)
-    best = slice(-1, None)
-    return pd.DataFrame(
-        {
-            "stage_id": week["stage_id"].iloc[0],
-            "week_number": week["week_number"].iloc[0],
-            "best_points": lineups.points[best],
-            "lineup_price": lineups.cost[best],
-            "player_ids": pd.Series(list(np.sort(lineups.members[best])), dtype=object),
-        }
-    )
+        offers = [offer for offered_role, *offer in cheapest_first if offered_role == role]
+        lineups = _fill_role(lineups, offers, seats, budget)
+    if not len(lineups.cost):
+        return pd.DataFrame()
+    best = (lineups.points[-1], lineups.cost[-1], np.sort(lineups.members[-1]))
+    return pd.DataFrame([(week["stage_id"].iat[0], week["week_number"].iat[0], *best)])
 
 
-def _fill_role(start: _Frontier, players: pd.DataFrame, seats: int, budget: float) -> _Frontier:
-    """Extend the line-ups by ``seats`` different players, offering one player at a time."""
+def _fill_role(start: _Frontier, offers: list[list], seats: int, budget: float) -> _Frontier:
+    """Extend the line-ups by ``seats`` different players, who are offered by rising price."""
     size = start.members.shape[1]
     filled = [start] + [
         _Frontier(np.empty(0), np.empty(0), np.empty((0, size + seat), dtype=np.int64))
         for seat in range(1, seats + 1)
     ]
-    for player, price, points in zip(players["fk_player"], players["price"], players["points"]):
+    best_so_far = [-np.inf] * seats
+    for price, points, player in offers:
+        if not points > best_so_far[0]:
+            continue
+        heapq.heapreplace(best_so_far, points)
         for seat in range(seats, 0, -1):
             smaller, known = filled[seat - 1], filled[seat]
             joined = np.column_stack([smaller.members, np.full(len(smaller.cost), player)])

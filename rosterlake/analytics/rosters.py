@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from rosterlake.operators.ordering import OrderedGroups
 from rosterlake.star.schemas import PLAY_ORDER
 
-_SHARES = {"elimination_share": "eliminations", "damage_share": "damage", "healing_share": "healing"}
+_SHARES = {
+    "elimination_share": "eliminations",
+    "damage_share": "damage",
+    "healing_share": "healing",
+}
 
 
 def team_stints(fact: DataFrame) -> DataFrame:
@@ -16,7 +20,7 @@ def team_stints(fact: DataFrame) -> DataFrame:
     opens_stint = ~team_before.eqNullSafe(F.col("fk_team"))
     careers = (
         OrderedGroups.of(appearances, ["fk_player"], PLAY_ORDER)
-        .with_previous("fk_team", 1)
+        .with_history("fk_team", 1)
         .with_running_sums(stint_number=opens_stint.cast("long"))
     )
     return (

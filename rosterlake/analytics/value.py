@@ -16,7 +16,8 @@ def weekly_values(fact: DataFrame, price_feed: DataFrame, players: DataFrame) ->
         players.selectExpr("id AS fk_player"), "fk_player", "left_semi"
     )
     rating = F.try_divide("total_score", "price").alias("value_rating")
-    return weekly_scores(fact).join(prices, key, "left").select(*key, "total_score", "price", rating)
+    priced = weekly_scores(fact).join(prices, key, "left")
+    return priced.select(*key, "total_score", "price", rating)
 
 
 def value_rating(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> DataFrame:

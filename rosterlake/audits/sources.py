@@ -86,18 +86,26 @@ def match_results(league: League) -> DataFrame:
 
 def counter_outliers(stats: DataFrame, factor: int = 3) -> DataFrame:
     """Counter values that are negative or above ``factor`` times their role's 99th percentile."""
-    group = ["role", "counter_name"]
-    values = stats.withColumnRenamed("id", "pms_id").unpivot(
-        ["pms_id", "role"], list(SOURCE_COUNTERS), "counter_name", "counter_value"
-    )
+    values = stats.select("role", F.posexplode(F.array(*SOURCE_COUNTERS)).alias("counter", "value"))
     limits = materialize(
-        distribution(values, group, "counter_value")
-        .groupBy(*group)
-        .agg(percentile_value("counter_value", 99).alias("p99"))
+        distribution(values, ["role", "counter"], "value")
+        .groupBy("role")
+        .pivot("counter", list(range(len(SOURCE_COUNTERS))))
+        .agg(percentile_value("value", 99))
+        .toDF("role", *(f"p99_{name}" for name in SOURCE_COUNTERS))
     )
-    value = F.col("counter_value")
+
+    def if_outlying(name: str) -> Column:
+        value, p99 = F.col(name), F.col(f"p99_{name}")
+        finding = F.struct(
+            F.lit(name).alias("counter_name"), value.alias("counter_value"), p99.alias("p99")
+        )
+        return F.when((value < 0) | (value > F.try_multiply(p99, F.lit(factor))), finding)
+
+    findings = [if_outlying(name) for name in SOURCE_COUNTERS]
     return (
-        join_null_safe(values, broadcast_if_small(limits), group, "inner")
-        .where((value < 0) | (value > F.try_multiply("p99", F.lit(factor))))
+        join_null_safe(stats, broadcast_if_small(limits), ["role"], "inner")
+        .where(F.coalesce(*findings).isNotNull())
+        .select(F.col("id").alias("pms_id"), "role", F.inline(F.array_compact(F.array(*findings))))
         .select("pms_id", "counter_name", "role", "counter_value", "p99")
     )

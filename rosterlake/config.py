@@ -1,6 +1,7 @@
 """The league's fixed vocabulary and the options that jobs share."""
 
 from dataclasses import dataclass
+from datetime import date
 
 # Regions the fantasy game covers, with their keys in dim_region.
 REGION_KEYS = {"NA": 1, "EMEA": 2, "korea": 3}
@@ -14,6 +15,9 @@ UNSCORED_PHASE_TYPES = ("groups", "other")
 
 ROLES = ("TANK", "DAMAGE", "SUPPORT")
 
+# Unless told otherwise, models learn from what came before this day and predict what follows.
+TRAINING_CUTOFF = date(2025, 10, 1)
+
 
 @dataclass(frozen=True)
 class Scope:

@@ -1,8 +1,11 @@
-"""Player skill apart from the schedule: a score is the mean plus a player and an opponent effect."""
+"""Skill apart from schedule: a score is the mean, plus a player's and an opponent's effect."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import with_group_aggregates
 from rosterlake.operators.linear import solve_symmetric
 from rosterlake.storage import Scratch, materialize
 
@@ -12,44 +15,49 @@ def opponent_adjusted_scores(
 ) -> DataFrame:
     """What each player would score against an average opponent, within ``tolerance`` points.
 
-    All effects are fitted together by ridge regression. Each is pulled toward zero as if it had
-    ``shrinkage`` more maps of exactly average play.
+    All effects are fitted together by ridge regression: each is pulled toward zero as if it had
+    ``shrinkage`` more maps of exactly average play. A player's effect follows directly from the
+    opponents', so only the far fewer opponents are solved for.
     """
     if shrinkage <= 0:
         raise ValueError("shrinkage must be positive")
     with Scratch(fact.sparkSession) as scratch:
         meetings = scratch.store(
             fact.where("fk_opponent IS NOT NULL AND fantasy_score IS NOT NULL")
-            .groupBy("fk_player", "fk_opponent")
-            .agg(F.count("*").alias("weight"), F.sum("fantasy_score").alias("points"))
-        )
-        mean = meetings.agg(F.sum("points") / F.sum("weight")).first()[0] or 0.0
-        player, opponent = _effect_of("fk_player"), _effect_of("fk_opponent")
-        directions = F.array(
-            F.struct(player.alias("unknown"), opponent.alias("other")),
-            F.struct(opponent.alias("unknown"), player.alias("other")),
+            .groupBy("fk_player", F.col("fk_opponent").alias("unknown"))
+            .agg(F.count("*").alias("maps"), F.sum("fantasy_score").alias("points"))
         )
-        couplings = meetings.select(F.inline(directions), "weight", "points")
-        maps = F.sum("weight")
-        equations = materialize(
-            couplings.groupBy("unknown").agg(
-                maps.alias("maps"),
-                (maps + float(shrinkage)).alias("diagonal"),
-                (F.sum("points") - mean * maps).alias("target"),
+        mean = meetings.agg(F.sum("points") / F.sum("maps")).first()[0] or 0.0
+        maps = F.col("maps")
+        surplus, weight = F.col("points") - mean * maps, F.sum(maps) + float(shrinkage)
+        meetings = scratch.store(
+            with_group_aggregates(
+                meetings,
+                ["fk_player"],
+                weight.alias("player_weight"),
+                (F.sum(surplus) / weight).alias("unadjusted"),
             )
         )
+        equations = meetings.groupBy("unknown").agg(
+            weight.alias("diagonal"), F.sum(surplus - maps * F.col("unadjusted")).alias("target")
+        )
         # The system is diagonally dominant by the shrinkage, which bounds the error of a solution.
-        effects = solve_symmetric(equations, couplings, tolerance * shrinkage)
-    return (
-        equations.where("unknown.of_player")
-        .join(effects, "unknown")
-        .select(
-            F.col("unknown.id").alias("fk_player"),
-            "maps",
-            (mean + F.col("value")).alias("adjusted_score"),
+        opponents = solve_symmetric(
+            materialize(equations), partial(_through_players, meetings), tolerance * shrinkage
+        )
+        effect = F.sum(surplus - maps * F.col("value")) / weight
+        return materialize(
+            meetings.join(opponents, "unknown")
+            .groupBy("fk_player")
+            .agg(F.sum(maps).alias("maps"), (mean + effect).alias("adjusted_score"))
         )
-    )
 
 
-def _effect_of(key: str) -> Column:
-    return F.struct(F.lit(key == "fk_player").alias("of_player"), F.col(key).alias("id"))
+def _through_players(meetings: DataFrame, opponents: DataFrame) -> DataFrame:
+    """How the opponents' effects shift the players', and how that comes back to the opponents."""
+    shifts = (
+        meetings.join(opponents, "unknown")
+        .groupBy("fk_player")
+        .agg(F.expr("-sum(maps * value / player_weight) AS shift"))
+    )
+    return meetings.join(shifts, "fk_player").selectExpr("unknown", "maps * shift AS product")

@@ -78,8 +78,8 @@ def _play(leg: DataFrame, k_factor: float, standing: DataFrame | None = None) ->
             entering = F.coalesce("rating_after", entering)
         leg = leg.withColumn(f"{side}_entering", entering).drop("rating_after")
     schema = ", ".join(f"{name} {kind}" for name, kind in _HISTORY_TYPES.items())
-    tournaments = leg.drop("scheduled_start").groupBy("tournament_id")
-    return apply_per_group(tournaments, _replay, schema, k_factor=k_factor)
+    results = leg.drop("scheduled_start")
+    return apply_per_group(results, ["tournament_id"], _replay, schema, k_factor=k_factor)
 
 
 def _replay(leg: pd.DataFrame, k_factor: float) -> pd.DataFrame:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.config import TRAINING_CUTOFF
 from rosterlake.functions.results import is_finite
 from rosterlake.functions.weeks import midnight
 from rosterlake.models.fitting import clipped, fit_chance, fit_linear
@@ -18,8 +19,6 @@ from rosterlake.star.prices import holding_prices
 from rosterlake.star.schemas import WEEK
 from rosterlake.storage import materialize
 
-TRAINING_CUTOFF = date(2025, 10, 1)
-
 # No fair price is lower than this.
 LOWEST_PRICE = 0.5
 
@@ -53,7 +52,9 @@ def score_forecast(fact: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame
     )
 
 
-def fair_prices(fact: DataFrame, price_feed: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def fair_prices(
+    fact: DataFrame, price_feed: DataFrame, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Prices published from the cutoff on, beside what such form used to cost.
 
     A ``price`` below the ``fair_price`` is a bargain. Players without any earlier score have none.

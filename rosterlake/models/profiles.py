@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import with_group_aggregates
 from rosterlake.operators.neighbors import nearest_neighbors
-from rosterlake.operators.ranking import distribution, median_value
+from rosterlake.operators.ranking import group_medians
 from rosterlake.star.schemas import COUNTERS
 from rosterlake.storage import materialize
 
@@ -18,18 +18,8 @@ MIN_MAPS = 10
 
 def median_profiles(fact: DataFrame, group: Sequence[str], min_maps: int = MIN_MAPS) -> DataFrame:
     """``maps`` and the exact median of each counter, over rows that have all six counters."""
-    values = fact.dropna(subset=list(COUNTERS)).unpivot(
-        list(group), list(COUNTERS), "counter", "value"
-    )
-    medians = (
-        distribution(values, [*group, "counter"], "value")
-        .where(F.col("group_size") >= min_maps)
-        .groupBy(*group, F.col("group_size").alias("maps"), "counter")
-        .agg(median_value("value").alias("median"))
-    )
-    return medians.groupBy(*group, "maps").agg(
-        *(F.max(F.when(F.col("counter") == name, F.col("median"))).alias(name) for name in COUNTERS)
-    )
+    medians = group_medians(fact.dropna(subset=list(COUNTERS)), group, COUNTERS)
+    return medians.withColumnRenamed("group_size", "maps").where(F.col("maps") >= min_maps)
 
 
 def similar_players(fact: DataFrame, k: int = 5, min_maps: int = MIN_MAPS) -> DataFrame:

@@ -1,15 +1,29 @@
-"""A player's role as told by the counters of a stat row, with Gaussian naive Bayes."""
+"""A player's role as told by the counters of a stat row, by quadratic discriminant analysis.
+
+A long map raises all counters together, so a role shows in their proportions rather than their
+sizes. A bell curve with full covariance over the logarithms captures just that.
+"""
 
 import math
 from datetime import date
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rosterlake.config import ROLES
+from rosterlake.config import ROLES, TRAINING_CUTOFF
 from rosterlake.functions.weeks import midnight
-from rosterlake.models.forecasts import TRAINING_CUTOFF
-from rosterlake.sources.schemas import SOURCE_COUNTERS
+
+# The amount of each counter below which differences are noise.
+_UNITS = {
+    "eliminations": 1,
+    "assists": 1,
+    "deaths": 1,
+    "damage_dealt": 100,
+    "healing_done": 100,
+    "damage_mitigated": 100,
+}
 
 # Added to every variance, so that a counter that never varied cannot rule a role out.
 _VARIANCE_FLOOR = 0.01
@@ -20,31 +34,40 @@ def impute_roles(stats: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
 
     Rows that lack a counter are left out. Training is a single aggregation.
     """
-    counted = stats.dropna(subset=list(SOURCE_COUNTERS))
+    logarithms = stats.dropna(subset=list(_UNITS)).withColumns(
+        {name: F.log1p(F.abs(F.col(name) / unit)) for name, unit in _UNITS.items()}
+    )
     labelled_early = F.col("role").isin(*ROLES) & (F.col("match_start_date") < midnight(cutoff))
-    magnitudes = [F.log1p(F.abs(F.col(name).cast("double"))) for name in SOURCE_COUNTERS]
-    profiles = (
-        counted.where(labelled_early)
+    products = [F.expr(f"avg({a} * {b})") for a, b in combinations_with_replacement(_UNITS, 2)]
+    moments = (
+        logarithms.where(labelled_early)
         .groupBy("role")
         .agg(
             F.count("*").alias("n_rows"),
-            F.array(*map(F.avg, magnitudes)).alias("means"),
-            F.array(*map(F.var_pop, magnitudes)).alias("variances"),
+            F.array(*map(F.avg, _UNITS)).alias("means"),
+            F.array(*products).alias("products"),
         )
     )
     evidence = dict.fromkeys(ROLES, F.lit(-math.inf))
-    evidence |= {row.role: _log_evidence(row, magnitudes) for row in profiles.collect()}
+    evidence |= {row.role: _log_evidence(row) for row in moments.collect()}
     likeliest = F.greatest(
         *(F.struct(evidence[role].alias("evidence"), F.lit(role).alias("role")) for role in ROLES)
     )
-    return counted.where(~labelled_early.eqNullSafe(True)).select(
+    return logarithms.where(~labelled_early.eqNullSafe(True)).select(
         F.col("id").alias("pms_id"), "role", likeliest["role"].alias("predicted_role")
     )
 
 
-def _log_evidence(profile: Row, magnitudes: list[Column]) -> Column:
-    evidence = F.lit(math.log(profile.n_rows))
-    for magnitude, mean, variance in zip(magnitudes, profile.means, profile.variances):
-        spread = variance + _VARIANCE_FLOOR
-        evidence -= ((magnitude - mean) * (magnitude - mean) / spread + math.log(spread)) / 2
+def _log_evidence(moments: Row) -> Column:
+    """The log of a role's frequency times its density at the row, up to a common constant."""
+    products = np.zeros((len(_UNITS), len(_UNITS)))
+    upper = np.triu_indices_from(products)
+    products[upper] = products.T[upper] = moments.products
+    covariance = products - np.outer(moments.means, moments.means)
+    root = np.linalg.cholesky(covariance + _VARIANCE_FLOOR * np.eye(len(_UNITS)))
+    evidence = F.lit(math.log(moments.n_rows / root.diagonal().prod()))
+    for weights in np.linalg.inv(root):
+        terms = (f"{weight:.17e} * {name}" for name, weight in zip(_UNITS, weights))
+        deviation = F.expr(" + ".join(terms)) - float(weights @ moments.means)
+        evidence -= deviation * deviation / 2
     return evidence

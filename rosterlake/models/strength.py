@@ -1,5 +1,7 @@
 """Team strength that allows for the schedule, and the groups within which it is comparable."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +57,18 @@ def _balanced_ratings(pairs: DataFrame, tolerance: float, scratch: Scratch) -> D
         if squares >= best:
             length /= 2
             continue
-        step = solve_symmetric(teams, couplings, max(worst * _STEP_ACCURACY, tolerance / 2))
-        search = scratch.store(teams.selectExpr("unknown", "rating AS origin").join(step, "unknown"))
-        length, best = 1.0, squares
+        accuracy = max(worst * _STEP_ACCURACY, tolerance / 2)
+        step = solve_symmetric(teams, partial(_coupled, couplings), accuracy)
+        origin = teams.selectExpr("unknown", "rating AS origin")
+        search, length, best = scratch.store(origin.join(step, "unknown")), 1.0, squares
     raise NotConverged(f"strengths not within {tolerance} after {_MAX_NEWTON_STEPS} steps")
 
 
+def _coupled(couplings: DataFrame, vector: DataFrame) -> DataFrame:
+    others = vector.withColumnRenamed("unknown", "other")
+    return couplings.join(others, "other").selectExpr("unknown", "weight * value AS product")
+
+
 def _linearize(
     pairs: DataFrame, ratings: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,7 @@
 """Solving a sparse linear system whose unknowns are too many for one machine."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -11,72 +13,65 @@ _BYTES_PER_UNKNOWN = 80
 
 
 class NotConverged(RuntimeError):
-    """An iterative method used up its iterations before reaching the requested accuracy."""
+    """An iterative method could not reach the requested accuracy."""
 
 
 def solve_symmetric(
-    equations: DataFrame, couplings: DataFrame, tolerance: float, max_iterations: int = 1000
+    equations: DataFrame,
+    couple: Callable[[DataFrame], DataFrame],
+    tolerance: float,
+    max_iterations: int = 1000,
 ) -> DataFrame:
-    """Solve a symmetric positive definite system; return each ``unknown`` and its ``value``.
+    """Solve (D + C) x = b for a positive definite matrix; return each ``unknown``'s ``value``.
 
-    ``equations`` has a row per ``unknown`` with its ``diagonal`` entry and right-hand ``target``.
-    ``couplings`` has the other entries as ``unknown``, ``other`` and ``weight``, in both
-    directions. Both are read repeatedly and should be stored. No equation of the result is off by
-    more than ``tolerance``.
+    ``equations`` has a row per ``unknown`` with its ``diagonal`` entry of D and its ``target`` in
+    b. ``couple`` multiplies by the symmetric C: from rows of ``unknown`` and ``value`` it makes
+    rows of ``unknown`` and ``product``, which need not be summed yet. No equation of the result
+    is off by more than ``tolerance``.
 
-    This is the conjugate gradient method with diagonal scaling, in the form of Chronopoulos and
-    Gear (1989), which needs one join and one aggregation per iteration. Only three sums leave the
-    cluster each time. Unlike simple relaxation, it is hardly slowed by a few very heavy unknowns.
+    This is the conjugate gradient method scaled by D, in the form of Chronopoulos and Gear (1989)
+    that needs one pass per iteration. Only three sums leave the cluster each time. Unlike simple
+    relaxation, it is hardly slowed by a few very heavy unknowns.
     """
-    n_unknowns = equations.count()
+    size_bytes = equations.count() * _BYTES_PER_UNKNOWN
     state = equations.selectExpr(
         "unknown", "diagonal", "0D AS value", "target AS residual", "0D AS heading", "0D AS effect"
     )
-    if not n_unknowns:
+    if not size_bytes:
         return state.select("unknown", "value")
+    totals = [F.sum(name).alias(name) for name in (*state.columns[1:], "product")]
+    measures = [
+        F.expr("sum(residual * residual / diagonal) AS size"),
+        F.expr("sum(residual * product / diagonal) AS curvature"),
+        F.expr("max(abs(residual)) AS worst"),
+    ]
     previous_size, length = float("inf"), 1.0
     for _ in range(max_iterations):
-        state, sums = _multiply(state, couplings, n_unknowns)
+        scaled = state.selectExpr("unknown", "residual / diagonal AS value")
+        own = state.selectExpr("*", "residual AS product")
+        products = stack([own, couple(broadcast_if_small(scaled, size_bytes))])
+        observed = Observation()
+        state = materialize(products.groupBy("unknown").agg(*totals).observe(observed, *measures))
+        sums = observed.get
         if sums["worst"] <= tolerance:
             return state.select("unknown", "value")
         if not sums["curvature"] > 0:
             raise NotConverged("the system is not positive definite, or holds a non-finite number")
         inertia = sums["size"] / previous_size
         length = sums["size"] / (sums["curvature"] - inertia * sums["size"] / length)
-        previous_size = sums["size"]
-        heading = F.col("residual") / F.col("diagonal") + inertia * F.col("heading")
-        effect = F.col("product") + inertia * F.col("effect")
-        state = state.select(
-            "unknown",
-            "diagonal",
-            (F.col("value") + length * heading).alias("value"),
-            (F.col("residual") - length * effect).alias("residual"),
-            heading.alias("heading"),
-            effect.alias("effect"),
-        )
+        state, previous_size = _advanced(state, inertia, length), sums["size"]
     raise NotConverged(f"no solution within {tolerance} after {max_iterations} iterations")
 
 
-def _multiply(
-    state: DataFrame, couplings: DataFrame, n_unknowns: int
-) -> tuple[DataFrame, dict[str, float]]:
-    """Add ``product``, the matrix times the scaled residual, and sum up while checkpointing."""
-    scaled = F.col("residual") / F.col("diagonal")
-    senders = state.select(F.col("unknown").alias("other"), scaled.alias("scaled"))
-    received = couplings.join(
-        broadcast_if_small(senders, n_unknowns * _BYTES_PER_UNKNOWN), "other"
-    ).selectExpr("unknown", "weight * scaled AS product")
-    own = state.withColumn("product", F.col("residual"))
-    sums = Observation()
-    multiplied = (
-        stack([own, received])
-        .groupBy("unknown")
-        .agg(*(F.sum(name).alias(name) for name in own.columns if name != "unknown"))
-        .observe(
-            sums,
-            F.sum(scaled * F.col("residual")).alias("size"),
-            F.sum(scaled * F.col("product")).alias("curvature"),
-            F.max(F.abs("residual")).alias("worst"),
-        )
+def _advanced(state: DataFrame, inertia: float, length: float) -> DataFrame:
+    """Turn the ``heading``, whose product with the matrix is the ``effect``, and step along it."""
+    heading = f"(residual / diagonal + {inertia!r}D * heading)"
+    effect = f"(product + {inertia!r}D * effect)"
+    return state.selectExpr(
+        "unknown",
+        "diagonal",
+        f"value + {length!r}D * {heading} AS value",
+        f"residual - {length!r}D * {effect} AS residual",
+        f"{heading} AS heading",
+        f"{effect} AS effect",
     )
-    return materialize(multiplied), sums.get

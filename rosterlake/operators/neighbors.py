@@ -26,7 +26,9 @@ _SLACK = 1 + 1e-9
 _PROBES_PER_BLOCK = 512
 
 
-def nearest_neighbors(points: DataFrame, dimensions: int, k: int, cell_size: int = 1024) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, dimensions: int, k: int, cell_size: int = 1024
+) -> DataFrame:
     """The ``k`` nearest other points of the same group, by Euclidean distance and then by id.
 
     ``points`` has ``group``, ``id`` and a finite ``vector``, none of them null. The result has
@@ -155,7 +157,7 @@ def _search(probes: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
     )
     group_type = sites.schema["group"].dataType.simpleString()
     schema = f"group {group_type}, probe bigint, place bigint, neighbor_id bigint, distance double"
-    return apply_per_group(both.groupBy(*_CELL), _search_cell, schema, wanted=wanted)
+    return apply_per_group(both, _CELL, _search_cell, schema, wanted=wanted)
 
 
 def _search_cell(cell: pd.DataFrame, wanted: int) -> pd.DataFrame:

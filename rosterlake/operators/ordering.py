@@ -51,14 +51,19 @@ def with_dense_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> Dat
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), "id": F.monotonically_increasing_id()})
     )
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    slices = range(max(sizes, default=0))
-    first_ids = accumulate((sizes.get(index, 0) for index in slices), initial=after + 1)
+    n_slices = _count_slices(sliced)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if n_slices > 1 else {}
+    first_ids = accumulate((sizes.get(index, 0) for index in range(n_slices)), initial=after + 1)
     first_id = F.lit(list(first_ids)).cast("array<bigint>")[F.col(_SLICE)]
     offset = F.col("id").bitwiseAND(_OFFSET_MASK)
     return sliced.select((first_id + offset).alias("id"), *rows.columns)
 
 
+def _count_slices(sliced: DataFrame) -> int:
+    """Adaptive execution leaves small data in a single slice, and then nothing is carried over."""
+    return sliced.rdd.getNumPartitions()
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows in ascending order, nulls first, cut into slices of about equal size.
@@ -69,14 +74,17 @@ class OrderedGroups:
     """
 
     sliced: DataFrame
+    n_slices: int
     group: tuple[str, ...]
     order: tuple[str, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
         """Slice ``rows``. The boundaries are sampled, so a checkpoint pins them against retries."""
-        sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), tuple(group), tuple(order))
+        sliced = materialize(
+            rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+        )
+        return cls(sliced, _count_slices(sliced), tuple(group), tuple(order))
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -84,61 +92,82 @@ class OrderedGroups:
 
     def with_running_sums(self, **terms: Column) -> Self:
         """Sum each non-null term up to and including the row, and as ``<name>_total`` in all."""
-        earlier = self._slices.rowsBetween(Window.unboundedPreceding, -1)
-        every = self._slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        carried = (
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {name: F.sum(term).over(so_far) for name, term in terms.items()}
+        sums |= {f"{name}_total": F.sum(term).over(whole) for name, term in terms.items()}
+        if self.n_slices <= 1:
+            return self._adding(sums)
+        for name in terms:
+            sums[name] += F.coalesce(f"_before_{name}", F.lit(0))
+            sums[f"{name}_total"] = F.coalesce(f"_all_{name}", sums[f"{name}_total"])
+        return self._adding(sums, self._carried_sums(terms))
+
+    def with_history(self, value: str, depth: int) -> Self:
+        """Add the row's ``position`` from 1, and the ``previous`` values, nearest first.
+
+        ``previous`` always has ``depth`` elements, which are null before the group's first row.
+        """
+        in_slice = self._in_slice
+        place = F.row_number().over(in_slice)
+        lagged = [F.lag(value, back).over(in_slice) for back in range(1, depth + 1)]
+        if self.n_slices <= 1:
+            return self._adding({"position": place.cast("long"), "previous": F.array(*lagged)})
+        previous = [
+            F.when(place > back, lag).otherwise(F.get("_tail", back - place))
+            for back, lag in enumerate(lagged, start=1)
+        ]
+        position = place + F.coalesce("_before", F.lit(0))
+        history = {"position": position, "previous": F.array(*previous)}
+        return self._adding(history, self._carried_history(value, depth))
+
+    @property
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.group, _SLICE).orderBy(*self.order)
+
+    def _carried_sums(self, terms: dict[str, Column]) -> DataFrame:
+        slices = Window.partitionBy(*self.group).orderBy(_SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
             self.sliced.groupBy(*self.group, _SLICE)
             .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
             .select(
                 *self.group,
                 _SLICE,
-                F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms)).alias("_past"),
-                F.struct(*(F.sum(name).over(every).alias(name) for name in terms)).alias("_all"),
-                F.count("*").over(every).alias("_slices"),
+                *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in terms),
+                *(F.sum(name).over(every).alias(f"_all_{name}") for name in terms),
+                F.count("*").over(every).alias("_n_slices"),
             )
-            .where(F.col("_slices") > 1)
+            .where("_n_slices > 1")
         )
-        sums = {}
-        for name, term in terms.items():
-            sums[name] = F.sum(term).over(so_far) + F.coalesce(f"_past.{name}", F.lit(0))
-            sums[f"{name}_total"] = F.coalesce(f"_all.{name}", F.sum(term).over(whole))
-        return self._continued(carried, sums)
-
-    def with_previous(self, value: str, depth: int) -> Self:
-        """Add ``previous``: the values of the ``depth`` rows before, nearest first, null-padded."""
+
+    def _carried_history(self, value: str, depth: int) -> DataFrame:
         tails = top_rows(self.sliced, [_SLICE], latest_first(self.group + self.order), depth)
-        tail = F.when(F.col("place").isNotNull(), F.struct("place", value))
-        nearest = Window.partitionBy(*self.group).orderBy(F.desc(_SLICE)).rowsBetween(1, depth)
-        carried = (
-            stack([tails, self.sliced.select(*self.group, _SLICE).distinct()])
+        sizes = self.sliced.groupBy(*self.group, _SLICE).agg(F.count("*").alias("_size"))
+        tail = F.collect_list(F.when(F.isnotnull("place"), F.struct("place", value)))
+        slices = Window.partitionBy(*self.group).orderBy(_SLICE)
+        nearest = slices.rowsBetween(-depth, -1)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            stack([tails, sizes])
             .groupBy(*self.group, _SLICE)
-            .agg(F.sort_array(F.collect_list(tail))[value].alias("_tail"))
-            .withColumn("_tail", F.flatten(F.collect_list("_tail").over(nearest)))
-            .where(F.size("_tail") > 0)
-        )
-        place = F.row_number().over(self._in_slice)
-        previous = [
-            F.when(place > back, F.lag(value, back).over(self._in_slice)).otherwise(
-                F.get("_tail", back - place)
+            .agg(F.sort_array(tail)[value].alias("_tail"), F.sum("_size").alias("_size"))
+            .select(
+                *self.group,
+                _SLICE,
+                F.flatten(F.reverse(F.collect_list("_tail").over(nearest))).alias("_tail"),
+                F.sum("_size").over(earlier).alias("_before"),
             )
-            for back in range(1, depth + 1)
-        ]
-        return self._continued(carried, {"previous": F.array(*previous)})
-
-    @property
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.group).orderBy(_SLICE)
-
-    @property
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, _SLICE).orderBy(*self.order)
+            .where("_before > 0")
+        )
 
-    def _continued(self, carried: DataFrame, columns: dict[str, Column]) -> Self:
-        joined = join_null_safe(self.sliced, F.broadcast(carried), [*self.group, _SLICE], "left")
+    def _adding(self, columns: dict[str, Column], carried: DataFrame | None = None) -> Self:
+        rows = self.sliced
+        if carried is not None:
+            rows = join_null_safe(rows, F.broadcast(carried), [*self.group, _SLICE], "left")
         added = [column.alias(name) for name, column in columns.items()]
-        return replace(self, sliced=joined.select(*self.sliced.columns, *added))
+        return replace(self, sliced=rows.select(*self.sliced.columns, *added))
 
 
 def with_earlier_sums(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.ordering import OrderedGroups
 from rosterlake.storage import materialize
 
@@ -67,7 +67,40 @@ def percentile_value(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("at_or_below") * 100 >= F.col("group_size") * percent, F.col(value)))
 
 
-def median_value(value: str) -> Column:
-    """Aggregate over a ``distribution``: the middle value, or the midpoint of the middle two."""
-    upper = F.min(F.when(F.col("at_or_below") * 2 > F.col("group_size"), F.col(value)))
-    return percentile_value(value, 50) / 2 + upper / 2
+def group_medians(
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str], most_sorted: int = 10_000
+) -> DataFrame:
+    """Each group's ``group_size`` and the exact median of each of its non-null ``columns``.
+
+    Groups are counted first. Those of at most ``most_sorted`` rows are sorted as they are, which
+    takes a single shuffle for all columns. Larger ones go through their ``distribution``.
+    """
+    rows = materialize(rows.select(*group, *columns))
+    large = materialize(rows.groupBy(*group).count().where(F.col("count") > most_sorted))
+    if large.isEmpty():
+        return _medians_by_sorting(rows, group, columns)
+    large = broadcast_if_small(large)
+    return _medians_by_sorting(join_null_safe(rows, large, group, "anti"), group, columns).union(
+        _medians_by_counting(join_null_safe(rows, large, group, "semi"), group, columns)
+    )
+
+
+def _medians_by_sorting(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    sorted_values = [F.sort_array(F.collect_list(name)).alias(name) for name in columns]
+    lower, upper = F.expr("(group_size - 1) DIV 2"), F.expr("group_size DIV 2")
+    medians = [(F.col(name)[lower] / 2 + F.col(name)[upper] / 2).alias(name) for name in columns]
+    groups = rows.groupBy(*group).agg(F.count("*").alias("group_size"), *sorted_values)
+    return groups.select(*group, "group_size", *medians)
+
+
+def _medians_by_counting(
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    values = rows.unpivot(list(group), list(columns), "column", "value")
+    upper = F.min(F.when(F.col("at_or_below") * 2 > F.col("group_size"), F.col("value")))
+    return (
+        distribution(values, [*group, "column"], "value")
+        .groupBy(*group, "group_size")
+        .pivot("column", list(columns))
+        .agg(percentile_value("value", 50) / 2 + upper / 2)
+    )

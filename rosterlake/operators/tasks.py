@@ -1,23 +1,29 @@
 """Running NumPy code on groups whose size the caller has bounded."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 
 def apply_per_group(
-    groups: GroupedData, function: Callable[..., pd.DataFrame], schema: str, **options: object
+    rows: DataFrame,
+    group: Sequence[str],
+    function: Callable[..., pd.DataFrame],
+    schema: str,
+    **options: object,
 ) -> DataFrame:
-    """Call ``function(rows, **options)`` on each group.
+    """Call ``function(group's rows, **options)`` on each group.
 
     The function travels with its tasks, so executors need NumPy and pandas but not this library.
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
-    def on_group(rows: pd.DataFrame) -> pd.DataFrame:
-        return function(rows, **options)
+    def on_group(members: pd.DataFrame) -> pd.DataFrame:
+        return function(members, **options)
 
-    return groups.applyInPandas(on_group, schema)
+    # Adaptive execution merges partitions by their bytes, which understates the work in them.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *group).groupBy(*group).applyInPandas(on_group, schema)

@@ -10,15 +10,15 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def for_each_table(
-    spark: SparkSession, tables: Iterable[str], action: Callable[[str], Result]
+def concurrently(
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
 ) -> dict[str, Result]:
-    """Run ``action`` on all tables at once, so that small ones do not leave the cluster idle.
+    """Run ``action`` for all names at once, so that small tables do not leave the cluster idle.
 
     Every action has ended by the time this returns or raises.
     """
     with ThreadPoolExecutor() as pool:
         running = {
-            table: pool.submit(inheritable_thread_target(spark)(action), table) for table in tables
+            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
         }
-    return {table: outcome.result() for table, outcome in running.items()}
+    return {name: outcome.result() for name, outcome in running.items()}

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.operators.frames import stack
 from rosterlake.operators.joins import broadcast_if_small
-from rosterlake.parallel import for_each_table
+from rosterlake.parallel import concurrently
 from rosterlake.sinks.warehouse import Warehouse, relative_path
 from rosterlake.sources.league import League
 from rosterlake.sources.schemas import SOURCE_SCHEMAS
@@ -63,7 +64,8 @@ class StarPlan:
         """Count the rows of all inputs and outputs, without building the fact."""
         dimensions = static_dimensions(self.spark, self.league)
         frames = {name: self.league[name] for name in SOURCE_SCHEMAS} | dimensions
-        sizes = for_each_table(self.spark, frames, lambda name: frames[name].count())
+        labelled = stack(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
+        sizes = dict.fromkeys(frames, 0) | dict(labelled.groupBy("name").count().collect())
         fates = self._census.groupBy("drop_reason").agg(
             F.sum("n_rows").alias("rows"),
             F.sum(F.when(F.isnull("week_number"), F.col("n_rows")).otherwise(0)).alias("undated"),
@@ -101,7 +103,7 @@ def build_warehouse(
     plan = StarPlan(spark, league, scope)
     tables = plan.tables()
     if dry_run:
-        for_each_table(spark, tables, lambda n: tables[n].write.save(format="noop", mode="append"))
+        concurrently(spark, tables, lambda n: tables[n].write.save(format="noop", mode="append"))
     else:
         Warehouse(spark, output_dir).replace(tables, scope)
     report = plan.report()

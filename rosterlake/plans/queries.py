@@ -73,7 +73,9 @@ def warehouse_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     league = read_checked_league(spark, data_dir)
     warehouse = new_warehouse(spark, league, COMPLETE_MAPS)
-    warehouse.begin_build(StarPlan(spark, league).tables(), DEFAULT_SCOPE)
+    abandoned = StarPlan(spark, league).tables()
+    warehouse.begin_build(DEFAULT_SCOPE)
+    warehouse.write({name: rows for name, rows in abandoned.items() if name != FACT})
     build_warehouse(spark, league, warehouse.folder)
     return inspection.partition_consistency(warehouse)
 

@@ -68,7 +68,7 @@ def refresh_tournaments(
 ) -> None:
     """Bring the lookup dimensions and the given tournaments up to date with ``league``."""
     with warehouse.refreshing():
-        warehouse.write_dimensions(static_dimensions(warehouse.spark, league))
+        warehouse.write(static_dimensions(warehouse.spark, league))
         refresh_fact(warehouse, league, tournament_ids)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from rosterlake.config import DEFAULT_SCOPE, Scope
 from rosterlake.plans.impact import impact_of_logs, only_matches
 from rosterlake.sinks.keyed import KeyedTable
+from rosterlake.sinks.warehouse import WarehouseNotReady
 from rosterlake.sources.league import League
 from rosterlake.star.aggregates import team_matches
 from rosterlake.star.fact import fact_rows
@@ -27,8 +28,8 @@ def build_team_matches(table: KeyedTable, league: League, scope: Scope = DEFAULT
 
 def refresh_team_matches(table: KeyedTable, snapshot: League, scope: Scope = DEFAULT_SCOPE) -> None:
     """Recompute only the matches that the change logs touch, with the scope of the build."""
-    if not table.exists():
-        raise FileNotFoundError("fact_team_match_stats must be built before it is refreshed")
+    if not table.is_loaded():
+        raise WarehouseNotReady("fact_team_match_stats must be built before it is refreshed")
     with Scratch(table.spark) as scratch:
         impact = impact_of_logs(snapshot, scratch)
         touched = scratch.store(impact.touched_matches)

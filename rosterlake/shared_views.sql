@@ -73,7 +73,9 @@ team_results AS (
     SELECT DISTINCT region, fk_team, fk_opponent, match_id, match_win
     FROM fact WHERE fk_team IS NOT NULL
 ),
-win_rates AS (SELECT region, fk_team, avg(match_win::INT) AS win_rate FROM team_results GROUP BY ALL),
+win_rates AS (
+    SELECT region, fk_team, avg(match_win::INT) AS win_rate FROM team_results GROUP BY ALL
+),
 holding_prices AS (
     SELECT person_id AS fk_player, stage_id, week_number, price, published_at
     FROM player_price

@@ -33,10 +33,11 @@ class KeyedTable:
         self.key = list(key)
         self._span = span
         self._table = ParquetTable(spark, path, extended(schema, bucket=BIGINT), ("bucket",))
+        self._loaded_note = f"{self._table.state_folder}/loaded"
 
-    def exists(self) -> bool:
-        """Whether anything has been written to the table yet."""
-        return self._table.exists()
+    def is_loaded(self) -> bool:
+        """Whether an ``overwrite`` has filled the table and run to its end."""
+        return bool(read_note(self.spark, self._loaded_note)) and self._table.exists()
 
     def read(self) -> DataFrame:
         """All stored rows; none before the first write."""
@@ -54,7 +55,9 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._table.recover()
+        write_note(self.spark, self._loaded_note, "")
         self._table.overwrite(self._with_bucket(rows))
+        write_note(self.spark, self._loaded_note, "yes")
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` all that the table holds for ``keys``, by default the rows' own keys.
@@ -63,7 +66,7 @@ class KeyedTable:
         """
         keys = (rows if keys is None else keys).select(*self.key)
         incoming = self._with_bucket(rows)
-        if not self.exists():
+        if not self._table.exists():
             self._table.write_partitions(incoming)
             return
         buckets = self._buckets_of(keys)

@@ -7,14 +7,20 @@ folder. A table supports one writer at a time.
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake import storage
 from rosterlake.operators.frames import no_rows
-from rosterlake.parallel import for_each_table
+from rosterlake.parallel import concurrently
+
+_BARE_OVERWRITE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -49,16 +55,12 @@ class ParquetTable:
     def overwrite_where(self, rows: DataFrame, values: Collection[int]) -> None:
         """Make ``rows`` all that the table holds for these values of its last partition column.
 
-        A dynamic overwrite skips a partition that gets no rows, so such a partition is
-        overwritten by name afterwards. ``rows`` are read twice and should be stored.
+        A dynamic overwrite skips a partition that gets no rows, so such a partition is then
+        overwritten with no files at all. ``rows`` are read twice and should be stored.
         """
-        covered = self.read_or_empty().where(F.col(self.partition_by[-1]).isin(list(values)))
-        emptied = covered.select(*self.partition_by).distinct().subtract(
-            rows.select(*self.partition_by).distinct()
-        )
-        partitions = emptied.collect()
+        emptied = self._folders_without(rows, values) if self.exists() else []
         self.write_partitions(rows)
-        self._overwrite_with_nothing(partitions)
+        concurrently(self.spark, emptied, self._overwrite_with_nothing)
 
     def rewrite(self, rows: DataFrame, values: Collection[int] | None = None) -> None:
         """Like ``overwrite`` or ``overwrite_where``, for rows derived from the table itself.
@@ -107,15 +109,22 @@ class ParquetTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _overwrite_with_nothing(self, partitions: list[Row]) -> None:
-        if not partitions:
-            return
-        table = self._scan()
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        selector = ", ".join(f"{column} = :{column}" for column in self.partition_by)
-        statement = f"INSERT OVERWRITE {{table}} PARTITION ({selector}) SELECT * FROM {{nothing}}"
-        for partition in partitions:
-            self.spark.sql(statement, args=partition.asDict(), table=table, nothing=nothing)
+    def _folders_without(self, rows: DataFrame, values: Collection[int]) -> list[str]:
+        """The folders of the stored partitions under ``values`` that ``rows`` do not fall in."""
+        folders = (
+            self._scan()
+            .where(F.col(self.partition_by[-1]).isin(list(values)))
+            .select(*self.partition_by, "_metadata.file_path")
+            .join(rows.select(*self.partition_by).distinct(), list(self.partition_by), "left_anti")
+            .distinct()
+            .select(F.regexp_replace("file_path", "/[^/]+$", ""))
+        )
+        return [unquote(folder) for (folder,) in folders.distinct().collect()]
+
+    def _overwrite_with_nothing(self, folder: str) -> None:
+        # A partitioned write of no rows makes no data file, unlike a plain one.
+        writer = no_rows(self.spark, self.schema).write.partitionBy(*self.partition_by)
+        writer.options(**_BARE_OVERWRITE).mode("overwrite").parquet(folder)
 
 
 def write_tables(
@@ -128,4 +137,4 @@ def write_tables(
         table.overwrite(tables[name])
         return table.read()
 
-    return for_each_table(spark, tables, write)
+    return concurrently(spark, tables, write)

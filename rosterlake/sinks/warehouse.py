@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.config import Scope
-from rosterlake.parallel import for_each_table
+from rosterlake.parallel import concurrently
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.star.schemas import DIMENSION_SCHEMAS, FACT, FACT_PARTITIONING, FACT_SCHEMA
 from rosterlake.storage import Scratch, read_note, write_note
@@ -72,23 +72,18 @@ class Warehouse:
         with Scratch(self.spark) as scratch:
             finished = tables
             if any(self.table(name).exists() for name in tables):
-                finished = for_each_table(self.spark, tables, lambda n: scratch.store(tables[n]))
-            self.begin_build(finished, scope)
-            self.finish_build(finished, scope)
+                finished = concurrently(self.spark, tables, lambda n: scratch.store(tables[n]))
+            self.begin_build(scope)
+            self.write(finished)
+            self._set_state(_READY, scope)
 
-    def begin_build(self, tables: Mapping[str, DataFrame], scope: Scope) -> None:
-        """Close the warehouse to readers and write the dimensions."""
+    def begin_build(self, scope: Scope) -> None:
+        """Close the warehouse to readers and refreshes until a build has finished."""
         self._set_state(_BUILDING, scope)
-        self.write_dimensions({name: rows for name, rows in tables.items() if name != FACT})
 
-    def finish_build(self, tables: Mapping[str, DataFrame], scope: Scope) -> None:
-        """Write the fact and open the warehouse again."""
-        self.table(FACT).overwrite(tables[FACT])
-        self._set_state(_READY, scope)
-
-    def write_dimensions(self, dimensions: Mapping[str, DataFrame]) -> None:
-        """Overwrite the named dimensions."""
-        for_each_table(self.spark, dimensions, lambda n: self.table(n).overwrite(dimensions[n]))
+    def write(self, tables: Mapping[str, DataFrame]) -> None:
+        """Overwrite the named tables."""
+        concurrently(self.spark, tables, lambda name: self.table(name).overwrite(tables[name]))
 
     @contextmanager
     def refreshing(self) -> Iterator[None]:

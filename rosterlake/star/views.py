@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from rosterlake.operators.ordering import with_dense_ids
-from rosterlake.parallel import for_each_table
+from rosterlake.parallel import concurrently
 from rosterlake.star.schemas import LOOKUP_KEYS
 
 # For each key of the fact, its dimension and what the view shows from there.
@@ -36,7 +36,7 @@ def renumbered_dimensions(dimensions: Mapping[str, DataFrame]) -> dict[str, Data
         return with_dense_ids(dimensions[name].withColumnRenamed("id", "source_id"), ["source_id"])
 
     spark = dimensions["dim_player"].sparkSession
-    return for_each_table(spark, dict.fromkeys(LOOKUP_KEYS.values()), renumber)
+    return concurrently(spark, dict.fromkeys(LOOKUP_KEYS.values()), renumber)
 
 
 def with_surrogate_keys(fact: DataFrame, renumbered: Mapping[str, DataFrame]) -> DataFrame:

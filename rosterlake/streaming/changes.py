@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlake.config import COMPLETE_MAPS, Scope
 from rosterlake.operators.changes import apply_versions, latest_versions
 from rosterlake.operators.frames import no_rows
-from rosterlake.parallel import for_each_table
+from rosterlake.parallel import concurrently
 from rosterlake.plans.build import StarPlan
 from rosterlake.plans.impact import ChangeImpact, impact_of_versions
 from rosterlake.plans.refresh import refresh_fact, tournaments_to_refresh
@@ -115,11 +115,11 @@ def _follow_changes(
             versions = latest_versions(one_feed(batch, CHANGE_LOGS[table]))
             return scratch.store(known[table].newer(versions))
 
-        fresh = for_each_table(spark, known, news)
+        fresh = concurrently(spark, known, news)
         before = base.replacing(
             **{table: apply_versions(base[table], known[table].read()) for table in known}
         )
         act(impact_of_versions(before, fresh["player_map_stats"], fresh["match_map"]), scratch)
-        for_each_table(spark, known, lambda table: known[table].replace(fresh[table]))
+        concurrently(spark, known, lambda table: known[table].replace(fresh[table]))
 
     return start_job(name, changes, folder, on_batch, interval)

@@ -54,7 +54,8 @@ def start_recent_form(
         forms = _continued_forms(stored.where(~counted), arrived, n)
         table.replace(scratch.store(forms.withColumn("batch", F.lit(batch_id).cast(BIGINT))))
 
-    return start_job("recent_form", fact.select("fk_player", *_MAP.names), folder, advance, interval)
+    played = fact.select("fk_player", *_MAP.names)
+    return start_job("recent_form", played, folder, advance, interval)
 
 
 def _continued_forms(stored: DataFrame, arrived: DataFrame, n: int) -> DataFrame:

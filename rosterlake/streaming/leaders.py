@@ -11,7 +11,6 @@ from rosterlake.sources.league import League
 from rosterlake.sources.schemas import BIGINT, DOUBLE, STRING, extended, schema_of
 from rosterlake.star.fact import fact_rows
 from rosterlake.star.schemas import WEEK
-from rosterlake.storage import Scratch
 from rosterlake.streaming.runner import start_job
 
 _WEEK_SCHEMA = schema_of(region=STRING, stage_id=BIGINT, week_number=BIGINT)

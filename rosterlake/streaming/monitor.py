@@ -1,6 +1,6 @@
 """Hourly health figures of the stat change log."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,4 +50,8 @@ def start_feed_monitor(
         .withColumn("day", F.unix_date(F.col("hour_start").cast("date")).cast(BIGINT))
     )
     table = monitor_table(hourly.sparkSession, folder)
-    return start_job("feed_monitor", hourly, folder, lambda hours, *_: table.replace(hours), interval)
+
+    def upsert(hours: DataFrame, *_: object) -> None:
+        table.replace(hours)
+
+    return start_job("feed_monitor", hourly, folder, upsert, interval)
