@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
-from rosterlake.star.hierarchy import in_scope
+from rosterlake.functions.predicates import filled
+from rosterlake.functions.results import total
+from rosterlake.sources.league import League
+from rosterlake.star.dimensions import dim_hero
+from rosterlake.star.fact import map_totals
+from rosterlake.star.hierarchy import in_scope, played_maps
 from rosterlake.storage import materialize
 
 
-def ban_rates(played_maps: DataFrame, heroes: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def ban_rates(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """For each region with maps and each hero, how often it is banned and how the banners fare."""
 
     def won(team: str) -> Column:
@@ -21,11 +26,9 @@ def ban_rates(played_maps: DataFrame, heroes: DataFrame, scope: Scope = DEFAULT_
             counts_for_map.alias("counts_for_map"),
         )
 
-    def maps_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("maps")).otherwise(0))
-
     drafts = materialize(
-        played_maps.where(in_scope(scope))
+        played_maps(league)
+        .where(in_scope(scope))
         .withColumns({"team1_won": won("team1"), "team2_won": won("team2")})
         .groupBy("region", "team1_ban_id", "team2_ban_id", "team1_won", "team2_won")
         .agg(F.count("*").alias("maps"))
@@ -37,14 +40,15 @@ def ban_rates(played_maps: DataFrame, heroes: DataFrame, scope: Scope = DEFAULT_
         .groupBy("region", "fk_hero")
         .agg(
             F.sum("maps").alias("bans"),
-            maps_where(F.col("counts_for_map")).alias("maps_banned"),
-            maps_where(F.col("won")).alias("bans_won"),
-            maps_where(F.col("won").isNotNull()).alias("bans_decided"),
+            total("maps", where=F.col("counts_for_map")).alias("maps_banned"),
+            total("maps", where=F.col("won")).alias("bans_won"),
+            total("maps", where=filled("won")).alias("bans_decided"),
         )
     )
     regions = F.explode(F.lit(list(set(scope.regions))).cast("array<string>"))
     return (
-        heroes.select(regions.alias("region"), F.col("id").alias("fk_hero"), "hero_name")
+        dim_hero(league)
+        .select(regions.alias("region"), F.col("id").alias("fk_hero"), "hero_name")
         .join(drafts.groupBy("region").agg(F.sum("maps").alias("region_maps")), "region")
         .join(per_hero, ["region", "fk_hero"], "left")
         .fillna(0, ["bans", "maps_banned"])
@@ -60,15 +64,17 @@ def ban_rates(played_maps: DataFrame, heroes: DataFrame, scope: Scope = DEFAULT_
     )
 
 
-def ban_impact_by_role(fact: DataFrame, heroes: DataFrame) -> DataFrame:
+def ban_impact_by_role(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each role's mean score with a hero banned, beside its mean on all other maps.
 
     The other maps are the role's total minus the banned ones, so no row is paired with each hero.
     """
+    scores = [F.count("fantasy_score").alias("n_rows"), F.sum("fantasy_score").alias("points")]
     drafts = materialize(
-        fact.where("role IS NOT NULL AND fantasy_score IS NOT NULL")
+        map_totals(league, "role", *scores, scope=scope)
+        .where(filled("role", "points"))
         .groupBy("role", "team1_ban_id", "team2_ban_id")
-        .agg(F.count("*").alias("n_rows"), F.sum("fantasy_score").alias("points"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("points").alias("points"))
     )
     roles = drafts.groupBy("role").agg(
         F.sum("n_rows").alias("role_rows"), F.sum("points").alias("role_points")
@@ -78,7 +84,7 @@ def ban_impact_by_role(fact: DataFrame, heroes: DataFrame) -> DataFrame:
         drafts.withColumn("fk_hero", banned_heroes)
         .groupBy("fk_hero", "role")
         .agg(F.sum("n_rows").alias("banned_rows"), F.sum("points").alias("banned_points"))
-        .join(heroes.selectExpr("id AS fk_hero", "role AS hero_role"), "fk_hero")
+        .join(dim_hero(league).selectExpr("id AS fk_hero", "role AS hero_role"), "fk_hero")
         .join(roles, "role")
         .selectExpr(
             "fk_hero",

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.functions.regions import roster_pool
+from rosterlake.functions.results import total
 from rosterlake.operators.frames import stack
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -17,7 +19,7 @@ def score_quantiles(fact: DataFrame, game_maps: DataFrame, rank_error: float = 0
     group = ["region", "role", "map_type"]
     sketch = F.percentile_approx("fantasy_score", list(QUANTILES.values()), round(1 / rank_error))
     return (
-        fact.where(F.col("fantasy_score").isNotNull())
+        fact.where(filled("fantasy_score"))
         .join(game_maps.selectExpr("id AS fk_map", "map_type"), "fk_map", "left")
         .groupBy(*group)
         .agg(F.count("*").alias("n_rows"), *(sketch[i].alias(q) for i, q in enumerate(QUANTILES)))
@@ -41,7 +43,7 @@ def distinct_players(fact: DataFrame, precision: int = 15) -> DataFrame:
         .withColumn("roster_pool", roster_pool(F.col("region")))
     )
     merged = [
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        total("n_rows").alias("n_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("players")).alias("approx_players"),
         F.hll_sketch_estimate(F.hll_union_agg("matches")).alias("approx_matches"),
     ]

@@ -5,28 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.functions.results import score_summary
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.ordering import OrderedGroups, latest_first, top_rows
 from rosterlake.operators.ranking import distribution, percentile_value
 from rosterlake.star.dimensions import numbered_weeks, with_player_name
-from rosterlake.star.fact import with_week_key
+from rosterlake.star.fact import has_week, with_week_key
 from rosterlake.star.schemas import PLAY_ORDER, WEEK
 from rosterlake.storage import materialize
 
 
 def weekly_scores(fact: DataFrame) -> DataFrame:
-    """Maps, total and mean score, and the earliest start, of each player in each week."""
-    return (
-        fact.where(F.col("week_number").isNotNull())
-        .groupBy("region", "fk_player", *WEEK)
-        .agg(*score_summary(), F.min("match_start").alias("first_start"))
-    )
+    """Maps, total and mean score of each player in each week."""
+    return fact.where(has_week()).groupBy("region", "fk_player", *WEEK).agg(*score_summary())
 
 
 def player_weekly(fact: DataFrame, players: DataFrame) -> DataFrame:
     """``weekly_scores`` with the player's name and the week's id in a full build."""
-    weekly = materialize(weekly_scores(fact).drop("first_start"))
+    weekly = materialize(weekly_scores(fact))
     keyed = with_week_key(weekly, broadcast_if_small(numbered_weeks(weekly)))
     return with_player_name(keyed, players).select(
         "region", "fk_player", "player_name", "fk_time", *WEEK, "maps", "total_score", "avg_score"
@@ -64,9 +61,8 @@ def recent_weeks(
     fact: DataFrame, n: int = 3, group: Sequence[str] = ("region", "fk_player")
 ) -> DataFrame:
     """The score over the last ``n`` played weeks, by default per region: their calendars differ."""
-    dated = fact.where(F.col("week_number").isNotNull())
     return (
-        _latest_periods(dated, group, WEEK, n)
+        _latest_periods(fact.where(has_week()), group, WEEK, n)
         .groupBy(*group)
         .agg(F.count("*").alias("n_weeks"), *_pooled_scores())
     )
@@ -118,7 +114,7 @@ def player_trend(fact: DataFrame, n: int = 10) -> DataFrame:
     slope = F.col("slope")
     trend = F.when(slope > 0, "up").when(slope < 0, "down").when(slope == 0, "flat")
     return (
-        latest_maps(fact.where(F.col("fantasy_score").isNotNull()), n)
+        latest_maps(fact.where(filled("fantasy_score")), n)
         .groupBy("fk_player")
         .agg(F.count("*").alias("maps"), fitted.alias("slope"))
         .withColumn("trend", trend)

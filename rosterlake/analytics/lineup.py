@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.operators.ordering import top_rows
 from rosterlake.operators.tasks import apply_per_group
 from rosterlake.star.prices import holding_prices
@@ -43,7 +44,7 @@ class _Frontier(NamedTuple):
 def candidates(fact: DataFrame, price_feed: DataFrame) -> DataFrame:
     """Each week's priced and scored players, in the role of their newest scored row."""
     scored = (
-        fact.where(F.col("fantasy_score").isNotNull())
+        fact.where(filled("fantasy_score"))
         .groupBy("fk_player", *WEEK, "role")
         .agg(F.sum("fantasy_score").alias("points"), F.max("pms_id").alias("newest"))
         .groupBy("fk_player", *WEEK)

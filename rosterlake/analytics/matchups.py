@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.results import strength_tier, win_rate
+from rosterlake.functions.predicates import filled
+from rosterlake.functions.results import strength_tier, total, win_rate
 from rosterlake.operators.joins import with_group_aggregates
 from rosterlake.operators.ordering import with_earlier_sums
 from rosterlake.operators.ranking import rank_from_top, with_standing
@@ -13,7 +14,7 @@ from rosterlake.storage import materialize
 
 def form_before_match(contests: DataFrame) -> DataFrame:
     """Both teams' regional records from matches that started strictly before each dated match."""
-    sides = both_sides(contests.dropna(subset="scheduled_start"))
+    sides = both_sides(contests.where(filled("scheduled_start")))
     won = F.col("won")
     records = with_earlier_sums(
         sides,
@@ -43,7 +44,7 @@ def head_to_head(contests: DataFrame, match_maps: DataFrame) -> DataFrame:
     maps_won = match_maps.groupBy("match_id", "winning_team_id").count()
 
     def maps_of(team: str) -> Column:
-        return F.sum(F.when(F.col("winning_team_id") == F.col(team), F.col("count")).otherwise(0))
+        return total("count", where=F.col("winning_team_id") == F.col(team))
 
     per_match = (
         decided(contests)
@@ -70,7 +71,7 @@ def head_to_head(contests: DataFrame, match_maps: DataFrame) -> DataFrame:
 
 def map_pool(contests: DataFrame, match_maps: DataFrame) -> DataFrame:
     """Each team's results, share of play and most frequent ban on each game map."""
-    maps = match_maps.dropna(subset="map_id").withColumnRenamed("map_id", "fk_map")
+    maps = match_maps.where(filled("map_id")).withColumnRenamed("map_id", "fk_map")
     team, winner = F.col("fk_team"), F.col("winning_team_id")
     ban = F.when(team == F.col("team1_id"), F.col("team1_ban_id")).otherwise(F.col("team2_ban_id"))
     per_ban = (
@@ -103,7 +104,7 @@ def points_allowed_by_role(fact: DataFrame) -> DataFrame:
     """Opponents ranked, within a tournament, by the mean score that each role gets against them."""
     peers = ["tournament_id", "role"]
     conceded = (
-        fact.where("fk_opponent IS NOT NULL AND role IS NOT NULL AND fantasy_score IS NOT NULL")
+        fact.where(filled("fk_opponent", "role", "fantasy_score"))
         .groupBy(*peers, "fk_opponent")
         .agg(F.count("*").alias("maps"), F.sum("fantasy_score").alias("points"))
         .withColumn("avg_allowed", F.col("points") / F.col("maps"))

@@ -17,9 +17,9 @@ from rosterlake.analytics import (
 from rosterlake.analytics.scorecard import write_scorecard
 from rosterlake.sources.league import read_league
 from rosterlake.star.aggregates import team_matches
-from rosterlake.star.dimensions import dim_gamemap, dim_hero, dim_player
+from rosterlake.star.dimensions import dim_gamemap, dim_player
 from rosterlake.star.fact import fact_rows
-from rosterlake.star.hierarchy import contests, played_maps
+from rosterlake.star.hierarchy import contests
 from rosterlake.storage import new_folder
 
 
@@ -65,8 +65,9 @@ def player_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vs_opponent_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each player's output by the strength of the opponent."""
-    fact = _fact(spark, data_dir)
-    return splits.by_opponent_strength(fact, standings.team_record(team_matches(fact)))
+    league = read_league(spark, data_dir)
+    records = standings.team_record(team_matches(league))
+    return splits.by_opponent_strength(fact_rows(league), records)
 
 
 def win_loss_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,12 @@ def value_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.value_rating(fact_rows(league), league["player_price"], dim_player(league))
 
 
+def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each week's change of price beside the player's score of the week before."""
+    league = read_league(spark, data_dir)
+    return value.price_moves(fact_rows(league), league["player_price"], dim_player(league))
+
+
 def best_budget_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best five players that the budget could have bought in each week."""
     league = read_league(spark, data_dir)
@@ -94,7 +101,7 @@ def best_budget_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each team's wins, losses and undecided matches per region."""
-    return standings.team_record(team_matches(_fact(spark, data_dir)))
+    return standings.team_record(team_matches(read_league(spark, data_dir)))
 
 
 def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +111,7 @@ def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each team's schedule by the win rates of its opponents."""
-    return standings.strength_of_schedule(team_matches(_fact(spark, data_dir)))
+    return standings.strength_of_schedule(team_matches(read_league(spark, data_dir)))
 
 
 def team_form_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +138,12 @@ def points_allowed_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each region bans each hero, and with what success."""
-    league = read_league(spark, data_dir)
-    return bans.ban_rates(played_maps(league), dim_hero(league))
+    return bans.ban_rates(read_league(spark, data_dir))
 
 
 def ban_impact_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each role's score with and without each hero banned."""
-    league = read_league(spark, data_dir)
-    return bans.ban_impact_by_role(fact_rows(league), dim_hero(league))
+    return bans.ban_impact_by_role(read_league(spark, data_dir))
 
 
 def roster_pool_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.functions.regions import roster_pool
 from rosterlake.functions.results import score_summary
 from rosterlake.operators.ranking import rank_from_top, share_at_or_below, with_standing
@@ -26,7 +27,7 @@ def role_percentiles(fact: DataFrame) -> DataFrame:
     """Each player's means, and the share of their region's and role's players who do no better."""
     player = ["region", "role", "fk_player"]
     means = (
-        fact.where(F.col("role").isNotNull())
+        fact.where(filled("role"))
         .groupBy(*player)
         .agg(F.count("*").alias("maps"), *(F.avg(c).alias(name) for name, c in _COMPARED.items()))
         .unpivot([*player, "maps"], list(_COMPARED), "measure", "mean")

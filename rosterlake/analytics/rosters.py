@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
+from rosterlake.operators.joins import with_group_aggregates
 from rosterlake.operators.ordering import OrderedGroups
 from rosterlake.star.schemas import PLAY_ORDER
 
@@ -15,7 +17,8 @@ _SHARES = {
 
 def team_stints(fact: DataFrame) -> DataFrame:
     """Each player's unbroken runs of maps for one team. Coming back opens a new stint."""
-    appearances = fact.select("fk_player", *PLAY_ORDER, "fk_team").dropna()
+    placed = fact.where(filled("fk_team", "match_start"))
+    appearances = placed.select("fk_player", *PLAY_ORDER, "fk_team")
     team_before = F.col("previous")[0]
     opens_stint = ~team_before.eqNullSafe(F.col("fk_team"))
     careers = (
@@ -40,17 +43,17 @@ def team_shares(fact: DataFrame) -> DataFrame:
     side = ["match_map_id", "fk_team"]
     counters = list(_SHARES.values())
     own = (
-        fact.where(F.col("fk_team").isNotNull())
+        fact.where(filled("fk_team"))
         .groupBy(*side, "tournament_id", "fk_player")
         .agg(*(F.sum(F.coalesce(counter, F.lit(0))).alias(counter) for counter in counters))
     )
-    whole = own.groupBy(*side).agg(*(F.sum(name).alias(f"team_{name}") for name in counters))
+    whole_team = [F.sum(counter).alias(f"team_{counter}") for counter in counters]
     shares = [
         F.try_divide(F.sum(counter), F.sum(f"team_{counter}")).alias(share)
         for share, counter in _SHARES.items()
     ]
     return (
-        own.join(whole, side)
+        with_group_aggregates(own, side, *whole_team)
         .groupBy("tournament_id", "fk_team", "fk_player")
         .agg(F.count("*").alias("maps"), *shares)
     )

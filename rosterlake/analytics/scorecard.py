@@ -7,6 +7,7 @@ from rosterlake.analytics import form, splits
 from rosterlake.analytics.standings import team_record
 from rosterlake.analytics.value import weekly_values
 from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.functions.predicates import filled
 from rosterlake.functions.results import score_summary
 from rosterlake.operators.ordering import top_rows
 from rosterlake.sinks.table import write_tables
@@ -20,7 +21,7 @@ from rosterlake.storage import Scratch
 BEST_MAP_MIN_SCORES = 3
 
 _TEAM_RESULT = ("region", "fk_team", "match_id", "match_win")
-_NEEDED = ("fk_player", "fk_opponent", "fk_map", "map_win", "fantasy_score")
+_NEEDED = ("fk_player", "fk_opponent", "fk_map", "map_win", "fantasy_score", "stage_start")
 
 
 def scorecard(
@@ -69,7 +70,7 @@ def _career(fact: DataFrame) -> DataFrame:
     def mean_where(condition: Column) -> Column:
         return F.avg(F.when(condition, F.col("fantasy_score")))
 
-    records = team_record(fact.select(*_TEAM_RESULT).dropna(subset="fk_team").distinct())
+    records = team_record(fact.select(*_TEAM_RESULT).where(filled("fk_team")).distinct())
     return (
         splits.with_opponent_tier(fact, records)
         .groupBy("fk_player")
@@ -85,7 +86,7 @@ def _career(fact: DataFrame) -> DataFrame:
 
 def _best_map(fact: DataFrame, game_maps: DataFrame) -> DataFrame:
     per_map = (
-        fact.where(F.col("fantasy_score").isNotNull())
+        fact.where(filled("fantasy_score"))
         .groupBy("fk_player", "fk_map")
         .agg(*score_summary())
         .join(game_maps.selectExpr("id AS fk_map", "map_name"), "fk_map")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.results import STRONG_WIN_RATE, strength_tier, win_rate
+from rosterlake.functions.results import STRONG_WIN_RATE, strength_tier, total, win_rate
 from rosterlake.operators.ranking import dense_rank_from_top, with_standing
 from rosterlake.storage import materialize
 
@@ -32,7 +32,7 @@ def strength_of_schedule(team_matches: DataFrame) -> DataFrame:
     meetings = materialize(_tallies(team_matches, "fk_opponent"))
     opponents = _records(meetings).selectExpr("region", "fk_team AS fk_opponent", "win_rate")
     n_matches, rate = F.col("n_matches"), F.col("win_rate")
-    rated = F.sum(F.when(rate.isNotNull(), n_matches).otherwise(0))
+    rated = total("n_matches", where=rate.isNotNull())
     return (
         meetings.join(opponents, ["region", "fk_opponent"], "left")
         .groupBy("region", "fk_team")

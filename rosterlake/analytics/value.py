@@ -1,4 +1,4 @@
-"""Fantasy points per unit of price."""
+"""Prices beside performance: points per unit of price, and how prices follow scores."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +8,38 @@ from rosterlake.operators.ranking import rank_from_top, with_standing
 from rosterlake.star.prices import holding_prices
 from rosterlake.star.schemas import WEEK
 
+_KEY = ["fk_player", *WEEK]
+
 
 def weekly_values(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> DataFrame:
     """Each played week's score, price and their ratio. Only members of ``players`` have a price."""
-    key = ["fk_player", *WEEK]
-    prices = holding_prices(price_feed).join(
-        players.selectExpr("id AS fk_player"), "fk_player", "left_semi"
-    )
     rating = F.try_divide("total_score", "price").alias("value_rating")
-    priced = weekly_scores(fact).join(prices, key, "left")
-    return priced.select(*key, "total_score", "price", rating)
+    priced = weekly_scores(fact).join(_player_prices(price_feed, players), _KEY, "left")
+    return priced.select(*_KEY, "total_score", "price", rating)
 
 
 def value_rating(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> DataFrame:
     """``weekly_values`` with each player's rank within the week."""
     values = weekly_values(fact, price_feed, players)
     return with_standing(values, WEEK, "value_rating", value_rank=rank_from_top())
+
+
+def price_moves(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> DataFrame:
+    """Each price that follows one for the stage's week before, beside how that week went."""
+    prices = _player_prices(price_feed, players)
+    week_before = prices.join(weekly_scores(fact), _KEY, "left").selectExpr(
+        "fk_player",
+        "stage_id",
+        "try_add(week_number, 1) AS week_number",
+        "price AS previous_price",
+        "coalesce(maps, 0) AS previous_maps",
+        "total_score AS previous_score",
+    )
+    return prices.join(week_before, _KEY).selectExpr(
+        *_KEY, "price", "price - previous_price AS price_change", "previous_maps", "previous_score"
+    )
+
+
+def _player_prices(price_feed: DataFrame, players: DataFrame) -> DataFrame:
+    known = players.selectExpr("id AS fk_player")
+    return holding_prices(price_feed).join(known, "fk_player", "left_semi")

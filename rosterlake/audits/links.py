@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.results import total
 from rosterlake.operators.frames import literal_rows, stack
 from rosterlake.sources.league import League
 from rosterlake.star.schemas import LOOKUP_KEYS
@@ -50,15 +51,11 @@ def key_usage(
     )
     member = F.col("is_member")
     dangling = F.col("id").isNotNull() & ~member
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("uses")).otherwise(0))
-
     return per_id.groupBy("key_name").agg(
         F.sum("uses").alias("n_rows"),
-        rows_where(F.col("id").isNull()).alias("n_null"),
-        rows_where(member).alias("n_resolved"),
-        rows_where(dangling).alias("n_dangling"),
+        total("uses", where=F.col("id").isNull()).alias("n_null"),
+        total("uses", where=member).alias("n_resolved"),
+        total("uses", where=dangling).alias("n_dangling"),
         F.count_if(dangling).alias("n_missing_ids"),
         F.count_if(member & (F.col("uses") == 0)).alias("n_unused_members"),
     )

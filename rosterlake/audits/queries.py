@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.audits import fact, links, sources
+from rosterlake.audits import fact, links, prices, sources
 from rosterlake.config import COMPLETE_MAPS
 from rosterlake.sources.league import read_league
-from rosterlake.star.dimensions import static_dimensions
+from rosterlake.star.dimensions import dim_player, static_dimensions
 from rosterlake.star.fact import fact_rows
 
 
@@ -57,9 +57,15 @@ def match_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def week_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per stage how often doubtful dates decide a row's week."""
-    return fact.week_assignment(fact_rows(read_league(spark, data_dir)))
+    return fact.week_assignment(read_league(spark, data_dir))
 
 
 def stat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag counters that look like typing errors for their role."""
     return sources.counter_outliers(read_league(spark, data_dir)["player_map_stats"])
+
+
+def price_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per stage the played weeks whose price is missing, zero or published too late."""
+    league = read_league(spark, data_dir)
+    return prices.price_coverage(fact_rows(league), league["player_price"], dim_player(league))

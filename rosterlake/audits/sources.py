@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.config import GLOBAL_REGION, SCORED_PHASE_TYPES, UNSCORED_PHASE_TYPES
+from rosterlake.functions.predicates import filled
+from rosterlake.functions.results import total
 from rosterlake.operators.frames import literal_rows, stack
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.ranking import distribution, percentile_value
@@ -54,10 +56,7 @@ def match_results(league: League) -> DataFrame:
         .groupBy("match_id", F.col("winning_team_id").alias("map_winner_id"))
         .agg(F.count("*").alias("maps"), F.count_if("complete").alias("complete_maps"))
     )
-
-    def maps_won(team: str) -> Column:
-        return F.sum(F.when(F.col("map_winner_id") == F.col(team), F.col("maps")).otherwise(0))
-
+    map_winner = F.col("map_winner_id")
     winner = F.col("winning_team_id")
     lead = F.col("team1_maps") - F.col("team2_maps")
     winner_lead = F.when(winner == F.col("team1_id"), lead).when(winner == F.col("team2_id"), -lead)
@@ -73,13 +72,13 @@ def match_results(league: League) -> DataFrame:
         .join(tallies, "match_id", "left")
         .groupBy("match_id", "team1_id", "team2_id", "winning_team_id")
         .agg(
-            F.coalesce(F.sum("maps"), F.lit(0)).alias("n_maps"),
-            maps_won("team1_id").alias("team1_maps"),
-            maps_won("team2_id").alias("team2_maps"),
+            total("maps").alias("n_maps"),
+            total("maps", where=map_winner == F.col("team1_id")).alias("team1_maps"),
+            total("maps", where=map_winner == F.col("team2_id")).alias("team2_maps"),
             (F.sum("maps") == F.sum("complete_maps")).alias("all_complete"),
         )
         .withColumn("finding", finding)
-        .dropna(subset="finding")
+        .where(filled("finding"))
         .select("match_id", "winning_team_id", "n_maps", "team1_maps", "team2_maps", "finding")
     )
 

@@ -13,17 +13,18 @@ from rosterlake.config import DEFAULT_SCOPE, Scope, parse_regions
 from rosterlake.plans.build import build_warehouse
 from rosterlake.plans.merge import merge_changes
 from rosterlake.plans.prices import load_prices, price_fact_table
+from rosterlake.plans.reconcile import outdated_tournaments
 from rosterlake.plans.refresh import ingest_changes, refresh_tournaments
 from rosterlake.plans.team_matches import build_team_matches, refresh_team_matches, team_match_table
 from rosterlake.session import get_session
 from rosterlake.sinks.keyed import VersionedTable
-from rosterlake.sinks.table import write_tables
+from rosterlake.sinks.table import ForeignTable, write_tables
 from rosterlake.sinks.warehouse import Warehouse, WarehouseNotReady
 from rosterlake.sources.conform import SourceError
 from rosterlake.sources.database import Database, read_database
 from rosterlake.sources.league import League, read_checked_league
 from rosterlake.sources.staging import stage_sources
-from rosterlake.storage import Scratch
+from rosterlake.storage import Scratch, same_location
 from rosterlake.streaming import changes, fact, form, leaders, monitor, prices
 from rosterlake.streaming.runner import read_feeds
 
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.run(spark or get_session(options.master), options)
-    except (SourceError, WarehouseNotReady) as problem:
+    except (ForeignTable, SourceError, WarehouseNotReady) as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -58,6 +59,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Check the nine source tables and stage a copy of them as Parquet."""
+    if options.source_dir and same_location(spark, options.source_dir, options.output_dir):
+        raise SourceError("the staged copy would overwrite its sources: choose another folder")
     stage_sources(spark, _live_league(spark, options), options.output_dir)
 
 
@@ -70,7 +73,9 @@ def _build(spark: SparkSession, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild some tournaments of a warehouse from the sources as they are now."""
     with _fixed_league(spark, options) as league:
-        refresh_tournaments(Warehouse(spark, options.output_dir), league, options.tournaments)
+        warehouse = Warehouse(spark, options.output_dir)
+        tournament_ids = options.tournaments or outdated_tournaments(warehouse, league)
+        refresh_tournaments(warehouse, league, tournament_ids)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -191,8 +196,9 @@ def _parser() -> ArgumentParser:
     )
     build.add_argument("--filter-complete-only", action="store_true", help="skip unfinished maps")
     build.add_argument("--dry-run", action="store_true", help="compute and report, write nothing")
-    refresh = command("refresh", _refresh, anywhere, target)
-    refresh.add_argument("--tournaments", type=int, nargs="+", required=True, metavar="ID")
+    command("refresh", _refresh, anywhere, target).add_argument(
+        "--tournaments", type=int, nargs="+", metavar="ID", help="by default those that differ"
+    )
     command("ingest", _ingest, files, target)
     team_matches = command("team-matches", _team_matches, files, target)
     team_matches.add_argument("--refresh", action="store_true", help="apply the change logs")

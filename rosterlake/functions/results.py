@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 STRONG_WIN_RATE = 0.5
 
 
+def total(column: str, where: Column | None = None) -> Column:
+    """Aggregate: the sum of a column, optionally over some rows only; 0 if there are no values."""
+    values = F.col(column) if where is None else F.when(where, F.col(column))
+    return F.coalesce(F.sum(values), F.lit(0))
+
+
 def score_summary() -> list[Column]:
     """Aggregates over fact rows: ``maps`` counts them all, the total and mean skip null scores."""
     return [
@@ -23,8 +29,3 @@ def win_rate(wins: Column, losses: Column) -> Column:
 def strength_tier(rate: Column, strong_from: float = STRONG_WIN_RATE) -> Column:
     """``strong``, ``weak``, or ``unrated`` for a team that has no win rate."""
     return F.when(rate >= strong_from, "strong").when(rate.isNotNull(), "weak").otherwise("unrated")
-
-
-def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(number) < float("inf")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.operators.joins import with_group_aggregates
 from rosterlake.operators.linear import solve_symmetric
 from rosterlake.storage import Scratch, materialize
@@ -23,7 +24,7 @@ def opponent_adjusted_scores(
         raise ValueError("shrinkage must be positive")
     with Scratch(fact.sparkSession) as scratch:
         meetings = scratch.store(
-            fact.where("fk_opponent IS NOT NULL AND fantasy_score IS NOT NULL")
+            fact.where(filled("fk_opponent", "fantasy_score"))
             .groupBy("fk_player", F.col("fk_opponent").alias("unknown"))
             .agg(F.count("*").alias("maps"), F.sum("fantasy_score").alias("points"))
         )

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.operators.frames import stack
 from rosterlake.operators.ordering import OrderedGroups
 from rosterlake.operators.tasks import apply_per_group
@@ -33,12 +34,12 @@ _HISTORY_TYPES = {
 
 
 def elo_history(
-    contests: DataFrame, k_factor: float = K_FACTOR, matches_per_leg: int = 500_000
+    contests: DataFrame, k_factor: float = K_FACTOR, matches_per_leg: int = 250_000
 ) -> DataFrame:
     """Both teams' ratings before and after every decided, dated match."""
     results = (
         decided(contests)
-        .dropna(subset="scheduled_start")
+        .where(filled("scheduled_start"))
         .selectExpr(
             "tournament_id",
             "scheduled_start",
@@ -51,25 +52,29 @@ def elo_history(
     with Scratch(contests.sparkSession) as scratch:
         turns = scratch.store(in_order.with_running_sums(turn=F.lit(1)).rows())
         last_turn = turns.agg(F.max("turn")).first()[0] or 1
-        legs: list[DataFrame] = []
-        standings: list[DataFrame] = []
+        history, standing = scratch.new_path(), None
         for first in range(1, last_turn + 1, matches_per_leg):
-            if legs:
-                standings = [scratch.store(_latest_ratings([*standings, legs[-1]]))]
-            leg = turns.where(F.col("turn").between(first, first + matches_per_leg - 1))
-            legs.append(materialize(_play(leg, k_factor, *standings)))
-    return stack(legs).drop("turn")
+            last = first + matches_per_leg - 1
+            leg = _play(turns.where(F.col("turn").between(first, last)), k_factor, standing)
+            leg.write.parquet(f"{history}/{first}")
+            reader = contests.sparkSession.read.schema(leg.schema)
+            if last < last_turn:
+                going_on = turns.where(F.col("turn") == last + 1)
+                played = reader.parquet(f"{history}/{first}")
+                standing = scratch.store(_latest_ratings(played, standing, going_on))
+        return materialize(reader.parquet(f"{history}/*").drop("turn"))
 
 
-def _latest_ratings(histories: list[DataFrame]) -> DataFrame:
+def _latest_ratings(leg: DataFrame, standing: DataFrame | None, going_on: DataFrame) -> DataFrame:
     return (
-        stack(histories)
+        (leg if standing is None else stack([leg, standing]))
+        .join(going_on, "tournament_id", "left_semi")
         .groupBy("tournament_id", "fk_team")
         .agg(F.max_by("rating_after", "turn").alias("rating_after"), F.max("turn").alias("turn"))
     )
 
 
-def _play(leg: DataFrame, k_factor: float, standing: DataFrame | None = None) -> DataFrame:
+def _play(leg: DataFrame, k_factor: float, standing: DataFrame | None) -> DataFrame:
     for side in ("winner", "loser"):
         entering = F.lit(INITIAL_RATING)
         if standing is not None:

@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
+
 # Just enough regularisation to keep a fit defined on collinear or separable examples.
 _REGULARISATION = 1e-3
 
@@ -47,7 +49,7 @@ def _training_set(
 ) -> tuple[DataFrame, float | None, float | None]:
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
-    ).where("label IS NOT NULL")
+    ).where(filled("label"))
     return training, *training.agg(F.min("label"), F.max("label")).first()
 
 

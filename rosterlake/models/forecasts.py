@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.config import TRAINING_CUTOFF
-from rosterlake.functions.results import is_finite
+from rosterlake.functions.predicates import filled, is_finite
 from rosterlake.functions.weeks import midnight
 from rosterlake.models.fitting import clipped, fit_chance, fit_linear
 from rosterlake.operators.ordering import with_earlier_sums
+from rosterlake.star.fact import has_week
 from rosterlake.star.hierarchy import both_sides
 from rosterlake.star.prices import holding_prices
 from rosterlake.star.schemas import WEEK
@@ -37,7 +38,7 @@ _PRIOR_RESULTS = 2.0
 
 def score_forecast(fact: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each player's actual and predicted mean score in the weeks that they begin from then on."""
-    outings = _outings(fact.dropna(subset="week_number"), *WEEK)
+    outings = _outings(fact.where(has_week()), *WEEK)
     in_training = F.col("moment") < midnight(cutoff)
     weeks = outings.groupBy("fk_player", *WEEK).agg(
         F.min("moment").alias("moment"),
@@ -78,7 +79,7 @@ def fair_prices(
 
 def winner_forecast(contests: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chance that team 1 wins each match from the cutoff on, whether played yet or not."""
-    sides = both_sides(contests.dropna(subset="scheduled_start"))
+    sides = both_sides(contests.where(filled("scheduled_start")))
     won, wins, losses = map(F.col, ["won", "wins", "losses"])
     records = with_earlier_sums(
         sides,
@@ -107,7 +108,7 @@ def winner_forecast(contests: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Data
 def _outings(fact: DataFrame, *also_by: str) -> DataFrame:
     """A player's scored ``maps`` and ``points`` at each ``moment`` at which they played."""
     return materialize(
-        fact.where("fantasy_score IS NOT NULL AND match_start IS NOT NULL")
+        fact.where(filled("fantasy_score", "match_start"))
         .groupBy("fk_player", F.col("match_start").alias("moment"), *also_by)
         .agg(F.count("*").alias("maps"), F.sum("fantasy_score").alias("points"))
     )

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.operators.joins import with_group_aggregates
 from rosterlake.operators.neighbors import nearest_neighbors
 from rosterlake.operators.ranking import group_medians
@@ -18,14 +19,14 @@ MIN_MAPS = 10
 
 def median_profiles(fact: DataFrame, group: Sequence[str], min_maps: int = MIN_MAPS) -> DataFrame:
     """``maps`` and the exact median of each counter, over rows that have all six counters."""
-    medians = group_medians(fact.dropna(subset=list(COUNTERS)), group, COUNTERS)
+    medians = group_medians(fact.where(filled(*COUNTERS)), group, COUNTERS)
     return medians.withColumnRenamed("group_size", "maps").where(F.col("maps") >= min_maps)
 
 
 def similar_players(fact: DataFrame, k: int = 5, min_maps: int = MIN_MAPS) -> DataFrame:
     """For each player and role, exactly the ``k`` others of that role with the nearest profiles."""
     profiles = materialize(
-        median_profiles(fact.dropna(subset="role"), ["role", "fk_player"], min_maps)
+        median_profiles(fact.where(filled("role")), ["role", "fk_player"], min_maps)
     )
     spreads = [F.stddev_pop(name).alias(f"{name}_spread") for name in COUNTERS]
     scaled = [_in_units_of(F.col(name), F.col(f"{name}_spread")) for name in COUNTERS]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlake.config import ROLES, TRAINING_CUTOFF
+from rosterlake.functions.predicates import filled
 from rosterlake.functions.weeks import midnight
 
 # The amount of each counter below which differences are noise.
@@ -34,7 +35,7 @@ def impute_roles(stats: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
 
     Rows that lack a counter are left out. Training is a single aggregation.
     """
-    logarithms = stats.dropna(subset=list(_UNITS)).withColumns(
+    logarithms = stats.where(filled(*_UNITS)).withColumns(
         {name: F.log1p(F.abs(F.col(name) / unit)) for name, unit in _UNITS.items()}
     )
     labelled_early = F.col("role").isin(*ROLES) & (F.col("match_start_date") < midnight(cutoff))

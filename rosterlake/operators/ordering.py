@@ -90,16 +90,17 @@ class OrderedGroups:
         """The rows with all columns added so far."""
         return self.sliced.drop(_SLICE)
 
-    def with_running_sums(self, **terms: Column) -> Self:
-        """Sum each non-null term up to and including the row, and as ``<name>_total`` in all."""
-        so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def with_running_sums(self, *, including_own: bool = True, **terms: Column) -> Self:
+        """Sum each term over the group's rows so far, and as ``<name>_total`` over all of them."""
+        so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, 0 if including_own else -1)
         whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {name: F.sum(term).over(so_far) for name, term in terms.items()}
+        zero = F.lit(0)
+        sums = {name: F.coalesce(F.sum(term).over(so_far), zero) for name, term in terms.items()}
         sums |= {f"{name}_total": F.sum(term).over(whole) for name, term in terms.items()}
         if self.n_slices <= 1:
             return self._adding(sums)
         for name in terms:
-            sums[name] += F.coalesce(f"_before_{name}", F.lit(0))
+            sums[name] += F.coalesce(f"_before_{name}", zero)
             sums[f"{name}_total"] = F.coalesce(f"_all_{name}", sums[f"{name}_total"])
         return self._adding(sums, self._carried_sums(terms))
 
@@ -165,6 +166,8 @@ class OrderedGroups:
     def _adding(self, columns: dict[str, Column], carried: DataFrame | None = None) -> Self:
         rows = self.sliced
         if carried is not None:
+            # One slice per task again: hashing the slices would put several in some tasks.
+            rows = rows.repartitionById(self.n_slices, _SLICE)
             rows = join_null_safe(rows, F.broadcast(carried), [*self.group, _SLICE], "left")
         added = [column.alias(name) for name, column in columns.items()]
         return replace(self, sliced=rows.select(*self.sliced.columns, *added))
@@ -183,9 +186,9 @@ def with_earlier_sums(
     timeline = (
         stack([contributions, moments.select(*point)])
         .groupBy(*point)
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(f"_{name}") for name in terms))
+        .agg(*(F.sum(name).alias(f"_{name}") for name in terms))
     )
-    own = {name: F.col(f"_{name}") for name in terms}
-    running = OrderedGroups.of(timeline, group, [time]).with_running_sums(**own).rows()
-    earlier = running.select(*point, *((F.col(name) - own[name]).alias(name) for name in terms))
-    return moments.join(earlier, point)
+    earlier = OrderedGroups.of(timeline, group, [time]).with_running_sums(
+        including_own=False, **{name: F.col(f"_{name}") for name in terms}
+    )
+    return moments.join(earlier.rows().select(*point, *terms), point)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.ordering import OrderedGroups
 from rosterlake.storage import materialize
@@ -18,7 +19,7 @@ def distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     the whole group. Counting equal values first means that ties cost nothing, however many.
     """
     counts = (
-        rows.where(F.col(value).isNotNull())
+        rows.where(filled(value))
         .groupBy(*group, value)
         .agg(F.count("*").alias("occurrences"))
     )

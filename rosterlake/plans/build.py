@@ -100,6 +100,8 @@ def build_warehouse(
     ``output_dir``. A build that has stopped is completed by running it again.
     """
     log.info("building %s with %s", output_dir, scope)
+    # Opening a source checks its columns, which should fail before any real work is done.
+    concurrently(spark, SOURCE_SCHEMAS, lambda source: league[source])
     plan = StarPlan(spark, league, scope)
     tables = plan.tables()
     if dry_run:

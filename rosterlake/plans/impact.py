@@ -70,7 +70,7 @@ def _impact(before: League, after: League, stats: DataFrame, maps: DataFrame) ->
     def distinct(column: str, *frames: DataFrame) -> DataFrame:
         return stack(frame.select(column) for frame in frames).dropna().distinct()
 
-    former_stats = before["player_map_stats"].join(stats.select("id"), "id", "left_semi")
+    former_stats = before["player_map_stats"].join(distinct("id", stats), "id", "left_semi")
     maps = maps.withColumnRenamed("id", "match_map_id")
     touched_maps = distinct("match_map_id", former_stats, stats, maps)
     former_maps = (

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.results import total
 from rosterlake.sinks.warehouse import Warehouse
-from rosterlake.star.aggregates import match_totals, row_totals
+from rosterlake.star.aggregates import added_totals, match_totals, row_totals
 from rosterlake.star.schemas import FACT, FACT_PARTITIONING, WEEK
 
 STAGE_SUMMARY_SQL = """
@@ -34,9 +35,10 @@ def with_week(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def week_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, matches and total score per tournament and week, rows without a week included."""
-    totals = match_totals(warehouse.read(FACT), *FACT_PARTITIONING, "fk_time")
-    return with_week(totals, warehouse).select(
-        *FACT_PARTITIONING, "fk_time", *WEEK, "n_rows", "n_matches", "total_score"
+    group = [*FACT_PARTITIONING, "fk_time"]
+    per_match = warehouse.read(FACT).groupBy(*group, "match_id").agg(*row_totals())
+    return with_week(match_totals(per_match, *group), warehouse).select(
+        *group, *WEEK, "n_rows", "n_matches", "total_score"
     )
 
 
@@ -64,10 +66,9 @@ def partition_consistency(warehouse: Warehouse) -> DataFrame:
         .join(weeks, ["fk_time", "tournament_id"], "left")
         .groupBy(*FACT_PARTITIONING)
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("total_score").alias("total_score"),
+            *added_totals(),
             F.count("fk_time").alias("n_weeks"),
             F.max("fk_time").alias("last_fk_time"),
-            F.sum(F.when(unresolved, F.col("n_rows")).otherwise(0)).alias("n_unresolved"),
+            total("n_rows", where=unresolved).alias("n_unresolved"),
         )
     )

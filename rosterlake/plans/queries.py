@@ -10,8 +10,10 @@ from rosterlake.operators.frames import literal_rows
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.plans import inspection
 from rosterlake.plans.build import StarPlan, build_warehouse
+from rosterlake.plans.impact import impact_of_logs
 from rosterlake.plans.merge import merge_changes
 from rosterlake.plans.prices import load_prices, price_fact_table
+from rosterlake.plans.reconcile import compare_tournaments
 from rosterlake.plans.refresh import ingest_changes
 from rosterlake.plans.restatements import restated_scores
 from rosterlake.plans.team_matches import build_team_matches, refresh_team_matches, team_match_table
@@ -145,6 +147,14 @@ def team_match_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("fk_team", "match_id", *FACT_PARTITIONING, *measures)
 
 
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from complete maps, then find by checksums what the changed sources have outdated."""
+    snapshot = read_checked_league(spark, data_dir)
+    warehouse = new_warehouse(spark, snapshot, COMPLETE_MAPS)
+    with Scratch(spark) as scratch:
+        return materialize(compare_tournaments(warehouse, impact_of_logs(snapshot, scratch).after))
+
+
 def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weekly player totals that the change logs alter."""
     with Scratch(spark) as scratch:

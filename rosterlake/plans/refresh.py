@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import among
 from rosterlake.operators.ordering import with_dense_ids
 from rosterlake.plans.impact import ChangeImpact, impact_of_logs, only_matches
 from rosterlake.sinks.table import ParquetTable
@@ -14,13 +15,11 @@ from rosterlake.sources.league import League
 from rosterlake.star.dimensions import describe_weeks, played_weeks, static_dimensions
 from rosterlake.star.fact import fact_rows, published_fact
 from rosterlake.star.hierarchy import matches
-from rosterlake.star.schemas import FACT, FACT_SCHEMA, WEEK
+from rosterlake.star.schemas import FACT, FACT_CONTENT, WEEK
 from rosterlake.storage import Scratch
 
 log = logging.getLogger(__name__)
 
-_UNKEYED_COLUMNS = [*(name for name in FACT_SCHEMA.names if name != "fk_time"), *WEEK]
-
 
 def update_week_dimension(
     table: ParquetTable, league: League, fact: DataFrame, corrected: Collection[int] = ()
@@ -35,7 +34,7 @@ def update_week_dimension(
     stored = table.read_or_empty()
     highest = stored.agg(F.max("id")).first()[0] or 0
     missing = played_weeks(fact).join(stored, list(WEEK), "left_anti")
-    outdated = F.col("tournament_id").isin(list(corrected)).eqNullSafe(True)
+    outdated = among("tournament_id", corrected).eqNullSafe(True)
     renewed = with_dense_ids(missing, WEEK, after=highest).unionByName(
         stored.where(outdated).select("id", *WEEK)
     )
@@ -54,9 +53,9 @@ def refresh_fact(warehouse: Warehouse, league: League, tournament_ids: Collectio
     if not tournament_ids:
         return
     with Scratch(warehouse.spark) as scratch:
-        their_matches = matches(league).where(F.col("tournament_id").isin(list(tournament_ids)))
+        their_matches = matches(league).where(among("tournament_id", tournament_ids))
         narrowed = only_matches(league, their_matches, scratch)
-        fact = scratch.store(fact_rows(narrowed, scope).select(*_UNKEYED_COLUMNS))
+        fact = scratch.store(fact_rows(narrowed, scope).select(*FACT_CONTENT))
         with warehouse.refreshing():
             weeks = update_week_dimension(warehouse.table("dim_time"), league, fact, tournament_ids)
             warehouse.table(FACT).overwrite_where(published_fact(fact, weeks), tournament_ids)

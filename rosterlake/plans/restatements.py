@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.config import COMPLETE_MAPS, Scope
+from rosterlake.functions.results import total
 from rosterlake.operators.frames import stack
 from rosterlake.plans.impact import impact_of_logs, only_matches
 from rosterlake.sources.league import League
-from rosterlake.star.fact import fact_rows
+from rosterlake.star.fact import fact_rows, has_week
 from rosterlake.star.schemas import WEEK
 from rosterlake.storage import Scratch
 
@@ -26,7 +27,7 @@ def restated_scores(snapshot: League, scratch: Scratch, scope: Scope = COMPLETE_
 
     def side(league: League, age: str) -> DataFrame:
         fact = fact_rows(only_matches(league, compared, scratch), scope)
-        return fact.where(F.col("week_number").isNotNull()).selectExpr(
+        return fact.where(has_week()).selectExpr(
             "fk_player", *WEEK, f"1 AS {age}_maps", f"fantasy_score AS {age}_score"
         )
 
@@ -36,7 +37,7 @@ def restated_scores(snapshot: League, scratch: Scratch, scope: Scope = COMPLETE_
     return (
         stack([side(snapshot, "old"), side(impact.after, "new")])
         .groupBy("fk_player", *WEEK)
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
+        .agg(*(total(name).alias(name) for name in measures))
         .where((old_maps != new_maps) | (F.abs(old_score - new_score) > _SCORE_TOLERANCE))
         .select("fk_player", *WEEK, status.alias("status"), *measures)
     )

@@ -8,7 +8,6 @@ from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sinks.warehouse import WarehouseNotReady
 from rosterlake.sources.league import League
 from rosterlake.star.aggregates import team_matches
-from rosterlake.star.fact import fact_rows
 from rosterlake.star.schemas import TEAM_MATCH_SCHEMA
 from rosterlake.storage import Scratch
 
@@ -23,7 +22,7 @@ def team_match_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def build_team_matches(table: KeyedTable, league: League, scope: Scope = DEFAULT_SCOPE) -> None:
     """Derive the aggregate from the sources, replacing its earlier contents."""
-    table.overwrite(team_matches(fact_rows(league, scope)))
+    table.overwrite(team_matches(league, scope))
 
 
 def refresh_team_matches(table: KeyedTable, snapshot: League, scope: Scope = DEFAULT_SCOPE) -> None:
@@ -33,5 +32,5 @@ def refresh_team_matches(table: KeyedTable, snapshot: League, scope: Scope = DEF
     with Scratch(table.spark) as scratch:
         impact = impact_of_logs(snapshot, scratch)
         touched = scratch.store(impact.touched_matches)
-        fact = fact_rows(only_matches(impact.after, touched, scratch), scope)
-        table.replace(team_matches(fact), keys=touched)
+        narrowed = only_matches(impact.after, touched, scratch)
+        table.replace(team_matches(narrowed, scope), keys=touched)

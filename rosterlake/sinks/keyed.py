@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlake.functions.predicates import among
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sources.schemas import BIGINT, BOOLEAN, SOURCE_SCHEMAS, extended
 from rosterlake.storage import read_note, write_note
@@ -50,11 +51,11 @@ class KeyedTable:
         """
         given = [column for column in self.key if column in keys.columns]
         stored = self._read_buckets(self._buckets_of(keys))
-        return stored.join(keys, given, "left_semi").select(*self.schema.names)
+        wanted = keys.select(*given).distinct()
+        return stored.join(wanted, given, "left_semi").select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._table.recover()
         write_note(self.spark, self._loaded_note, "")
         self._table.overwrite(self._with_bucket(rows))
         write_note(self.spark, self._loaded_note, "yes")
@@ -70,13 +71,13 @@ class KeyedTable:
             self._table.write_partitions(incoming)
             return
         buckets = self._buckets_of(keys)
-        others = self._read_buckets(buckets).join(keys, self.key, "left_anti")
+        others = self._read_buckets(buckets).join(keys.distinct(), self.key, "left_anti")
         if buckets:
             self._table.rewrite(others.unionByName(incoming), buckets)
 
     def _read_buckets(self, buckets: list[int]) -> DataFrame:
         self._table.recover()
-        return self._table.read_or_empty().where(F.col("bucket").isin(buckets))
+        return self._table.read_or_empty().where(among("bucket", buckets))
 
     def _buckets_of(self, keys: DataFrame) -> list[int]:
         return [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]

@@ -1,7 +1,7 @@
 """A Parquet table with a declared schema.
 
-Contents are only ever replaced through Spark's overwrite modes, which act inside the table's own
-folder. A table supports one writer at a time.
+Contents are only ever replaced through Spark's overwrite modes, inside the table's own folder, and
+only if this library made that folder. A table supports one writer at a time.
 """
 
 import json
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake import storage
+from rosterlake.functions.predicates import among
 from rosterlake.operators.frames import no_rows
 from rosterlake.parallel import concurrently
 
@@ -23,6 +24,10 @@ _BARE_OVERWRITE = {
 }
 
 
+class ForeignTable(RuntimeError):
+    """A table's path is taken by something that this library did not write."""
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """Where a table is, which columns it has and by which of them it is partitioned."""
@@ -44,13 +49,24 @@ class ParquetTable:
         """The stored rows, or none if the table has not been written yet."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
+    def claim(self) -> None:
+        """Mark a free path as this library's. Every write does this first."""
+        note = f"{self.state_folder}/owner"
+        if storage.exists(self.spark, note):
+            return
+        if self.exists():
+            raise ForeignTable(f"{self.path} was not written by rosterlake: choose another folder")
+        storage.write_note(self.spark, note, "rosterlake")
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, leaving no earlier partition."""
+        """Make ``rows`` the whole table, leaving no earlier partition and no pending rewrite."""
+        if storage.exists(self.spark, self._pending_note):
+            storage.write_note(self.spark, self._pending_note, "")
         self._write(rows, "static")
 
     def write_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions that ``rows`` fall in."""
-        self._write(rows, "dynamic")
+        self._write(rows, "dynamic" if self.exists() else "static")
 
     def overwrite_where(self, rows: DataFrame, values: Collection[int]) -> None:
         """Make ``rows`` all that the table holds for these values of its last partition column.
@@ -83,7 +99,7 @@ class ParquetTable:
         pending = json.loads(note)
         rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
         if pending["values"] is None:
-            self.overwrite(rows)
+            self._write(rows, "static")
         else:
             self.overwrite_where(rows, pending["values"])
         storage.write_note(self.spark, self._pending_note, "")
@@ -102,6 +118,7 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        self.claim()
         rows = rows.select(*self.schema.names)
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -111,12 +128,16 @@ class ParquetTable:
 
     def _folders_without(self, rows: DataFrame, values: Collection[int]) -> list[str]:
         """The folders of the stored partitions under ``values`` that ``rows`` do not fall in."""
-        folders = (
+        files = (
             self._scan()
-            .where(F.col(self.partition_by[-1]).isin(list(values)))
+            .where(among(self.partition_by[-1], values))
             .select(*self.partition_by, "_metadata.file_path")
-            .join(rows.select(*self.partition_by).distinct(), list(self.partition_by), "left_anti")
             .distinct()
+        )
+        # An anti join would be pushed below the distinct, and would shuffle every stored row.
+        folders = (
+            files.join(rows.groupBy(*self.partition_by).count(), list(self.partition_by), "left")
+            .where(F.isnull("count"))
             .select(F.regexp_replace("file_path", "/[^/]+$", ""))
         )
         return [unquote(folder) for (folder,) in folders.distinct().collect()]

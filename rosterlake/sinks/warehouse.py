@@ -1,6 +1,7 @@
 """A warehouse folder: its tables, and a note that says whether they belong to one finished run."""
 
 import json
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
@@ -48,9 +49,10 @@ class Warehouse:
         return self.table(name).read()
 
     def create_views(self) -> None:
-        """Make the seven tables available to SQL under their names."""
+        """Make the seven tables available to SQL under their names; one never written is empty."""
+        self._state_if(_READY)
         for name in STAR_TABLES:
-            self.read(name).createOrReplaceTempView(name)
+            self.table(name).read_or_empty().createOrReplaceTempView(name)
 
     def is_built(self) -> bool:
         """Whether a build has finished here and no other has begun since."""
@@ -63,23 +65,28 @@ class Warehouse:
             tuple(stored["regions"]), tuple(stored["phase_types"]), stored["complete_only"]
         )
 
+    def build_id(self) -> str:
+        """A name that changes with every full build."""
+        return self._state_if(_READY, _REFRESHING)["build"]
+
     def replace(self, tables: Mapping[str, DataFrame], scope: Scope) -> None:
         """Write the fact and its dimensions in place of earlier ones.
 
         If there are earlier ones, every new table is first computed in full elsewhere, so a
         transform that fails leaves them as they were.
         """
+        concurrently(self.spark, tables, lambda name: self.table(name).claim())
         with Scratch(self.spark) as scratch:
             finished = tables
             if any(self.table(name).exists() for name in tables):
                 finished = concurrently(self.spark, tables, lambda n: scratch.store(tables[n]))
             self.begin_build(scope)
             self.write(finished)
-            self._set_state(_READY, scope)
+            self._update_state(status=_READY)
 
     def begin_build(self, scope: Scope) -> None:
         """Close the warehouse to readers and refreshes until a build has finished."""
-        self._set_state(_BUILDING, scope)
+        self._update_state(status=_BUILDING, scope=asdict(scope), build=uuid.uuid4().hex)
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Overwrite the named tables."""
@@ -88,10 +95,10 @@ class Warehouse:
     @contextmanager
     def refreshing(self) -> Iterator[None]:
         """Close the warehouse to readers until the block has ended without an error."""
-        scope = self.scope()
-        self._set_state(_REFRESHING, scope)
+        self._state_if(_READY, _REFRESHING)
+        self._update_state(status=_REFRESHING)
         yield
-        self._set_state(_READY, scope)
+        self._update_state(status=_READY)
 
     def _state(self) -> dict:
         return json.loads(read_note(self.spark, self._note) or "{}")
@@ -107,5 +114,5 @@ class Warehouse:
             )
         return state
 
-    def _set_state(self, status: str, scope: Scope) -> None:
-        write_note(self.spark, self._note, json.dumps({"status": status, "scope": asdict(scope)}))
+    def _update_state(self, **entries: object) -> None:
+        write_note(self.spark, self._note, json.dumps(self._state() | entries))

@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.functions.predicates import filled
+from rosterlake.sources.league import League
+from rosterlake.star.fact import map_totals
 from rosterlake.star.schemas import COUNTERS, TEAM_MATCH_SCHEMA
 
 # The levels of the time hierarchy from the top down, and the column that each one adds.
@@ -16,17 +20,13 @@ TIME_LEVELS = {
 }
 
 
-def team_matches(fact: DataFrame) -> DataFrame:
+def team_matches(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """One row per team and match, with its maps played and won and its summed measures."""
-    side = ["fk_team", "match_id", "fk_opponent", "region", "tournament_id", "match_win"]
     sums = [F.sum(measure).alias(measure) for measure in ("fantasy_score", *COUNTERS)]
-    per_map = (
-        fact.where(F.col("fk_team").isNotNull())
-        .groupBy(*side, "match_map_id", "map_win")
-        .agg(*sums)
-    )
     return (
-        per_map.groupBy(*side)
+        map_totals(league, "fk_team", *sums, scope=scope)
+        .where(filled("fk_team"))
+        .groupBy("fk_team", "match_id", "fk_opponent", "region", "tournament_id", "match_win")
         .agg(F.count("*").alias("maps_played"), F.count_if("map_win").alias("maps_won"), *sums)
         .select(*TEAM_MATCH_SCHEMA.names)
     )
@@ -37,31 +37,29 @@ def row_totals() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.sum("fantasy_score").alias("total_score")]
 
 
-def match_totals(fact: DataFrame, *group: str) -> DataFrame:
-    """Rows, distinct matches and total score per group."""
-    per_match = fact.groupBy(*group, "match_id").agg(*row_totals())
-    return per_match.groupBy(*group).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("match_id").alias("n_matches"),
-        F.sum("total_score").alias("total_score"),
-    )
+def added_totals() -> list[Column]:
+    """Aggregates that add ``row_totals`` up further."""
+    return [F.sum(name).alias(name) for name in ("n_rows", "total_score")]
+
+
+def dated_totals(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """``row_totals`` per played map and date: the finest grain that reports on time need."""
+    return map_totals(league, "recorded_start", *row_totals(), scope=scope)
+
 
+def match_totals(totals: DataFrame, *group: str) -> DataFrame:
+    """Rows, distinct matches and total score per group, from totals within matches."""
+    n_rows, total_score = added_totals()
+    n_matches = F.count_distinct("match_id").alias("n_matches")
+    return totals.groupBy(*group).agg(n_rows, n_matches, total_score)
 
-def time_rollup(fact: DataFrame) -> DataFrame:
-    """Rows and total score at each level of the time hierarchy, named in ``level``.
 
-    The levels are rolled up from per-map totals, so fact rows are not copied once per level.
-    """
+def time_rollup(totals: DataFrame) -> DataFrame:
+    """``dated_totals`` added up to each level of the time hierarchy, named in ``level``."""
     columns = list(TIME_LEVELS.values())
     depth = len(columns) - F.bit_count(F.grouping_id())
     return (
-        fact.groupBy(*columns)
-        .agg(*row_totals())
-        .groupingSets([columns[: kept + 1] for kept in range(len(columns))], *columns)
-        .agg(
-            F.element_at(F.lit(list(TIME_LEVELS)), depth).alias("level"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("total_score").alias("total_score"),
-        )
+        totals.groupingSets([columns[: kept + 1] for kept in range(len(columns))], *columns)
+        .agg(F.element_at(F.lit(list(TIME_LEVELS)), depth).alias("level"), *added_totals())
         .select("level", *columns, "n_rows", "total_score")
     )

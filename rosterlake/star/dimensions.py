@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.config import REGION_KEYS
+from rosterlake.functions.predicates import filled
 from rosterlake.functions.regions import region_key
 from rosterlake.operators.frames import literal_rows
 from rosterlake.operators.ordering import with_dense_ids
@@ -51,7 +52,7 @@ def static_dimensions(spark: SparkSession, league: League) -> dict[str, DataFram
 
 def played_weeks(rows: DataFrame) -> DataFrame:
     """The distinct weeks that occur in fact rows, or in any aggregate that keeps the week."""
-    return rows.where(F.col("week_number").isNotNull()).select(*WEEK).distinct()
+    return rows.where(filled("week_number")).select(*WEEK).distinct()
 
 
 def numbered_weeks(rows: DataFrame) -> DataFrame:

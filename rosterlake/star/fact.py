@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.functions.predicates import filled
 from rosterlake.functions.regions import region_key
 from rosterlake.functions.weeks import week_number
 from rosterlake.operators.joins import broadcast_if_small, scanned_bytes
@@ -17,6 +18,8 @@ from rosterlake.star.schemas import FACT_SCHEMA, WEEK
 # How much wider a played map becomes once its match, stage and tournament are attached.
 _CONTEXT_WIDENING = 3
 
+_NO_PERSON = "null person_id"
+
 _STAT_NAMES = {
     "id": "pms_id",
     "person_id": "fk_player",
@@ -29,34 +32,49 @@ _STAT_NAMES = {
 }
 
 
-def wide_stats(league: League) -> DataFrame:
-    """Every stat row with its map, match, stage and tournament, its week, sides and results.
+def stat_rows(league: League) -> DataFrame:
+    """The stat table under the fact's column names."""
+    return league["player_map_stats"].withColumnsRenamed(_STAT_NAMES)
+
 
-    The four parent tables are joined to each other first, so the stat table takes part in one
-    join only. A row whose team is not the match's team 1 is treated as team 2, even if its team
-    is null or does not play in the match.
+def in_context(stats: DataFrame, league: League) -> DataFrame:
+    """Attach map, match, stage and tournament to ``stat_rows``, or to totals of them per map.
+
+    Rows with a ``recorded_start`` also get their week, and rows with an ``fk_team`` their
+    opponent, bans and results. The four parent tables are joined to each other first, so the
+    stat table takes part in one join only.
     """
     context_bytes = scanned_bytes(league["match_map"]) * _CONTEXT_WIDENING
     context = broadcast_if_small(played_maps(league), context_bytes)
-    stats = league["player_map_stats"].withColumnsRenamed(_STAT_NAMES)
+    derived = {"fk_region": region_key(F.col("region"))}
+    if "recorded_start" in stats.columns:
+        start = F.coalesce("recorded_start", "scheduled_start")
+        derived |= {"match_start": start, "week_number": week_number(start, F.col("stage_start"))}
+    if "fk_team" in stats.columns:
+        derived |= _side_columns()
+    return stats.join(context, "match_map_id", "left").withColumns(derived)
+
+
+def _side_columns() -> dict[str, Column]:
+    """Any team but the match's team 1 is treated as team 2, even a null or a foreign one."""
     team = F.col("fk_team")
-    start = F.coalesce("recorded_start", "scheduled_start")
+    is_team1 = team == F.col("team1_id")
 
     def by_side(for_team1: str, for_team2: str) -> Column:
-        return F.when(team == F.col("team1_id"), F.col(for_team1)).otherwise(F.col(for_team2))
-
-    return stats.join(context, "match_map_id", "left").withColumns(
-        {
-            "match_start": start,
-            "week_number": week_number(start, F.col("stage_start")),
-            "fk_opponent": by_side("team2_id", "team1_id"),
-            "fk_team_ban": by_side("team1_ban_id", "team2_ban_id"),
-            "fk_opponent_ban": by_side("team2_ban_id", "team1_ban_id"),
-            "map_win": team == F.col("map_winner_id"),
-            "match_win": team == F.col("match_winner_id"),
-            "fk_region": region_key(F.col("region")),
-        }
-    )
+        return F.when(is_team1, F.col(for_team1)).otherwise(F.col(for_team2))
+
+    return {
+        "fk_opponent": by_side("team2_id", "team1_id"),
+        "fk_team_ban": by_side("team1_ban_id", "team2_ban_id"),
+        "fk_opponent_ban": by_side("team2_ban_id", "team1_ban_id"),
+        "map_win": team == F.col("map_winner_id"),
+        "match_win": team == F.col("match_winner_id"),
+    }
+
+
+def wide_stats(league: League) -> DataFrame:
+    """Every stat row ``in_context``, before any filter."""
+    return in_context(stat_rows(league), league)
 
 
 def scope_rules(scope: Scope) -> dict[str, Column]:
@@ -64,7 +82,7 @@ def scope_rules(scope: Scope) -> dict[str, Column]:
     rules = {
         "region not in scope": F.col("region").isin(*scope.regions),
         "phase type not in scope": F.col("stage_type").isin(*scope.phase_types),
-        "null person_id": F.col("fk_player").isNotNull(),
+        _NO_PERSON: filled("fk_player"),
     }
     if scope.complete_only:
         rules["incomplete map"] = F.col("complete")
@@ -92,23 +110,35 @@ def fact_rows(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return keep_in_scope(wide_stats(league), scope)
 
 
+def has_week() -> Column:
+    """Whether a wide stat row has a week, told from its dates without computing the week."""
+    return filled("match_start", "stage_start")
+
+
+def map_totals(league: League, by: str, *totals: Column, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The fact aggregated per played map and one more stat column, ``in_context``.
+
+    Reports that do not tell players apart start here. Aggregating comes before the join, which
+    makes the join several times smaller and leaves it no hot key.
+    """
+    rules = scope_rules(scope)
+    per_map = stat_rows(league).where(rules.pop(_NO_PERSON)).groupBy("match_map_id", by)
+    return in_context(per_map.agg(*totals), league).where(reduce(operator.and_, rules.values()))
+
+
 def stat_census(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """All stat rows counted as ``n_rows`` by ``drop_reason``, tournament and week.
 
     Rows that agree in map, date and having a person share their fate, so one of them stands in
-    for the others in the join, which shrinks it about tenfold.
+    for the others in the join.
     """
     stand_ins = (
-        league["player_map_stats"]
-        .groupBy("match_map_id", "match_start_date", F.isnull("person_id"))
-        .agg(
-            F.max("person_id").alias("person_id"),
-            F.max("team_id").alias("team_id"),
-            F.count("*").alias("n_rows"),
-        )
+        stat_rows(league)
+        .groupBy("match_map_id", "recorded_start", F.isnull("fk_player"))
+        .agg(F.max("fk_player").alias("fk_player"), F.count("*").alias("n_rows"))
     )
     return (
-        wide_stats(league.replacing(player_map_stats=stand_ins))
+        in_context(stand_ins, league)
         .groupBy(drop_reason(scope).alias("drop_reason"), "tournament_id", *WEEK)
         .agg(F.sum("n_rows").alias("n_rows"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.functions.predicates import filled
 from rosterlake.sources.league import League
 
 
@@ -72,7 +73,7 @@ def contests(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
 
 def decided(contest_rows: DataFrame) -> DataFrame:
     """The ``contests`` that one of their two teams has won."""
-    return contest_rows.where(F.col("team1_won").isNotNull())
+    return contest_rows.where(filled("team1_won"))
 
 
 def both_sides(contest_rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.predicates import filled
 from rosterlake.star.fact import with_week_key
 from rosterlake.star.schemas import WEEK
 
@@ -16,7 +17,7 @@ def publication() -> Column:
 
 def usable_publications(feed: DataFrame) -> DataFrame:
     """Feed rows that name a person, a week and a price."""
-    return feed.dropna(subset=[*PRICE_KEY, "price"])
+    return feed.where(filled(*PRICE_KEY, "price"))
 
 
 def holding_prices(feed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.config import DEFAULT_SCORING, ScoringRules
+from rosterlake.functions.predicates import filled
 from rosterlake.functions.scoring import computed_score, score_parts
 from rosterlake.operators.frames import stack
 from rosterlake.operators.ordering import with_dense_ids
@@ -111,13 +112,13 @@ def surrogate_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rows and score by region, tournament, stage, week, match and played map."""
-    return aggregates.time_rollup(fact_rows(read_league(spark, data_dir)))
+    return aggregates.time_rollup(aggregates.dated_totals(read_league(spark, data_dir)))
 
 
 def bracket_as_one_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and total the weeks when a whole playoff bracket counts as one."""
-    fact = variants.brackets_as_one_week(fact_rows(read_league(spark, data_dir)))
-    dated = fact.where(F.col("week_number").isNotNull())
+    totals = aggregates.dated_totals(read_league(spark, data_dir))
+    dated = variants.brackets_as_one_week(totals).where(filled("week_number"))
     return with_dense_ids(aggregates.match_totals(dated, *WEEK, "stage_type", "region"), WEEK)
 
 

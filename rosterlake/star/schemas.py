@@ -59,6 +59,9 @@ FACT_SCHEMA = schema_of(
     tournament_id=BIGINT,
 )
 
+# What a fact row says, with the week itself in place of its id.
+FACT_CONTENT = (*(name for name in FACT_SCHEMA.names if name != "fk_time"), *WEEK)
+
 TEAM_MATCH_SCHEMA = schema_of(
     fk_team=BIGINT,
     match_id=BIGINT,

@@ -1,4 +1,4 @@
-"""Optional readings of week and region. Both take wide stat rows and return them adjusted."""
+"""Optional readings of week and region. Both adjust rows that are already in context."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

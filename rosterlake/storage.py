@@ -75,6 +75,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def same_location(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are merely different spellings of each other."""
+    filesystem, location = _locate(spark, one)
+    other_filesystem, other_location = _locate(spark, other)
+    return filesystem.makeQualified(location).equals(other_filesystem.makeQualified(other_location))
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file; empty if there is none."""
     filesystem, location = _locate(spark, path)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.config import COMPLETE_MAPS, Scope
+from rosterlake.functions.predicates import filled
+from rosterlake.functions.results import total
 from rosterlake.operators.changes import apply_versions, latest_versions
 from rosterlake.operators.frames import no_rows
 from rosterlake.parallel import concurrently
@@ -48,6 +50,7 @@ def start_recurring_ingest(
     """Keep the fact in ``folder`` current, rebuilding the tournaments that each batch touches.
 
     If no warehouse has been built from ``snapshot`` there, its fact and weeks are written first.
+    Progress belongs to one build: after a rebuild, the logs are read again from their start.
     """
     warehouse = Warehouse(snapshot["match_map"].sparkSession, folder)
     if not warehouse.is_built():
@@ -56,7 +59,8 @@ def start_recurring_ingest(
     def refresh(impact: ChangeImpact, _: Scratch) -> None:
         refresh_fact(warehouse, impact.after, tournaments_to_refresh(impact))
 
-    return _follow_changes("recurring_ingest", feeds, snapshot, folder, refresh, interval)
+    name = f"recurring_ingest-{warehouse.build_id()}"
+    return _follow_changes(name, feeds, snapshot, folder, refresh, interval)
 
 
 def scoreboard_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -83,12 +87,11 @@ def start_live_scoreboard(
 
 
 def _team_totals(stats: DataFrame, maps: DataFrame) -> DataFrame:
-    score = F.coalesce(F.sum("cached_fantasy_score"), F.lit(0.0))
     final = F.col("complete")
     return (
-        stats.dropna(subset=["person_id", "team_id"])
+        stats.where(filled("person_id", "team_id"))
         .groupBy("match_map_id", "team_id")
-        .agg(F.count("*").alias("n_rows"), score.alias("live_score"))
+        .agg(F.count("*").alias("n_rows"), total("cached_fantasy_score").alias("live_score"))
         .join(maps, "match_map_id")
         .withColumn("status", F.when(final, "final").otherwise("live"))
         .withColumn("counted_score", F.when(final, F.col("live_score")).otherwise(0.0))

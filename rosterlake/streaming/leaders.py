@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.functions.predicates import filled
 from rosterlake.operators.ordering import top_rows
 from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sources.league import League
 from rosterlake.sources.schemas import BIGINT, DOUBLE, STRING, extended, schema_of
-from rosterlake.star.fact import fact_rows
+from rosterlake.star.fact import fact_rows, has_week
 from rosterlake.star.schemas import WEEK
 from rosterlake.streaming.runner import start_job
 
@@ -38,7 +39,7 @@ def start_weekly_leaders(
     """
     totals = (
         fact_rows(league.replacing(player_map_stats=feeds["player_map_stats"]), scope)
-        .where("week_number IS NOT NULL AND fantasy_score IS NOT NULL")
+        .where(has_week() & filled("fantasy_score"))
         .groupBy("region", *WEEK, "fk_player")
         .agg(F.count("*").alias("maps"), F.sum("fantasy_score").alias("total_score"))
     )

@@ -9,7 +9,7 @@ from rosterlake.config import COMPLETE_MAPS, DEFAULT_SCOPE, Scope
 from rosterlake.plans.build import StarPlan, build_warehouse
 from rosterlake.plans.inspection import stage_summary
 from rosterlake.plans.prices import load_prices, price_fact_table
-from rosterlake.sinks.table import ParquetTable
+from rosterlake.sinks.table import ForeignTable, ParquetTable
 from rosterlake.sinks.warehouse import STAR_TABLES, Warehouse, WarehouseNotReady
 from rosterlake.sources.league import read_league
 from rosterlake.star.schemas import FACT
@@ -161,3 +161,11 @@ def test_a_stopped_build_is_closed_to_readers_until_run_again(spark, sample, tmp
     build_warehouse(spark, sample, warehouse.folder)
     assert warehouse.scope() == DEFAULT_SCOPE
     assert rows_of(warehouse.read(FACT), *KEYS, *CONTEXT) == in_order(SAMPLE_FACT)
+
+
+def test_tables_of_another_origin_are_never_overwritten(spark, sample, tmp_path):
+    (tmp_path / "dim_team.parquet").write_text("kept")
+    with pytest.raises(ForeignTable, match="dim_team.parquet was not written by rosterlake"):
+        build_warehouse(spark, sample, str(tmp_path))
+    assert (tmp_path / "dim_team.parquet").read_text() == "kept"
+    assert not files_under(tmp_path)

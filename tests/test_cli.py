@@ -46,6 +46,11 @@ def test_build_without_any_source_fails_plainly(spark, tmp_path, monkeypatch, ca
     assert "no database address given" in caplog.text
 
 
+def test_an_extract_does_not_overwrite_its_own_sources(spark, sample_dir, caplog):
+    assert main(["extract", "--source-dir", sample_dir, "--output-dir", f"{sample_dir}/."], spark)
+    assert "would overwrite its sources" in caplog.text
+
+
 def test_a_query_is_previewed(spark, sample_dir, capsys):
     assert main(["query", "fantasy_score_audit", "--source-dir", sample_dir], spark) == 0
     assert "stale" in capsys.readouterr().out

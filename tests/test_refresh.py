@@ -7,6 +7,7 @@ from rosterlake.config import COMPLETE_MAPS
 from rosterlake.plans.build import build_warehouse
 from rosterlake.plans.inspection import partition_summary
 from rosterlake.plans.merge import merge_changes
+from rosterlake.plans.reconcile import compare_tournaments, outdated_tournaments
 from rosterlake.plans.refresh import ingest_changes, refresh_tournaments
 from rosterlake.plans.team_matches import build_team_matches, refresh_team_matches, team_match_table
 from rosterlake.sinks.keyed import VersionedTable
@@ -72,7 +73,13 @@ def test_a_stopped_ingest_is_finished_by_the_next(spark, warehouse, source_dir,
 def test_partitions_and_weeks_follow_corrected_regions(sample, warehouse):
     corrections = {"NA": "EMEA", "EMEA": "asia", "japan": "korea"}
     corrected = sample.replacing(tournament=sample["tournament"].replace(corrections))
-    refresh_tournaments(warehouse, corrected, [1, 2, 4])
+    assert rows_of(compare_tournaments(warehouse, corrected)) == [
+        (1, 9, 9, "stale"),
+        (2, 1, 0, "obsolete"),
+        (4, 0, 1, "missing"),
+    ]
+    refresh_tournaments(warehouse, corrected, outdated_tournaments(warehouse, corrected))
+    assert outdated_tournaments(warehouse, corrected) == []
     assert rows_of(partition_summary(warehouse)) == [
         ("EMEA", 1, 2, 9, 1, 2),
         ("korea", 4, 3, 1, 3, 3),

@@ -64,3 +64,16 @@ def test_rows_lost_in_a_broken_write_come_back(spark, keyed, tmp_path, monkeypat
 
     keyed.replace(frame(spark, (1, "B")))
     assert rows_of(keyed.read()) == [(0, "a"), (1, "B"), (2, "d"), (5, "e")]
+
+
+def test_a_write_that_was_left_pending_does_not_undo_a_later_reload(spark, keyed, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ParquetTable, "write_partitions", stop)
+        keyed.replace(frame(spark, (1, "abandoned")))
+
+    keyed.overwrite(frame(spark, (1, "reloaded")))
+    keyed.replace(frame(spark, (2, "added")))
+    assert rows_of(keyed.read()) == [(1, "reloaded"), (2, "added")]

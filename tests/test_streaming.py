@@ -108,7 +108,7 @@ def streamed(spark, dirty_dir, tmp_path_factory):
             for table, rows in arrivals.items():
                 add_file(inbox, table, rows[delivery::3])
             if delivery == 2:
-                forget_the_last_commit(Path(folder) / "_checkpoints" / name)
+                forget_the_last_commit(*Path(folder, "_checkpoints").iterdir())
             feeds = read_feeds(spark, inbox)
             job.start(feeds, read_league(spark, dirty_dir), folder).awaitTermination()
         return folder
