@@ -1,81 +1,89 @@
 """What a set of changes does to the league, and which parts of it they touch."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rosterlake.functions.predicates import filled
 from rosterlake.operators.changes import apply_versions, latest_versions
 from rosterlake.operators.frames import stack
+from rosterlake.parallel import concurrently
 from rosterlake.sources.league import League
+from rosterlake.sources.schemas import CHANGE_LOGS
 from rosterlake.star.hierarchy import matches
 from rosterlake.storage import Scratch
 
+_STATS, _MAPS = "player_map_stats", "match_map"
+
 
 @dataclass(frozen=True)
 class ChangeImpact:
-    """The league after some changes, and the ids of all maps and matches that they touch.
+    """A snapshot and what has happened to its stat and map tables since, both by table name.
 
-    A row that moves touches both the place that it leaves and the one that it goes to.
+    ``versions`` has the newest version of every changed row. ``trail`` has the rows that still
+    have to be acted on, once for each place where a stored table may hold them or now should.
     """
 
-    after: League
-    touched_maps: DataFrame
-    touched_matches: DataFrame
+    snapshot: League
+    versions: Mapping[str, DataFrame]
+    trail: Mapping[str, DataFrame]
+
+    def after(self) -> League:
+        """The whole league as it is now."""
+        return self._applied_to(self.snapshot, _STATS, _MAPS)
+
+    def after_within(self, match_ids: DataFrame, scratch: Scratch) -> League:
+        """``only_matches`` of the league as it is now, narrowed before stat rows are replaced."""
+        narrowed = only_matches(self._applied_to(self.snapshot, _MAPS), match_ids, scratch)
+        maps = narrowed[_MAPS].selectExpr("id AS match_map_id")
+        stats = self.snapshot[_STATS].join(maps, "match_map_id", "left_semi")
+        return self._applied_to(narrowed.replacing(player_map_stats=stats), _STATS)
+
+    def touched_maps(self) -> DataFrame:
+        """The ``match_map_id`` of every map that changed, or that a stat row joined or left."""
+        stats = self.trail[_STATS]
+        originals = self.snapshot[_STATS].join(_distinct("id", stats), "id", "left_semi")
+        maps = self.trail[_MAPS].selectExpr("id AS match_map_id")
+        return _distinct("match_map_id", originals, stats, maps)
+
+    def touched_matches(self) -> DataFrame:
+        """The ``match_id`` of every match that a touched map belongs or belonged to."""
+        maps = stack([self.snapshot[_MAPS], self.versions[_MAPS], self.trail[_MAPS]])
+        return _distinct("match_id", maps.join(self.touched_maps().toDF("id"), "id"))
 
     def touched_tournaments(self) -> DataFrame:
-        """The distinct ``tournament_id`` of the touched matches."""
-        touched = matches(self.after).join(self.touched_matches, "match_id", "left_semi")
-        return touched.select("tournament_id").dropna().distinct()
-
+        """The ``tournament_id`` of every tournament with a touched match."""
+        touched = matches(self.snapshot).join(self.touched_matches(), "match_id")
+        return _distinct("tournament_id", touched)
 
-def impact_of_versions(
-    before: League, stat_versions: DataFrame, map_versions: DataFrame
-) -> ChangeImpact:
-    """The impact of new row versions, at most one per id, on the stat and map tables."""
-    after = _changed(before, stat_versions, map_versions)
-    return _impact(before, after, stat_versions, map_versions)
+    def _applied_to(self, league: League, *tables: str) -> League:
+        changed = {table: apply_versions(league[table], self.versions[table]) for table in tables}
+        return league.replacing(**changed)
 
 
 def impact_of_logs(snapshot: League, scratch: Scratch) -> ChangeImpact:
     """The impact of the snapshot's two change logs.
 
-    Every match that a row has passed through counts as touched, not only its first and last. A
+    Every place that a row has passed through counts as touched, not only its first and last. A
     table that was refreshed from an earlier, shorter log is thus put right as well.
     """
-    stat_log, map_log = snapshot["stat_change"], snapshot["match_map_change"]
-    after = _changed(
-        snapshot, scratch.store(latest_versions(stat_log)), scratch.store(latest_versions(map_log))
+    logs = {table: snapshot[log] for table, log in CHANGE_LOGS.items()}
+    versions = concurrently(
+        scratch.spark, logs, lambda table: scratch.store(latest_versions(logs[table]))
     )
-    return _impact(snapshot, after, stat_log, map_log)
+    return ChangeImpact(snapshot, versions, logs)
 
 
 def only_matches(league: League, match_ids: DataFrame, scratch: Scratch) -> League:
     """A league whose fact covers just the given matches.
 
-    Their maps are stored, so the planner knows how few they are and can pick the stat rows out
-    while scanning, instead of shuffling the whole stat table.
+    Their maps are stored, so the planner knows when they are few, and can then pick the stat rows
+    out while scanning instead of shuffling the whole stat table.
     """
-    maps = league["match_map"].join(match_ids.select("match_id"), "match_id", "left_semi")
+    maps = league[_MAPS].join(match_ids.select("match_id"), "match_id", "left_semi")
     return league.replacing(match_map=scratch.store(maps))
 
 
-def _changed(before: League, stat_versions: DataFrame, map_versions: DataFrame) -> League:
-    return before.replacing(
-        player_map_stats=apply_versions(before["player_map_stats"], stat_versions),
-        match_map=apply_versions(before["match_map"], map_versions),
-    )
-
-
-def _impact(before: League, after: League, stats: DataFrame, maps: DataFrame) -> ChangeImpact:
-    def distinct(column: str, *frames: DataFrame) -> DataFrame:
-        return stack(frame.select(column) for frame in frames).dropna().distinct()
-
-    former_stats = before["player_map_stats"].join(distinct("id", stats), "id", "left_semi")
-    maps = maps.withColumnRenamed("id", "match_map_id")
-    touched_maps = distinct("match_map_id", former_stats, stats, maps)
-    former_maps = (
-        before["match_map"]
-        .withColumnRenamed("id", "match_map_id")
-        .join(touched_maps, "match_map_id", "left_semi")
-    )
-    return ChangeImpact(after, touched_maps, distinct("match_id", former_maps, maps))
+def _distinct(column: str, *frames: DataFrame) -> DataFrame:
+    return stack(frame.select(column) for frame in frames).where(filled(column)).distinct()

@@ -27,9 +27,9 @@ def stage_summary(warehouse: Warehouse, region: str) -> DataFrame:
     return warehouse.spark.sql(STAGE_SUMMARY_SQL, args={"region": region})
 
 
-def with_week(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def with_week(rows: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Resolve ``fk_time`` to the stage and week number."""
-    weeks = warehouse.read("dim_time").selectExpr("id AS fk_time", *WEEK)
+    weeks = dim_time.selectExpr("id AS fk_time", *WEEK)
     return rows.join(weeks, "fk_time", "left").select(*rows.columns, *WEEK)
 
 
@@ -37,7 +37,7 @@ def week_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, matches and total score per tournament and week, rows without a week included."""
     group = [*FACT_PARTITIONING, "fk_time"]
     per_match = warehouse.read(FACT).groupBy(*group, "match_id").agg(*row_totals())
-    return with_week(match_totals(per_match, *group), warehouse).select(
+    return with_week(match_totals(per_match, *group), warehouse.read("dim_time")).select(
         *group, *WEEK, "n_rows", "n_matches", "total_score"
     )
 

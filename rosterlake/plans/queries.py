@@ -124,7 +124,7 @@ def recurring_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = warehouse.read(FACT).select(
         "fk_player", "fk_team", "fk_map", "match_id", "fantasy_score", *FACT_PARTITIONING, "fk_time"
     )
-    return inspection.with_week(fact, warehouse)
+    return inspection.with_week(fact, warehouse.read("dim_time"))
 
 
 def stat_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,8 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_checked_league(spark, data_dir)
     warehouse = new_warehouse(spark, snapshot, COMPLETE_MAPS)
     with Scratch(spark) as scratch:
-        return materialize(compare_tournaments(warehouse, impact_of_logs(snapshot, scratch).after))
+        changed = impact_of_logs(snapshot, scratch).after()
+        return materialize(compare_tournaments(warehouse, changed))
 
 
 def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

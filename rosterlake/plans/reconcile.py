@@ -21,10 +21,10 @@ def compare_tournaments(warehouse: Warehouse, league: League) -> DataFrame:
     The status is ``current``, ``stale``, ``missing`` from the warehouse, or ``obsolete``. Each
     side is reduced to a count and a sum of row hashes, so the two facts are never joined.
     """
-    stored = with_week(warehouse.read(FACT), warehouse)
     due = fact_rows(league, warehouse.scope()).withColumn(
         "stage_id", F.when(has_week(), F.col("stage_id"))
     )
+    stored = with_week(warehouse.table(FACT).read(), warehouse.table("dim_time").read())
     stored_rows, source_rows = F.col("stored_rows"), F.col("source_rows")
     status = (
         F.when(stored_rows == 0, "missing")
@@ -45,7 +45,8 @@ def compare_tournaments(warehouse: Warehouse, league: League) -> DataFrame:
 
 
 def outdated_tournaments(warehouse: Warehouse, league: League) -> list[int]:
-    """The ids to give to ``refresh_tournaments``, one for each partition that must change."""
+    """The ids to give to ``refresh_tournaments``, including what a stopped refresh left undone."""
+    warehouse.table("dim_time").recover()
     outdated = compare_tournaments(warehouse, league).where(F.col("status") != "current")
     return sorted(row.tournament_id for row in outdated.select("tournament_id").collect())
 

@@ -21,6 +21,37 @@ from rosterlake.storage import Scratch
 log = logging.getLogger(__name__)
 
 
+def refresh_tournaments(
+    warehouse: Warehouse, league: League, tournament_ids: Collection[int]
+) -> None:
+    """Bring the lookup dimensions and the given tournaments up to date with ``league``.
+
+    The options of the last build apply. A partition follows its tournament to another region, and
+    goes if it has no rows left. The files of all other tournaments are not touched.
+    """
+    with warehouse.refreshing(), Scratch(warehouse.spark) as scratch:
+        warehouse.write(static_dimensions(warehouse.spark, league))
+        narrowed = only_matches(league, _matches_of(league, tournament_ids), scratch)
+        _replace_tournaments(warehouse, narrowed, tournament_ids, scratch)
+
+
+def ingest_changes(warehouse: Warehouse, snapshot: League) -> list[int]:
+    """Apply the change logs to a warehouse built from ``snapshot``; return what was refreshed.
+
+    The logs must hold all changes since the snapshot.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        return refresh_touched(warehouse, impact_of_logs(snapshot, scratch), scratch)
+
+
+def refresh_touched(warehouse: Warehouse, impact: ChangeImpact, scratch: Scratch) -> list[int]:
+    """Rebuild the tournaments that some changes touch, and return their ids: one per partition."""
+    tournament_ids = sorted(row.tournament_id for row in impact.touched_tournaments().collect())
+    narrowed = impact.after_within(_matches_of(impact.snapshot, tournament_ids), scratch)
+    _replace_tournaments(warehouse, narrowed, tournament_ids, scratch)
+    return tournament_ids
+
+
 def update_week_dimension(
     table: ParquetTable, league: League, fact: DataFrame, corrected: Collection[int] = ()
 ) -> DataFrame:
@@ -43,46 +74,18 @@ def update_week_dimension(
     return table.read()
 
 
-def refresh_fact(warehouse: Warehouse, league: League, tournament_ids: Collection[int]) -> None:
-    """Rebuild the fact partitions of some tournaments, with the options of the last build.
+def _matches_of(league: League, tournament_ids: Collection[int]) -> DataFrame:
+    return matches(league).where(among("tournament_id", tournament_ids))
 
-    A partition follows its tournament to another region, and goes if it has no rows left. The
-    files of all other tournaments are not touched.
-    """
+
+def _replace_tournaments(
+    warehouse: Warehouse, narrowed: League, tournament_ids: Collection[int], scratch: Scratch
+) -> None:
     scope = warehouse.scope()
+    log.info("refreshing %d tournaments in %s", len(tournament_ids), warehouse.folder)
     if not tournament_ids:
         return
-    with Scratch(warehouse.spark) as scratch:
-        their_matches = matches(league).where(among("tournament_id", tournament_ids))
-        narrowed = only_matches(league, their_matches, scratch)
-        fact = scratch.store(fact_rows(narrowed, scope).select(*FACT_CONTENT))
-        with warehouse.refreshing():
-            weeks = update_week_dimension(warehouse.table("dim_time"), league, fact, tournament_ids)
-            warehouse.table(FACT).overwrite_where(published_fact(fact, weeks), tournament_ids)
-    log.info("refreshed %d tournaments in %s", len(tournament_ids), warehouse.folder)
-
-
-def refresh_tournaments(
-    warehouse: Warehouse, league: League, tournament_ids: Collection[int]
-) -> None:
-    """Bring the lookup dimensions and the given tournaments up to date with ``league``."""
+    fact = scratch.store(fact_rows(narrowed, scope).select(*FACT_CONTENT))
     with warehouse.refreshing():
-        warehouse.write(static_dimensions(warehouse.spark, league))
-        refresh_fact(warehouse, league, tournament_ids)
-
-
-def tournaments_to_refresh(impact: ChangeImpact) -> list[int]:
-    """The touched tournaments as a list, with one number for each partition to be written."""
-    return sorted(row.tournament_id for row in impact.touched_tournaments().collect())
-
-
-def ingest_changes(warehouse: Warehouse, snapshot: League) -> list[int]:
-    """Apply the change logs to a warehouse built from ``snapshot``; return what was refreshed.
-
-    The logs must hold all changes since the snapshot.
-    """
-    with Scratch(warehouse.spark) as scratch:
-        impact = impact_of_logs(snapshot, scratch)
-        tournament_ids = tournaments_to_refresh(impact)
-        refresh_tournaments(warehouse, impact.after, tournament_ids)
-    return tournament_ids
+        weeks = update_week_dimension(warehouse.table("dim_time"), narrowed, fact, tournament_ids)
+        warehouse.table(FACT).overwrite_where(published_fact(fact, weeks), tournament_ids)

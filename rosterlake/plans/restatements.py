@@ -22,20 +22,21 @@ def restated_scores(snapshot: League, scratch: Scratch, scope: Scope = COMPLETE_
     """
     impact = impact_of_logs(snapshot, scratch)
     schedule = snapshot["tournament_match"].selectExpr("id AS match_id", "tournament_phase_id")
-    touched = schedule.join(impact.touched_matches, "match_id").select("tournament_phase_id")
+    touched = schedule.join(impact.touched_matches(), "match_id").select("tournament_phase_id")
     compared = scratch.store(schedule.join(touched.distinct(), "tournament_phase_id", "left_semi"))
 
     def side(league: League, age: str) -> DataFrame:
-        fact = fact_rows(only_matches(league, compared, scratch), scope)
-        return fact.where(has_week()).selectExpr(
-            "fk_player", *WEEK, f"1 AS {age}_maps", f"fantasy_score AS {age}_score"
-        )
+        fact = fact_rows(league, scope).where(has_week())
+        scores = [f"1 AS {age}_maps", f"fantasy_score AS {age}_score"]
+        return fact.selectExpr("fk_player", *WEEK, *scores)
 
+    before = side(only_matches(snapshot, compared, scratch), "old")
+    after = side(impact.after_within(compared, scratch), "new")
     measures = ["old_maps", "new_maps", "old_score", "new_score"]
     old_maps, new_maps, old_score, new_score = map(F.col, measures)
     status = F.when(old_maps == 0, "added").when(new_maps == 0, "removed").otherwise("changed")
     return (
-        stack([side(snapshot, "old"), side(impact.after, "new")])
+        stack([before, after])
         .groupBy("fk_player", *WEEK)
         .agg(*(total(name).alias(name) for name in measures))
         .where((old_maps != new_maps) | (F.abs(old_score - new_score) > _SCORE_TOLERANCE))

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
-from rosterlake.plans.impact import impact_of_logs, only_matches
+from rosterlake.plans.impact import impact_of_logs
 from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sinks.warehouse import WarehouseNotReady
 from rosterlake.sources.league import League
@@ -31,6 +31,5 @@ def refresh_team_matches(table: KeyedTable, snapshot: League, scope: Scope = DEF
         raise WarehouseNotReady("fact_team_match_stats must be built before it is refreshed")
     with Scratch(table.spark) as scratch:
         impact = impact_of_logs(snapshot, scratch)
-        touched = scratch.store(impact.touched_matches)
-        narrowed = only_matches(impact.after, touched, scratch)
-        table.replace(team_matches(narrowed, scope), keys=touched)
+        touched = scratch.store(impact.touched_matches())
+        table.replace(team_matches(impact.after_within(touched, scratch), scope), keys=touched)

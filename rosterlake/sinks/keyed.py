@@ -49,6 +49,8 @@ class KeyedTable:
 
         ``keys`` may leave out key columns after the first.
         """
+        if not self._table.exists():
+            return self.read()
         given = [column for column in self.key if column in keys.columns]
         stored = self._read_buckets(self._buckets_of(keys))
         wanted = keys.select(*given).distinct()
@@ -63,7 +65,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` all that the table holds for ``keys``, by default the rows' own keys.
 
-        A key without rows is thereby deleted. Doing the same again changes nothing.
+        ``keys`` must cover the rows, and a key without rows is deleted. Doing the same again
+        changes nothing.
         """
         keys = (rows if keys is None else keys).select(*self.key)
         incoming = self._with_bucket(rows)
@@ -113,6 +116,10 @@ class VersionedTable(KeyedTable):
         """The rows that exist now."""
         return self.read().where(~F.col("deleted")).drop("deleted")
 
+    def including(self, versions: DataFrame) -> DataFrame:
+        """All rows as they will be once ``versions`` have been stored."""
+        return self.read().join(versions.select("id"), "id", "left_anti").unionByName(versions)
+
     def newer(self, versions: DataFrame) -> DataFrame:
         """Those of ``versions`` that supersede what is stored."""
         stored = self.lookup(versions).selectExpr("id", "last_change_id AS stored_change_id")

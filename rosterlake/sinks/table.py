@@ -134,12 +134,9 @@ class ParquetTable:
             .select(*self.partition_by, "_metadata.file_path")
             .distinct()
         )
-        # An anti join would be pushed below the distinct, and would shuffle every stored row.
-        folders = (
-            files.join(rows.groupBy(*self.partition_by).count(), list(self.partition_by), "left")
-            .where(F.isnull("count"))
-            .select(F.regexp_replace("file_path", "/[^/]+$", ""))
-        )
+        refilled = rows.select(*self.partition_by).distinct()
+        left_over = files.join(refilled, list(self.partition_by), "left_anti")
+        folders = left_over.select(F.regexp_replace("file_path", "/[^/]+$", ""))
         return [unquote(folder) for (folder,) in folders.distinct().collect()]
 
     def _overwrite_with_nothing(self, folder: str) -> None:

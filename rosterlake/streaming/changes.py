@@ -5,6 +5,7 @@ acting on them, so a batch that comes again still sees where its rows used to be
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlake.config import COMPLETE_MAPS, Scope
 from rosterlake.functions.predicates import filled
 from rosterlake.functions.results import total
-from rosterlake.operators.changes import apply_versions, latest_versions
+from rosterlake.operators.changes import latest_versions
 from rosterlake.operators.frames import no_rows
 from rosterlake.parallel import concurrently
 from rosterlake.plans.build import StarPlan
-from rosterlake.plans.impact import ChangeImpact, impact_of_versions
-from rosterlake.plans.refresh import refresh_fact, tournaments_to_refresh
+from rosterlake.plans.impact import ChangeImpact
+from rosterlake.plans.refresh import refresh_touched
 from rosterlake.sinks.keyed import NEARBY_IDS, KeyedTable, VersionedTable
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import League
-from rosterlake.sources.schemas import BIGINT, DOUBLE, SCHEMAS, STRING, schema_of
+from rosterlake.sources.schemas import BIGINT, CHANGE_LOGS, DOUBLE, SCHEMAS, STRING, schema_of
 from rosterlake.storage import Scratch
 from rosterlake.streaming.runner import merged_feeds, one_feed, start_job
 
-# The change log of each table that has one.
-CHANGE_LOGS = {"player_map_stats": "stat_change", "match_map": "match_map_change"}
-
 _SCOREBOARD_SCHEMA = schema_of(
     match_map_id=BIGINT,
     team_id=BIGINT,
@@ -55,11 +53,8 @@ def start_recurring_ingest(
     warehouse = Warehouse(snapshot["match_map"].sparkSession, folder)
     if not warehouse.is_built():
         warehouse.replace(StarPlan(warehouse.spark, snapshot, scope).fact_and_weeks(), scope)
-
-    def refresh(impact: ChangeImpact, _: Scratch) -> None:
-        refresh_fact(warehouse, impact.after, tournaments_to_refresh(impact))
-
     name = f"recurring_ingest-{warehouse.build_id()}"
+    refresh = partial(refresh_touched, warehouse)
     return _follow_changes(name, feeds, snapshot, folder, refresh, interval)
 
 
@@ -77,9 +72,9 @@ def start_live_scoreboard(
     scoreboard = scoreboard_table(spark, folder)
 
     def rescore(impact: ChangeImpact, scratch: Scratch) -> None:
-        touched = scratch.store(impact.touched_maps)
-        maps = impact.after["match_map"].selectExpr("id AS match_map_id", "match_id", "complete")
-        stats = impact.after["player_map_stats"].join(touched, "match_map_id", "left_semi")
+        now, touched = impact.after(), scratch.store(impact.touched_maps())
+        maps = now["match_map"].selectExpr("id AS match_map_id", "match_id", "complete")
+        stats = now["player_map_stats"].join(touched, "match_map_id", "left_semi")
         scoreboard.replace(_team_totals(stats, maps), keys=touched)
 
     nothing = League(lambda table: no_rows(spark, SCHEMAS[table]))
@@ -101,9 +96,9 @@ def _team_totals(stats: DataFrame, maps: DataFrame) -> DataFrame:
 def _follow_changes(
     name: str,
     feeds: League,
-    base: League,
+    snapshot: League,
     folder: str,
-    act: Callable[[ChangeImpact, Scratch], None],
+    act: Callable[[ChangeImpact, Scratch], object],
     interval: str | None,
 ) -> StreamingQuery:
     changes = merged_feeds(feeds, *CHANGE_LOGS.values())
@@ -119,10 +114,9 @@ def _follow_changes(
             return scratch.store(known[table].newer(versions))
 
         fresh = concurrently(spark, known, news)
-        before = base.replacing(
-            **{table: apply_versions(base[table], known[table].read()) for table in known}
-        )
-        act(impact_of_versions(before, fresh["player_map_stats"], fresh["match_map"]), scratch)
+        versions = {table: known[table].including(fresh[table]) for table in known}
+        trail = {table: rows.union(known[table].lookup(rows)) for table, rows in fresh.items()}
+        act(ChangeImpact(snapshot, versions, trail), scratch)
         concurrently(spark, known, lambda table: known[table].replace(fresh[table]))
 
     return start_job(name, changes, folder, on_batch, interval)

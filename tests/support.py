@@ -47,6 +47,11 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+def stop(*_):
+    """Stands in for a step of a job, so that the job ends there as if it had crashed."""
+    raise OSError("stopped")
+
+
 def add_file(folder, table, rows):
     """Add rows to a table as one more file. Columns that a row leaves out are null."""
     target = Path(folder) / f"{table}.parquet"

@@ -17,7 +17,15 @@ from rosterlake.sources.league import read_league
 from rosterlake.sqlspec import specification
 from rosterlake.star.schemas import FACT
 from tests.leagues import change, sample_league
-from tests.support import add_file, assert_same_table, files_under, rows_of, run_sql, write_league
+from tests.support import (
+    add_file,
+    assert_same_table,
+    files_under,
+    rows_of,
+    run_sql,
+    stop,
+    write_league,
+)
 
 STATS = {row["id"]: row for row in sample_league()["player_map_stats"]}
 MAPS = {row["id"]: row for row in sample_league()["match_map"]}
@@ -57,9 +65,6 @@ def test_ingest_rewrites_only_touched_tournaments_and_bears_repeating(spark, war
 
 
 def test_a_stopped_ingest_is_finished_by_the_next(spark, warehouse, source_dir, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetTable, "overwrite_where", stop)
         ingest_changes(warehouse, read_league(spark, source_dir))
@@ -88,6 +93,14 @@ def test_partitions_and_weeks_follow_corrected_regions(sample, warehouse):
     assert weeks == [(1, 10, 2), (2, 10, 2), (3, 41, 3)]
 
 
+def test_checksums_find_what_a_stopped_refresh_left_undone(sample, warehouse, monkeypatch):
+    corrected = sample.replacing(tournament=sample["tournament"].replace({"NA": "korea"}))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ParquetTable, "overwrite_where", stop)
+        refresh_tournaments(warehouse, corrected, [1])
+    assert outdated_tournaments(warehouse, corrected) == [1]
+
+
 def test_nothing_is_refreshed_before_it_is_built(spark, sample, tmp_path):
     with pytest.raises(WarehouseNotReady, match="build it first"):
         refresh_tournaments(Warehouse(spark, str(tmp_path)), sample, [1])

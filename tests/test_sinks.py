@@ -4,7 +4,7 @@ from rosterlake.operators.frames import literal_rows
 from rosterlake.sinks.keyed import BUCKETS_SETTING, KeyedTable
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sources.schemas import BIGINT, STRING, extended, schema_of
-from tests.support import files_under, rows_of, session_settings
+from tests.support import files_under, rows_of, session_settings, stop
 
 SCHEMA = schema_of(key=BIGINT, label=STRING)
 
@@ -67,9 +67,6 @@ def test_rows_lost_in_a_broken_write_come_back(spark, keyed, tmp_path, monkeypat
 
 
 def test_a_write_that_was_left_pending_does_not_undo_a_later_reload(spark, keyed, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetTable, "write_partitions", stop)
         keyed.replace(frame(spark, (1, "abandoned")))

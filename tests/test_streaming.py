@@ -26,6 +26,7 @@ from tests.support import (
     rows_of,
     run_sql,
     session_settings,
+    stop,
 )
 
 STATS, LOGS = ["player_map_stats"], ["stat_change", "match_map_change"]
@@ -156,9 +157,6 @@ def test_a_map_goes_from_live_to_final_and_is_withdrawn(spark, tmp_path, monkeyp
         board = changes.scoreboard_table(spark, folder).read()
         return rows_of(board, "status", "live_score", "counted_score")
 
-    def stop(*_):
-        raise OSError("stopped after the scoreboard was written")
-
     assert board_after([change(1, "insert", stat)], []) == []
     assert board_after([], [change(1, "insert", played)]) == [("live", 4.0, 0.0)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
