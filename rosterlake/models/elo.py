@@ -51,18 +51,20 @@ def elo_history(
     in_order = OrderedGroups.of(results, ["tournament_id"], ["scheduled_start", "match_id"])
     with Scratch(contests.sparkSession) as scratch:
         turns = scratch.store(in_order.with_running_sums(turn=F.lit(1)).rows())
-        last_turn = turns.agg(F.max("turn")).first()[0] or 1
-        history, standing = scratch.new_path(), None
-        for first in range(1, last_turn + 1, matches_per_leg):
-            last = first + matches_per_leg - 1
-            leg = _play(turns.where(F.col("turn").between(first, last)), k_factor, standing)
-            leg.write.parquet(f"{history}/{first}")
-            reader = contests.sparkSession.read.schema(leg.schema)
-            if last < last_turn:
-                going_on = turns.where(F.col("turn") == last + 1)
-                played = reader.parquet(f"{history}/{first}")
-                standing = scratch.store(_latest_ratings(played, standing, going_on))
-        return materialize(reader.parquet(f"{history}/*").drop("turn"))
+        history = _play_legs(turns, k_factor, matches_per_leg, scratch)
+        return materialize(history.drop("turn"))
+
+
+def _play_legs(turns: DataFrame, k_factor: float, length: int, scratch: Scratch) -> DataFrame:
+    last_turn = turns.agg(F.max("turn")).first()[0] or 1
+    legs, standing = [], None
+    for first in range(1, last_turn + 1, length):
+        if legs:
+            going_on = turns.where(F.col("turn") == first)
+            standing = scratch.store(_latest_ratings(legs[-1], standing, going_on))
+        leg = turns.where(F.col("turn").between(first, first + length - 1))
+        legs.append(scratch.store(_play(leg, k_factor, standing)))
+    return stack(legs)
 
 
 def _latest_ratings(leg: DataFrame, standing: DataFrame | None, going_on: DataFrame) -> DataFrame:
@@ -91,9 +93,10 @@ def _replay(leg: pd.DataFrame, k_factor: float) -> pd.DataFrame:
     ratings: dict[int, float] = {}
     history = []
     for match in leg.sort_values("turn").itertuples(index=False):
-        ahead = ratings.setdefault(match.winner, match.winner_entering)
-        behind = ratings.setdefault(match.loser, match.loser_entering)
-        gain = k_factor / (1 + 10 ** ((ahead - behind) / _RATING_SCALE))
+        ratings.setdefault(match.winner, match.winner_entering)
+        ratings.setdefault(match.loser, match.loser_entering)
+        lead = ratings[match.winner] - ratings[match.loser]
+        gain = k_factor / (1 + 10 ** (lead / _RATING_SCALE))
         for team, won, change in ((match.winner, True, gain), (match.loser, False, -gain)):
             before, after = ratings[team], ratings[team] + change
             ratings[team] = after

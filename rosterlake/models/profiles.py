@@ -35,7 +35,7 @@ def similar_players(fact: DataFrame, k: int = 5, min_maps: int = MIN_MAPS) -> Da
         F.col("fk_player").alias("id"),
         F.array(*scaled).alias("vector"),
     )
-    return nearest_neighbors(materialize(points), len(COUNTERS), k).toDF(
+    return nearest_neighbors(points, len(COUNTERS), k).toDF(
         "role", "fk_player", "neighbor_rank", "neighbor_id", "distance"
     )
 

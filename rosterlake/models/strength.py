@@ -51,16 +51,16 @@ def _balanced_ratings(pairs: DataFrame, tolerance: float, scratch: Scratch) -> D
         rating = F.col("origin") + length * F.col("value")
         ratings = search.select("unknown", rating.alias("rating"))
         teams, couplings = _linearize(pairs, ratings, scratch)
-        worst, squares = teams.selectExpr("max(abs(target))", "sum(target * target)").first()
+        worst = teams.agg(F.max(F.abs("target"))).first()[0]
         if worst is None or worst <= tolerance:
             return teams
-        if squares >= best:
+        if worst >= best:
             length /= 2
             continue
         accuracy = max(worst * _STEP_ACCURACY, tolerance / 2)
         step = solve_symmetric(teams, partial(_coupled, couplings), accuracy)
         origin = teams.selectExpr("unknown", "rating AS origin")
-        search, length, best = scratch.store(origin.join(step, "unknown")), 1.0, squares
+        search, length, best = scratch.store(origin.join(step, "unknown")), 1.0, worst
     raise NotConverged(f"strengths not within {tolerance} after {_MAX_NEWTON_STEPS} steps")
 
 

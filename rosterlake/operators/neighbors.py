@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rosterlake.operators.frames import stack
 from rosterlake.operators.ordering import top_rows
 from rosterlake.operators.tasks import apply_per_group
-from rosterlake.storage import materialize
+from rosterlake.storage import Scratch, materialize
 
 _CELL = ["group", "cell"]
+_CLOSEST_FIRST = ["distance", "neighbor_id"]
 
 # A cell is cut at these many standard deviations from its mean, the quartiles of a bell curve.
 _CUTS = (-0.67, 0.0, 0.67)
@@ -34,45 +35,52 @@ def nearest_neighbors(
     ``points`` has ``group``, ``id`` and a finite ``vector``, none of them null. The result has
     ``group``, ``id``, ``place``, ``neighbor_id`` and ``distance``.
     """
-    wanted = k + 1
-    if cell_size < wanted:
+    if cell_size <= k:
         raise ValueError("cell_size must exceed k")
-    # Equal points share one search, and only the first few of them can be anyone's neighbors.
-    sites = top_rows(points, ["group", "vector"], [F.asc("id")], wanted)
-    sites, splits = _split_into_cells(sites, dimensions, wanted, cell_size)
+    with Scratch(points.sparkSession) as scratch:
+        points = scratch.store(points)
+        others = (
+            _nearest_sites(points, dimensions, k + 1, cell_size, scratch)
+            .join(points, ["group", "vector"])
+            .where(F.col("id") != F.col("neighbor_id"))
+        )
+        nearest = top_rows(others, ["group", "id"], _CLOSEST_FIRST, k)
+        return materialize(nearest.select("group", "id", "place", "neighbor_id", "distance"))
+
+
+def _nearest_sites(
+    points: DataFrame, dimensions: int, wanted: int, cell_size: int, scratch: Scratch
+) -> DataFrame:
+    """The points nearest to each distinct vector, those right at it included.
+
+    Equal points share one search, and only the first few of them can be anyone's neighbors.
+    """
+    sites = top_rows(points, ["group", "vector"], ["id"], wanted)
+    sites, splits = _split_into_cells(sites, dimensions, wanted, cell_size, scratch)
     probes = sites.where(F.col("place") == 1)
     at_home = (
         _search(probes, sites, wanted)
         .where(F.col("place") == wanted)
         .selectExpr("group", "probe AS id", "distance")
     )
-    probes = probes.join(at_home, ["group", "id"], "left").withColumn(
+    reaching = probes.join(at_home, ["group", "id"], "left").withColumn(
         "reach", F.least("reach", "distance") * _SLACK
     )
-    closest_first = [F.asc("distance"), F.asc("neighbor_id")]
-    found = _search(_visits(probes, splits), sites, wanted)
-    searches = sites.where(F.col("place") == 1).selectExpr("group", "vector", "id AS probe")
-    others = (
-        top_rows(found, ["group", "probe"], closest_first, wanted)
-        .join(searches, ["group", "probe"])
-        .join(points, ["group", "vector"])
-        .where(F.col("id") != F.col("neighbor_id"))
-    )
-    return top_rows(others, ["group", "id"], closest_first, k).select(
-        "group", "id", "place", "neighbor_id", "distance"
-    )
+    found = _search(_visits(reaching, splits, scratch), sites, wanted)
+    nearest = top_rows(found, ["group", "probe"], _CLOSEST_FIRST, wanted)
+    return nearest.join(probes.selectExpr("group", "vector", "id AS probe"), ["group", "probe"])
 
 
 def _split_into_cells(
-    sites: DataFrame, dimensions: int, wanted: int, cell_size: int
+    sites: DataFrame, dimensions: int, wanted: int, cell_size: int, scratch: Scratch
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Give each site its ``cell`` and a first ``reach``; also return the splits of each depth."""
     vector = F.col("vector")
     sites = sites.withColumns({"cell": F.lit(""), "reach": F.lit(float("inf"))})
     splits: list[DataFrame] = []
     while True:
-        sites = materialize(sites)
-        crowded = materialize(_crowded_cells(sites, dimensions, cell_size))
+        sites = scratch.store(sites)
+        crowded = scratch.store(_crowded_cells(sites, dimensions, cell_size))
         if crowded.isEmpty():
             return sites, splits
         splits.append(crowded)
@@ -97,12 +105,11 @@ def _crowded_cells(sites: DataFrame, dimensions: int, cell_size: int) -> DataFra
     cuts = [middle + F.sqrt(F.col("variances")[axis]) * offset for offset in _CUTS]
     # A cut above the lowest value and not above the highest always leaves a site on either side.
     dividing = [F.when((cut > low) & (cut < high), cut).otherwise(high) for cut in cuts]
-    spreads = F.array(
-        *(
-            F.struct(F.col("highs")[i] > F.col("lows")[i], F.col("variances")[i], F.lit(i))
-            for i in range(dimensions)
-        )
-    )
+    spreads = [
+        F.when(F.col("highs")[i] > F.col("lows")[i], F.col("variances")[i])
+        for i in range(dimensions)
+    ]
+    widest = F.array_position(F.array(*spreads), F.array_max(F.array(*spreads))) - 1
     return (
         sites.groupBy(*_CELL)
         .agg(
@@ -110,12 +117,12 @@ def _crowded_cells(sites: DataFrame, dimensions: int, cell_size: int) -> DataFra
             *(F.array(*map(how, coordinates)).alias(name) for name, how in summaries.items()),
         )
         .where(F.col("n") > cell_size)
-        .withColumn("axis", F.array_max(spreads)["col3"])
+        .withColumn("axis", widest)
         .withColumn("cuts", F.array_sort(F.array(*dividing)))
     )
 
 
-def _visits(probes: DataFrame, splits: list[DataFrame]) -> DataFrame:
+def _visits(probes: DataFrame, splits: list[DataFrame], scratch: Scratch) -> DataFrame:
     """Each probe once for every cell whose ``nearest`` point is within its reach."""
     cuts, part = F.col("cuts"), F.col("part")
 
@@ -126,7 +133,7 @@ def _visits(probes: DataFrame, splits: list[DataFrame]) -> DataFrame:
     visits = probes.selectExpr("group", "id", "vector", "reach", "'' AS cell", "vector AS nearest")
     parts = F.sequence(F.lit(0), F.when(cuts.isNull(), 0).otherwise(len(_CUTS)))
     for crowded in splits:
-        visits = materialize(
+        visits = scratch.store(
             visits.join(crowded, _CELL, "left")
             .withColumn("part", F.explode(parts))
             .withColumns({"cell": _subcell(part), "nearest": F.transform("nearest", clamped)})
@@ -168,14 +175,25 @@ def _search_cell(cell: pd.DataFrame, wanted: int) -> pd.DataFrame:
     blocks = []
     for start in range(0, len(probes), _PROBES_PER_BLOCK):
         block = probes.iloc[start : start + _PROBES_PER_BLOCK]
-        distances = np.linalg.norm(np.stack(block["vector"])[:, None] - positions, axis=2)
-        closest = np.argsort(distances, axis=1, kind="stable")[:, :wanted]
+        closest, distances = _closest(np.stack(block["vector"]), positions, wanted)
         columns = {
             "group": cell["group"].iloc[0],
             "probe": block["id"].to_numpy().repeat(closest.shape[1]),
             "place": np.tile(np.arange(1, closest.shape[1] + 1), len(block)),
             "neighbor_id": sites["id"].to_numpy()[closest].ravel(),
-            "distance": np.take_along_axis(distances, closest, axis=1).ravel(),
+            "distance": distances.ravel(),
         }
         blocks.append(pd.DataFrame(columns))
     return pd.concat(blocks)
+
+
+def _closest(probes: np.ndarray, sites: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each probe, the indices of its nearest sites, the lowest first in a tie, and how far."""
+    remaining = np.sqrt(sum(np.subtract.outer(x, y) ** 2 for x, y in zip(probes.T, sites.T)))
+    every_probe = np.arange(len(probes))
+    indices, distances = [], []
+    for _ in range(min(wanted, len(sites))):
+        indices.append(remaining.argmin(axis=1))
+        distances.append(remaining[every_probe, indices[-1]])
+        remaining[every_probe, indices[-1]] = np.inf
+    return np.column_stack(indices), np.column_stack(distances)

@@ -29,7 +29,9 @@ def latest_first(order: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(name) for name in order]
 
 
-def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1.
 
     Spark applies such a limit before the shuffle as well, so a group reaches its task with at
@@ -77,6 +79,7 @@ class OrderedGroups:
     n_slices: int
     group: tuple[str, ...]
     order: tuple[str, ...]
+    is_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
@@ -166,11 +169,12 @@ class OrderedGroups:
     def _adding(self, columns: dict[str, Column], carried: DataFrame | None = None) -> Self:
         rows = self.sliced
         if carried is not None:
-            # One slice per task again: hashing the slices would put several in some tasks.
-            rows = rows.repartitionById(self.n_slices, _SLICE)
+            if not self.is_spread:
+                # One slice per task: left to hash the slices, a window puts several in some tasks.
+                rows = rows.repartitionById(self.n_slices, _SLICE)
             rows = join_null_safe(rows, F.broadcast(carried), [*self.group, _SLICE], "left")
         added = [column.alias(name) for name, column in columns.items()]
-        return replace(self, sliced=rows.select(*self.sliced.columns, *added))
+        return replace(self, sliced=rows.select(*self.sliced.columns, *added), is_spread=True)
 
 
 def with_earlier_sums(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.functions.results import total
 from rosterlake.operators.frames import stack
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.parallel import concurrently
@@ -68,7 +69,7 @@ class StarPlan:
         sizes = dict.fromkeys(frames, 0) | dict(labelled.groupBy("name").count().collect())
         fates = self._census.groupBy("drop_reason").agg(
             F.sum("n_rows").alias("rows"),
-            F.sum(F.when(F.isnull("week_number"), F.col("n_rows")).otherwise(0)).alias("undated"),
+            total("n_rows", where=F.isnull("week_number")).alias("undated"),
             F.count("week_number").alias("weeks"),
             F.count_distinct("tournament_id").alias("tournaments"),
         )

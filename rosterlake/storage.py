@@ -40,7 +40,8 @@ class Scratch:
     """A private folder of intermediate Parquet tables, removed when its ``with`` block ends.
 
     Unlike a checkpoint, a stored table is read column by column and tells the planner its true
-    size, which makes it the better home for wide results and for the small side of a join.
+    size. That suits wide results, the small side of a join, and loops that join a result to
+    itself, where a size estimated from the estimate before would grow without bound.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):

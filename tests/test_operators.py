@@ -119,14 +119,20 @@ def test_an_unfinished_solution_is_refused(spark, lopsided_system):
         solve(spark, *lopsided_system, max_iterations=2)
 
 
-def test_neighbors_are_exact_despite_copies_ties_and_outliers(spark):
+def awkward_groups():
     rng = np.random.default_rng(0)
     cloud, lattice = rng.normal(size=(150, 3)), rng.integers(0, 3, (80, 3))
-    groups = {
+    return {
         "mixed": np.vstack([cloud, lattice, np.ones((100, 3)), [[500, 0, 0], [0, -90, 7]]]),
         "few": rng.normal(size=(3, 3)),
         "alone": np.zeros((1, 3)),
+        # Each split peels off only the largest point, which makes for many levels of cells.
+        "ever_sparser": np.outer(100.0 ** np.arange(36), [1, 0, 0]),
     }
+
+
+def test_neighbors_are_exact_despite_copies_ties_and_outliers(spark):
+    groups = awkward_groups()
     points, expected = [], []
     for group, vectors in groups.items():
         for i, vector in enumerate(vectors):
