@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.catalog import all_queries
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.run(spark or get_session(options.master), options)
-    except (ForeignTable, SourceError, WarehouseNotReady) as problem:
+    except (AnalysisException, ForeignTable, SourceError, WarehouseNotReady) as problem:
         log.error("%s", problem)
         return 1
     return 0

@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.sources.conform import conform
+from rosterlake.sources.conform import SourceError, conform
 from rosterlake.sources.schemas import SCHEMAS, TEAM_HOME_SCHEMA
+from rosterlake.storage import exists
 
 
 class League:
@@ -39,9 +40,14 @@ def read_league(spark: SparkSession, folder: str) -> League:
 
 def read_checked_league(spark: SparkSession, folder: str) -> League:
     """Open tables of unknown origin, checking their columns and converting their types."""
-    return League(
-        lambda table: conform(spark.read.parquet(table_path(folder, table)), table, SCHEMAS[table])
-    )
+
+    def open_table(table: str) -> DataFrame:
+        path = table_path(folder, table)
+        if not exists(spark, path):
+            raise SourceError(f"the source {path} does not exist")
+        return conform(spark.read.parquet(path), table, SCHEMAS[table])
+
+    return League(open_table)
 
 
 def read_team_homes(spark: SparkSession, folder: str) -> DataFrame:

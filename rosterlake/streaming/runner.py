@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.operators.frames import stack
+from rosterlake.sources.conform import SourceError
 from rosterlake.sources.league import League
 from rosterlake.sources.schemas import SCHEMAS
-from rosterlake.storage import Scratch
+from rosterlake.storage import Scratch, exists
 
 
 def read_feeds(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> League:
     """The tables of a folder as streams of the Parquet files that appear in ``<table>.parquet``."""
+    if not exists(spark, folder):
+        raise SourceError(f"the feed folder {folder} does not exist")
 
     def open_feed(table: str) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS[table])

@@ -1,5 +1,7 @@
 import uuid
 
+import pytest
+
 from rosterlake.cli import main
 from rosterlake.config import Scope
 from rosterlake.plans.team_matches import team_match_table
@@ -46,6 +48,19 @@ def test_build_without_any_source_fails_plainly(spark, tmp_path, monkeypatch, ca
     assert "no database address given" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        (["build", "--source-dir", "nowhere"], "nowhere/tournament.parquet does not exist"),
+        (["stream", "feed-monitor", "--source-dir", "nowhere"], "nowhere does not exist"),
+        (["extract", "--database-url", "jdbc:unknown:league"], 'cannot read "tournament"'),
+    ],
+)
+def test_an_unreachable_source_is_named(spark, tmp_path, caplog, command, complaint):
+    assert main([*command, "--output-dir", str(tmp_path)], spark) == 1
+    assert complaint in caplog.text
+
+
 def test_an_extract_does_not_overwrite_its_own_sources(spark, sample_dir, caplog):
     assert main(["extract", "--source-dir", sample_dir, "--output-dir", f"{sample_dir}/."], spark)
     assert "would overwrite its sources" in caplog.text
