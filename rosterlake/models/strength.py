@@ -45,7 +45,8 @@ def _balanced_ratings(pairs: DataFrame, tolerance: float, scratch: Scratch) -> D
     The prior makes the Hessian diagonally dominant by 1, so no rating is further from the
     solution than the largest imbalance.
     """
-    search = pairs.select("unknown").distinct().selectExpr("*", "0D AS origin", "0D AS value")
+    by_own_record = F.expr("ln((sum(wins) + 2) / (sum(n_matches - wins) + 2)) AS origin")
+    search = pairs.groupBy("unknown").agg(by_own_record, F.lit(0.0).alias("value"))
     length, best = 1.0, float("inf")
     for _ in range(_MAX_NEWTON_STEPS):
         rating = F.col("origin") + length * F.col("value")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.config import DEFAULT_SCORING, ScoringRules
+from rosterlake.config import DEFAULT_SCOPE, DEFAULT_SCORING, GLOBAL_REGION, Scope, ScoringRules
 from rosterlake.functions.predicates import filled
 from rosterlake.functions.scoring import computed_score, score_parts
 from rosterlake.operators.frames import stack
@@ -11,14 +11,7 @@ from rosterlake.operators.ordering import with_dense_ids
 from rosterlake.sinks.table import write_tables
 from rosterlake.sources.league import read_league, read_team_homes
 from rosterlake.star import aggregates, dimensions, variants, views
-from rosterlake.star.fact import (
-    fact_rows,
-    keep_in_scope,
-    kept,
-    stat_census,
-    wide_stats,
-    with_week_key,
-)
+from rosterlake.star.fact import fact_rows, kept, stat_census, wide_stats, with_week_key
 from rosterlake.star.schemas import LOOKUP_KEYS, WEEK
 from rosterlake.storage import new_folder
 
@@ -38,13 +31,12 @@ def dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the region, player, team, map and hero dimensions, and list all their members."""
     built = dimensions.static_dimensions(spark, read_league(spark, data_dir))
     written = write_tables(spark, new_folder(spark, "dimensions"), built)
-    return stack(
-        members.select(
-            F.lit(name).alias("dimension"),
-            *(F.col(c).alias(as_) for c, as_ in zip(members.columns, ("id", "name", "category"))),
-        )
+    common_names = ("id", "name", "category")
+    listings = [
+        members.toDF(*common_names[: len(members.columns)]).withColumn("dimension", F.lit(name))
         for name, members in written.items()
-    )
+    ]
+    return stack(listings).select("dimension", *common_names)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +116,15 @@ def bracket_as_one_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_region_from_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each region's tournaments when global ones count for each team's home region."""
-    wide = wide_stats(read_league(spark, data_dir))
-    fact = keep_in_scope(variants.global_rows_at_home(wide, read_team_homes(spark, data_dir)))
-    tournament = ["region", "tournament_id", "is_global"]
-    per_player = fact.groupBy(*tournament, "fk_team", "fk_player").agg(*aggregates.row_totals())
-    return per_player.groupBy(*tournament).agg(
+    with_global = Scope(regions=(*DEFAULT_SCOPE.regions, GLOBAL_REGION))
+    per_player = (
+        fact_rows(read_league(spark, data_dir), with_global)
+        .groupBy("region", "tournament_id", "fk_team", "fk_player")
+        .agg(*aggregates.row_totals())
+    )
+    at_home = variants.global_rows_at_home(per_player, read_team_homes(spark, data_dir))
+    covered = at_home.where(F.col("region").isin(*DEFAULT_SCOPE.regions))
+    return covered.groupBy("region", "tournament_id", "is_global").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct("fk_team").alias("n_teams"),
         F.count_distinct("fk_player").alias("n_players"),

@@ -7,22 +7,19 @@ from rosterlake.config import GLOBAL_REGION
 from rosterlake.functions.regions import region_key
 
 
-def brackets_as_one_week(wide: DataFrame) -> DataFrame:
+def brackets_as_one_week(rows: DataFrame) -> DataFrame:
     """Put every row of a playoff bracket in week 1, dated or not."""
     week = F.when(F.col("stage_type") == "bracket", 1).otherwise(F.col("week_number"))
-    return wide.withColumn("week_number", week)
+    return rows.withColumn("week_number", week)
 
 
-def global_rows_at_home(wide: DataFrame, team_homes: DataFrame) -> DataFrame:
-    """Give rows of global tournaments their team's home region, and mark them ``is_global``.
-
-    Only those rows are joined to the teams, so the others are never shuffled by team.
-    """
-    marked = wide.withColumn("is_global", F.col("region").eqNullSafe(GLOBAL_REGION))
-    at_home = (
-        marked.where("is_global")
-        .drop("region")
-        .join(team_homes.withColumnRenamed("id", "fk_team"), "fk_team", "left")
-        .withColumn("fk_region", region_key(F.col("region")))
+def global_rows_at_home(rows: DataFrame, team_homes: DataFrame) -> DataFrame:
+    """Give rows of global tournaments their team's home region, and mark them ``is_global``."""
+    homes = team_homes.selectExpr("id AS fk_team", "region AS home")
+    is_global = F.col("region").eqNullSafe(GLOBAL_REGION)
+    region = F.when(is_global, F.col("home")).otherwise(F.col("region"))
+    return (
+        rows.join(homes, "fk_team", "left")
+        .withColumns({"is_global": is_global, "region": region, "fk_region": region_key(region)})
+        .drop("home")
     )
-    return marked.where(~F.col("is_global")).unionByName(at_home)
