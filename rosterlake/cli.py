@@ -133,7 +133,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL statement on the seven tables of a warehouse."""
+    """Run a SQL statement on the tables of a warehouse."""
     Warehouse(spark, options.warehouse_dir).create_views()
     _deliver("result", spark.sql(options.statement), options)
 

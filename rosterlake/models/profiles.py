@@ -28,7 +28,7 @@ def similar_players(fact: DataFrame, k: int = 5, min_maps: int = MIN_MAPS) -> Da
     profiles = materialize(
         median_profiles(fact.where(filled("role")), ["role", "fk_player"], min_maps)
     )
-    spreads = [F.stddev_pop(name).alias(f"{name}_spread") for name in COUNTERS]
+    spreads = [_spread(name).alias(f"{name}_spread") for name in COUNTERS]
     scaled = [_in_units_of(F.col(name), F.col(f"{name}_spread")) for name in COUNTERS]
     points = with_group_aggregates(profiles, ["role"], *spreads).select(
         F.col("role").alias("group"),
@@ -45,12 +45,12 @@ def style_clusters(
 ) -> DataFrame:
     """Each player's ``cluster_id``, from k-means on the standardised profiles."""
     profiles = materialize(median_profiles(fact, ["fk_player"], min_maps))
-    if profiles.isEmpty():
+    moments = profiles.agg(*(F.struct(F.avg(name), _spread(name)) for name in COUNTERS)).first()
+    if all(spread is None for _, spread in moments):
         return profiles.selectExpr("fk_player", "maps", "0L AS cluster_id")
-    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in COUNTERS))
     standardised = [
-        _in_units_of(F.col(name) - mean, F.lit(spread))
-        for name, (mean, spread) in zip(COUNTERS, moments.first())
+        _in_units_of(F.col(name) - mean, F.lit(spread).cast("double"))
+        for name, (mean, spread) in zip(COUNTERS, moments)
     ]
     features = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=n_styles, seed=seed, initSteps=5, tol=1e-2).fit(features)
@@ -59,6 +59,11 @@ def style_clusters(
     )
 
 
+def _spread(counter: str) -> Column:
+    """Aggregate: the counter's standard deviation; null unless it really varies."""
+    return F.when(F.max(counter) > F.min(counter), F.stddev_pop(counter))
+
+
 def _in_units_of(value: Column, spread: Column) -> Column:
     """A counter that is the same for everyone tells nobody apart, and becomes 0."""
     return F.coalesce(F.try_divide(value, spread), F.lit(0.0))

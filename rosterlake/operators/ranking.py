@@ -18,11 +18,7 @@ def distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     ``distinct_above`` counts different larger values. ``group_size`` and ``group_mean`` describe
     the whole group. Counting equal values first means that ties cost nothing, however many.
     """
-    counts = (
-        rows.where(filled(value))
-        .groupBy(*group, value)
-        .agg(F.count("*").alias("occurrences"))
-    )
+    counts = rows.where(filled(value)).groupBy(*group, value).agg(F.count("*").alias("occurrences"))
     running = OrderedGroups.of(counts, group, [value]).with_running_sums(
         at_or_below=F.col("occurrences"),
         steps=F.lit(1),

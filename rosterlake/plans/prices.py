@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.sinks.table import ParquetTable
+from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.star.prices import keyed_prices
-from rosterlake.star.schemas import PRICE_FACT_SCHEMA
+from rosterlake.star.schemas import PRICE_FACT
 from rosterlake.storage import Scratch
 
 log = logging.getLogger(__name__)
@@ -15,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def price_fact_table(spark: SparkSession, folder: str) -> ParquetTable:
     """The stored price fact in a warehouse folder."""
-    return ParquetTable(spark, f"{folder}/fact_player_price", PRICE_FACT_SCHEMA)
+    return Warehouse(spark, folder).table(PRICE_FACT)
 
 
 def load_prices(

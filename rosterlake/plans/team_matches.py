@@ -8,7 +8,7 @@ from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sinks.warehouse import WarehouseNotReady
 from rosterlake.sources.league import League
 from rosterlake.star.aggregates import team_matches
-from rosterlake.star.schemas import TEAM_MATCH_SCHEMA
+from rosterlake.star.schemas import TEAM_MATCH_FACT, TEAM_MATCH_SCHEMA
 from rosterlake.storage import Scratch
 
 _NEARBY_MATCHES = 1 << 12
@@ -16,7 +16,7 @@ _NEARBY_MATCHES = 1 << 12
 
 def team_match_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored aggregate in a warehouse folder."""
-    path = f"{folder}/fact_team_match_stats"
+    path = f"{folder}/{TEAM_MATCH_FACT}"
     return KeyedTable(spark, path, TEAM_MATCH_SCHEMA, ["match_id"], _NEARBY_MATCHES)
 
 
@@ -28,7 +28,7 @@ def build_team_matches(table: KeyedTable, league: League, scope: Scope = DEFAULT
 def refresh_team_matches(table: KeyedTable, snapshot: League, scope: Scope = DEFAULT_SCOPE) -> None:
     """Recompute only the matches that the change logs touch, with the scope of the build."""
     if not table.is_loaded():
-        raise WarehouseNotReady("fact_team_match_stats must be built before it is refreshed")
+        raise WarehouseNotReady(f"{TEAM_MATCH_FACT} must be built before it is refreshed")
     with Scratch(table.spark) as scratch:
         impact = impact_of_logs(snapshot, scratch)
         touched = scratch.store(impact.touched_matches())

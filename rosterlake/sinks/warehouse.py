@@ -1,6 +1,7 @@
 """A warehouse folder: its tables, and a note that says whether they belong to one finished run."""
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,11 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.config import Scope
 from rosterlake.parallel import concurrently
 from rosterlake.sinks.table import ParquetTable
-from rosterlake.star.schemas import DIMENSION_SCHEMAS, FACT, FACT_PARTITIONING, FACT_SCHEMA
+from rosterlake.star.schemas import (
+    DERIVED_SCHEMAS,
+    DIMENSION_SCHEMAS,
+    FACT,
+    FACT_PARTITIONING,
+    FACT_SCHEMA,
+)
 from rosterlake.storage import Scratch, read_note, write_note
 
+log = logging.getLogger(__name__)
+
 STAR_TABLES = (*DIMENSION_SCHEMAS, FACT)
 
+_SCHEMAS = DIMENSION_SCHEMAS | {FACT: FACT_SCHEMA} | DERIVED_SCHEMAS
+
 _BUILDING, _REFRESHING, _READY = "building", "refreshing", "ready"
 
 
@@ -37,21 +48,20 @@ class Warehouse:
         self._note = f"{folder}/_state/warehouse.json"
 
     def table(self, name: str) -> ParquetTable:
-        """One of the seven tables, for writing."""
+        """A table by name, whatever state the warehouse is in."""
         path = f"{self.folder}/{relative_path(name)}"
-        if name == FACT:
-            return ParquetTable(self.spark, path, FACT_SCHEMA, FACT_PARTITIONING)
-        return ParquetTable(self.spark, path, DIMENSION_SCHEMAS[name])
+        partition_by = FACT_PARTITIONING if name == FACT else ()
+        return ParquetTable(self.spark, path, _SCHEMAS[name], partition_by)
 
     def read(self, name: str) -> DataFrame:
-        """One of the seven tables. Refuses while they might come from different runs."""
+        """A table's rows. Refuses while the tables might come from different runs."""
         self._state_if(_READY)
         return self.table(name).read()
 
     def create_views(self) -> None:
-        """Make the seven tables available to SQL under their names; one never written is empty."""
+        """Make all tables available to SQL under their names; one never written is empty."""
         self._state_if(_READY)
-        for name in STAR_TABLES:
+        for name in _SCHEMAS:
             self.table(name).read_or_empty().createOrReplaceTempView(name)
 
     def is_built(self) -> bool:
@@ -83,6 +93,9 @@ class Warehouse:
             self.begin_build(scope)
             self.write(finished)
             self._update_state(status=_READY)
+        for name in DERIVED_SCHEMAS:
+            if self.table(name).exists():
+                log.warning("%s stems from the earlier build and must be written again", name)
 
     def begin_build(self, scope: Scope) -> None:
         """Close the warehouse to readers and refreshes until a build has finished."""

@@ -3,6 +3,9 @@
 from rosterlake.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
 
 FACT = "fact_player_map_stats"
+TEAM_MATCH_FACT = "fact_team_match_stats"
+PRICE_FACT = "fact_player_price"
+
 FACT_PARTITIONING = ("region", "tournament_id")
 
 COUNTERS = ("eliminations", "assists", "deaths", "damage", "healing", "mitigated")
@@ -76,3 +79,6 @@ TEAM_MATCH_SCHEMA = schema_of(
 )
 
 PRICE_FACT_SCHEMA = schema_of(fk_player=BIGINT, fk_time=BIGINT, price=DOUBLE)
+
+# Facts that jobs of their own add to a built warehouse.
+DERIVED_SCHEMAS = {TEAM_MATCH_FACT: TEAM_MATCH_SCHEMA, PRICE_FACT: PRICE_FACT_SCHEMA}

@@ -120,10 +120,12 @@ def test_a_dry_run_reports_and_warns_but_writes_nothing(spark, sample, built, tm
     assert "1 fact rows have no week and keep a null fk_time" in caplog.messages
 
 
-def test_a_rebuild_leaves_no_stale_partition_and_spares_other_files(spark, sample, tmp_path):
+def test_a_rebuild_leaves_no_stale_partition_but_other_files(spark, sample, tmp_path, caplog):
     (tmp_path / "notes.txt").write_text("kept")
     build_warehouse(spark, sample, str(tmp_path))
+    (tmp_path / "fact_player_price").mkdir()
     build_warehouse(spark, sample, str(tmp_path), Scope(regions=("japan",)))
+    assert "fact_player_price stems from the earlier build" in caplog.text
     warehouse = Warehouse(spark, str(tmp_path))
     assert partitions_in(tmp_path) == {"region=japan/tournament_id=4"}
     assert rows_of(warehouse.read("dim_time"), "id", "stage_id", "fk_region") == [(1, 41, None)]

@@ -4,7 +4,6 @@ import pytest
 
 from rosterlake.cli import main
 from rosterlake.config import Scope
-from rosterlake.plans.team_matches import team_match_table
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.staging import SOURCE_TABLES
 from rosterlake.star.schemas import FACT
@@ -30,7 +29,7 @@ def test_from_extract_to_sql(spark, sample_dir, tmp_path):
         assert main(command, spark) == 0
     assert Warehouse(spark, folder).scope() == Scope(regions=("NA", "korea"), complete_only=True)
     assert rows_of(spark.read.parquet(str(tmp_path / "result.parquet"))) == [("NA", 9)]
-    assert set(rows_of(team_match_table(spark, folder).read(), "match_id")) == {(100,), (101,)}
+    assert set(rows_of(spark.table("fact_team_match_stats"), "match_id")) == {(100,), (101,)}
 
 
 def test_build_from_a_database_named_in_the_environment(spark, sample, tmp_path, monkeypatch):

@@ -145,6 +145,13 @@ def test_predictions_are_defined_without_any_training_data(sample):
     assert {role for (role,) in rows_of(guesses, "predicted_role")} <= set(ROLES)
 
 
+def test_predictions_are_defined_when_all_examples_look_alike(sample):
+    after_the_first_day = date(2026, 3, 2)
+    scores = rows_of(forecasts.score_forecast(fact_rows(sample), after_the_first_day))
+    assert scores
+    assert all(math.isfinite(row[-1]) for row in scores)
+
+
 @pytest.mark.parametrize("query", package_queries("models"))
 def test_models_of_an_empty_league_are_empty(spark, empty_dir, query):
     assert rows_of(package_queries("models")[query](spark, empty_dir)) == []

@@ -7,7 +7,9 @@ import pytest
 
 from rosterlake.models import queries
 from rosterlake.models.elo import elo_history
+from rosterlake.models.profiles import similar_players, style_clusters
 from rosterlake.sources.league import read_league
+from rosterlake.star.fact import fact_rows
 from rosterlake.star.hierarchy import contests
 from rosterlake.star.schemas import COUNTERS
 from tests.support import ask, assert_same_rows, rows_of
@@ -107,3 +109,9 @@ def test_six_styles_explain_most_of_the_variance(spark, data_root, scale):
     members = [vectors[styles == style] for style in range(6)]
     assert set(styles) == set(range(6))
     assert sum(len(m) * m.var(axis=0).sum() for m in members) <= 0.3 * (vectors**2).sum()
+
+
+def test_a_lone_player_has_a_style_but_no_neighbors(sample):
+    alone = fact_rows(sample).where("fk_player = 1")
+    assert rows_of(style_clusters(alone, min_maps=1)) == [(1, 6, 0)]
+    assert rows_of(similar_players(alone, min_maps=1)) == []
