@@ -81,6 +81,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, as Spark resolves it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def same_location(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths are merely different spellings of each other."""
     filesystem, location = _locate(spark, one)
