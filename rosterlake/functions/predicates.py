@@ -1,7 +1,5 @@
 """Conditions that many jobs share."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +9,6 @@ def filled(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def among(column: str, numbers: Collection[int]) -> Column:
-    """Like ``isin``, but quick to build for many thousands of ids."""
-    if not numbers:
-        return F.lit(False)
-    return F.expr(f"`{column}` IN ({', '.join(f'{number:d}L' for number in numbers)})")
-
-
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(number) < float("inf")

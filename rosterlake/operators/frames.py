@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +20,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def id_rows(spark: SparkSession, ids: Iterable[int] | DataFrame, column: str) -> DataFrame:
+    """Distinct ids as a frame of one ``column``, from numbers or from a frame that has it."""
+    if isinstance(ids, DataFrame):
+        return ids.select(column).distinct()
+    return spark.createDataFrame(pa.table({column: pa.array(sorted(set(ids)), pa.int64())}))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

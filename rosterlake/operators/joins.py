@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.storage import materialize
+
 _BYTES_PER_FIELD = 8
 
 
@@ -26,6 +28,19 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFr
     return F.broadcast(rows) if size_bytes <= settings.autoBroadcastJoinThreshold() else rows
 
 
+def pruning_semi_join(scan: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The rows of a partitioned table whose partition ``column`` has one of the ``values``.
+
+    Their range prunes partitions at once. It also makes the values a filtered side, from which
+    Spark prunes the other partitions at run time, as long as they are few enough to broadcast.
+    """
+    wanted = materialize(values.select(column).distinct())
+    low, high, n_values = wanted.agg(F.min(column), F.max(column), F.count("*")).first()
+    in_range = F.col(column).between(low, high)
+    wanted = broadcast_if_small(wanted.where(in_range), 2 * n_values * _BYTES_PER_FIELD)
+    return scan.where(in_range).join(wanted, column, "left_semi").select(*scan.columns)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, a null key matching a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

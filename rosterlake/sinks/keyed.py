@@ -1,100 +1,122 @@
-"""Tables that are updated by key, rewriting only the partitions that hold the changed keys."""
+"""Tables that are updated by key, at a cost that follows the change rather than the table."""
 
+import json
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlake.functions.predicates import among
+from rosterlake.operators.frames import no_rows, stack
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sources.schemas import BIGINT, BOOLEAN, SOURCE_SCHEMAS, extended
 from rosterlake.storage import read_note, write_note
 
-BUCKETS_SETTING = "spark.rosterlake.buckets"
-DEFAULT_BUCKETS = 32
+# A layer is folded into one with all later ones once it is less than this many times their size.
+_FOLD_RATIO = 4
 
-# Rows entered together have nearby ids and tend to change together, so they share a bucket.
-NEARBY_IDS = 1 << 16
+_RANGES_PER_LOOKUP = 64
 
 
 class KeyedTable:
-    """A Parquet table partitioned into buckets by its first key column, a whole number.
+    """Layers of Parquet files, in which a key's newest layer holds all of its rows.
 
-    Runs of ``span`` consecutive values share a bucket. A key is never null and may have several
-    rows. The number of buckets is taken from ``spark.rosterlake.buckets`` at the first write and
-    stays with the table.
+    An update writes only its own rows, as a new layer. Layers of similar size are folded together,
+    so there are logarithmically many, and a row is rewritten logarithmically often. A layer counts
+    once the table's note lists it; a write that stops before that has changed nothing.
+
+    A key is never null and may have several rows. Its first column is a whole number.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], span: int = 1
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         self.spark = spark
+        self.path = path
         self.schema = schema
         self.key = list(key)
-        self._span = span
-        self._table = ParquetTable(spark, path, extended(schema, bucket=BIGINT), ("bucket",))
-        self._loaded_note = f"{self._table.state_folder}/loaded"
+        self._note = f"{path}/_state/layers.json"
 
     def is_loaded(self) -> bool:
-        """Whether an ``overwrite`` has filled the table and run to its end."""
-        return bool(read_note(self.spark, self._loaded_note)) and self._table.exists()
+        """Whether any write has run to its end."""
+        return bool(self._state()["layers"])
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether a ``replace`` for this batch of a stream, or a later one, has taken effect."""
+        return self._state()["batch"] >= batch
 
     def read(self) -> DataFrame:
         """All stored rows; none before the first write."""
-        return self._table.read_or_empty().drop("bucket")
+        return self._rows(F.lit(True))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """For the table's writer: the stored rows of ``keys``, read from their buckets only.
+        """The stored rows of ``keys``, which may leave out key columns after the first.
 
-        ``keys`` may leave out key columns after the first.
+        Files are sorted by key, so the scan skips the parts that lie between the wanted ranges.
         """
-        if not self._table.exists():
+        if not self.is_loaded():
             return self.read()
         given = [column for column in self.key if column in keys.columns]
-        stored = self._read_buckets(self._buckets_of(keys))
-        wanted = keys.select(*given).distinct()
-        return stored.join(wanted, given, "left_semi").select(*self.schema.names)
+        nearby = self._rows(_covering_ranges(keys, self.key[0]))
+        return nearby.join(keys.select(*given).distinct(), given, "semi").select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        write_note(self.spark, self._loaded_note, "")
-        self._table.overwrite(self._with_bucket(rows))
-        write_note(self.spark, self._loaded_note, "yes")
+        self._add_layer([], self._present(rows), batch=-1)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make ``rows`` all that the table holds for ``keys``, by default the rows' own keys.
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch: int = -1) -> None:
+        """Make ``rows`` all that the table holds for their keys, and for any further ``keys``.
 
-        ``keys`` must cover the rows, and a key without rows is deleted. Doing the same again
-        changes nothing.
+        Doing the same again changes nothing. A DataFrame read before the call is outdated after it.
         """
-        keys = (rows if keys is None else keys).select(*self.key)
-        incoming = self._with_bucket(rows)
-        if not self._table.exists():
-            self._table.write_partitions(incoming)
-            return
-        buckets = self._buckets_of(keys)
-        others = self._read_buckets(buckets).join(keys.distinct(), self.key, "left_anti")
-        if buckets:
-            self._table.rewrite(others.unionByName(incoming), buckets)
-
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        self._table.recover()
-        return self._table.read_or_empty().where(among("bucket", buckets))
-
-    def _buckets_of(self, keys: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self._bucket().alias("bucket"))
-
-    def _bucket(self) -> Column:
-        note = f"{self._table.state_folder}/buckets"
-        count = read_note(self.spark, note)
-        if not count:
-            count = self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
-            write_note(self.spark, note, count)
-        return F.pmod(F.floor(F.col(self.key[0]) / self._span), F.lit(int(count)))
+        layers, incoming = self._state()["layers"], [self._present(rows)]
+        if keys is not None and layers:
+            incoming.append(keys.select(*self.key).distinct().withColumn("present", F.lit(False)))
+        layers = self._add_layer(layers, stack(incoming), batch)
+        sizes = [size for _, size in layers]
+        for first in range(len(layers) - 1):
+            if sizes[first] <= _FOLD_RATIO * sum(sizes[first + 1 :]):
+                folded = self._newest(layers[first:], F.lit(True))
+                self._add_layer(layers[:first], folded if first else folded.where("present"), batch)
+                break
+
+    def _rows(self, wanted: Column) -> DataFrame:
+        layers = self._state()["layers"]
+        if not layers:
+            return no_rows(self.spark, self.schema)
+        return self._newest(layers, wanted).where("present").select(*self.schema.names)
+
+    def _newest(self, layers: list, wanted: Column) -> DataFrame:
+        oldest = self._layer(layers[0][0]).read().where(wanted)
+        later = [
+            self._layer(slot).read().where(wanted).withColumn("layer", F.lit(place))
+            for place, (slot, _) in enumerate(layers[1:])
+        ]
+        if not later:
+            return oldest
+        changes = stack(later)
+        last = changes.groupBy(*self.key).agg(F.max("layer").alias("layer"))
+        current = changes.join(last, last.columns, "semi") if len(later) > 1 else changes
+        return oldest.join(last, self.key, "anti").unionByName(current.drop("layer"))
+
+    def _add_layer(self, below: list, rows: DataFrame, batch: int) -> list:
+        """Write over a folder that no listed layer uses, which is how folded layers go away."""
+        in_use = {slot for slot, _ in self._state()["layers"]}
+        slot = next(number for number in count() if number not in in_use)
+        self._layer(slot).overwrite(rows.sortWithinPartitions(*self.key))
+        layers = [*below, [slot, self._layer(slot).read().count()]]
+        write_note(self.spark, self._note, json.dumps({"layers": layers, "batch": batch}))
+        return layers
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(True).alias("present"))
+
+    def _layer(self, slot: int) -> ParquetTable:
+        # The underscore hides layers from readers that would take them for one plain table.
+        schema = extended(self.schema, present=BOOLEAN)
+        return ParquetTable(self.spark, f"{self.path}/_layer-{slot}", schema)
+
+    def _state(self) -> dict:
+        return json.loads(read_note(self.spark, self._note) or '{"layers": [], "batch": -1}')
 
 
 class VersionedTable(KeyedTable):
@@ -105,7 +127,7 @@ class VersionedTable(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str, source: str):
         schema = extended(SOURCE_SCHEMAS[source], last_change_id=BIGINT, deleted=BOOLEAN)
-        super().__init__(spark, path, schema, ["id"], NEARBY_IDS)
+        super().__init__(spark, path, schema, ["id"])
 
     def load(self, snapshot: DataFrame) -> None:
         """Start from rows that no change has touched."""
@@ -116,10 +138,6 @@ class VersionedTable(KeyedTable):
         """The rows that exist now."""
         return self.read().where(~F.col("deleted")).drop("deleted")
 
-    def including(self, versions: DataFrame) -> DataFrame:
-        """All rows as they will be once ``versions`` have been stored."""
-        return self.read().join(versions.select("id"), "id", "left_anti").unionByName(versions)
-
     def newer(self, versions: DataFrame) -> DataFrame:
         """Those of ``versions`` that supersede what is stored."""
         stored = self.lookup(versions).selectExpr("id", "last_change_id AS stored_change_id")
@@ -128,3 +146,14 @@ class VersionedTable(KeyedTable):
             .where("stored_change_id IS NULL OR last_change_id > stored_change_id")
             .select(*self.schema.names)
         )
+
+
+def _covering_ranges(keys: DataFrame, column: str) -> Column:
+    """A condition of a bounded number of tight ranges that every value of ``column`` meets."""
+    extremes = F.min(column), F.max(column)
+    low, high = keys.agg(*extremes).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // _RANGES_PER_LOOKUP + 1
+    ranges = keys.groupBy(F.expr(f"`{column}` DIV {width}L")).agg(*extremes).collect()
+    return F.expr(" OR ".join(f"`{column}` BETWEEN {a}L AND {b}L" for _, a, b in ranges))

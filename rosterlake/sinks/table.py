@@ -5,17 +5,17 @@ only if this library made that folder. A table supports one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake import storage
-from rosterlake.functions.predicates import among
 from rosterlake.operators.frames import no_rows
+from rosterlake.operators.joins import pruning_semi_join
 from rosterlake.parallel import concurrently
 
 _BARE_OVERWRITE = {
@@ -23,6 +23,9 @@ _BARE_OVERWRITE = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# Files of this size are not worth compacting.
+_SOUND_FILE_BYTES = 8 << 20
+
 
 class ForeignTable(RuntimeError):
     """A table's path is taken by something that this library did not write."""
@@ -30,7 +33,10 @@ class ForeignTable(RuntimeError):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """Where a table is, which columns it has and by which of them it is partitioned."""
+    """Where a table is, which columns it has and by which of them it is partitioned.
+
+    Where methods take ``values``, these are a frame with the last partition column, a number.
+    """
 
     spark: SparkSession
     path: str
@@ -49,6 +55,22 @@ class ParquetTable:
         """The stored rows, or none if the table has not been written yet."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
+    def read_where(self, values: DataFrame) -> DataFrame:
+        """The stored rows under ``values``, read from their partitions only."""
+        return pruning_semi_join(self.read(), values, self.partition_by[-1])
+
+    def has_only_partitions(self, partitions: DataFrame) -> bool:
+        """Whether the table exists and each of its partition folders is in use and listed."""
+        if not self.exists():
+            return False
+        pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        listed = self.read().select(*self.partition_by).intersect(partitions)
+        return listed.count() == storage.count_entries(self.spark, self.path, pattern)
+
+    def file_digest(self) -> Row:
+        """A value that changes when any data file is added or removed."""
+        return self._files().agg(F.count("*"), F.bit_xor(F.xxhash64("file_path"))).first()
+
     def claim(self) -> None:
         """Mark a free path as this library's. Every write does this first."""
         note = f"{self.state_folder}/owner"
@@ -64,12 +86,16 @@ class ParquetTable:
             storage.write_note(self.spark, self._pending_note, "")
         self._write(rows, "static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
+        self._write(rows, "static", mode="append")
+
     def write_partitions(self, rows: DataFrame) -> None:
-        """Replace just the partitions that ``rows`` fall in."""
+        """Replace just the partitions that ``rows`` fall in, once all rows have been computed."""
         self._write(rows, "dynamic" if self.exists() else "static")
 
-    def overwrite_where(self, rows: DataFrame, values: Collection[int]) -> None:
-        """Make ``rows`` all that the table holds for these values of its last partition column.
+    def overwrite_where(self, rows: DataFrame, values: DataFrame) -> None:
+        """Make ``rows`` all that the table holds under ``values``.
 
         A dynamic overwrite skips a partition that gets no rows, so such a partition is then
         overwritten with no files at all. ``rows`` are read twice and should be stored.
@@ -78,31 +104,33 @@ class ParquetTable:
         self.write_partitions(rows)
         concurrently(self.spark, emptied, self._overwrite_with_nothing)
 
-    def rewrite(self, rows: DataFrame, values: Collection[int] | None = None) -> None:
-        """Like ``overwrite`` or ``overwrite_where``, for rows derived from the table itself.
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table, or the partitions that ``rows`` fall in, by rows derived from it.
 
         A stop in mid-write would destroy the only copy of such rows. They are therefore staged
         beside the table and noted as pending first, so that ``recover`` can finish the write.
         """
-        staging = storage.Scratch(self.spark, self.state_folder)
-        pending = {"rows": staging.new_path(), "values": None if values is None else list(values)}
-        rows.select(*self.schema.names).write.parquet(pending["rows"])
-        storage.write_note(self.spark, self._pending_note, json.dumps(pending))
+        self._staging.overwrite(rows)
+        storage.write_note(self.spark, self._pending_note, json.dumps({"rows": self._staging.path}))
         self.recover()
-        staging.discard()
 
     def recover(self) -> None:
         """Finish a pending ``rewrite``. A writer calls this before it reads the table."""
         note = storage.read_note(self.spark, self._pending_note)
         if not note:
             return
-        pending = json.loads(note)
-        rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        if pending["values"] is None:
-            self._write(rows, "static")
-        else:
-            self.overwrite_where(rows, pending["values"])
+        rows = self.spark.read.schema(self.schema).parquet(json.loads(note)["rows"])
+        self._write(rows, "dynamic" if self.partition_by else "static")
         storage.write_note(self.spark, self._pending_note, "")
+        self._staging.overwrite(no_rows(self.spark, self.schema))
+
+    def compact(self, values: DataFrame, spare_files: int) -> None:
+        """Rewrite those partitions that have ``spare_files`` more than their size calls for."""
+        surplus = F.count("*") - F.ceil(F.sum("file_size") / _SOUND_FILE_BYTES)
+        crowded = self._files(values).groupBy(*self.partition_by).agg(surplus.alias("surplus"))
+        crowded = storage.materialize(crowded.where(F.col("surplus") >= spare_files))
+        if not crowded.isEmpty():
+            self.rewrite(self.read_where(crowded))
 
     @property
     def state_folder(self) -> str:
@@ -114,28 +142,32 @@ class ParquetTable:
     def _pending_note(self) -> str:
         return f"{self.state_folder}/pending.json"
 
+    @property
+    def _staging(self) -> "ParquetTable":
+        return ParquetTable(self.spark, f"{self.state_folder}/staged", self.schema)
+
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _files(self, values: DataFrame | None = None) -> DataFrame:
+        files = self._scan().select(*self.partition_by, "_metadata.file_path", "_metadata.file_size")
+        if values is not None:
+            files = pruning_semi_join(files, values, self.partition_by[-1])
+        return files.distinct()
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, mode: str = "overwrite") -> None:
         self.claim()
         rows = rows.select(*self.schema.names)
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _folders_without(self, rows: DataFrame, values: Collection[int]) -> list[str]:
+    def _folders_without(self, rows: DataFrame, values: DataFrame) -> list[str]:
         """The folders of the stored partitions under ``values`` that ``rows`` do not fall in."""
-        files = (
-            self._scan()
-            .where(among(self.partition_by[-1], values))
-            .select(*self.partition_by, "_metadata.file_path")
-            .distinct()
-        )
         refilled = rows.select(*self.partition_by).distinct()
-        left_over = files.join(refilled, list(self.partition_by), "left_anti")
+        left_over = self._files(values).join(refilled, list(self.partition_by), "left_anti")
         folders = left_over.select(F.regexp_replace("file_path", "/[^/]+$", ""))
         return [unquote(folder) for (folder,) in folders.distinct().collect()]
 

@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from typing import Self
@@ -63,10 +64,10 @@ class Scratch:
         """An unused path in this folder."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and return a scan of what was written."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
@@ -89,14 +90,19 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 def same_location(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths are merely different spellings of each other."""
-    filesystem, location = _locate(spark, one)
-    other_filesystem, other_location = _locate(spark, other)
-    return filesystem.makeQualified(location).equals(other_filesystem.makeQualified(other_location))
+    return full_uri(spark, one).rstrip("/") == full_uri(spark, other).rstrip("/")
+
+
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths below a folder match a glob pattern."""
+    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    filesystem, location = _locate(spark, f"{literal_folder}/{pattern}")
+    return len(filesystem.globStatus(location))
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file; empty if there is none."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = _locate_note(spark, path)
     if not filesystem.exists(location):
         return ""
     stream = filesystem.open(location)
@@ -107,15 +113,34 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the text of a small bookkeeping file."""
-    filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
+    """Set the text of a small bookkeeping file. A stop leaves either the old text or the new."""
+    filesystem, location = _locate_note(spark, path)
+    draft = location.suffix(".draft")
+    stream = filesystem.create(draft, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    if not filesystem.rename(draft, location):
+        _rename_over(spark, filesystem, draft, location)
+
+
+def _rename_over(spark: SparkSession, filesystem, source, target) -> None:
+    """HDFS and object stores rename onto an existing file only when told to."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(source, target, options)
+
+
+def _locate_note(spark: SparkSession, path: str):
+    """A local note has no checksum file, since the two could not be renamed in one step."""
+    filesystem, location = _locate(spark, path)
+    is_local = filesystem.getUri().getScheme() == "file"
+    return filesystem.getRawFileSystem() if is_local else filesystem, location
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -21,7 +21,6 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/New_York",
-    "spark.rosterlake.buckets": "3",
 }
 
 _MAP_SCORES = {"team1_score": BIGINT, "team2_score": BIGINT}
@@ -62,7 +61,7 @@ def add_file(folder, table, rows):
 
 
 def write_league(folder, tables):
-    """Write all twelve tables, those not given as empty ones."""
+    """Write all tables, those not given as empty ones."""
     for table in SCHEMAS:
         add_file(folder, table, tables.get(table, []))
     return str(folder)
@@ -128,6 +127,12 @@ def files_under(folder):
     return {str(path.relative_to(folder)) for path in found}
 
 
+def folders_under(folder):
+    """The innermost folders below a folder, empty or not, as relative paths."""
+    found = {path for path in Path(folder).rglob("*") if path.is_dir()}
+    return {str(path.relative_to(folder)) for path in found - {path.parent for path in found}}
+
+
 def _close(found, wanted, tolerance):
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -1,10 +1,14 @@
+import random
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 
 from rosterlake.operators.frames import literal_rows
-from rosterlake.sinks.keyed import BUCKETS_SETTING, KeyedTable
+from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sources.schemas import BIGINT, STRING, extended, schema_of
-from tests.support import files_under, rows_of, session_settings, stop
+from tests.support import files_under, plan_of, rows_of, session_settings, stop
 
 SCHEMA = schema_of(key=BIGINT, label=STRING)
 
@@ -13,11 +17,27 @@ def frame(spark, *rows):
     return literal_rows(spark, rows, "key bigint, label string")
 
 
+def numbered(spark, ids, label):
+    return spark.range(ids.start, ids.stop, ids.step).selectExpr("id AS key", f"'{label}' AS label")
+
+
+def rows_written(folder, write):
+    before = files_under(folder)
+    write()
+    return sum(pq.read_metadata(folder / path).num_rows for path in files_under(folder) - before)
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
-    with session_settings(spark, {BUCKETS_SETTING: "4"}):
-        table.overwrite(frame(spark, (0, "a"), (1, "b"), (1, "c"), (2, "d"), (5, "e")))
+    table.overwrite(frame(spark, (0, "a"), (1, "b"), (1, "c"), (2, "d"), (5, "e")))
+    return table
+
+
+@pytest.fixture
+def partitioned(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, ("key",))
+    table.overwrite(frame(spark, (1, "a"), (1, "b"), (2, "c")))
     return table
 
 
@@ -33,44 +53,87 @@ def test_overwriting_some_partitions_empties_those_left_without_rows(spark, tmp_
         table.overwrite(with_amounts((9, "gone")))
         table.overwrite(with_amounts((1, "a"), (2, "../b %20+"), (3, "a")))
         untouched = {path for path in files_under(folder) if "key=3" in path}
-        table.overwrite_where(with_amounts((1, "moved")), [1, 2])
+        table.overwrite_where(with_amounts((1, "moved")), frame(spark, (1, ""), (2, "")))
     assert rows_of(table.read()) == [(1, "moved", 10), (3, "a", 30)]
     assert {path for path in files_under(folder) if "moved" not in path} == untouched
 
 
-def test_replacing_keys_rewrites_only_their_buckets(spark, keyed, tmp_path):
-    untouched = files_under(tmp_path / "table" / "bucket=0")
-    keyed.replace(frame(spark, (1, "B"), (7, "new")), frame(spark, (1, ""), (2, ""), (7, "")))
-    assert rows_of(keyed.read()) == [(0, "a"), (1, "B"), (5, "e"), (7, "new")]
-    assert files_under(tmp_path / "table" / "bucket=0") == untouched
-    assert not files_under(tmp_path / "_state")
+def test_a_key_is_replaced_with_all_its_rows_or_deleted(spark, keyed):
+    for _ in range(2):
+        keyed.replace(frame(spark, (1, "B"), (7, "new")), frame(spark, (1, ""), (2, "")))
+        assert rows_of(keyed.read()) == [(0, "a"), (1, "B"), (5, "e"), (7, "new")]
 
 
-def test_the_bucket_count_stays_with_the_table(spark, keyed):
-    with session_settings(spark, {BUCKETS_SETTING: "100"}):
-        keyed.replace(frame(spark, (5, "E")))
-        assert rows_of(keyed.read().where("key = 5")) == [(5, "E")]
+def test_scattered_changes_cost_the_same_in_a_table_ten_times_as_large(spark, tmp_path):
+    changes = numbered(spark, range(0, 10_000, 100), "new")
+    for size in (10_000, 100_000):
+        table = KeyedTable(spark, str(tmp_path / str(size)), SCHEMA, ["key"])
+        table.overwrite(numbered(spark, range(size), "old"))
+        assert rows_written(tmp_path, partial(table.replace, changes)) == 100
+        assert rows_of(table.read().groupBy("label").count()) == [("new", 100), ("old", size - 100)]
 
 
-def test_rows_lost_in_a_broken_write_come_back(spark, keyed, tmp_path, monkeypatch):
-    def lose_the_bucket(*_):
-        for path in (tmp_path / "table" / "bucket=1").iterdir():
+def test_layers_are_folded_and_the_newest_rows_win(spark, tmp_path):
+    table, rng = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), random.Random(1)
+    table.overwrite(numbered(spark, range(200), "old"))
+    expected = dict.fromkeys(range(200), "old")
+    for step, n_changes in enumerate([30, 2, 2, 2, 30, 2]):
+        gone, *changed = rng.sample(range(40), n_changes)
+        rows = [(key, f"step {step}") for key in changed]
+        table.replace(frame(spark, *rows), frame(spark, (gone, "")))
+        expected = {key: label for key, label in expected.items() if key != gone} | dict(rows)
+        assert rows_of(table.read()) == sorted(expected.items())
+    assert len(list(tmp_path.glob("_layer-*"))) <= 5
+
+
+def test_a_lookup_pushes_its_key_ranges_into_the_scan(spark, keyed):
+    found = keyed.lookup(frame(spark, (1, ""), (5, ""), (-(2**63), ""), (2**63 - 1, "")))
+    assert rows_of(found) == [(1, "b"), (1, "c"), (5, "e")]
+    assert any("PushedFilters" in line and "OrEqual(key,5)" in line for line in plan_of(found))
+
+
+def test_an_update_that_stops_has_changed_nothing(spark, keyed, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("rosterlake.sinks.keyed.write_note", stop)
+        keyed.replace(frame(spark, (1, "abandoned")), batch=0)
+    assert not keyed.has_batch(0)
+
+    keyed.replace(frame(spark, (2, "D")), batch=0)
+    assert rows_of(keyed.read()) == [(0, "a"), (1, "b"), (1, "c"), (2, "D"), (5, "e")]
+    assert keyed.has_batch(0)
+
+
+def test_rows_lost_in_a_broken_write_come_back(partitioned, tmp_path, monkeypatch):
+    def lose_the_partition(*_):
+        for path in (tmp_path / "table" / "key=1").iterdir():
             path.unlink()
         raise OSError("stopped between removing the old files and moving the new ones in")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ParquetTable, "write_partitions", lose_the_bucket)
-        keyed.replace(frame(spark, (1, "B")))
+        patch.setattr(ParquetTable, "recover", lose_the_partition)
+        partitioned.rewrite(partitioned.read().where("key = 1").replace("b", "B"))
 
-    keyed.replace(frame(spark, (1, "B")))
-    assert rows_of(keyed.read()) == [(0, "a"), (1, "B"), (2, "d"), (5, "e")]
+    partitioned.recover()
+    assert rows_of(partitioned.read()) == [(1, "B"), (1, "a"), (2, "c")]
+    staged = [tmp_path / "_state" / path for path in files_under(tmp_path / "_state")]
+    assert sum(pq.read_metadata(path).num_rows for path in staged) == 0
 
 
-def test_a_write_that_was_left_pending_does_not_undo_a_later_reload(spark, keyed, monkeypatch):
+def test_a_pending_write_does_not_undo_a_later_reload(spark, partitioned, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ParquetTable, "write_partitions", stop)
-        keyed.replace(frame(spark, (1, "abandoned")))
-
-    keyed.overwrite(frame(spark, (1, "reloaded")))
-    keyed.replace(frame(spark, (2, "added")))
-    assert rows_of(keyed.read()) == [(1, "reloaded"), (2, "added")]
+        patch.setattr(ParquetTable, "recover", stop)
+        partitioned.rewrite(frame(spark, (1, "abandoned")))
+
+    partitioned.overwrite(frame(spark, (1, "reloaded")))
+    partitioned.recover()
+    assert rows_of(partitioned.read()) == [(1, "reloaded")]
+
+
+def test_only_crowded_partitions_are_compacted(spark, partitioned, tmp_path):
+    untouched = files_under(tmp_path / "table" / "key=2")
+    for label in "de":
+        partitioned.append(frame(spark, (1, label)))
+    partitioned.compact(frame(spark, (1, ""), (2, "")), spare_files=2)
+    assert len(files_under(tmp_path / "table" / "key=1")) == 1
+    assert files_under(tmp_path / "table" / "key=2") == untouched
+    assert rows_of(partitioned.read()) == [(1, "a"), (1, "b"), (1, "d"), (1, "e"), (2, "c")]

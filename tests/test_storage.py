@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from rosterlake.storage import Scratch, materialize, shared_folder
+from rosterlake.storage import Scratch, materialize, read_note, shared_folder, write_note
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
@@ -25,3 +25,14 @@ def test_scratch_removes_its_own_tables_and_nothing_else(spark, tmp_path):
     with Scratch(spark, str(tmp_path)) as scratch:
         assert scratch.store(spark.range(3)).count() == 3
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_a_note_keeps_its_text_when_a_write_stops(spark, tmp_path):
+    path = str(tmp_path / "state" / "note")
+    write_note(spark, path, "first")
+    # Made up for the test: a text that cannot be encoded stops the write once its file is open.
+    with pytest.raises(UnicodeEncodeError):
+        write_note(spark, path, "\ud800")
+    assert read_note(spark, path) == "first"
+    write_note(spark, path, "second")
+    assert read_note(spark, path) == "second"
