@@ -32,6 +32,21 @@ DEFAULT_SCOPE = Scope()
 COMPLETE_MAPS = Scope(complete_only=True)
 
 
+@dataclass(frozen=True)
+class Variants:
+    """Other ways to build the warehouse, each independent of the others."""
+
+    # Number players, teams, maps and heroes from 1 instead of keeping their source ids.
+    surrogate_keys: bool = False
+    # Count a whole playoff bracket as week 1.
+    one_week_brackets: bool = False
+    # File the rows of a global tournament under the home region of their team.
+    region_from_team: bool = False
+
+
+NO_VARIANTS = Variants()
+
+
 @dataclass(frozen=True)
 class ScoringRules:
     """Weights of the fantasy score. Output is damage dealt plus healing done."""

@@ -1,26 +1,31 @@
 """The full refresh: nine source tables in, six dimensions and one partitioned fact out."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.config import DEFAULT_SCOPE, NO_VARIANTS, Scope, Variants
 from rosterlake.functions.results import total
 from rosterlake.operators.frames import stack
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.parallel import concurrently
+from rosterlake.plans.derived import derivable, derive_tables
 from rosterlake.sinks.warehouse import Warehouse, relative_path
 from rosterlake.sources.league import League
 from rosterlake.sources.schemas import SOURCE_SCHEMAS
 from rosterlake.star.dimensions import describe_weeks, numbered_weeks, static_dimensions
 from rosterlake.star.fact import fact_rows, kept, published_fact, scope_rules, stat_census
-from rosterlake.star.schemas import FACT
+from rosterlake.star.schemas import FACT, FACT_PARTITIONING, PRICE_FACT, WEEK
+from rosterlake.star.views import renumbered_dimensions, with_surrogate_keys
 from rosterlake.storage import materialize
 
 log = logging.getLogger(__name__)
 
+_STATS = "player_map_stats"
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -45,35 +50,52 @@ class StarPlan:
     fact. The stat table is then read in full only once, when the fact is written.
     """
 
-    def __init__(self, spark: SparkSession, league: League, scope: Scope = DEFAULT_SCOPE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        league: League,
+        scope: Scope = DEFAULT_SCOPE,
+        variants: Variants = NO_VARIANTS,
+    ):
         self.spark = spark
         self.league = league
         self.scope = scope
-        self._census = materialize(stat_census(league, scope))
+        self.variants = variants
+        self._census = materialize(stat_census(league, scope, variants))
 
     def fact_and_weeks(self) -> dict[str, DataFrame]:
         """The fact and the week dimension, by table name."""
         weeks = numbered_weeks(kept(self._census))
-        fact = published_fact(fact_rows(self.league, self.scope), broadcast_if_small(weeks))
+        rows = fact_rows(self.league, self.scope, self.variants)
+        fact = published_fact(rows, broadcast_if_small(weeks))
         return {"dim_time": describe_weeks(self.league, weeks), FACT: fact}
 
     def tables(self) -> dict[str, DataFrame]:
         """All seven tables by name."""
-        return static_dimensions(self.spark, self.league) | self.fact_and_weeks()
+        tables = static_dimensions(self.spark, self.league) | self.fact_and_weeks()
+        if self.variants.surrogate_keys:
+            tables |= renumbered_dimensions(tables)
+            tables[FACT] = with_surrogate_keys(tables[FACT], tables)
+        return tables
+
+    def partitions(self) -> DataFrame:
+        """The region and tournament of each partition of the fact."""
+        return kept(self._census).select(*FACT_PARTITIONING).distinct()
 
     def report(self) -> BuildReport:
         """Count the rows of all inputs and outputs, without building the fact."""
         dimensions = static_dimensions(self.spark, self.league)
-        frames = {name: self.league[name] for name in SOURCE_SCHEMAS} | dimensions
+        frames = {name: self.league[name] for name in SOURCE_SCHEMAS if name != _STATS} | dimensions
         labelled = stack(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
         sizes = dict.fromkeys(frames, 0) | dict(labelled.groupBy("name").count().collect())
         fates = self._census.groupBy("drop_reason").agg(
             F.sum("n_rows").alias("rows"),
             total("n_rows", where=F.isnull("week_number")).alias("undated"),
-            F.count("week_number").alias("weeks"),
-            F.count_distinct("tournament_id").alias("tournaments"),
+            F.count_distinct(*WEEK).alias("weeks"),
+            F.count_distinct(*FACT_PARTITIONING).alias("partitions"),
         )
         by_reason = {row.drop_reason: row for row in fates.collect()}
+        sizes[_STATS] = sum(row.rows for row in by_reason.values())
 
         def counted(what: str, reason: str | None = None) -> int:
             return by_reason[reason][what] if reason in by_reason else 0
@@ -83,7 +105,7 @@ class StarPlan:
             dropped_rows={reason: counted("rows", reason) for reason in scope_rules(self.scope)},
             table_rows={name: sizes[name] for name in dimensions}
             | {"dim_time": counted("weeks"), FACT: counted("rows")},
-            fact_partitions=counted("tournaments"),
+            fact_partitions=counted("partitions"),
             rows_without_week=counted("undated"),
         )
 
@@ -94,22 +116,34 @@ def build_warehouse(
     output_dir: str,
     scope: Scope = DEFAULT_SCOPE,
     dry_run: bool = False,
+    variants: Variants = NO_VARIANTS,
+    derived: Collection[str] = (),
 ) -> BuildReport:
     """Build the warehouse in ``output_dir``, in place of any earlier one.
 
-    A dry run computes every table in full, so it meets the same errors, but touches nothing in
-    ``output_dir``. A build that has stopped is completed by running it again.
+    The ``derived`` tables are written as well, and so are those that the earlier warehouse had.
+    A dry run computes the seven star tables in full, so it meets the same errors, but touches
+    nothing in ``output_dir``. A build that has stopped is completed by running it again.
     """
+    if derived and variants != NO_VARIANTS:
+        raise ValueError("derived tables cannot be combined with variants")
     log.info("building %s with %s", output_dir, scope)
     # Opening a source checks its columns, which should fail before any real work is done.
-    concurrently(spark, SOURCE_SCHEMAS, lambda source: league[source])
-    plan = StarPlan(spark, league, scope)
-    tables = plan.tables()
-    if dry_run:
-        concurrently(spark, tables, lambda n: tables[n].write.save(format="noop", mode="append"))
-    else:
-        Warehouse(spark, output_dir).replace(tables, scope)
-    report = plan.report()
+    league.open_together(*SOURCE_SCHEMAS, *(["player_price"] if PRICE_FACT in derived else []))
+    plan, warehouse = StarPlan(spark, league, scope, variants), Warehouse(spark, output_dir)
+
+    def write() -> None:
+        tables = plan.tables()
+        if dry_run:
+            concurrently(spark, tables, lambda n: tables[n].write.save(None, "noop", "append"))
+            return
+        warehouse.replace(tables, scope, variants, plan.partitions())
+        wanted = derivable(league, {*derived, *warehouse.derived()})
+        if wanted and variants == NO_VARIANTS:
+            derive_tables(warehouse, league, wanted)
+
+    steps = {"write": write, "report": plan.report}
+    report = concurrently(spark, steps, lambda step: steps[step]())["report"]
     _log_report(report, "would write" if dry_run else "wrote")
     return report
 

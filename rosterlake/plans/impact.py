@@ -1,6 +1,6 @@
 """What a set of changes does to the league, and which parts of it they touch."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,9 @@ from rosterlake.functions.predicates import filled
 from rosterlake.operators.changes import apply_versions, latest_versions
 from rosterlake.operators.frames import stack
 from rosterlake.parallel import concurrently
+from rosterlake.plans.stat_access import ScannedStats, StatAccess
 from rosterlake.sources.league import League
-from rosterlake.sources.schemas import CHANGE_LOGS
-from rosterlake.star.hierarchy import matches
+from rosterlake.sources.schemas import CHANGE_LOGS, CHILD_TABLES, PLAY_TABLES
 from rosterlake.storage import Scratch
 
 _STATS, _MAPS = "player_map_stats", "match_map"
@@ -19,60 +19,68 @@ _STATS, _MAPS = "player_map_stats", "match_map"
 
 @dataclass(frozen=True)
 class ChangeImpact:
-    """A snapshot and what has happened to its stat and map tables since, both by table name.
+    """The league ``before`` some changes, with a way to find its ``stats``, and those changes.
 
-    ``versions`` has the newest version of every changed row. ``trail`` has the rows that still
-    have to be acted on, once for each place where a stored table may hold them or now should.
+    By table name, ``versions`` has the newest version of every changed row, and ``trail`` every
+    version that a stored table may have been made from.
     """
 
-    snapshot: League
+    before: League
+    stats: StatAccess
     versions: Mapping[str, DataFrame]
     trail: Mapping[str, DataFrame]
 
     def after(self) -> League:
         """The whole league as it is now."""
-        return self._applied_to(self.snapshot, _STATS, _MAPS)
+        changed = {t: apply_versions(self.before[t], rows) for t, rows in self.versions.items()}
+        return self.before.replacing(**changed)
 
     def after_within(self, match_ids: DataFrame, scratch: Scratch) -> League:
-        """``only_matches`` of the league as it is now, narrowed before stat rows are replaced."""
-        narrowed = only_matches(self._applied_to(self.snapshot, _MAPS), match_ids, scratch)
-        maps = narrowed[_MAPS].selectExpr("id AS match_map_id")
-        stats = self.snapshot[_STATS].join(maps, "match_map_id", "left_semi")
-        return self._applied_to(narrowed.replacing(player_map_stats=stats), _STATS)
-
-    def touched_maps(self) -> DataFrame:
-        """The ``match_map_id`` of every map that changed, or that a stat row joined or left."""
-        stats = self.trail[_STATS]
-        originals = self.snapshot[_STATS].join(_distinct("id", stats), "id", "left_semi")
-        maps = self.trail[_MAPS].selectExpr("id AS match_map_id")
-        return _distinct("match_map_id", originals, stats, maps)
-
-    def touched_matches(self) -> DataFrame:
-        """The ``match_id`` of every match that a touched map belongs or belonged to."""
-        maps = stack([self.snapshot[_MAPS], self.versions[_MAPS], self.trail[_MAPS]])
-        return _distinct("match_id", maps.join(self.touched_maps().toDF("id"), "id"))
-
-    def touched_tournaments(self) -> DataFrame:
-        """The ``tournament_id`` of every tournament with a touched match."""
-        touched = matches(self.snapshot).join(self.touched_matches(), "match_id")
-        return _distinct("tournament_id", touched)
-
-    def _applied_to(self, league: League, *tables: str) -> League:
-        changed = {table: apply_versions(league[table], self.versions[table]) for table in tables}
-        return league.replacing(**changed)
-
-
-def impact_of_logs(snapshot: League, scratch: Scratch) -> ChangeImpact:
-    """The impact of the snapshot's two change logs.
+        """``only_matches`` of the league as it is now, reading only their stat rows."""
+        narrowed = only_matches(self.after(), match_ids, scratch)
+        return narrowed.replacing(player_map_stats=self.stats_after(narrowed[_MAPS].select("id")))
+
+    def stats_after(self, map_ids: DataFrame) -> DataFrame:
+        """The stat rows that the maps of the given ``id`` have now."""
+        rows = self.stats.on_maps(map_ids)
+        if _STATS not in self.versions:
+            return rows
+        versions = self.versions[_STATS]
+        arrived = ScannedStats(versions.where("NOT deleted")).on_maps(map_ids)
+        return rows.join(versions, "id", "left_anti").unionByName(arrived.select(*rows.columns))
+
+    def touched(self, table: str) -> DataFrame:
+        """The ``id`` of every row that changed, or that a touched row below is or was part of."""
+        found = [self.trail[table]] if table in self.trail else [self.before[table].limit(0)]
+        if self._has_changes_below(table):
+            child, link = CHILD_TABLES[table]
+            ids = self.touched(child)
+            held = self.stats.by_id(ids) if child == _STATS else self.before[child].join(ids, "id")
+            states = [held, self.trail[child]] if child in self.trail else [held]
+            found += [rows.selectExpr(f"{link} AS id") for rows in states]
+        return stack(rows.select("id") for rows in found).where(filled("id")).distinct()
+
+    def _has_changes_below(self, table: str) -> bool:
+        child, _ = CHILD_TABLES.get(table, (None, None))
+        return child is not None and (child in self.trail or self._has_changes_below(child))
+
+
+def impact_of_logs(
+    snapshot: League,
+    scratch: Scratch,
+    tables: Collection[str] = PLAY_TABLES,
+    stats: StatAccess | None = None,
+) -> ChangeImpact:
+    """The impact of the change logs of ``tables``. By default stat rows are found by scanning.
 
     Every place that a row has passed through counts as touched, not only its first and last. A
     table that was refreshed from an earlier, shorter log is thus put right as well.
     """
-    logs = {table: snapshot[log] for table, log in CHANGE_LOGS.items()}
+    logs = {table: snapshot[CHANGE_LOGS[table]] for table in tables}
     versions = concurrently(
         scratch.spark, logs, lambda table: scratch.store(latest_versions(logs[table]))
     )
-    return ChangeImpact(snapshot, versions, logs)
+    return ChangeImpact(snapshot, stats or ScannedStats(snapshot[_STATS]), versions, logs)
 
 
 def only_matches(league: League, match_ids: DataFrame, scratch: Scratch) -> League:
@@ -83,7 +91,3 @@ def only_matches(league: League, match_ids: DataFrame, scratch: Scratch) -> Leag
     """
     maps = league[_MAPS].join(match_ids.select("match_id"), "match_id", "left_semi")
     return league.replacing(match_map=scratch.store(maps))
-
-
-def _distinct(column: str, *frames: DataFrame) -> DataFrame:
-    return stack(frame.select(column) for frame in frames).where(filled(column)).distinct()

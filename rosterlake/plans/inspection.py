@@ -1,12 +1,16 @@
-"""Summaries of a written warehouse, answered from its own tables alone."""
+"""Summaries of a written warehouse, answered from what its jobs have stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.results import total
+from rosterlake.operators.frames import stack
 from rosterlake.sinks.warehouse import Warehouse
+from rosterlake.sources.league import League
 from rosterlake.star.aggregates import added_totals, match_totals, row_totals
-from rosterlake.star.schemas import FACT, FACT_PARTITIONING, WEEK
+from rosterlake.star.fact import wide_stats
+from rosterlake.star.hierarchy import matches, played_maps, stages
+from rosterlake.star.schemas import FACT, FACT_PARTITIONING, PRICE_FACT, TEAM_MATCH_FACT, WEEK
 
 STAGE_SUMMARY_SQL = """
     SELECT fact.tournament_id, week.stage_id, week.stage_name,
@@ -72,3 +76,53 @@ def partition_consistency(warehouse: Warehouse) -> DataFrame:
             total("n_rows", where=unresolved).alias("n_unresolved"),
         )
     )
+
+
+def match_placements(warehouse: Warehouse) -> DataFrame:
+    """Fact rows per match, team and week, beside what the week dimension says about that week."""
+    weeks = warehouse.read("dim_time").selectExpr(
+        "id AS fk_time",
+        *WEEK,
+        "stage_name",
+        "stage_type",
+        "tournament_id AS week_tournament_id",
+        "fk_region AS week_region",
+    )
+    placed = (
+        warehouse.read(FACT)
+        .groupBy("match_id", "fk_team", "fk_time", *FACT_PARTITIONING, "fk_opponent", "match_win")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    return placed.join(weeks, "fk_time", "left").select(*placed.columns, *weeks.columns[1:])
+
+
+def derived_facts(warehouse: Warehouse) -> DataFrame:
+    """The rows of the team and the price fact in one list, told apart by ``fact_name``."""
+    team = ["fk_team", "match_id", "match_win", "maps_played", "maps_won", "fantasy_score"]
+    weeks = warehouse.read("dim_time").withColumnRenamed("id", "fk_time")
+    prices = warehouse.read(PRICE_FACT).drop(*FACT_PARTITIONING).join(weeks, "fk_time", "left")
+    facts = {
+        TEAM_MATCH_FACT: warehouse.read(TEAM_MATCH_FACT).select("tournament_id", *team),
+        PRICE_FACT: prices.select("tournament_id", "fk_player", *WEEK, "price"),
+    }
+    return stack(rows.select(F.lit(name).alias("fact_name"), "*") for name, rows in facts.items())
+
+
+def refresh_summary(warehouse: Warehouse, tournaments: DataFrame, staged: League) -> DataFrame:
+    """For each of all ``tournaments``: if it was ``staged``, with how many rows, and its fact."""
+    counted = {
+        "listed": staged["tournament"].withColumnRenamed("id", "tournament_id"),
+        "staged_phases": stages(staged),
+        "staged_matches": matches(staged),
+        "staged_maps": played_maps(staged),
+        "staged_stats": wide_stats(staged),
+    }
+    marks = [rows.selectExpr("tournament_id", f"1 AS {name}") for name, rows in counted.items()]
+    fact = warehouse.read(FACT).selectExpr("tournament_id", "1 AS fact_rows", "fantasy_score")
+    counts = [F.count(name).alias(name) for name in [*counted, "fact_rows"]]
+    return (
+        stack([tournaments.selectExpr("id AS tournament_id"), *marks, fact])
+        .groupBy("tournament_id")
+        .agg(*counts, F.sum("fantasy_score").alias("total_score"))
+        .withColumn("listed", F.col("listed") > 0)
+    )

@@ -2,36 +2,26 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rosterlake.functions.results import total
 from rosterlake.sinks.table import ParquetTable
-from rosterlake.sinks.warehouse import Warehouse
-from rosterlake.star.prices import keyed_prices
-from rosterlake.star.schemas import PRICE_FACT
-from rosterlake.storage import Scratch
+from rosterlake.star.prices import OUTCOMES, keyed_prices, priced
 
 log = logging.getLogger(__name__)
 
 
-def price_fact_table(spark: SparkSession, folder: str) -> ParquetTable:
-    """The stored price fact in a warehouse folder."""
-    return Warehouse(spark, folder).table(PRICE_FACT)
-
-
 def load_prices(
-    table: ParquetTable, feed: DataFrame, players: DataFrame, dim_time: DataFrame
+    table: ParquetTable, feed: DataFrame, players: DataFrame, weeks: DataFrame
 ) -> dict[str, int]:
-    """Replace the price fact, and return what became of the feed's rows.
+    """Replace the price fact, and return what became of the feed's rows, counted on the way.
 
     Each feed row counts once: as ``incomplete`` if it lacks a key or the price, else under
-    ``no_player``, ``no_week`` or ``priced``. Load again after a full build, which renumbers weeks.
+    ``no_player``, ``no_week`` or ``priced``.
     """
-    with Scratch(table.spark) as scratch:
-        prices = scratch.store(keyed_prices(feed, players, dim_time))
-        table.overwrite(prices.where(F.col("outcome") == "priced"))
-        found = dict(prices.groupBy("outcome").sum("feed_rows").collect())
-    outcomes = {outcome: found.get(outcome, 0) for outcome in ("priced", "no_player", "no_week")}
-    outcomes["incomplete"] = feed.count() - sum(outcomes.values())
-    log.info("price feed rows by outcome: %s", outcomes)
-    return outcomes
+    outcomes = Observation()
+    tallies = [total("feed_rows", F.col("outcome") == name).alias(name) for name in OUTCOMES]
+    table.overwrite(priced(keyed_prices(feed, players, weeks).observe(outcomes, *tallies)))
+    log.info("price feed rows by outcome: %s", outcomes.get)
+    return outcomes.get

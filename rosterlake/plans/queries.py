@@ -5,31 +5,45 @@ Each runs its job into a new folder on shared storage and answers from what was
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.config import COMPLETE_MAPS, DEFAULT_SCOPE, Scope, parse_regions
+from rosterlake.analytics.stored import player_headlines
+from rosterlake.config import COMPLETE_MAPS, DEFAULT_SCOPE, Scope, Variants, parse_regions
 from rosterlake.operators.frames import literal_rows
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.plans import inspection
 from rosterlake.plans.build import StarPlan, build_warehouse
 from rosterlake.plans.impact import impact_of_logs
 from rosterlake.plans.merge import merge_changes
-from rosterlake.plans.prices import load_prices, price_fact_table
+from rosterlake.plans.prices import load_prices
 from rosterlake.plans.reconcile import compare_tournaments
 from rosterlake.plans.refresh import ingest_changes
 from rosterlake.plans.restatements import restated_scores
 from rosterlake.plans.team_matches import build_team_matches, refresh_team_matches, team_match_table
 from rosterlake.sinks.keyed import VersionedTable
+from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse, relative_path
-from rosterlake.sources.league import League, read_checked_league, read_league
+from rosterlake.sources.league import League, read_checked_league
+from rosterlake.sources.schemas import SCHEDULE_TABLES
+from rosterlake.star.aggregates import team_matches
 from rosterlake.star.dimensions import dim_player, numbered_weeks
 from rosterlake.star.fact import kept, stat_census
-from rosterlake.star.schemas import FACT, FACT_PARTITIONING
+from rosterlake.star.schemas import (
+    DERIVED_SCHEMAS,
+    FACT,
+    FACT_PARTITIONING,
+    PRICE_FACT,
+    PRICE_FACT_SCHEMA,
+    TEAM_MATCH_FACT,
+    TEAM_MATCH_SCHEMA,
+)
 from rosterlake.storage import Scratch, materialize, new_folder
 
 
-def new_warehouse(spark: SparkSession, league: League, scope: Scope = DEFAULT_SCOPE) -> Warehouse:
-    """Build a warehouse in a new folder on shared storage."""
+def new_warehouse(
+    spark: SparkSession, league: League, scope: Scope = DEFAULT_SCOPE, **options: object
+) -> Warehouse:
+    """Build a warehouse in a new folder on shared storage, with ``build_warehouse``'s options."""
     folder = new_folder(spark, "warehouse")
-    build_warehouse(spark, league, folder, scope)
+    build_warehouse(spark, league, folder, scope, **options)
     return Warehouse(spark, folder)
 
 
@@ -44,6 +58,12 @@ def warehouse_build_complete_only(spark: SparkSession, data_dir: str) -> DataFra
     return inspection.week_summary(new_warehouse(spark, league, COMPLETE_MAPS))
 
 
+def warehouse_build_as_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build with surrogate keys, one-week brackets and regions from teams; return the fact."""
+    variants = Variants(surrogate_keys=True, one_week_brackets=True, region_from_team=True)
+    return new_warehouse(spark, read_checked_league(spark, data_dir), variants=variants).read(FACT)
+
+
 def warehouse_rebuild_regions(
     spark: SparkSession, data_dir: str, regions: str = " korea, japan,,emea"
 ) -> DataFrame:
@@ -84,7 +104,7 @@ def warehouse_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the row counts of a default build: per source, per output and as notices."""
-    report = StarPlan(spark, read_league(spark, data_dir)).report()
+    report = StarPlan(spark, read_checked_league(spark, data_dir)).report()
     sections = {
         "source": report.source_rows,
         "output": report.table_rows,
@@ -102,16 +122,16 @@ def warehouse_region_read(spark: SparkSession, data_dir: str, region: str = "kor
 
 def fact_team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the fact with one row per team and match."""
-    table = team_match_table(spark, new_folder(spark, "warehouse"))
-    build_team_matches(table, read_league(spark, data_dir))
+    table = ParquetTable(spark, f"{new_folder(spark, 'facts')}/{TEAM_MATCH_FACT}", TEAM_MATCH_SCHEMA)
+    table.overwrite(team_matches(read_checked_league(spark, data_dir)))
     return table.read()
 
 
 def fact_player_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the fact with one price per player and week."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     weeks = broadcast_if_small(numbered_weeks(kept(stat_census(league))))
-    table = price_fact_table(spark, new_folder(spark, "warehouse"))
+    table = ParquetTable(spark, f"{new_folder(spark, 'facts')}/{PRICE_FACT}", PRICE_FACT_SCHEMA)
     load_prices(table, league["player_price"], dim_player(league), weeks)
     return table.read()
 
@@ -127,9 +147,35 @@ def recurring_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.with_week(fact, warehouse.read("dim_time"))
 
 
+def schedule_correction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, ingest corrected tournaments, phases and matches, and show where each match now is."""
+    snapshot = read_checked_league(spark, data_dir)
+    warehouse = new_warehouse(spark, snapshot)
+    ingest_changes(warehouse, snapshot, SCHEDULE_TABLES)
+    return inspection.match_placements(warehouse)
+
+
+def derived_fact_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the team and price facts through a western-only rebuild and an ingest; list both."""
+    snapshot = read_checked_league(spark, data_dir)
+    warehouse = new_warehouse(spark, snapshot, derived=[TEAM_MATCH_FACT, PRICE_FACT])
+    western = Scope(regions=("NA", "EMEA"), complete_only=True)
+    build_warehouse(spark, snapshot, warehouse.folder, western)
+    ingest_changes(warehouse, snapshot)
+    return inspection.derived_facts(warehouse)
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, ingest the change logs, and answer the reports on players from the stored tables."""
+    snapshot = read_checked_league(spark, data_dir)
+    warehouse = new_warehouse(spark, snapshot, derived=DERIVED_SCHEMAS)
+    ingest_changes(warehouse, snapshot)
+    return player_headlines(warehouse)
+
+
 def stat_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the stat table, merge its change log into it, and return the result."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     path = f"{new_folder(spark, 'copy')}/player_map_stats"
     table = VersionedTable(spark, path, "player_map_stats")
     table.load(league["player_map_stats"])
@@ -139,8 +185,8 @@ def stat_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_match_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the team-per-match fact of complete maps, then refresh the matches that changed."""
-    snapshot = read_league(spark, data_dir)
-    table = team_match_table(spark, new_folder(spark, "warehouse"))
+    snapshot = read_checked_league(spark, data_dir)
+    table = team_match_table(spark, new_folder(spark, "facts"))
     build_team_matches(table, snapshot, COMPLETE_MAPS)
     refresh_team_matches(table, snapshot, COMPLETE_MAPS)
     measures = ["maps_played", "maps_won", "fantasy_score", "eliminations", "deaths"]
@@ -159,4 +205,4 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weekly player totals that the change logs alter."""
     with Scratch(spark) as scratch:
-        return materialize(restated_scores(read_league(spark, data_dir), scratch))
+        return materialize(restated_scores(read_checked_league(spark, data_dir), scratch))

@@ -4,27 +4,32 @@ The source tables carry no time of last update. Without a change log, comparing
 only way to learn what needs refreshing short of rewriting everything.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.regions import region_key
 from rosterlake.operators.frames import stack
-from rosterlake.plans.inspection import with_week
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import League
 from rosterlake.star.fact import fact_rows, has_week
-from rosterlake.star.schemas import FACT, FACT_CONTENT
+from rosterlake.star.hierarchy import stages
+from rosterlake.star.schemas import FACT, FACT_CONTENT, WEEK
 
 
 def compare_tournaments(warehouse: Warehouse, league: League) -> DataFrame:
     """Per tournament, its stored rows, the rows that it should have, and a ``status``.
 
     The status is ``current``, ``stale``, ``missing`` from the warehouse, or ``obsolete``. Each
-    side is reduced to a count and a sum of row hashes, so the two facts are never joined.
+    side is reduced to a count and a sum of row hashes, so the two facts are never joined. A row's
+    hash includes what the week dimension says about its stage.
     """
-    due = fact_rows(league, warehouse.scope()).withColumn(
-        "stage_id", F.when(has_week(), F.col("stage_id"))
-    )
-    stored = with_week(warehouse.table(FACT).read(), warehouse.table("dim_time").read())
+    warehouse.require_refreshable()
+    stage = F.when(has_week(), F.col("stage_id"))
+    described = stages(league).withColumn("fk_region", region_key(F.col("region")))
+    due = fact_rows(league, warehouse.scope()).withColumn("stage_id", stage)
+    due = due.join(described.select("stage_id", _stage_hash()), "stage_id", "left")
+    weeks = warehouse.stored("dim_time").select(F.col("id").alias("fk_time"), *WEEK, _stage_hash())
+    stored = warehouse.stored(FACT).join(weeks, "fk_time", "left")
     stored_rows, source_rows = F.col("stored_rows"), F.col("source_rows")
     status = (
         F.when(stored_rows == 0, "missing")
@@ -44,14 +49,23 @@ def compare_tournaments(warehouse: Warehouse, league: League) -> DataFrame:
     )
 
 
-def outdated_tournaments(warehouse: Warehouse, league: League) -> list[int]:
+def outdated_tournaments(warehouse: Warehouse, league: League) -> DataFrame:
     """The ids to give to ``refresh_tournaments``, including what a stopped refresh left undone."""
     warehouse.table("dim_time").recover()
-    outdated = compare_tournaments(warehouse, league).where(F.col("status") != "current")
-    return sorted(row.tournament_id for row in outdated.select("tournament_id").collect())
+    compared = compare_tournaments(warehouse, league)
+    return compared.where(F.col("status") != "current").select("tournament_id")
+
+
+def _stage_hash() -> Column:
+    return _hash("stage_name", "stage_type", "tournament_id", "fk_region").alias("stage_hash")
 
 
 def _row_hashes(fact: DataFrame, name: str) -> DataFrame:
-    # Hashing skips nulls, so their positions are hashed too. Decimals keep the sum in range.
-    digest = F.xxhash64(*FACT_CONTENT, *map(F.isnull, FACT_CONTENT)).cast("decimal(28, 0)")
+    # Decimals keep the sum in range.
+    digest = _hash(*FACT_CONTENT, "stage_hash").cast("decimal(28, 0)")
     return fact.select("tournament_id", digest.alias(name))
+
+
+def _hash(*columns: str) -> Column:
+    # Hashing skips nulls, so their positions are hashed too.
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -6,86 +6,130 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.predicates import among
+from rosterlake.operators.frames import id_rows
 from rosterlake.operators.ordering import with_dense_ids
+from rosterlake.plans.derived import refresh_derived
 from rosterlake.plans.impact import ChangeImpact, impact_of_logs, only_matches
+from rosterlake.plans.stat_access import FiledStats
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
-from rosterlake.sources.league import League
+from rosterlake.sources.conform import SourceError
+from rosterlake.sources.database import Database, read_database
+from rosterlake.sources.league import League, read_checked_league
+from rosterlake.sources.schemas import PLAY_TABLES
+from rosterlake.sources.staging import stage_tournaments
 from rosterlake.star.dimensions import describe_weeks, played_weeks, static_dimensions
 from rosterlake.star.fact import fact_rows, published_fact
-from rosterlake.star.hierarchy import matches
-from rosterlake.star.schemas import FACT, FACT_CONTENT, WEEK
-from rosterlake.storage import Scratch
+from rosterlake.star.hierarchy import matches, stages
+from rosterlake.star.schemas import FACT, FACT_DETAIL, WEEK
+from rosterlake.storage import Scratch, materialize, same_location
 
 log = logging.getLogger(__name__)
 
 
 def refresh_tournaments(
-    warehouse: Warehouse, league: League, tournament_ids: Collection[int]
+    warehouse: Warehouse, league: League, tournaments: Collection[int] | DataFrame
 ) -> None:
     """Bring the lookup dimensions and the given tournaments up to date with ``league``.
 
-    The options of the last build apply. A partition follows its tournament to another region, and
-    goes if it has no rows left. The files of all other tournaments are not touched.
+    ``tournaments`` are ids, or a frame of them in a column ``tournament_id``. The options of the
+    last build apply. A partition follows its tournament to another region, and loses its files if
+    it has no rows left. The files of all other tournaments are not touched.
     """
-    with warehouse.refreshing(), Scratch(warehouse.spark) as scratch:
+    tournaments = materialize(id_rows(warehouse.spark, tournaments, "tournament_id"))
+    with warehouse.refreshing(new_sources=True), Scratch(warehouse.spark) as scratch:
         warehouse.write(static_dimensions(warehouse.spark, league))
-        narrowed = only_matches(league, _matches_of(league, tournament_ids), scratch)
-        _replace_tournaments(warehouse, narrowed, tournament_ids, scratch)
+        narrowed = only_matches(league, _matches_of(league, tournaments), scratch)
+        _replace_tournaments(warehouse, narrowed, tournaments, scratch)
 
 
-def ingest_changes(warehouse: Warehouse, snapshot: League) -> list[int]:
-    """Apply the change logs to a warehouse built from ``snapshot``; return what was refreshed.
+def refresh_from_source(
+    warehouse: Warehouse,
+    source: str | Database,
+    tournaments: Collection[int] | DataFrame,
+    staging_dir: str,
+) -> League:
+    """Stage just these tournaments from a folder or a database, refresh them, return the copy.
 
-    The logs must hold all changes since the snapshot.
+    A database picks the rows out itself, and so needs the ids as numbers.
     """
+    spark = warehouse.spark
+    warehouse.require_refreshable()
+    if isinstance(source, Database):
+        live = read_database(spark, source, tournaments)
+    elif same_location(spark, source, staging_dir):
+        raise SourceError("the staged copy would overwrite its sources: choose another folder")
+    else:
+        live = read_checked_league(spark, source)
+    staged = stage_tournaments(spark, live, staging_dir, tournaments)
+    refresh_tournaments(warehouse, staged, tournaments)
+    return staged
+
+
+def ingest_changes(
+    warehouse: Warehouse, snapshot: League, tables: Collection[str] = PLAY_TABLES
+) -> DataFrame:
+    """Apply the change logs of ``tables`` to a warehouse built from ``snapshot``.
+
+    The logs must hold all changes since the snapshot. Logs that an earlier ingest applied are
+    applied too, so that none is undone. Returns the ``tournament_id`` of all that was refreshed.
+    """
+    followed = warehouse.follow(tables)
     with Scratch(warehouse.spark) as scratch:
-        return refresh_touched(warehouse, impact_of_logs(snapshot, scratch), scratch)
+        impact = impact_of_logs(snapshot, scratch, followed, filed_stats(warehouse, snapshot))
+        return refresh_touched(warehouse, impact, scratch)
+
+
+def filed_stats(warehouse: Warehouse, snapshot: League) -> FiledStats:
+    """The warehouse's copy of the snapshot's stat rows, made on first use."""
+    return FiledStats(snapshot, f"{warehouse.folder}/_snapshot_stats", warehouse.edition())
 
 
-def refresh_touched(warehouse: Warehouse, impact: ChangeImpact, scratch: Scratch) -> list[int]:
-    """Rebuild the tournaments that some changes touch, and return their ids: one per partition."""
-    tournament_ids = sorted(row.tournament_id for row in impact.touched_tournaments().collect())
-    narrowed = impact.after_within(_matches_of(impact.snapshot, tournament_ids), scratch)
-    _replace_tournaments(warehouse, narrowed, tournament_ids, scratch)
-    return tournament_ids
+def refresh_touched(warehouse: Warehouse, impact: ChangeImpact, scratch: Scratch) -> DataFrame:
+    """Rebuild the tournaments that some changes touch, and return each ``tournament_id``."""
+    tournaments = materialize(impact.touched("tournament").toDF("tournament_id"))
+    narrowed = impact.after_within(_matches_of(impact.after(), tournaments), scratch)
+    _replace_tournaments(warehouse, narrowed, tournaments, scratch)
+    return tournaments
 
 
 def update_week_dimension(
-    table: ParquetTable, league: League, fact: DataFrame, corrected: Collection[int] = ()
+    table: ParquetTable, league: League, fact: DataFrame, corrected: DataFrame | None = None
 ) -> DataFrame:
     """Add the weeks of ``fact`` that the stored dimension lacks, and return the dimension.
 
     New weeks continue from the highest id. No week is renumbered or removed, since untouched
-    partitions and the price fact still point to it. Weeks of the ``corrected`` tournaments are
-    described afresh.
+    partitions still point to it. Weeks whose stage is now in one of the ``corrected`` tournaments
+    are described afresh. The table is written only if a row differs.
     """
     table.recover()
     stored = table.read_or_empty()
     highest = stored.agg(F.max("id")).first()[0] or 0
     missing = played_weeks(fact).join(stored, list(WEEK), "left_anti")
-    outdated = among("tournament_id", corrected).eqNullSafe(True)
-    renewed = with_dense_ids(missing, WEEK, after=highest).unionByName(
-        stored.where(outdated).select("id", *WEEK)
-    )
+    weeks = with_dense_ids(missing, WEEK, after=highest)
+    if corrected is not None:
+        their_stages = stages(league).join(corrected, "tournament_id").select("stage_id")
+        weeks = weeks.unionByName(stored.join(their_stages, "stage_id").select("id", *WEEK))
+    renewed = materialize(describe_weeks(league, weeks).subtract(stored))
     if not (table.exists() and renewed.isEmpty()):
-        table.rewrite(stored.where(~outdated).unionByName(describe_weeks(league, renewed)))
+        table.rewrite(stored.join(renewed, "id", "left_anti").unionByName(renewed))
     return table.read()
 
 
-def _matches_of(league: League, tournament_ids: Collection[int]) -> DataFrame:
-    return matches(league).where(among("tournament_id", tournament_ids))
+def _matches_of(league: League, tournaments: DataFrame) -> DataFrame:
+    return matches(league).join(tournaments, "tournament_id", "left_semi")
 
 
 def _replace_tournaments(
-    warehouse: Warehouse, narrowed: League, tournament_ids: Collection[int], scratch: Scratch
+    warehouse: Warehouse, narrowed: League, tournaments: DataFrame, scratch: Scratch
 ) -> None:
-    scope = warehouse.scope()
-    log.info("refreshing %d tournaments in %s", len(tournament_ids), warehouse.folder)
-    if not tournament_ids:
+    n_tournaments = tournaments.count()
+    log.info("refreshing %d tournaments in %s", n_tournaments, warehouse.folder)
+    if not n_tournaments:
         return
-    fact = scratch.store(fact_rows(narrowed, scope).select(*FACT_CONTENT))
+    fact = scratch.store(fact_rows(narrowed, warehouse.scope()).select(*FACT_DETAIL))
     with warehouse.refreshing():
-        weeks = update_week_dimension(warehouse.table("dim_time"), narrowed, fact, tournament_ids)
-        warehouse.table(FACT).overwrite_where(published_fact(fact, weeks), tournament_ids)
+        weeks = update_week_dimension(warehouse.table("dim_time"), narrowed, fact, tournaments)
+        # The fact comes last: a tournament whose fact is current is then current everywhere.
+        refresh_derived(warehouse, narrowed, fact, tournaments)
+        warehouse.table(FACT).overwrite_where(published_fact(fact, weeks), tournaments)

@@ -22,8 +22,8 @@ def restated_scores(snapshot: League, scratch: Scratch, scope: Scope = COMPLETE_
     """
     impact = impact_of_logs(snapshot, scratch)
     schedule = snapshot["tournament_match"].selectExpr("id AS match_id", "tournament_phase_id")
-    touched = schedule.join(impact.touched_matches(), "match_id").select("tournament_phase_id")
-    compared = scratch.store(schedule.join(touched.distinct(), "tournament_phase_id", "left_semi"))
+    touched = impact.touched("tournament_phase").toDF("tournament_phase_id")
+    compared = scratch.store(schedule.join(touched, "tournament_phase_id", "left_semi"))
 
     def side(league: League, age: str) -> DataFrame:
         fact = fact_rows(league, scope).where(has_week())

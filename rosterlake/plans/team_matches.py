@@ -1,35 +1,42 @@
-"""Writing and refreshing fact_team_match_stats, the fact with one row per team and match."""
+"""A team-per-match fact outside any warehouse, refreshed match by match from the change logs."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
 from rosterlake.plans.impact import impact_of_logs
+from rosterlake.plans.stat_access import FiledStats
 from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sinks.warehouse import WarehouseNotReady
 from rosterlake.sources.league import League
 from rosterlake.star.aggregates import team_matches
-from rosterlake.star.schemas import TEAM_MATCH_FACT, TEAM_MATCH_SCHEMA
-from rosterlake.storage import Scratch
-
-_NEARBY_MATCHES = 1 << 12
+from rosterlake.star.schemas import TEAM_MATCH_SCHEMA
+from rosterlake.storage import Scratch, read_note, write_note
 
 
 def team_match_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored aggregate in a warehouse folder."""
-    path = f"{folder}/{TEAM_MATCH_FACT}"
-    return KeyedTable(spark, path, TEAM_MATCH_SCHEMA, ["match_id"], _NEARBY_MATCHES)
+    """The stored aggregate in a folder."""
+    return KeyedTable(spark, f"{folder}/team_matches", TEAM_MATCH_SCHEMA, ["match_id"])
 
 
 def build_team_matches(table: KeyedTable, league: League, scope: Scope = DEFAULT_SCOPE) -> None:
     """Derive the aggregate from the sources, replacing its earlier contents."""
+    write_note(table.spark, _edition_note(table), uuid.uuid4().hex)
     table.overwrite(team_matches(league, scope))
 
 
 def refresh_team_matches(table: KeyedTable, snapshot: League, scope: Scope = DEFAULT_SCOPE) -> None:
     """Recompute only the matches that the change logs touch, with the scope of the build."""
     if not table.is_loaded():
-        raise WarehouseNotReady(f"{TEAM_MATCH_FACT} must be built before it is refreshed")
+        raise WarehouseNotReady(f"{table.path} must be built before it is refreshed")
+    edition = read_note(table.spark, _edition_note(table))
+    stats = FiledStats(snapshot, f"{table.path}/_snapshot_stats", edition)
     with Scratch(table.spark) as scratch:
-        impact = impact_of_logs(snapshot, scratch)
-        touched = scratch.store(impact.touched_matches())
+        impact = impact_of_logs(snapshot, scratch, stats=stats)
+        touched = scratch.store(impact.touched("tournament_match").toDF("match_id"))
         table.replace(team_matches(impact.after_within(touched, scratch), scope), keys=touched)
+
+
+def _edition_note(table: KeyedTable) -> str:
+    return f"{table.path}/_state/edition"

@@ -1,37 +1,38 @@
 """A warehouse folder: its tables, and a note that says whether they belong to one finished run."""
 
 import json
-import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from rosterlake.config import Scope
+from rosterlake.config import NO_VARIANTS, Scope, Variants
 from rosterlake.parallel import concurrently
 from rosterlake.sinks.table import ParquetTable
+from rosterlake.sources.schemas import BIGINT, extended
 from rosterlake.star.schemas import (
     DERIVED_SCHEMAS,
     DIMENSION_SCHEMAS,
     FACT,
     FACT_PARTITIONING,
     FACT_SCHEMA,
+    LOOKUP_KEYS,
 )
 from rosterlake.storage import Scratch, read_note, write_note
 
-log = logging.getLogger(__name__)
-
 STAR_TABLES = (*DIMENSION_SCHEMAS, FACT)
 
 _SCHEMAS = DIMENSION_SCHEMAS | {FACT: FACT_SCHEMA} | DERIVED_SCHEMAS
 
-_BUILDING, _REFRESHING, _READY = "building", "refreshing", "ready"
+_BUILDING, _REFRESHING, _READY, _APPENDING = "building", "refreshing", "ready", "appending"
 
 
 class WarehouseNotReady(RuntimeError):
-    """The folder holds no warehouse, or one whose last write did not finish."""
+    """The folder holds no warehouse, or the table or job asked for would give wrong results."""
 
 
 def relative_path(table: str) -> str:
@@ -49,70 +50,163 @@ class Warehouse:
 
     def table(self, name: str) -> ParquetTable:
         """A table by name, whatever state the warehouse is in."""
+        schema = _SCHEMAS[name]
+        if name in LOOKUP_KEYS.values() and self.variants().surrogate_keys:
+            schema = extended(schema, source_id=BIGINT)
+        partition_by = () if name in DIMENSION_SCHEMAS else FACT_PARTITIONING
         path = f"{self.folder}/{relative_path(name)}"
-        partition_by = FACT_PARTITIONING if name == FACT else ()
-        return ParquetTable(self.spark, path, _SCHEMAS[name], partition_by)
+        return ParquetTable(self.spark, path, schema, partition_by)
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. Refuses while the tables might come from different runs."""
-        self._state_if(_READY)
-        return self.table(name).read()
+        self._state_if(_READY, _APPENDING)
+        return self.stored(name)
+
+    def stored(self, name: str) -> DataFrame:
+        """For the job that is writing the warehouse: a table's rows, unless absent or outdated."""
+        table = self.table(name)
+        if not table.exists():
+            raise WarehouseNotReady(f"{name} has not been written to {self.folder}")
+        if name in DERIVED_SCHEMAS and not self.derived().get(name):
+            raise WarehouseNotReady(f"{name} lags behind the fact: derive it again")
+        return table.read()
 
     def create_views(self) -> None:
-        """Make all tables available to SQL under their names; one never written is empty."""
-        self._state_if(_READY)
-        for name in _SCHEMAS:
-            self.table(name).read_or_empty().createOrReplaceTempView(name)
+        """Make the tables available to SQL. One that cannot be read fails whatever uses it."""
+        self._state_if(_READY, _APPENDING)
+        for name, schema in _SCHEMAS.items():
+            try:
+                rows = self.stored(name)
+            except WarehouseNotReady as problem:
+                rows = _failing_rows(self.spark, schema, str(problem))
+            rows.createOrReplaceTempView(name)
 
     def is_built(self) -> bool:
         """Whether a build has finished here and no other has begun since."""
         return self._state().get("status") in (_READY, _REFRESHING)
 
     def scope(self) -> Scope:
-        """The options that the warehouse was built with."""
+        """The rows that the warehouse was built for."""
         stored = self._state_if(_READY, _REFRESHING)["scope"]
         return Scope(
             tuple(stored["regions"]), tuple(stored["phase_types"]), stored["complete_only"]
         )
 
+    def variants(self) -> Variants:
+        """The variants that the warehouse was built with."""
+        return Variants(**self._state().get("variants", {}))
+
+    def derived(self) -> dict[str, bool]:
+        """The derived tables that the warehouse keeps, and whether each agrees with the fact."""
+        return self._state().get("derived", {})
+
     def build_id(self) -> str:
         """A name that changes with every full build."""
         return self._state_if(_READY, _REFRESHING)["build"]
 
-    def replace(self, tables: Mapping[str, DataFrame], scope: Scope) -> None:
-        """Write the fact and its dimensions in place of earlier ones.
+    def edition(self) -> str:
+        """A name that changes whenever rows are taken from the sources instead of their logs."""
+        return self._state().get("edition") or self.build_id()
+
+    def follow(self, tables: Collection[str] = ()) -> list[str]:
+        """Note that the change logs of ``tables`` are applied; return all since the last build."""
+        self.require_refreshable()
+        followed = sorted({*self._state().get("followed", ()), *tables})
+        self._update_state(followed=followed)
+        return followed
+
+    def require_refreshable(self) -> None:
+        """Refuse to change part of a warehouse that is unfinished or was built with variants."""
+        self._state_if(_READY, _REFRESHING)
+        chosen = [name for name, is_on in asdict(self.variants()).items() if is_on]
+        if chosen:
+            raise WarehouseNotReady(
+                f"the warehouse in {self.folder} was built with {', '.join(chosen)}, "
+                "which only a full build supports"
+            )
 
-        If there are earlier ones, every new table is first computed in full elsewhere, so a
-        transform that fails leaves them as they were.
+    def replace(
+        self,
+        tables: Mapping[str, DataFrame],
+        scope: Scope,
+        variants: Variants = NO_VARIANTS,
+        partitions: DataFrame | None = None,
+    ) -> None:
+        """Write the fact and its dimensions. A transform that fails leaves earlier ones intact.
+
+        If the fact's new ``partitions`` include all earlier ones, it is written once and Spark
+        switches them over. Otherwise it is first computed elsewhere, as the dimensions always are,
+        because only overwriting the whole table removes a partition's folder.
         """
         concurrently(self.spark, tables, lambda name: self.table(name).claim())
+        fact, remaining = self.table(FACT), dict(tables)
         with Scratch(self.spark) as scratch:
-            finished = tables
             if any(self.table(name).exists() for name in tables):
-                finished = concurrently(self.spark, tables, lambda n: scratch.store(tables[n]))
-            self.begin_build(scope)
-            self.write(finished)
+                switches = partitions is not None and fact.has_only_partitions(partitions)
+                staged = [name for name in tables if name != FACT or not switches]
+                remaining = concurrently(self.spark, staged, lambda n: scratch.store(tables[n]))
+            earlier_state = self._state()
+            self.begin_build(scope, variants)
+            if FACT not in remaining:
+                self._switch_fact(tables[FACT], earlier_state)
+            self.write(remaining)
             self._update_state(status=_READY)
-        for name in DERIVED_SCHEMAS:
-            if self.table(name).exists():
-                log.warning("%s stems from the earlier build and must be written again", name)
 
-    def begin_build(self, scope: Scope) -> None:
+    def begin_build(self, scope: Scope, variants: Variants = NO_VARIANTS) -> None:
         """Close the warehouse to readers and refreshes until a build has finished."""
-        self._update_state(status=_BUILDING, scope=asdict(scope), build=uuid.uuid4().hex)
+        self._update_state(
+            status=_BUILDING,
+            scope=asdict(scope),
+            variants=asdict(variants),
+            build=uuid.uuid4().hex,
+            edition=None,
+            followed=[],
+            derived=dict.fromkeys(self.derived(), False),
+        )
+
+    def begin_appending(self, scope: Scope) -> None:
+        """Hand the folder to a stream that only adds rows. It can be read but not refreshed."""
+        if self.is_built():
+            raise ValueError(f"{self.folder} holds a built warehouse; append to another folder")
+        self._update_state(status=_APPENDING, scope=asdict(scope))
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Overwrite the named tables."""
         concurrently(self.spark, tables, lambda name: self.table(name).overwrite(tables[name]))
 
     @contextmanager
-    def refreshing(self) -> Iterator[None]:
+    def refreshing(self, new_sources: bool = False) -> Iterator[None]:
         """Close the warehouse to readers until the block has ended without an error."""
-        self._state_if(_READY, _REFRESHING)
-        self._update_state(status=_REFRESHING)
+        self.require_refreshable()
+        edition = uuid.uuid4().hex if new_sources else self.edition()
+        self._update_state(status=_REFRESHING, edition=edition)
         yield
         self._update_state(status=_READY)
 
+    @contextmanager
+    def deriving(self, names: Collection[str]) -> Iterator[None]:
+        """Close some derived tables to readers until the block has ended without an error."""
+        self._state_if(_READY)
+        self.require_refreshable()
+        self.mark_outdated(names)
+        yield
+        self._update_state(derived=self.derived() | dict.fromkeys(names, True))
+
+    def mark_outdated(self, names: Collection[str]) -> None:
+        """Make reading some derived tables fail until they have been derived again."""
+        if names:
+            self._update_state(derived=self.derived() | dict.fromkeys(names, False))
+
+    def _switch_fact(self, rows: DataFrame, earlier_state: dict) -> None:
+        fact = self.table(FACT)
+        files = fact.file_digest()
+        try:
+            fact.write_partitions(rows)
+        except Exception:
+            if fact.file_digest() == files:
+                write_note(self.spark, self._note, json.dumps(earlier_state))
+            raise
+
     def _state(self) -> dict:
         return json.loads(read_note(self.spark, self._note) or "{}")
 
@@ -129,3 +223,7 @@ class Warehouse:
 
     def _update_state(self, **entries: object) -> None:
         write_note(self.spark, self._note, json.dumps(self._state() | entries))
+
+
+def _failing_rows(spark: SparkSession, schema: StructType, reason: str) -> DataFrame:
+    return spark.range(1).select(F.inline(F.raise_error(reason).cast(ArrayType(schema))))

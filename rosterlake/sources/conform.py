@@ -39,6 +39,8 @@ def conform(rows: DataFrame, table: str, schema: StructType) -> DataFrame:
     missing = [name for name in schema.names if name not in found]
     if missing:
         raise SourceError(f"{table} lacks the columns: {', '.join(missing)}")
+    if list(found.items()) == [(field.name, field.dataType) for field in schema]:
+        return rows
     return rows.select(*(_checked(table, field, found[field.name]) for field in schema))
 
 

@@ -1,11 +1,12 @@
 """The league's tables as one value that transforms can take."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.sources.conform import SourceError, conform
-from rosterlake.sources.schemas import SCHEMAS, TEAM_HOME_SCHEMA
+from rosterlake.sources.schemas import origin_of
 from rosterlake.storage import exists
 
 
@@ -21,6 +22,11 @@ class League:
             self._opened[table] = self._open_table(table)
         return self._opened[table]
 
+    def open_together(self, *tables: str) -> None:
+        """Open tables side by side, since checking one takes a small Spark job."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.__getitem__, [t for t in tables if t not in self._opened]))
+
     def replacing(self, **tables: DataFrame) -> "League":
         """The same league with some tables swapped for others."""
         return League(lambda table: tables[table] if table in tables else self[table])
@@ -33,23 +39,26 @@ def table_path(folder: str, table: str) -> str:
 
 def read_league(spark: SparkSession, folder: str) -> League:
     """Open tables that already have the declared types, such as a staged extract."""
-    return League(
-        lambda table: spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
-    )
+
+    def open_table(name: str) -> DataFrame:
+        table, schema = origin_of(name)
+        return spark.read.schema(schema).parquet(_existing_path(spark, folder, table))
+
+    return League(open_table)
 
 
 def read_checked_league(spark: SparkSession, folder: str) -> League:
     """Open tables of unknown origin, checking their columns and converting their types."""
 
-    def open_table(table: str) -> DataFrame:
-        path = table_path(folder, table)
-        if not exists(spark, path):
-            raise SourceError(f"the source {path} does not exist")
-        return conform(spark.read.parquet(path), table, SCHEMAS[table])
+    def open_table(name: str) -> DataFrame:
+        table, schema = origin_of(name)
+        return conform(spark.read.parquet(_existing_path(spark, folder, table)), table, schema)
 
     return League(open_table)
 
 
-def read_team_homes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each team's ``id`` and home ``region``."""
-    return conform(spark.read.parquet(table_path(folder, "team")), "team", TEAM_HOME_SCHEMA)
+def _existing_path(spark: SparkSession, folder: str, table: str) -> str:
+    path = table_path(folder, table)
+    if not exists(spark, path):
+        raise SourceError(f"the source {path} does not exist")
+    return path

@@ -1,4 +1,4 @@
-"""Declared columns and types of the nine source tables and the three feeds."""
+"""Declared columns and types of the nine source tables and the six feeds."""
 
 from pyspark.sql.types import (
     BooleanType,
@@ -87,11 +87,30 @@ SOURCE_SCHEMAS = {
     "game_hero": schema_of(id=BIGINT, name=STRING, game_role=STRING),
 }
 
-# The warehouse does not extract home regions; only the view of global tournaments reads them.
+# Home regions are read only to place global tournaments, as a view of the team table.
+TEAM_HOME = "team_home"
 TEAM_HOME_SCHEMA = schema_of(id=BIGINT, region=STRING)
 
 # The change log of each table that has one.
-CHANGE_LOGS = {"player_map_stats": "stat_change", "match_map": "match_map_change"}
+CHANGE_LOGS = {
+    "tournament": "tournament_change",
+    "tournament_phase": "tournament_phase_change",
+    "tournament_match": "tournament_match_change",
+    "match_map": "match_map_change",
+    "player_map_stats": "stat_change",
+}
+
+# The tables that change while matches are played, and those that change by correction.
+PLAY_TABLES = ("player_map_stats", "match_map")
+SCHEDULE_TABLES = ("tournament", "tournament_phase", "tournament_match")
+
+# From the top of the hierarchy down: the table below each one, and its column that points up.
+CHILD_TABLES = {
+    "tournament": ("tournament_phase", "tournament_id"),
+    "tournament_phase": ("tournament_match", "tournament_phase_id"),
+    "tournament_match": ("match_map", "match_id"),
+    "match_map": ("player_map_stats", "match_map_id"),
+}
 
 # A change log holds these columns, then its table's row as it is after the change.
 _CHANGE_HEADER = schema_of(change_id=BIGINT, op=STRING, changed_at=TIMESTAMP)
@@ -104,8 +123,12 @@ FEED_SCHEMAS = {
         price=DOUBLE,
         published_at=TIMESTAMP,
     ),
-    "stat_change": StructType([*_CHANGE_HEADER, *SOURCE_SCHEMAS["player_map_stats"]]),
-    "match_map_change": StructType([*_CHANGE_HEADER, *SOURCE_SCHEMAS["match_map"]]),
+    **{log: StructType([*_CHANGE_HEADER, *SOURCE_SCHEMAS[t]]) for t, log in CHANGE_LOGS.items()},
 }
 
 SCHEMAS = SOURCE_SCHEMAS | FEED_SCHEMAS
+
+
+def origin_of(name: str) -> tuple[str, StructType]:
+    """The source table that ``name`` is read from, and the columns to read."""
+    return ("team", TEAM_HOME_SCHEMA) if name == TEAM_HOME else (name, SCHEMAS[name])

@@ -19,17 +19,28 @@ TIME_LEVELS = {
     "map": "match_map_id",
 }
 
+_TEAM_MATCH = ("fk_team", "match_id", "fk_opponent", "region", "tournament_id", "match_win")
+
 
 def team_matches(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """One row per team and match, with its maps played and won and its summed measures."""
-    sums = [F.sum(measure).alias(measure) for measure in ("fantasy_score", *COUNTERS)]
-    return (
-        map_totals(league, "fk_team", *sums, scope=scope)
-        .where(filled("fk_team"))
-        .groupBy("fk_team", "match_id", "fk_opponent", "region", "tournament_id", "match_win")
-        .agg(F.count("*").alias("maps_played"), F.count_if("map_win").alias("maps_won"), *sums)
-        .select(*TEAM_MATCH_SCHEMA.names)
-    )
+    return _per_team_and_match(map_totals(league, "fk_team", *_measure_sums(), scope=scope))
+
+
+def team_matches_of(fact: DataFrame) -> DataFrame:
+    """The same from fact rows that are already in their context."""
+    per_map = fact.groupBy(*_TEAM_MATCH, "match_map_id", "map_win").agg(*_measure_sums())
+    return _per_team_and_match(per_map)
+
+
+def _per_team_and_match(per_map: DataFrame) -> DataFrame:
+    maps = [F.count("*").alias("maps_played"), F.count_if("map_win").alias("maps_won")]
+    matches = per_map.where(filled("fk_team")).groupBy(*_TEAM_MATCH).agg(*maps, *_measure_sums())
+    return matches.select(*TEAM_MATCH_SCHEMA.names)
+
+
+def _measure_sums() -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in ("fantasy_score", *COUNTERS)]
 
 
 def row_totals() -> list[Column]:

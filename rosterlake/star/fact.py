@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.config import DEFAULT_SCOPE, Scope
+from rosterlake.config import DEFAULT_SCOPE, NO_VARIANTS, Scope, Variants
 from rosterlake.functions.predicates import filled
 from rosterlake.functions.regions import region_key
 from rosterlake.functions.weeks import week_number
 from rosterlake.operators.joins import broadcast_if_small, scanned_bytes
 from rosterlake.sources.league import League
+from rosterlake.sources.schemas import CHILD_TABLES
 from rosterlake.star.hierarchy import played_maps
-from rosterlake.star.schemas import FACT_SCHEMA, WEEK
+from rosterlake.star.schemas import FACT_PARTITIONING, FACT_SCHEMA, WEEK
+from rosterlake.star.variants import with_variants
 
 # How much wider a played map becomes once its match, stage and tournament are attached.
 _CONTEXT_WIDENING = 3
@@ -34,6 +36,7 @@ _STAT_NAMES = {
 
 def stat_rows(league: League) -> DataFrame:
     """The stat table under the fact's column names."""
+    league.open_together("player_map_stats", *CHILD_TABLES)
     return league["player_map_stats"].withColumnsRenamed(_STAT_NAMES)
 
 
@@ -102,12 +105,14 @@ def keep_in_scope(wide: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return wide.where(reduce(operator.and_, scope_rules(scope).values()))
 
 
-def fact_rows(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def fact_rows(
+    league: League, scope: Scope = DEFAULT_SCOPE, variants: Variants = NO_VARIANTS
+) -> DataFrame:
     """The fact with all its working columns, which is what analytics and audits take.
 
     Repeated entries and stat rows of non-players stay, and the stored score is not recomputed.
     """
-    return keep_in_scope(wide_stats(league), scope)
+    return keep_in_scope(with_variants(wide_stats(league), league, variants), scope)
 
 
 def has_week() -> Column:
@@ -126,20 +131,23 @@ def map_totals(league: League, by: str, *totals: Column, scope: Scope = DEFAULT_
     return in_context(per_map.agg(*totals), league).where(reduce(operator.and_, rules.values()))
 
 
-def stat_census(league: League, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """All stat rows counted as ``n_rows`` by ``drop_reason``, tournament and week.
+def stat_census(
+    league: League, scope: Scope = DEFAULT_SCOPE, variants: Variants = NO_VARIANTS
+) -> DataFrame:
+    """All stat rows counted as ``n_rows`` by ``drop_reason``, fact partition and week.
 
     Rows that agree in map, date and having a person share their fate, so one of them stands in
     for the others in the join.
     """
+    team = ["fk_team"] if variants.region_from_team else []
     stand_ins = (
         stat_rows(league)
-        .groupBy("match_map_id", "recorded_start", F.isnull("fk_player"))
+        .groupBy("match_map_id", "recorded_start", F.isnull("fk_player"), *team)
         .agg(F.max("fk_player").alias("fk_player"), F.count("*").alias("n_rows"))
     )
     return (
-        in_context(stand_ins, league)
-        .groupBy(drop_reason(scope).alias("drop_reason"), "tournament_id", *WEEK)
+        with_variants(in_context(stand_ins, league), league, variants)
+        .groupBy(drop_reason(scope).alias("drop_reason"), *FACT_PARTITIONING, *WEEK)
         .agg(F.sum("n_rows").alias("n_rows"))
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.config import DEFAULT_SCOPE, Scope
 from rosterlake.functions.predicates import filled
 from rosterlake.sources.league import League
+from rosterlake.sources.schemas import CHILD_TABLES
 
 
 def stages(league: League) -> DataFrame:
@@ -41,6 +42,7 @@ def matches(league: League) -> DataFrame:
 
 def played_maps(league: League) -> DataFrame:
     """One row per played map, with its match."""
+    league.open_together(*CHILD_TABLES)
     maps = league["match_map"].selectExpr(
         "id AS match_map_id",
         "match_id",

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.predicates import filled
-from rosterlake.star.fact import with_week_key
 from rosterlake.star.schemas import WEEK
 
 PRICE_KEY = ("person_id", *WEEK)
+OUTCOMES = ("priced", "no_player", "no_week", "incomplete")
 
 
 def publication() -> Column:
@@ -22,21 +22,44 @@ def usable_publications(feed: DataFrame) -> DataFrame:
 
 def holding_prices(feed: DataFrame) -> DataFrame:
     """The last ``publication`` per ``fk_player`` and week, and how many feed rows stood for it."""
-    return (
-        usable_publications(feed)
-        .groupBy(*PRICE_KEY)
-        .agg(F.max(publication()).alias("last"), F.count("*").alias("feed_rows"))
-        .selectExpr("person_id AS fk_player", *WEEK, "last.*", "feed_rows")
-    )
+    return _last_publications(usable_publications(feed))
+
 
+def player_prices(feed: DataFrame, players: DataFrame) -> DataFrame:
+    """The ``holding_prices`` of the members of the player dimension."""
+    return holding_prices(feed).join(players.selectExpr("id AS fk_player"), "fk_player", "semi")
 
-def keyed_prices(feed: DataFrame, players: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """``holding_prices`` with ``fk_time`` and an ``outcome``: priced, no_player or no_week."""
+
+def keyed_prices(feed: DataFrame, players: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Holding prices with their week's ``fk_time`` and other columns, and one of the ``OUTCOMES``.
+
+    All feed rows that lack a key or the price are gathered in one row, so ``feed_rows`` adds up.
+    """
+    is_usable = filled(*PRICE_KEY, "price")
+    keys = {name: F.when(is_usable, F.col(name)) for name in PRICE_KEY}
     known = players.select(F.col("id").alias("fk_player"), F.lit(True).alias("is_player"))
-    prices = with_week_key(holding_prices(feed), dim_time).join(known, "fk_player", "left")
     outcome = (
-        F.when(F.col("is_player").isNull(), "no_player")
+        F.when(F.col("fk_player").isNull(), "incomplete")
+        .when(F.col("is_player").isNull(), "no_player")
         .when(F.col("fk_time").isNull(), "no_week")
         .otherwise("priced")
     )
-    return prices.select("fk_player", "fk_time", "price", "feed_rows", outcome.alias("outcome"))
+    return (
+        _last_publications(feed.withColumns(keys))
+        .join(weeks.withColumnRenamed("id", "fk_time"), list(WEEK), "left")
+        .join(known, "fk_player", "left")
+        .withColumn("outcome", outcome)
+    )
+
+
+def priced(keyed: DataFrame) -> DataFrame:
+    """The ``keyed_prices`` that enter the price fact."""
+    return keyed.where(F.col("outcome") == "priced")
+
+
+def _last_publications(publications: DataFrame) -> DataFrame:
+    return (
+        publications.groupBy(*PRICE_KEY)
+        .agg(F.max(publication()).alias("last"), F.count("*").alias("feed_rows"))
+        .selectExpr("person_id AS fk_player", *WEEK, "last.*", "feed_rows")
+    )

@@ -9,7 +9,8 @@ from rosterlake.functions.scoring import computed_score, score_parts
 from rosterlake.operators.frames import stack
 from rosterlake.operators.ordering import with_dense_ids
 from rosterlake.sinks.table import write_tables
-from rosterlake.sources.league import read_league, read_team_homes
+from rosterlake.sources.league import read_checked_league
+from rosterlake.sources.schemas import TEAM_HOME
 from rosterlake.star import aggregates, dimensions, variants, views
 from rosterlake.star.fact import fact_rows, kept, stat_census, wide_stats, with_week_key
 from rosterlake.star.schemas import LOOKUP_KEYS, WEEK
@@ -20,7 +21,7 @@ def fantasy_score(
     spark: SparkSession, data_dir: str, rules: ScoringRules = DEFAULT_SCORING
 ) -> DataFrame:
     """Score every stat row from its counters, term by term."""
-    return read_league(spark, data_dir)["player_map_stats"].select(
+    return read_checked_league(spark, data_dir)["player_map_stats"].select(
         F.col("id").alias("pms_id"),
         *(points.alias(name) for name, points in score_parts(rules).items()),
         computed_score(rules).alias("fantasy_score"),
@@ -29,7 +30,7 @@ def fantasy_score(
 
 def dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the region, player, team, map and hero dimensions, and list all their members."""
-    built = dimensions.static_dimensions(spark, read_league(spark, data_dir))
+    built = dimensions.static_dimensions(spark, read_checked_league(spark, data_dir))
     written = write_tables(spark, new_folder(spark, "dimensions"), built)
     common_names = ("id", "name", "category")
     listings = [
@@ -41,13 +42,13 @@ def dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the weeks in which the fact has rows and describe their stages."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return dimensions.dim_time(league, kept(stat_census(league)))
 
 
 def fact_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every stat row in its context, before any filter."""
-    return wide_stats(read_league(spark, data_dir)).selectExpr(
+    return wide_stats(read_checked_league(spark, data_dir)).selectExpr(
         "pms_id",
         "fk_player AS person_id",
         "fk_team AS team_id",
@@ -71,7 +72,7 @@ def fact_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fact with names in place of its keys."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     fact = fact_rows(league)
     weeks = {"dim_time": dimensions.dim_time(league, kept(stat_census(league)))}
     members = dimensions.static_dimensions(spark, league)
@@ -96,7 +97,7 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four lookup dimensions with dense ids, and show the fact's keys in those ids."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     renumbered = views.renumbered_dimensions(dimensions.static_dimensions(spark, league))
     written = write_tables(spark, new_folder(spark, "dimensions"), renumbered)
     return views.with_surrogate_keys(fact_rows(league).select("pms_id", *LOOKUP_KEYS), written)
@@ -104,12 +105,12 @@ def surrogate_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rows and score by region, tournament, stage, week, match and played map."""
-    return aggregates.time_rollup(aggregates.dated_totals(read_league(spark, data_dir)))
+    return aggregates.time_rollup(aggregates.dated_totals(read_checked_league(spark, data_dir)))
 
 
 def bracket_as_one_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and total the weeks when a whole playoff bracket counts as one."""
-    totals = aggregates.dated_totals(read_league(spark, data_dir))
+    totals = aggregates.dated_totals(read_checked_league(spark, data_dir))
     dated = variants.brackets_as_one_week(totals).where(filled("week_number"))
     return with_dense_ids(aggregates.match_totals(dated, *WEEK, "stage_type", "region"), WEEK)
 
@@ -117,12 +118,13 @@ def bracket_as_one_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_region_from_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each region's tournaments when global ones count for each team's home region."""
     with_global = Scope(regions=(*DEFAULT_SCOPE.regions, GLOBAL_REGION))
+    league = read_checked_league(spark, data_dir)
     per_player = (
-        fact_rows(read_league(spark, data_dir), with_global)
+        fact_rows(league, with_global)
         .groupBy("region", "tournament_id", "fk_team", "fk_player")
         .agg(*aggregates.row_totals())
     )
-    at_home = variants.global_rows_at_home(per_player, read_team_homes(spark, data_dir))
+    at_home = variants.global_rows_at_home(per_player, league[TEAM_HOME])
     covered = at_home.where(F.col("region").isin(*DEFAULT_SCOPE.regions))
     return covered.groupBy("region", "tournament_id", "is_global").agg(
         F.sum("n_rows").alias("n_rows"),

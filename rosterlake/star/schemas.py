@@ -1,10 +1,19 @@
 """Columns and types of the warehouse's tables."""
 
-from rosterlake.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
+from rosterlake.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    STRING,
+    TIMESTAMP,
+    extended,
+    schema_of,
+)
 
 FACT = "fact_player_map_stats"
 TEAM_MATCH_FACT = "fact_team_match_stats"
 PRICE_FACT = "fact_player_price"
+TIMELINE = "player_timeline"
 
 FACT_PARTITIONING = ("region", "tournament_id")
 
@@ -80,5 +89,27 @@ TEAM_MATCH_SCHEMA = schema_of(
 
 PRICE_FACT_SCHEMA = schema_of(fk_player=BIGINT, fk_time=BIGINT, price=DOUBLE)
 
-# Facts that jobs of their own add to a built warehouse.
-DERIVED_SCHEMAS = {TEAM_MATCH_FACT: TEAM_MATCH_SCHEMA, PRICE_FACT: PRICE_FACT_SCHEMA}
+# One row per fact row, with the ids and dates that put a player's maps in order.
+TIMELINE_SCHEMA = schema_of(
+    fk_player=BIGINT,
+    match_start=TIMESTAMP,
+    match_map_id=BIGINT,
+    pms_id=BIGINT,
+    match_id=BIGINT,
+    stage_id=BIGINT,
+    stage_start=TIMESTAMP,
+    week_number=BIGINT,
+    fantasy_score=DOUBLE,
+    region=STRING,
+    tournament_id=BIGINT,
+)
+
+# Tables that a warehouse can keep beside its fact, partitioned in the same way.
+DERIVED_SCHEMAS = {
+    TEAM_MATCH_FACT: TEAM_MATCH_SCHEMA,
+    PRICE_FACT: extended(PRICE_FACT_SCHEMA, region=STRING, tournament_id=BIGINT),
+    TIMELINE: TIMELINE_SCHEMA,
+}
+
+# The working columns of a fact row from which the fact and all derived tables are made.
+FACT_DETAIL = (*FACT_CONTENT, *PLAY_ORDER, "stage_start")

@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.config import GLOBAL_REGION
+from rosterlake.config import GLOBAL_REGION, Variants
 from rosterlake.functions.regions import region_key
+from rosterlake.sources.league import League
+from rosterlake.sources.schemas import TEAM_HOME
+
+
+def with_variants(rows: DataFrame, league: League, variants: Variants) -> DataFrame:
+    """Apply the chosen readings. They must come before the scope, which looks at the region."""
+    if variants.one_week_brackets:
+        rows = brackets_as_one_week(rows)
+    return global_rows_at_home(rows, league[TEAM_HOME]) if variants.region_from_team else rows
 
 
 def brackets_as_one_week(rows: DataFrame) -> DataFrame:

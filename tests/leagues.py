@@ -200,6 +200,13 @@ def dirty_league(seed=0):
         return link(persons), *week, maybe(rng.randint(-1, 30) / 2), moment(10, 34)
 
     prices = records("player_price", *(price() for _ in range(2500)))
+
+    def tournament():
+        return name(), rng.choice(regions)
+
+    def phase():
+        return link(tournaments), rng.choice(types), name(), moment(-20, 4)
+
     return {
         "tournament": tournaments,
         "tournament_phase": phases,
@@ -213,4 +220,7 @@ def dirty_league(seed=0):
         "player_price": prices + rng.sample(prices, 100),
         "stat_change": change_log("player_map_stats", stats[-300:], 600, stat),
         "match_map_change": change_log("match_map", maps[-90:], 160, played_map),
+        "tournament_change": change_log("tournament", tournaments[3:], 5, tournament),
+        "tournament_phase_change": change_log("tournament_phase", phases[1:], 12, phase),
+        "tournament_match_change": change_log("tournament_match", matches, 50, match),
     }

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from rosterlake.config import COMPLETE_MAPS, DEFAULT_SCOPE, Scope
 from rosterlake.plans.build import StarPlan, build_warehouse
 from rosterlake.plans.inspection import stage_summary
-from rosterlake.plans.prices import load_prices, price_fact_table
+from rosterlake.plans.prices import load_prices
 from rosterlake.sinks.table import ForeignTable, ParquetTable
 from rosterlake.sinks.warehouse import STAR_TABLES, Warehouse, WarehouseNotReady
 from rosterlake.sources.league import read_league
-from rosterlake.star.schemas import FACT
+from rosterlake.star.schemas import FACT, PRICE_FACT_SCHEMA
+from rosterlake.storage import Scratch
 from tests.leagues import at, records
-from tests.support import add_file, files_under, in_order, plan_of, rows_of
+from tests.support import add_file, files_under, folders_under, in_order, plan_of, rows_of
 
 KEYS = ["fk_player", "fk_team", "fk_opponent", "fk_map", "fk_time", "fk_region"]
 CONTEXT = ["fk_team_ban", "fk_opponent_ban", "match_id", "map_win", "match_win", "fantasy_score"]
@@ -43,7 +44,7 @@ def built(spark, sample, tmp_path_factory):
 
 
 def partitions_in(folder):
-    return {path.rpartition("/")[0] for path in files_under(f"{folder}/{FACT}")}
+    return folders_under(f"{folder}/{FACT}")
 
 
 def test_fact(built):
@@ -105,7 +106,7 @@ def test_prices_are_loaded_and_every_feed_row_is_accounted_for(spark, built, tmp
     published = records("player_price", *revised, coach, unplayed_week, no_price)
     add_file(tmp_path, "player_price", published)
     feed = read_league(spark, str(tmp_path))["player_price"]
-    table = price_fact_table(spark, str(tmp_path))
+    table = ParquetTable(spark, str(tmp_path / "prices"), PRICE_FACT_SCHEMA)
     outcomes = load_prices(table, feed, warehouse.read("dim_player"), warehouse.read("dim_time"))
     assert rows_of(table.read()) == [(1, 1, 7.0)]
     assert outcomes == {"priced": 3, "no_player": 1, "no_week": 1, "incomplete": 1}
@@ -120,12 +121,10 @@ def test_a_dry_run_reports_and_warns_but_writes_nothing(spark, sample, built, tm
     assert "1 fact rows have no week and keep a null fk_time" in caplog.messages
 
 
-def test_a_rebuild_leaves_no_stale_partition_but_other_files(spark, sample, tmp_path, caplog):
+def test_a_rebuild_leaves_no_stale_partition_but_other_files(spark, sample, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     build_warehouse(spark, sample, str(tmp_path))
-    (tmp_path / "fact_player_price").mkdir()
     build_warehouse(spark, sample, str(tmp_path), Scope(regions=("japan",)))
-    assert "fact_player_price stems from the earlier build" in caplog.text
     warehouse = Warehouse(spark, str(tmp_path))
     assert partitions_in(tmp_path) == {"region=japan/tournament_id=4"}
     assert rows_of(warehouse.read("dim_time"), "id", "stage_id", "fk_region") == [(1, 41, None)]
@@ -133,6 +132,21 @@ def test_a_rebuild_leaves_no_stale_partition_but_other_files(spark, sample, tmp_
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_rebuild_writes_the_fact_only_once(spark, sample, built, monkeypatch):
+    warehouse, staged, store = built[0], [], Scratch.store
+
+    def note_and_store(scratch, rows):
+        staged.extend(rows.columns)
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", note_and_store)
+    before = files_under(warehouse.folder)
+    build_warehouse(spark, sample, warehouse.folder)
+    assert "fantasy_score" not in staged
+    assert not before & files_under(warehouse.folder)
+    assert rows_of(warehouse.read(FACT), *KEYS, *CONTEXT) == in_order(SAMPLE_FACT)
+
+
 def test_a_failing_transform_leaves_the_earlier_warehouse_as_it_was(spark, sample, built):
     warehouse, _ = built
     before = files_under(warehouse.folder)
@@ -144,18 +158,23 @@ def test_a_failing_transform_leaves_the_earlier_warehouse_as_it_was(spark, sampl
     assert warehouse.read(FACT).count() == len(SAMPLE_FACT)
 
 
-def test_a_stopped_build_is_closed_to_readers_until_run_again(spark, sample, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("earlier_scope", "last_table"), [(COMPLETE_MAPS, "dim_time"), (Scope(regions=("japan",)), FACT)]
+)
+def test_a_stopped_build_is_closed_to_readers_until_run_again(
+    spark, sample, tmp_path, monkeypatch, earlier_scope, last_table
+):
     warehouse = Warehouse(spark, str(tmp_path))
-    build_warehouse(spark, sample, warehouse.folder, COMPLETE_MAPS)
+    build_warehouse(spark, sample, warehouse.folder, earlier_scope)
     overwrite = ParquetTable.overwrite
 
-    def stop_at_the_fact(table, rows):
-        if table.partition_by:
+    def stop_at_one_table(table, rows):
+        if table == warehouse.table(last_table):
             raise OSError("stopped")
         overwrite(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ParquetTable, "overwrite", stop_at_the_fact)
+        patch.setattr(ParquetTable, "overwrite", stop_at_one_table)
         build_warehouse(spark, sample, warehouse.folder)
     with pytest.raises(WarehouseNotReady, match="still building"):
         warehouse.read(FACT)

@@ -1,5 +1,7 @@
 """Partial refreshes of the sample league's warehouse."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,12 +10,19 @@ from rosterlake.plans.build import build_warehouse
 from rosterlake.plans.inspection import partition_summary
 from rosterlake.plans.merge import merge_changes
 from rosterlake.plans.reconcile import compare_tournaments, outdated_tournaments
-from rosterlake.plans.refresh import ingest_changes, refresh_tournaments
+from rosterlake.plans.refresh import (
+    filed_stats,
+    ingest_changes,
+    refresh_from_source,
+    refresh_tournaments,
+)
 from rosterlake.plans.team_matches import build_team_matches, refresh_team_matches, team_match_table
 from rosterlake.sinks.keyed import VersionedTable
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse, WarehouseNotReady
+from rosterlake.sources.database import Database, read_database
 from rosterlake.sources.league import read_league
+from rosterlake.sources.staging import SOURCE_TABLES
 from rosterlake.sqlspec import specification
 from rosterlake.star.schemas import FACT
 from tests.leagues import change, sample_league
@@ -21,6 +30,7 @@ from tests.support import (
     add_file,
     assert_same_table,
     files_under,
+    plan_of,
     rows_of,
     run_sql,
     stop,
@@ -58,12 +68,52 @@ def assert_refreshed(warehouse):
 def test_ingest_rewrites_only_touched_tournaments_and_bears_repeating(spark, warehouse, source_dir):
     untouched = files_under(f"{warehouse.folder}/{FACT}/region=NA")
     for _ in range(2):
-        assert ingest_changes(warehouse, read_league(spark, source_dir)) == [2, 3]
+        assert rows_of(ingest_changes(warehouse, read_league(spark, source_dir))) == [(2,), (3,)]
         assert_refreshed(warehouse)
     assert files_under(f"{warehouse.folder}/{FACT}/region=NA") == untouched
     assert not files_under(f"{warehouse.folder}/{FACT}/region=EMEA")
 
 
+def test_a_later_ingest_reads_only_its_partitions_and_undoes_nothing(spark, warehouse, source_dir):
+    ingest_changes(warehouse, read_league(spark, source_dir))
+    renamed = sample_league()["tournament_phase"][4] | {"name": "Spring"}
+    add_file(source_dir, "tournament_phase_change", [change(1, "update", renamed)])
+    snapshot = read_league(spark, source_dir)
+    unreadable = snapshot["player_map_stats"].where(F.raise_error("scanned").cast("boolean"))
+    snapshot = snapshot.replacing(player_map_stats=unreadable)
+
+    ingest_changes(warehouse, snapshot, ["tournament_phase"])
+    assert_refreshed(warehouse)
+    assert rows_of(warehouse.read("dim_time").where("id = 4"), "stage_name") == [("Spring",)]
+    korean = filed_stats(warehouse, snapshot).on_maps(spark.range(1050, 1051))
+    assert rows_of(korean, "id") == [(11,), (12,)]
+    (pruning,) = {line for line in plan_of(korean) if line.startswith("PartitionFilters")}
+    assert ">= 3" in pruning and "<= 3" in pruning and "dynamicpruning" in pruning
+
+
+def test_a_database_sends_only_the_listed_tournaments(spark, sample, warehouse, tmp_path):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    finished = sample.replacing(match_map=sample["match_map"].withColumn("complete", F.lit(True)))
+    for table in SOURCE_TABLES:
+        finished[table].write.jdbc(url, '"match"' if table == "tournament_match" else f'"{table}"')
+    database = Database(url, portions=2)
+    assert rows_of(read_database(spark, database, [3])["player_map_stats"], "id") == [(11,), (12,)]
+    assert read_database(spark, database, [])["match_map"].isEmpty()
+
+    untouched = files_under(f"{warehouse.folder}/{FACT}")
+    staged = refresh_from_source(warehouse, database, [3], str(tmp_path / "staged"))
+    assert [staged[table].count() for table in SOURCE_TABLES[:5]] == [1, 1, 1, 1, 2]
+    assert rows_of(partition_summary(warehouse), "tournament_id", "n_rows") == [(1, 9), (2, 1), (3, 2)]
+    assert untouched < files_under(f"{warehouse.folder}/{FACT}")
+
+
+def test_checksums_notice_a_renamed_or_retyped_stage(sample, warehouse):
+    for column, value in [("name", "Spring"), ("type", "bracket")]:
+        phases = sample["tournament_phase"].where("id != 12").withColumn(column, F.lit(value))
+        corrected = sample.replacing(tournament_phase=phases)
+        assert rows_of(outdated_tournaments(warehouse, corrected)) == [(1,)]
+
+
 def test_a_stopped_ingest_is_finished_by_the_next(spark, warehouse, source_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetTable, "overwrite_where", stop)
@@ -84,7 +134,7 @@ def test_partitions_and_weeks_follow_corrected_regions(sample, warehouse):
         (4, 0, 1, "missing"),
     ]
     refresh_tournaments(warehouse, corrected, outdated_tournaments(warehouse, corrected))
-    assert outdated_tournaments(warehouse, corrected) == []
+    assert rows_of(outdated_tournaments(warehouse, corrected)) == []
     assert rows_of(partition_summary(warehouse)) == [
         ("EMEA", 1, 2, 9, 1, 2),
         ("korea", 4, 3, 1, 3, 3),
@@ -98,7 +148,7 @@ def test_checksums_find_what_a_stopped_refresh_left_undone(sample, warehouse, mo
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetTable, "overwrite_where", stop)
         refresh_tournaments(warehouse, corrected, [1])
-    assert outdated_tournaments(warehouse, corrected) == [1]
+    assert rows_of(outdated_tournaments(warehouse, corrected)) == [(1,)]
 
 
 def test_nothing_is_refreshed_before_it_is_built(spark, sample, tmp_path):

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rosterlake.catalog import all_queries
 from rosterlake.operators.frames import literal_rows
 from rosterlake.sources.conform import SourceError, conform
 from rosterlake.sources.database import Database, read_database
 from rosterlake.sources.schemas import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP, schema_of
 from rosterlake.sources.staging import stage_sources
-from tests.support import rows_of, session_settings
+from tests.support import rows_of, session_settings, write_league
 
 
 def conformed(spark, value, found, declared):
@@ -100,3 +101,15 @@ def test_tiny_database_tables_keep_their_types(spark, sample, embedded_url, n_ro
     teams = read_database(spark, Database(embedded_url))["team"]
     assert teams.dtypes == [("id", "bigint"), ("name", "string")]
     assert teams.count() == n_rows
+
+
+@pytest.mark.parametrize(
+    "query",
+    ["player_weekly", "filter_funnel", "role_imputation", "fact_wide", "stream_weekly_leaders"],
+)
+def test_queries_refuse_a_source_that_lacks_a_column(spark, sample, tmp_path, query):
+    folder = write_league(tmp_path, {})
+    lacking = sample["player_map_stats"].drop("cached_fantasy_score")
+    lacking.write.parquet(f"{folder}/player_map_stats.parquet", mode="overwrite")
+    with pytest.raises(SourceError, match="lacks the columns: cached_fantasy_score"):
+        all_queries()[query](spark, folder)
