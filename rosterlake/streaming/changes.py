@@ -14,19 +14,30 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlake.config import COMPLETE_MAPS, Scope
 from rosterlake.functions.predicates import filled
 from rosterlake.functions.results import total
-from rosterlake.operators.changes import latest_versions
-from rosterlake.operators.frames import no_rows
+from rosterlake.operators.changes import apply_versions, latest_versions
+from rosterlake.operators.frames import no_rows, stack
 from rosterlake.parallel import concurrently
 from rosterlake.plans.build import StarPlan
 from rosterlake.plans.impact import ChangeImpact
-from rosterlake.plans.refresh import refresh_touched
-from rosterlake.sinks.keyed import NEARBY_IDS, KeyedTable, VersionedTable
+from rosterlake.plans.refresh import filed_stats, refresh_touched
+from rosterlake.plans.stat_access import ScannedStats, StatAccess
+from rosterlake.sinks.keyed import KeyedTable, VersionedTable
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import League
-from rosterlake.sources.schemas import BIGINT, CHANGE_LOGS, DOUBLE, SCHEMAS, STRING, schema_of
+from rosterlake.sources.schemas import (
+    BIGINT,
+    CHANGE_LOGS,
+    DOUBLE,
+    PLAY_TABLES,
+    SCHEMAS,
+    STRING,
+    schema_of,
+)
 from rosterlake.storage import Scratch
 from rosterlake.streaming.runner import merged_feeds, one_feed, start_job
 
+_STATS, _MAPS = "player_map_stats", "match_map"
+
 _SCOREBOARD_SCHEMA = schema_of(
     match_map_id=BIGINT,
     team_id=BIGINT,
@@ -44,24 +55,37 @@ def start_recurring_ingest(
     folder: str,
     scope: Scope = COMPLETE_MAPS,
     interval: str | None = None,
+    with_lookups: bool = True,
 ) -> StreamingQuery:
-    """Keep the fact in ``folder`` current, rebuilding the tournaments that each batch touches.
+    """Keep the warehouse in ``folder`` current, rebuilding the tournaments that a batch touches.
 
-    If no warehouse has been built from ``snapshot`` there, its fact and weeks are written first.
-    Progress belongs to one build: after a rebuild, the logs are read again from their start.
+    If none has been built from ``snapshot`` there, it is written first: in full, or else just its
+    fact and weeks. Progress belongs to one build: after a rebuild, the logs are read again from
+    their start. Corrections of the schedule that a batch ingest has applied stay in force.
     """
-    warehouse = Warehouse(snapshot["match_map"].sparkSession, folder)
+    warehouse = Warehouse(snapshot[_MAPS].sparkSession, folder)
     if not warehouse.is_built():
-        warehouse.replace(StarPlan(warehouse.spark, snapshot, scope).fact_and_weeks(), scope)
-    name = f"recurring_ingest-{warehouse.build_id()}"
-    refresh = partial(refresh_touched, warehouse)
-    return _follow_changes(name, feeds, snapshot, folder, refresh, interval)
+        plan = StarPlan(warehouse.spark, snapshot, scope)
+        warehouse.replace(plan.tables() if with_lookups else plan.fact_and_weeks(), scope)
+    schedule = {
+        table: apply_versions(snapshot[table], latest_versions(snapshot[CHANGE_LOGS[table]]))
+        for table in warehouse.follow(PLAY_TABLES)
+        if table not in PLAY_TABLES
+    }
+    return _follow_changes(
+        f"recurring_ingest-{warehouse.build_id()}",
+        feeds,
+        snapshot.replacing(**schedule),
+        filed_stats(warehouse, snapshot),
+        folder,
+        partial(refresh_touched, warehouse),
+        interval,
+    )
 
 
 def scoreboard_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each team's total on each map of the change logs: ``live``, then ``final`` and counted."""
-    path = f"{folder}/live_scoreboard"
-    return KeyedTable(spark, path, _SCOREBOARD_SCHEMA, ["match_map_id"], NEARBY_IDS)
+    return KeyedTable(spark, f"{folder}/live_scoreboard", _SCOREBOARD_SCHEMA, ["match_map_id"])
 
 
 def start_live_scoreboard(
@@ -72,13 +96,14 @@ def start_live_scoreboard(
     scoreboard = scoreboard_table(spark, folder)
 
     def rescore(impact: ChangeImpact, scratch: Scratch) -> None:
-        now, touched = impact.after(), scratch.store(impact.touched_maps())
-        maps = now["match_map"].selectExpr("id AS match_map_id", "match_id", "complete")
-        stats = now["player_map_stats"].join(touched, "match_map_id", "left_semi")
-        scoreboard.replace(_team_totals(stats, maps), keys=touched)
+        touched = scratch.store(impact.touched(_MAPS))
+        maps = impact.after()[_MAPS].selectExpr("id AS match_map_id", "match_id", "complete")
+        totals = _team_totals(impact.stats_after(touched), maps)
+        scoreboard.replace(totals, keys=touched.toDF("match_map_id"))
 
     nothing = League(lambda table: no_rows(spark, SCHEMAS[table]))
-    return _follow_changes("live_scoreboard", feeds, nothing, folder, rescore, interval)
+    no_stats = ScannedStats(nothing[_STATS])
+    return _follow_changes("live_scoreboard", feeds, nothing, no_stats, folder, rescore, interval)
 
 
 def _team_totals(stats: DataFrame, maps: DataFrame) -> DataFrame:
@@ -93,30 +118,60 @@ def _team_totals(stats: DataFrame, maps: DataFrame) -> DataFrame:
     )
 
 
+class _TrackedStats:
+    """A snapshot's stat rows as earlier batches have left them.
+
+    Versions are kept by id, and once more by map. There a row also leaves a marker on every map
+    that it has been on, which hides the snapshot's row, so one lookup settles a map.
+    """
+
+    def __init__(self, snapshot: StatAccess, versions: VersionedTable):
+        self._snapshot = snapshot
+        self._versions = versions
+        key = ["match_map_id", "id"]
+        self._by_map = KeyedTable(versions.spark, f"{versions.path}_by_map", versions.schema, key)
+
+    def by_id(self, ids: DataFrame) -> DataFrame:
+        original = self._snapshot.by_id(ids).select("id", "match_map_id")
+        return apply_versions(original, self._versions.lookup(ids))
+
+    def on_maps(self, ids: DataFrame) -> DataFrame:
+        versions = self._by_map.lookup(ids.toDF("match_map_id"))
+        return apply_versions(self._snapshot.on_maps(ids), versions)
+
+    def file_by_map(self, fresh: DataFrame) -> None:
+        """Must come before ``fresh`` is stored by id, which forgets where its rows were."""
+        left = self.by_id(fresh.select("id")).join(fresh, self._by_map.key, "left_anti")
+        entries = stack([fresh, left.withColumn("deleted", F.lit(True))])
+        self._by_map.replace(entries.where(filled("match_map_id")))
+
+
 def _follow_changes(
     name: str,
     feeds: League,
     snapshot: League,
+    snapshot_stats: StatAccess,
     folder: str,
     act: Callable[[ChangeImpact, Scratch], object],
     interval: str | None,
 ) -> StreamingQuery:
-    changes = merged_feeds(feeds, *CHANGE_LOGS.values())
+    changes = merged_feeds(feeds, *(CHANGE_LOGS[table] for table in PLAY_TABLES))
     spark = changes.sparkSession
     known = {
         table: VersionedTable(spark, f"{folder}/row_versions/{name}/{table}", table)
-        for table in CHANGE_LOGS
+        for table in PLAY_TABLES
     }
+    stats = _TrackedStats(snapshot_stats, known[_STATS])
 
     def on_batch(batch: DataFrame, _: int, scratch: Scratch) -> None:
         def news(table: str) -> DataFrame:
             versions = latest_versions(one_feed(batch, CHANGE_LOGS[table]))
-            return scratch.store(known[table].newer(versions))
+            return scratch.store(known[table].newer(scratch.store(versions)))
 
         fresh = concurrently(spark, known, news)
-        versions = {table: known[table].including(fresh[table]) for table in known}
-        trail = {table: rows.union(known[table].lookup(rows)) for table, rows in fresh.items()}
-        act(ChangeImpact(snapshot, versions, trail), scratch)
+        so_far = {table: apply_versions(snapshot[table], known[table].read()) for table in known}
+        act(ChangeImpact(snapshot.replacing(**so_far), stats, fresh, fresh), scratch)
+        stats.file_by_map(fresh[_STATS])
         concurrently(spark, known, lambda table: known[table].replace(fresh[table]))
 
     return start_job(name, changes, folder, on_batch, interval)

@@ -1,7 +1,6 @@
 """Appending newly arrived stat rows to a partitioned fact, exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.config import DEFAULT_SCOPE, Scope
@@ -10,17 +9,18 @@ from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import League
 from rosterlake.sources.schemas import BIGINT, extended
+from rosterlake.star.dimensions import static_dimensions
 from rosterlake.star.fact import fact_rows, with_week_key
-from rosterlake.star.schemas import FACT, FACT_PARTITIONING, FACT_SCHEMA
-from rosterlake.storage import Scratch
+from rosterlake.star.schemas import FACT, FACT_CONTENT, FACT_PARTITIONING, FACT_SCHEMA
+from rosterlake.storage import Scratch, read_note, write_note
 from rosterlake.streaming.runner import start_job
 
-_SCHEMA = extended(FACT_SCHEMA, pms_id=BIGINT, stage_id=BIGINT, week_number=BIGINT, batch=BIGINT)
+_SCHEMA = extended(FACT_SCHEMA, pms_id=BIGINT, stage_id=BIGINT, week_number=BIGINT)
 
 
 def appended_fact_table(spark: SparkSession, folder: str) -> ParquetTable:
-    """The growing fact. Within a tournament, each batch has a folder of its own."""
-    return ParquetTable(spark, f"{folder}/{FACT}", _SCHEMA, (*FACT_PARTITIONING, "batch"))
+    """The growing fact: a warehouse's fact, with each row's stat id and week besides."""
+    return ParquetTable(spark, f"{folder}/{FACT}", _SCHEMA, FACT_PARTITIONING)
 
 
 def start_fact_ingest(
@@ -29,21 +29,31 @@ def start_fact_ingest(
     folder: str,
     scope: Scope = DEFAULT_SCOPE,
     interval: str | None = None,
+    with_lookups: bool = True,
+    spare_files: int = 32,
 ) -> StreamingQuery:
-    """Grow a fact and its week dimension in ``folder``, which must not hold a built warehouse.
+    """Grow a warehouse in ``folder``, which must not hold a built one.
 
-    A batch that comes again overwrites its own folders, so no row is ever doubled.
+    A batch that comes again appends only the stat ids that its partitions still lack, so no row is
+    ever doubled. A partition is compacted once it has ``spare_files`` more than its size needs.
     """
-    rows = fact_rows(league.replacing(player_map_stats=feeds["player_map_stats"]), scope)
-    warehouse = Warehouse(rows.sparkSession, folder)
-    if warehouse.is_built():
-        raise ValueError(f"{folder} holds a built warehouse; append into a folder of its own")
-    fact = appended_fact_table(rows.sparkSession, folder)
-
-    def append(batch: DataFrame, batch_id: int, _: Scratch) -> None:
-        weeks = update_week_dimension(warehouse.table("dim_time"), league, batch)
-        keyed = with_week_key(batch, weeks).withColumn("batch", F.lit(batch_id).cast(BIGINT))
-        fact.write_partitions(keyed)
-
-    known = [column for column in _SCHEMA.names if column in rows.columns]
-    return start_job("fact_ingest", rows.select(*known), folder, append, interval)
+    spark = feeds["player_map_stats"].sparkSession
+    warehouse, fact = Warehouse(spark, folder), appended_fact_table(spark, folder)
+    warehouse.begin_appending(scope)
+    if with_lookups:
+        warehouse.write(static_dimensions(spark, league))
+    last_begun = f"{fact.state_folder}/batch"
+
+    def append(stats: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        arrived = fact_rows(league.replacing(player_map_stats=stats), scope)
+        arrived = scratch.store(arrived.select("pms_id", *FACT_CONTENT))
+        weeks = update_week_dimension(warehouse.table("dim_time"), league, arrived)
+        rows, tournaments = with_week_key(arrived, weeks), arrived.select("tournament_id")
+        fact.recover()
+        if read_note(spark, last_begun) == str(batch_id) and fact.exists():
+            rows = rows.join(fact.read_where(tournaments).select("pms_id"), "pms_id", "left_anti")
+        write_note(spark, last_begun, str(batch_id))
+        fact.append(rows)
+        fact.compact(tournaments, spare_files)
+
+    return start_job("fact_ingest", feeds["player_map_stats"], folder, append, interval)

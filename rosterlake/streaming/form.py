@@ -24,9 +24,7 @@ _MAP = schema_of(match_start=TIMESTAMP, match_map_id=BIGINT, pms_id=BIGINT, fant
 
 def form_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The columns of ``FORM_SCHEMA``, and the few values from which they can be continued."""
-    schema = extended(
-        FORM_SCHEMA, scored_maps=BIGINT, points=DOUBLE, latest=ArrayType(_MAP), batch=BIGINT
-    )
+    schema = extended(FORM_SCHEMA, scored_maps=BIGINT, points=DOUBLE, latest=ArrayType(_MAP))
     return KeyedTable(spark, f"{folder}/recent_form", schema, ["fk_player"])
 
 
@@ -41,21 +39,20 @@ def start_recent_form(
     """Keep the ``form_table`` current, with ``recent_avg`` over each player's last ``n`` maps.
 
     The table is the state. A stateful function would have to see all of a busy player's rows in
-    one task, whereas sums and latest maps are reduced before the shuffle. Each row notes the last
+    one task, whereas sums and latest maps are reduced before the shuffle. The table notes the last
     batch that it includes, so a batch that comes again is not added twice.
     """
-    fact = fact_rows(league.replacing(player_map_stats=feeds["player_map_stats"]), scope)
-    table = form_table(fact.sparkSession, folder)
+    table = form_table(feeds["player_map_stats"].sparkSession, folder)
 
-    def advance(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        stored = table.lookup(batch)
-        counted = F.col("batch") >= batch_id
-        arrived = batch.join(stored.where(counted), "fk_player", "left_anti")
-        forms = _continued_forms(stored.where(~counted), arrived, n)
-        table.replace(scratch.store(forms.withColumn("batch", F.lit(batch_id).cast(BIGINT))))
+    def advance(stats: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        if not table.has_batch(batch_id):
+            fact = fact_rows(league.replacing(player_map_stats=stats), scope)
+            arrived = scratch.store(fact.select("fk_player", *_MAP.names))
+            table.replace(_continued_forms(table.lookup(arrived), arrived, n), batch=batch_id)
 
-    played = fact.select("fk_player", *_MAP.names)
-    return start_job("recent_form", played, folder, advance, interval)
+    needed = ["id", "match_map_id", "person_id", "cached_fantasy_score", "match_start_date"]
+    stats = feeds["player_map_stats"].select(*needed)
+    return start_job("recent_form", stats, folder, advance, interval)
 
 
 def _continued_forms(stored: DataFrame, arrived: DataFrame, n: int) -> DataFrame:

@@ -12,6 +12,7 @@ from rosterlake.sources.league import League
 from rosterlake.sources.schemas import BIGINT, DOUBLE, STRING, extended, schema_of
 from rosterlake.star.fact import fact_rows, has_week
 from rosterlake.star.schemas import WEEK
+from rosterlake.storage import Scratch
 from rosterlake.streaming.runner import start_job
 
 _WEEK_SCHEMA = schema_of(region=STRING, stage_id=BIGINT, week_number=BIGINT)
@@ -35,23 +36,28 @@ def start_weekly_leaders(
     """Keep the ``leaders_table`` current, ranking anew only the weeks that a batch touches.
 
     Scores can be negative, so a leader can fall behind a player whose total has not changed.
-    That is why all totals are stored, and not just the leaders'.
+    That is why all totals are stored, and not just the leaders'. That table is the only state,
+    and each batch is joined as a table of its own, so adaptive execution can split a hot map.
     """
-    totals = (
-        fact_rows(league.replacing(player_map_stats=feeds["player_map_stats"]), scope)
-        .where(has_week() & filled("fantasy_score"))
-        .groupBy("region", *WEEK, "fk_player")
-        .agg(F.count("*").alias("maps"), F.sum("fantasy_score").alias("total_score"))
-    )
-    spark = totals.sparkSession
+    spark = feeds["player_map_stats"].sparkSession
     schema = extended(_WEEK_SCHEMA, **_PLAYER_COLUMNS)
     standings = KeyedTable(spark, f"{folder}/weekly_totals", schema, [*WEEK, "fk_player"])
     leaders = leaders_table(spark, folder)
 
-    def rank(updated: DataFrame, *_: object) -> None:
-        standings.replace(updated)
-        weeks = updated.select(*WEEK).distinct()
+    def rank(stats: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        arrived = scratch.store(
+            fact_rows(league.replacing(player_map_stats=stats), scope)
+            .where(has_week() & filled("fantasy_score"))
+            .groupBy("region", *standings.key)
+            .agg(F.count("*").alias("maps"), F.sum("fantasy_score").alias("total_score"))
+        )
+        if not standings.has_batch(batch_id):
+            both = standings.lookup(arrived).unionByName(arrived)
+            sums = [F.sum(name).alias(name) for name in ("maps", "total_score")]
+            standings.replace(both.groupBy("region", *standings.key).agg(*sums), batch=batch_id)
         best_first = [F.desc("total_score"), F.asc("fk_player")]
-        leaders.replace(top_rows(standings.lookup(weeks), WEEK, best_first, places), keys=weeks)
+        leaders.replace(top_rows(standings.lookup(arrived.select(*WEEK)), WEEK, best_first, places))
 
-    return start_job("weekly_leaders", totals, folder, rank, interval)
+    needed = ["match_map_id", "person_id", "cached_fantasy_score", "match_start_date"]
+    stats = feeds["player_map_stats"].select(*needed)
+    return start_job("weekly_leaders", stats, folder, rank, interval)

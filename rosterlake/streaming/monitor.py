@@ -19,14 +19,11 @@ HOURLY_SCHEMA = schema_of(
     n_score_mismatch=BIGINT,
 )
 
-_DAYS_PER_BUCKET = 30
-
 
 def monitor_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The columns of ``HOURLY_SCHEMA``, and the number of the ``day`` that they are filed under."""
     schema = extended(HOURLY_SCHEMA, day=BIGINT)
-    key = ["day", "hour_start"]
-    return KeyedTable(spark, f"{folder}/feed_monitor", schema, key, _DAYS_PER_BUCKET)
+    return KeyedTable(spark, f"{folder}/feed_monitor", schema, ["day", "hour_start"])
 
 
 def start_feed_monitor(

@@ -45,6 +45,6 @@ def start_price_upsert(feeds: League, folder: str, interval: str | None = None)
                 "first.published_at AS opened_at",
             )
         )
-        table.replace(prices, keys=batch)
+        table.replace(prices)
 
     return start_job("price_upsert", publications, folder, upsert, interval)

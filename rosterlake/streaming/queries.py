@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.sinks.warehouse import Warehouse
-from rosterlake.sources.league import read_league
+from rosterlake.sources.league import read_checked_league
 from rosterlake.star.schemas import FACT, FACT_PARTITIONING, WEEK
 from rosterlake.storage import new_folder
 from rosterlake.streaming import changes, fact, form, leaders, monitor, prices
@@ -18,7 +18,8 @@ from rosterlake.streaming.runner import read_feeds
 def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stat rows to a partitioned fact, adding weeks as they appear."""
     feeds, folder = read_feeds(spark, data_dir), new_folder(spark, "stream")
-    fact.start_fact_ingest(feeds, read_league(spark, data_dir), folder).awaitTermination()
+    league = read_checked_league(spark, data_dir)
+    fact.start_fact_ingest(feeds, league, folder, with_lookups=False).awaitTermination()
     shown = ["pms_id", "fk_player", "fk_team", "match_id", "fantasy_score", *FACT_PARTITIONING]
     return fact.appended_fact_table(spark, folder).read_or_empty().select(*shown, *WEEK, "fk_time")
 
@@ -26,7 +27,8 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recurring_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact of complete maps current from both logs; total it by tournament and player."""
     feeds, folder = read_feeds(spark, data_dir), new_folder(spark, "stream")
-    changes.start_recurring_ingest(feeds, read_league(spark, data_dir), folder).awaitTermination()
+    league = read_checked_league(spark, data_dir)
+    changes.start_recurring_ingest(feeds, league, folder, with_lookups=False).awaitTermination()
     return (
         Warehouse(spark, folder)
         .read(FACT)
@@ -49,14 +51,15 @@ def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each week's ten highest-scoring players."""
     feeds, folder = read_feeds(spark, data_dir), new_folder(spark, "stream")
-    leaders.start_weekly_leaders(feeds, read_league(spark, data_dir), folder).awaitTermination()
+    league = read_checked_league(spark, data_dir)
+    leaders.start_weekly_leaders(feeds, league, folder).awaitTermination()
     return leaders.leaders_table(spark, folder).read()
 
 
 def stream_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each player's career average and the average of their last five maps."""
     feeds, folder = read_feeds(spark, data_dir), new_folder(spark, "stream")
-    form.start_recent_form(feeds, read_league(spark, data_dir), folder).awaitTermination()
+    form.start_recent_form(feeds, read_checked_league(spark, data_dir), folder).awaitTermination()
     return form.form_table(spark, folder).read().select(*form.FORM_SCHEMA.names)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.operators.frames import stack
-from rosterlake.sources.conform import SourceError
-from rosterlake.sources.league import League
+from rosterlake.sources.conform import SourceError, conform
+from rosterlake.sources.league import League, read_league, table_path
 from rosterlake.sources.schemas import SCHEMAS
 from rosterlake.storage import Scratch, exists
 
@@ -19,6 +19,7 @@ def read_feeds(spark: SparkSession, folder: str, files_per_batch: int | None = N
         raise SourceError(f"the feed folder {folder} does not exist")
 
     def open_feed(table: str) -> DataFrame:
+        _check_first_files(spark, folder, table)
         reader = spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -28,6 +29,13 @@ def read_feeds(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return League(open_feed)
 
 
+def _check_first_files(spark: SparkSession, folder: str, table: str) -> None:
+    """A missing column would be read as nulls. A feed that is still empty cannot be checked."""
+    path = table_path(folder, table)
+    if exists(spark, path) and read_league(spark, folder)[table].inputFiles():
+        conform(spark.read.parquet(path), table, SCHEMAS[table])
+
+
 def merged_feeds(feeds: League, *tables: str) -> DataFrame:
     """Several feeds as one stream, so that a single checkpoint covers them all."""
     return stack(feeds[table].withColumn("feed", F.lit(table)) for table in tables)

@@ -9,10 +9,11 @@ from typing import NamedTuple
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterlake.plans.build import build_warehouse
+from rosterlake.config import DEFAULT_SCOPE
+from rosterlake.plans.build import StarPlan, build_warehouse
 from rosterlake.plans.inspection import partition_consistency
 from rosterlake.sinks.keyed import VersionedTable
-from rosterlake.sinks.warehouse import Warehouse
+from rosterlake.sinks.warehouse import Warehouse, WarehouseNotReady
 from rosterlake.sources.league import read_league
 from rosterlake.sqlspec import specification, with_shared_views
 from rosterlake.star.schemas import FACT, WEEK
@@ -23,6 +24,7 @@ from tests.support import (
     CLUSTER_LIKE,
     add_file,
     assert_same_table,
+    folders_under,
     rows_of,
     run_sql,
     session_settings,
@@ -134,6 +136,25 @@ def test_appended_rows_point_to_their_own_week(spark, streamed):
     assert [week[0] for week in weeks] == list(range(1, len({week[1:] for week in weeks}) + 1))
 
 
+def test_the_appended_fact_has_two_levels_and_opens_as_a_warehouse(spark, streamed):
+    warehouse = Warehouse(spark, streamed["fact_ingest"].result())
+    live = set(rows_of(warehouse.read(FACT), "region", "tournament_id"))
+    expected = {f"region={region}/tournament_id={number}" for region, number in live}
+    assert folders_under(f"{warehouse.folder}/{FACT}") == expected
+
+
+@pytest.mark.parametrize("name", ["fact_ingest", "recurring_ingest"])
+def test_a_streamed_warehouse_has_its_dimensions(spark, streamed, name):
+    assert Warehouse(spark, streamed[name].result()).read("dim_team").count() == 12
+
+
+def test_dimensions_that_were_left_out_do_not_read_as_empty(spark, sample, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace(StarPlan(spark, sample).fact_and_weeks(), DEFAULT_SCOPE)
+    with pytest.raises(WarehouseNotReady, match="dim_player has not been written"):
+        warehouse.read("dim_player")
+
+
 def test_refreshed_rows_point_to_a_week_of_their_tournament(spark, streamed):
     warehouse = Warehouse(spark, streamed["recurring_ingest"].result())
     assert set(rows_of(partition_consistency(warehouse), "n_unresolved")) == {(0,)}
