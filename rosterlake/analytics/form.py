@@ -21,11 +21,13 @@ def weekly_scores(fact: DataFrame) -> DataFrame:
     return fact.where(has_week()).groupBy("region", "fk_player", *WEEK).agg(*score_summary())
 
 
-def player_weekly(fact: DataFrame, players: DataFrame) -> DataFrame:
-    """``weekly_scores`` with the player's name and the week's id in a full build."""
-    weekly = materialize(weekly_scores(fact))
-    keyed = with_week_key(weekly, broadcast_if_small(numbered_weeks(weekly)))
-    return with_player_name(keyed, players).select(
+def player_weekly(fact: DataFrame, players: DataFrame, weeks: DataFrame | None = None) -> DataFrame:
+    """``weekly_scores`` with the player's name and the week's id, by default as in a full build."""
+    weekly = weekly_scores(fact)
+    if weeks is None:
+        weekly = materialize(weekly)
+        weeks = broadcast_if_small(numbered_weeks(weekly))
+    return with_player_name(with_week_key(weekly, weeks), players).select(
         "region", "fk_player", "player_name", "fk_time", *WEEK, "maps", "total_score", "avg_score"
     )
 

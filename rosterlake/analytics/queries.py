@@ -15,21 +15,22 @@ from rosterlake.analytics import (
     value,
 )
 from rosterlake.analytics.scorecard import write_scorecard
-from rosterlake.sources.league import read_league
+from rosterlake.sources.league import read_checked_league
 from rosterlake.star.aggregates import team_matches
 from rosterlake.star.dimensions import dim_gamemap, dim_player
 from rosterlake.star.fact import fact_rows
 from rosterlake.star.hierarchy import contests
+from rosterlake.star.prices import player_prices
 from rosterlake.storage import new_folder
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_rows(read_league(spark, data_dir))
+    return fact_rows(read_checked_league(spark, data_dir))
 
 
 def player_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each player's maps, total and mean score week by week."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return form.player_weekly(fact_rows(league), dim_player(league))
 
 
@@ -65,7 +66,7 @@ def player_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vs_opponent_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each player's output by the strength of the opponent."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     records = standings.team_record(team_matches(league))
     return splits.by_opponent_strength(fact_rows(league), records)
 
@@ -77,31 +78,33 @@ def win_loss_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_by_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each player's score and win rate by game map and mode."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return splits.by_game_map(fact_rows(league), dim_gamemap(league))
 
 
 def value_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each week's players by points per unit of price."""
-    league = read_league(spark, data_dir)
-    return value.value_rating(fact_rows(league), league["player_price"], dim_player(league))
+    league = read_checked_league(spark, data_dir)
+    prices = player_prices(league["player_price"], dim_player(league))
+    return value.value_rating(fact_rows(league), prices)
 
 
 def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each week's change of price beside the player's score of the week before."""
-    league = read_league(spark, data_dir)
-    return value.price_moves(fact_rows(league), league["player_price"], dim_player(league))
+    league = read_checked_league(spark, data_dir)
+    prices = player_prices(league["player_price"], dim_player(league))
+    return value.price_moves(fact_rows(league), prices)
 
 
 def best_budget_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best five players that the budget could have bought in each week."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return lineup.best_lineups(lineup.candidates(fact_rows(league), league["player_price"]))
 
 
 def team_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each team's wins, losses and undecided matches per region."""
-    return standings.team_record(team_matches(read_league(spark, data_dir)))
+    return standings.team_record(team_matches(read_checked_league(spark, data_dir)))
 
 
 def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,23 +114,29 @@ def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each team's schedule by the win rates of its opponents."""
-    return standings.strength_of_schedule(team_matches(read_league(spark, data_dir)))
+    return standings.strength_of_schedule(team_matches(read_checked_league(spark, data_dir)))
+
+
+def stage_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each stage's league table, and show who reached the playoffs, as a check on seeding."""
+    league = read_checked_league(spark, data_dir)
+    return standings.stage_standings(contests(league), league["match_map"])
 
 
 def team_form_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show both teams' records as they stood when each match began."""
-    return matchups.form_before_match(contests(read_league(spark, data_dir)))
+    return matchups.form_before_match(contests(read_checked_league(spark, data_dir)))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the record between every two teams that have met."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return matchups.head_to_head(contests(league), league["match_map"])
 
 
 def team_map_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each team's results and favourite ban on each game map."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return matchups.map_pool(contests(league), league["match_map"])
 
 
@@ -138,17 +147,17 @@ def points_allowed_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each region bans each hero, and with what success."""
-    return bans.ban_rates(read_league(spark, data_dir))
+    return bans.ban_rates(read_checked_league(spark, data_dir))
 
 
 def ban_impact_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each role's score with and without each hero banned."""
-    return bans.ban_impact_by_role(read_league(spark, data_dir))
+    return bans.ban_impact_by_role(read_checked_league(spark, data_dir))
 
 
 def roster_pool_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all players by total score in the Korean and the western pool."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return rankings.pool_leaderboard(fact_rows(league), dim_player(league))
 
 
@@ -169,12 +178,12 @@ def player_team_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one row per player on form, trend, opponents, results, maps and value."""
-    return write_scorecard(read_league(spark, data_dir), new_folder(spark, "reports"))
+    return write_scorecard(read_checked_league(spark, data_dir), new_folder(spark, "reports"))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate score quantiles for each region, role and game mode."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return estimates.score_quantiles(fact_rows(league), dim_gamemap(league))
 
 

@@ -14,6 +14,7 @@ from rosterlake.sinks.table import write_tables
 from rosterlake.sources.league import League
 from rosterlake.star.dimensions import dim_gamemap, dim_player, with_player_name
 from rosterlake.star.fact import fact_rows
+from rosterlake.star.prices import player_prices
 from rosterlake.star.schemas import PLAY_ORDER, WEEK
 from rosterlake.storage import Scratch
 
@@ -99,7 +100,7 @@ def _best_map(fact: DataFrame, game_maps: DataFrame) -> DataFrame:
 
 def _value_for_price(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> DataFrame:
     return (
-        weekly_values(fact, price_feed, players)
+        weekly_values(fact, player_prices(price_feed, players))
         .where("price > 0 AND total_score IS NOT NULL")
         .groupBy("fk_player")
         .agg(

@@ -1,10 +1,11 @@
-"""Team records and strength within a region, from the team-per-match fact."""
+"""Team records and strength within a region, and the league table of each stage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.results import STRONG_WIN_RATE, strength_tier, total, win_rate
-from rosterlake.operators.ranking import dense_rank_from_top, with_standing
+from rosterlake.operators.ranking import dense_rank_from_top, rank_from_top, with_standing
+from rosterlake.star.hierarchy import both_sides
 from rosterlake.storage import materialize
 
 _TALLIES = ("n_matches", "wins", "losses", "undecided")
@@ -44,6 +45,40 @@ def strength_of_schedule(team_matches: DataFrame) -> DataFrame:
     )
 
 
+def stage_standings(contests: DataFrame, match_maps: DataFrame) -> DataFrame:
+    """Each stage's teams by match wins, then map difference, and who plays in the playoffs.
+
+    Only the maps of decided matches count. Teams level on both share their ``standing``. A team is
+    ``in_playoffs`` if any bracket match of the stage's tournament lists it.
+    """
+    won, team = F.col("won"), ["tournament_id", "stage_id", "stage_type", "fk_team"]
+
+    def maps_of(side: str) -> Column:
+        return total("count", where=won.isNotNull() & (F.col("winning_team_id") == F.col(side)))
+
+    sides = both_sides(contests)
+    table = (
+        sides.join(match_maps.groupBy("match_id", "winning_team_id").count(), "match_id", "left")
+        .groupBy(*team, "match_id", "won")
+        .agg(maps_of("fk_team").alias("maps_won"), maps_of("fk_opponent").alias("maps_lost"))
+        .groupBy(*team)
+        .agg(
+            F.count_if(won).alias("wins"),
+            F.count_if(~won).alias("losses"),
+            F.count_if(won.isNull()).alias("undecided"),
+            *(F.sum(name).alias(name) for name in ("maps_won", "maps_lost")),
+        )
+        .withColumn("map_diff", F.col("maps_won") - F.col("maps_lost"))
+    )
+    by_merit = table.withColumn("merit", F.struct("wins", "map_diff"))
+    qualified = sides.where(F.col("stage_type") == "bracket").groupBy("tournament_id", "fk_team")
+    return (
+        with_standing(by_merit, ["stage_id"], "merit", standing=rank_from_top())
+        .join(qualified.count(), ["tournament_id", "fk_team"], "left")
+        .select(*table.columns, "standing", F.isnotnull("count").alias("in_playoffs"))
+    )
+
+
 def _tallies(team_matches: DataFrame, *also_by: str) -> DataFrame:
     won = F.col("match_win")
     return team_matches.groupBy("region", "fk_team", *also_by).agg(

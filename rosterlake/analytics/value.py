@@ -4,29 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.analytics.form import weekly_scores
-from rosterlake.operators.ranking import rank_from_top, with_standing
-from rosterlake.star.prices import holding_prices
+from rosterlake.operators.ranking import with_rank_from_top
 from rosterlake.star.schemas import WEEK
 
 _KEY = ["fk_player", *WEEK]
 
 
-def weekly_values(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> DataFrame:
-    """Each played week's score, price and their ratio. Only members of ``players`` have a price."""
+def weekly_values(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each played week's score, the player's price of that week if there is one, and their ratio."""
     rating = F.try_divide("total_score", "price").alias("value_rating")
-    priced = weekly_scores(fact).join(_player_prices(price_feed, players), _KEY, "left")
+    priced = weekly_scores(fact).join(prices.select(*_KEY, "price"), _KEY, "left")
     return priced.select(*_KEY, "total_score", "price", rating)
 
 
-def value_rating(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> DataFrame:
+def value_rating(fact: DataFrame, prices: DataFrame) -> DataFrame:
     """``weekly_values`` with each player's rank within the week."""
-    values = weekly_values(fact, price_feed, players)
-    return with_standing(values, WEEK, "value_rating", value_rank=rank_from_top())
+    values = weekly_values(fact, prices)
+    return with_rank_from_top(values, WEEK, "value_rating", "fk_player", "value_rank")
 
 
-def price_moves(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> DataFrame:
+def price_moves(fact: DataFrame, prices: DataFrame) -> DataFrame:
     """Each price that follows one for the stage's week before, beside how that week went."""
-    prices = _player_prices(price_feed, players)
     week_before = prices.join(weekly_scores(fact), _KEY, "left").selectExpr(
         "fk_player",
         "stage_id",
@@ -38,8 +36,3 @@ def price_moves(fact: DataFrame, price_feed: DataFrame, players: DataFrame) -> D
     return prices.join(week_before, _KEY).selectExpr(
         *_KEY, "price", "price - previous_price AS price_change", "previous_maps", "previous_score"
     )
-
-
-def _player_prices(price_feed: DataFrame, players: DataFrame) -> DataFrame:
-    known = players.selectExpr("id AS fk_player")
-    return holding_prices(price_feed).join(known, "fk_player", "left_semi")

@@ -4,68 +4,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.audits import fact, links, prices, sources
 from rosterlake.config import COMPLETE_MAPS
-from rosterlake.sources.league import read_league
+from rosterlake.sources.league import read_checked_league
 from rosterlake.star.dimensions import dim_player, static_dimensions
 from rosterlake.star.fact import fact_rows
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stat rows that each of the four fact filters drops."""
-    return fact.filter_funnel(read_league(spark, data_dir), COMPLETE_MAPS)
+    return fact.filter_funnel(read_checked_league(spark, data_dir), COMPLETE_MAPS)
 
 
 def fantasy_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fact rows whose stored score disagrees with the formula."""
-    return fact.score_mismatches(fact_rows(read_league(spark, data_dir)))
+    return fact.score_mismatches(fact_rows(read_checked_league(spark, data_dir)))
 
 
 def phase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count phases by type and name, to see what the phase filter keeps."""
-    return sources.phase_profile(read_league(spark, data_dir)["tournament_phase"])
+    return sources.phase_profile(read_checked_league(spark, data_dir)["tournament_phase"])
 
 
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look for global tournaments, excluded phases, rows without a person and unfinished maps."""
-    return sources.assumption_checks(read_league(spark, data_dir))
+    return sources.assumption_checks(read_checked_league(spark, data_dir))
 
 
 def source_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null and dangling keys between the source tables."""
-    return links.source_links(read_league(spark, data_dir))
+    return links.source_links(read_checked_league(spark, data_dir))
 
 
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the fact's keys against the dimensions."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return links.star_keys(fact_rows(league), static_dimensions(spark, league))
 
 
 def fact_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find players entered more than once on a played map."""
-    return fact.repeated_entries(fact_rows(read_league(spark, data_dir)))
+    return fact.repeated_entries(fact_rows(read_checked_league(spark, data_dir)))
 
 
 def team_side_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find played maps with a missing, foreign or odd-sized line-up."""
-    return fact.faulty_sides(read_league(spark, data_dir))
+    return fact.faulty_sides(read_checked_league(spark, data_dir))
 
 
 def match_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find matches whose recorded winner does not fit their teams or maps."""
-    return sources.match_results(read_league(spark, data_dir))
+    return sources.match_results(read_checked_league(spark, data_dir))
 
 
 def week_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per stage how often doubtful dates decide a row's week."""
-    return fact.week_assignment(read_league(spark, data_dir))
+    return fact.week_assignment(read_checked_league(spark, data_dir))
 
 
 def stat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag counters that look like typing errors for their role."""
-    return sources.counter_outliers(read_league(spark, data_dir)["player_map_stats"])
+    return sources.counter_outliers(read_checked_league(spark, data_dir)["player_map_stats"])
 
 
 def price_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per stage the played weeks whose price is missing, zero or published too late."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return prices.price_coverage(fact_rows(league), league["player_price"], dim_player(league))

@@ -125,6 +125,16 @@ class OrderedGroups:
         history = {"position": position, "previous": F.array(*previous)}
         return self._adding(history, self._carried_history(value, depth))
 
+    def with_rank(self, name: str) -> Self:
+        """Add one plus the number of the group's rows that are less in the first order column."""
+        value = self.order[0]
+        rank = F.rank().over(Window.partitionBy(*self.group, _SLICE).orderBy(value)).cast("long")
+        if self.n_slices <= 1:
+            return self._adding({name: rank})
+        tied = F.when(F.col(value).eqNullSafe(F.col("_last")), F.col("_tied")).otherwise(0)
+        rank += F.coalesce(F.col("_before") - tied, F.lit(0))
+        return self._adding({name: rank}, self._carried_ties(value))
+
     @property
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.group, _SLICE).orderBy(*self.order)
@@ -146,6 +156,26 @@ class OrderedGroups:
             .where("_n_slices > 1")
         )
 
+    def _carried_ties(self, value: str) -> DataFrame:
+        slices = Window.partitionBy(*self.group).orderBy(_SLICE)
+        same_end = Window.partitionBy(*self.group, "_end._value").orderBy(_SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            self.sliced.groupBy(*self.group, _SLICE, F.col(value).alias("_value"))
+            .count()
+            .groupBy(*self.group, _SLICE)
+            .agg(F.sum("count").alias("_size"), F.max(F.struct("_value", "count")).alias("_end"))
+            .withColumn("_run", F.sum("_end.count").over(same_end))
+            .select(
+                *self.group,
+                _SLICE,
+                F.sum("_size").over(earlier).alias("_before"),
+                F.lag("_end._value").over(slices).alias("_last"),
+                F.lag("_run").over(slices).alias("_tied"),
+            )
+            .where("_before > 0")
+        )
+
     def _carried_history(self, value: str, depth: int) -> DataFrame:
         tails = top_rows(self.sliced, [_SLICE], latest_first(self.group + self.order), depth)
         sizes = self.sliced.groupBy(*self.group, _SLICE).agg(F.count("*").alias("_size"))

@@ -59,6 +59,19 @@ def with_standing(
     return join_null_safe(rows, places, [*group, value], "left")
 
 
+def with_rank_from_top(
+    rows: DataFrame, group: Sequence[str], value: str, member: str, name: str
+) -> DataFrame:
+    """Add ``rank_from_top()`` without a join back, by slicing the rows themselves.
+
+    ``member`` is unique within a group, which lets even a single value span many slices.
+    """
+    merit = F.struct(F.isnull(value), ~F.isnan(value), -F.col(value))
+    ordered = OrderedGroups.of(rows.withColumn("_merit", merit), group, ["_merit", member])
+    ranked = ordered.with_rank(name).rows().drop("_merit")
+    return ranked.withColumn(name, F.when(filled(value), F.col(name)))
+
+
 def percentile_value(value: str, percent: int) -> Column:
     """Aggregate over a ``distribution``: the value at position ceil(n * percent / 100)."""
     return F.min(F.when(F.col("at_or_below") * 100 >= F.col("group_size") * percent, F.col(value)))

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.analytics import queries
 from rosterlake.catalog import all_queries
+from rosterlake.sources.league import read_league
 from rosterlake.star.fact import fact_rows
-from tests.support import plan_of
+from tests.support import plan_of, session_settings
 
 
 def test_scope_filters_reach_the_scans(sample):
@@ -28,6 +30,24 @@ def test_large_sources_are_not_broadcast_and_stats_are_shuffled_once(sample, lik
     assert len(re.findall(r"\) Exchange\nInput .*pms_id", plan)) == 1
 
 
+def test_a_hot_map_is_joined_by_several_tasks(spark, data_root):
+    league = read_league(spark, str(data_root / "sf0.1"))
+    hot = F.when(F.col("id") % 3 == 0, league["match_map"].first().id)
+    stats = league["player_map_stats"].withColumn("match_map_id", F.coalesce(hot, "match_map_id"))
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with session_settings(spark, scaled_down):
+        fact = fact_rows(league.replacing(player_map_stats=stats.repartition(4)))
+        totals = fact.agg(F.max("pms_id"), F.sum("damage"))
+        totals.collect()
+    plan = "\n".join(plan_of(totals))
+    assert re.search(r"Join\(skew=true\).*\nLeft keys \[1\]: \[match_map_id", plan)
+
+
 @pytest.mark.parametrize("query", ["recent_maps", "recent_matches", "recent_weeks", "player_trend"])
 def test_latest_rows_are_limited_before_the_shuffle(spark, sample_dir, like_a_cluster, query):
     plan = plan_of(all_queries()[query](spark, sample_dir))
