@@ -1,5 +1,7 @@
 """Skill apart from schedule: a score is the mean, plus a player's and an opponent's effect."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,9 +45,9 @@ def opponent_adjusted_scores(
             weight.alias("diagonal"), F.sum(surplus - maps * F.col("unadjusted")).alias("target")
         )
         # The system is diagonally dominant by the shrinkage, which bounds the error of a solution.
-        opponents = solve_symmetric(
-            materialize(equations), partial(_through_players, meetings), tolerance * shrinkage
-        )
+        with _dealt(meetings, "unknown") as by_opponent, _dealt(meetings, "fk_player") as by_player:
+            product = partial(_through_players, by_opponent, by_player)
+            opponents = solve_symmetric(materialize(equations), product, tolerance * shrinkage)
         effect = F.sum(surplus - maps * F.col("value")) / weight
         return materialize(
             meetings.join(opponents, "unknown")
@@ -54,11 +56,26 @@ def opponent_adjusted_scores(
         )
 
 
-def _through_players(meetings: DataFrame, opponents: DataFrame) -> DataFrame:
+@contextmanager
+def _dealt(meetings: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Shuffled and sorted once for all iterations. Lost parts come back from the stored table."""
+    partitions = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = meetings.select("fk_player", "unknown", "maps", "player_weight")
+    cached = needed.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _through_players(
+    by_opponent: DataFrame, by_player: DataFrame, opponents: DataFrame
+) -> DataFrame:
     """How the opponents' effects shift the players', and how that comes back to the opponents."""
     shifts = (
-        meetings.join(opponents, "unknown")
+        by_opponent.join(opponents, "unknown")
         .groupBy("fk_player")
         .agg(F.expr("-sum(maps * value / player_weight) AS shift"))
     )
-    return meetings.join(shifts, "fk_player").selectExpr("unknown", "maps * shift AS product")
+    return by_player.join(shifts, "fk_player").selectExpr("unknown", "maps * shift AS product")

@@ -1,15 +1,18 @@
 """Elo ratings through each tournament.
 
-Every match depends on the ones before it, so a tournament has to be replayed in order. To keep
-a long one out of a single task, it is cut into legs of bounded length. All tournaments play their
-n-th leg at the same time and hand their ratings on through a table.
+A match depends on all earlier ones that chains of matches link it to, so each such circuit of teams
+is replayed in order. A long tournament is split into its circuits, which replay side by side. A
+circuit that is still long is cut into legs of bounded length, which hand their ratings on through a
+table. The legs of one circuit are the only part that cannot run in parallel.
 """
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.predicates import filled
+from rosterlake.operators.components import connected_components
 from rosterlake.operators.frames import stack
 from rosterlake.operators.ordering import OrderedGroups
 from rosterlake.operators.tasks import apply_per_group
@@ -22,15 +25,9 @@ K_FACTOR = 32.0
 # A team this many points ahead is expected to win ten times as often as it loses.
 _RATING_SCALE = 400.0
 
-_HISTORY_TYPES = {
-    "match_id": "bigint",
-    "fk_team": "bigint",
-    "tournament_id": "bigint",
-    "won": "boolean",
-    "rating_before": "double",
-    "rating_after": "double",
-    "turn": "bigint",
-}
+_CIRCUIT = ["tournament_id", "circuit"]
+_HISTORY = """match_id bigint, fk_team bigint, tournament_id bigint, won boolean,
+    rating_before double, rating_after double, turn bigint"""
 
 
 def elo_history(
@@ -48,29 +45,42 @@ def elo_history(
             "if(team1_won, team2_id, team1_id) AS loser",
         )
     )
-    in_order = OrderedGroups.of(results, ["tournament_id"], ["scheduled_start", "match_id"])
     with Scratch(contests.sparkSession) as scratch:
-        turns = scratch.store(in_order.with_running_sums(turn=F.lit(1)).rows())
-        history = _play_legs(turns, k_factor, matches_per_leg, scratch)
+        results = with_circuits(scratch.store(results), matches_per_leg)
+        in_order = OrderedGroups.of(results, _CIRCUIT, ["scheduled_start", "match_id"])
+        turns = in_order.with_running_sums(turn=F.lit(1)).rows().drop("scheduled_start")
+        leg = F.expr(f"(turn - 1) DIV {matches_per_leg:d}")
+        history = _play_legs(scratch.store(turns.withColumn("leg", leg), "leg"), k_factor, scratch)
         return materialize(history.drop("turn"))
 
 
-def _play_legs(turns: DataFrame, k_factor: float, length: int, scratch: Scratch) -> DataFrame:
-    last_turn = turns.agg(F.max("turn")).first()[0] or 1
-    legs, standing = [], None
-    for first in range(1, last_turn + 1, length):
-        if legs:
-            going_on = turns.where(F.col("turn") == first)
-            standing = scratch.store(_latest_ratings(legs[-1], standing, going_on))
-        leg = turns.where(F.col("turn").between(first, first + length - 1))
-        legs.append(scratch.store(_play(leg, k_factor, standing)))
-    return stack(legs)
+def with_circuits(results: DataFrame, most_unsplit: int) -> DataFrame:
+    """Add a ``circuit`` that just the linked matches of a long tournament share."""
+    long_ones = results.groupBy("tournament_id").count().where(F.col("count") > most_unsplit)
+    if long_ones.isEmpty():
+        return results.withColumn("circuit", F.lit(0))
+    meetings = results.join(long_ones, "tournament_id", "left_semi")
+    teams = connected_components(
+        meetings.selectExpr("tournament_id", "winner AS a", "loser AS b"), "tournament_id"
+    )
+    circuits = teams.selectExpr("tournament_id", "node AS winner", "component AS circuit")
+    return results.join(circuits, ["tournament_id", "winner"], "left").fillna({"circuit": 0})
+
+
+def _play_legs(turns: DataFrame, k_factor: float, scratch: Scratch) -> DataFrame:
+    played, standing = [], None
+    for number in range((turns.agg(F.max("leg")).first()[0] or 0) + 1):
+        leg = turns.where(F.col("leg") == number)
+        if played:
+            standing = scratch.store(_latest_ratings(played[-1], standing, going_on=leg))
+        played.append(scratch.store(_play(leg, k_factor, standing)))
+    return stack(played)
 
 
 def _latest_ratings(leg: DataFrame, standing: DataFrame | None, going_on: DataFrame) -> DataFrame:
     return (
         (leg if standing is None else stack([leg, standing]))
-        .join(going_on, "tournament_id", "left_semi")
+        .join(going_on.select("tournament_id").distinct(), "tournament_id", "left_semi")
         .groupBy("tournament_id", "fk_team")
         .agg(F.max_by("rating_after", "turn").alias("rating_after"), F.max("turn").alias("turn"))
     )
@@ -84,23 +94,24 @@ def _play(leg: DataFrame, k_factor: float, standing: DataFrame | None) -> DataFr
             leg = leg.join(known, ["tournament_id", side], "left")
             entering = F.coalesce("rating_after", entering)
         leg = leg.withColumn(f"{side}_entering", entering).drop("rating_after")
-    schema = ", ".join(f"{name} {kind}" for name, kind in _HISTORY_TYPES.items())
-    results = leg.drop("scheduled_start")
-    return apply_per_group(results, ["tournament_id"], _replay, schema, k_factor=k_factor)
+    return apply_per_group(leg, _CIRCUIT, _replay, _HISTORY, k_factor=k_factor)
 
 
 def _replay(leg: pd.DataFrame, k_factor: float) -> pd.DataFrame:
-    ratings: dict[int, float] = {}
-    history = []
-    for match in leg.sort_values("turn").itertuples(index=False):
-        ratings.setdefault(match.winner, match.winner_entering)
-        ratings.setdefault(match.loser, match.loser_entering)
-        lead = ratings[match.winner] - ratings[match.loser]
-        gain = k_factor / (1 + 10 ** (lead / _RATING_SCALE))
-        for team, won, change in ((match.winner, True, gain), (match.loser, False, -gain)):
-            before, after = ratings[team], ratings[team] + change
-            ratings[team] = after
-            history.append(
-                (match.match_id, team, match.tournament_id, won, before, after, match.turn)
-            )
-    return pd.DataFrame(history, columns=list(_HISTORY_TYPES))
+    """Arrays have two entries per match, the winner's first."""
+    leg = leg.sort_values("turn")
+    teams = leg[["winner", "loser"]].to_numpy().ravel()
+    _, first, seats = np.unique(teams, return_index=True, return_inverse=True)
+    ratings = leg[["winner_entering", "loser_entering"]].to_numpy().ravel()[first].tolist()
+    before, after = [], []
+    for winner, loser in seats.reshape(-1, 2).tolist():
+        before += ratings[winner], ratings[loser]
+        gain = k_factor / (1 + 10 ** ((ratings[winner] - ratings[loser]) / _RATING_SCALE))
+        ratings[winner] += gain
+        ratings[loser] -= gain
+        after += ratings[winner], ratings[loser]
+    shared = {name: leg[name].to_numpy().repeat(2) for name in ("match_id", "tournament_id", "turn")}
+    won = np.tile([True, False], len(leg))
+    return pd.DataFrame(
+        shared | {"fk_team": teams, "won": won, "rating_before": before, "rating_after": after}
+    )

@@ -3,57 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.models import effects, elo, forecasts, profiles, roles, strength
-from rosterlake.sources.league import read_league
+from rosterlake.sources.league import read_checked_league
 from rosterlake.star.fact import fact_rows
 from rosterlake.star.hierarchy import contests
 
 
 def schedule_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each region's teams together, so that beating a strong team counts for more."""
-    return strength.adjusted_strength(contests(read_league(spark, data_dir)))
+    return strength.adjusted_strength(contests(read_checked_league(spark, data_dir)))
 
 
 def schedule_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the teams whose strengths can be compared, because matches link them."""
-    return strength.schedule_components(contests(read_league(spark, data_dir)))
+    return strength.schedule_components(contests(read_checked_league(spark, data_dir)))
 
 
 def team_elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every team's Elo rating through each tournament."""
-    return elo.elo_history(contests(read_league(spark, data_dir)))
+    return elo.elo_history(contests(read_checked_league(spark, data_dir)))
 
 
 def opponent_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each player's score against an average opponent."""
-    return effects.opponent_adjusted_scores(fact_rows(read_league(spark, data_dir)))
+    return effects.opponent_adjusted_scores(fact_rows(read_checked_league(spark, data_dir)))
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five replacements of the same role for each player."""
-    return profiles.similar_players(fact_rows(read_league(spark, data_dir)))
+    return profiles.similar_players(fact_rows(read_checked_league(spark, data_dir)))
 
 
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort players into six playing styles."""
-    return profiles.style_clusters(fact_rows(read_league(spark, data_dir)))
+    return profiles.style_clusters(fact_rows(read_checked_league(spark, data_dir)))
 
 
 def player_score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each player's mean score per week from their earlier form."""
-    return forecasts.score_forecast(fact_rows(read_league(spark, data_dir)))
+    return forecasts.score_forecast(fact_rows(read_checked_league(spark, data_dir)))
 
 
 def match_winner_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the winner of each match from both teams' earlier results."""
-    return forecasts.winner_forecast(contests(read_league(spark, data_dir)))
+    return forecasts.winner_forecast(contests(read_checked_league(spark, data_dir)))
 
 
 def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each published price against what the player's form usually costs."""
-    league = read_league(spark, data_dir)
+    league = read_checked_league(spark, data_dir)
     return forecasts.fair_prices(fact_rows(league), league["player_price"])
 
 
 def role_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a role for stat rows from their counters."""
-    return roles.impute_roles(read_league(spark, data_dir)["player_map_stats"])
+    return roles.impute_roles(read_checked_league(spark, data_dir)["player_map_stats"])
