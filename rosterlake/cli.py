@@ -6,16 +6,17 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.analytics.stored import REPORTS, stored_report
 from rosterlake.catalog import all_queries
-from rosterlake.config import DEFAULT_SCOPE, Scope, parse_regions
+from rosterlake.config import DEFAULT_SCOPE, Scope, Variants, parse_regions
 from rosterlake.plans.build import build_warehouse
+from rosterlake.plans.derived import derive_tables
 from rosterlake.plans.merge import merge_changes
-from rosterlake.plans.prices import load_prices, price_fact_table
 from rosterlake.plans.reconcile import outdated_tournaments
-from rosterlake.plans.refresh import ingest_changes, refresh_tournaments
+from rosterlake.plans.refresh import ingest_changes, refresh_from_source, refresh_tournaments
 from rosterlake.plans.team_matches import build_team_matches, refresh_team_matches, team_match_table
 from rosterlake.session import get_session
 from rosterlake.sinks.keyed import VersionedTable
@@ -24,13 +25,24 @@ from rosterlake.sinks.warehouse import Warehouse, WarehouseNotReady
 from rosterlake.sources.conform import SourceError
 from rosterlake.sources.database import Database, read_database
 from rosterlake.sources.league import League, read_checked_league
-from rosterlake.sources.staging import stage_sources
+from rosterlake.sources.schemas import CHANGE_LOGS, PLAY_TABLES, TEAM_HOME
+from rosterlake.sources.staging import SOURCE_TABLES, stage_sources
+from rosterlake.star.schemas import DERIVED_SCHEMAS, PRICE_FACT, TEAM_MATCH_FACT, TIMELINE
 from rosterlake.storage import Scratch, same_location
 from rosterlake.streaming import changes, fact, form, leaders, monitor, prices
 from rosterlake.streaming.runner import read_feeds
 
 log = logging.getLogger("rosterlake")
 
+# Failures whose message says all there is to say.
+_PLAIN_PROBLEMS = (
+    AnalysisException,
+    ForeignTable,
+    SourceError,
+    SparkRuntimeException,
+    WarehouseNotReady,
+)
+
 # Streams that place their rows in the league's static tables, and streams that need only a feed.
 _LEAGUE_STREAMS = {
     "fact-ingest": fact.start_fact_ingest,
@@ -52,7 +64,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.run(spark or get_session(options.master), options)
-    except (AnalysisException, ForeignTable, SourceError, WarehouseNotReady) as problem:
+    except _PLAIN_PROBLEMS as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -67,43 +79,45 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Build the star schema, in place of any earlier one."""
-    with _fixed_league(spark, options) as league:
-        build_warehouse(spark, league, options.output_dir, _scope(options), options.dry_run)
+    variants = Variants(options.surrogate_keys, options.one_week_brackets, options.region_from_team)
+    derived = list(DERIVED_SCHEMAS) if options.with_derived else []
+    with _fixed_league(spark, options, *[TEAM_HOME] * variants.region_from_team) as league:
+        build_warehouse(
+            spark, league, options.output_dir, _scope(options), options.dry_run, variants, derived
+        )
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild some tournaments of a warehouse from the sources as they are now."""
+    warehouse = Warehouse(spark, options.output_dir)
+    if options.tournaments:
+        with Scratch(spark) as scratch:
+            source = options.source_dir or _database(options)
+            refresh_from_source(warehouse, source, options.tournaments, scratch.new_path())
+        return
     with _fixed_league(spark, options) as league:
-        warehouse = Warehouse(spark, options.output_dir)
-        tournament_ids = options.tournaments or outdated_tournaments(warehouse, league)
-        refresh_tournaments(warehouse, league, tournament_ids)
+        refresh_tournaments(warehouse, league, outdated_tournaments(warehouse, league))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the tournaments of a warehouse that the change logs touch."""
     snapshot = read_checked_league(spark, options.source_dir)
-    ingest_changes(Warehouse(spark, options.output_dir), snapshot)
+    ingest_changes(Warehouse(spark, options.output_dir), snapshot, options.tables)
 
 
-def _team_matches(spark: SparkSession, options: Namespace) -> None:
-    """Add the team-per-match fact to a warehouse, or refresh it from the change logs."""
-    job = refresh_team_matches if options.refresh else build_team_matches
-    job(
-        team_match_table(spark, options.output_dir),
-        read_checked_league(spark, options.source_dir),
-        Warehouse(spark, options.output_dir).scope(),
-    )
+def _derive(spark: SparkSession, options: Namespace) -> None:
+    """Add this derived table to a warehouse, or write it again."""
+    league = read_checked_league(spark, options.source_dir)
+    derive_tables(Warehouse(spark, options.output_dir), league, [options.table])
 
 
-def _prices(spark: SparkSession, options: Namespace) -> None:
-    """Load the price feed into a warehouse's price fact."""
-    warehouse = Warehouse(spark, options.output_dir)
-    load_prices(
-        price_fact_table(spark, options.output_dir),
-        read_checked_league(spark, options.source_dir)["player_price"],
-        warehouse.read("dim_player"),
-        warehouse.read("dim_time"),
-    )
+def _merge_team_matches(spark: SparkSession, options: Namespace) -> None:
+    """Update a team-per-match table of its own from the change logs; it is made on first use."""
+    league = read_checked_league(spark, options.source_dir)
+    table = team_match_table(spark, options.output_dir)
+    if not table.is_loaded():
+        build_team_matches(table, league, _scope(options))
+    refresh_team_matches(table, league, _scope(options))
 
 
 def _merge_stats(spark: SparkSession, options: Namespace) -> None:
@@ -128,8 +142,14 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a report, an audit or a model by name."""
-    _deliver(options.name, all_queries()[options.name](spark, options.source_dir), options)
+    """Run a report, an audit or a model by name, on the sources or on a warehouse."""
+    if options.source_dir:
+        result = all_queries()[options.name](spark, options.source_dir)
+    elif options.name in REPORTS:
+        result = stored_report(Warehouse(spark, options.warehouse_dir), options.name)
+    else:
+        raise SourceError(f"{options.name} needs the sources; a warehouse has {', '.join(REPORTS)}")
+    _deliver(options.name, result, options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -152,16 +172,22 @@ def _scope(options: Namespace) -> Scope:
 def _live_league(spark: SparkSession, options: Namespace) -> League:
     if options.source_dir:
         return read_checked_league(spark, options.source_dir)
+    return read_database(spark, _database(options))
+
+
+def _database(options: Namespace) -> Database:
     url = options.database_url or os.environ.get("DATABASE_URL")
-    return read_database(spark, Database(url, portions=options.connections))
+    return Database(url, portions=options.connections)
 
 
 @contextmanager
-def _fixed_league(spark: SparkSession, options: Namespace) -> Iterator[League]:
+def _fixed_league(spark: SparkSession, options: Namespace, *also: str) -> Iterator[League]:
     """The sources in a form that cannot change during the job: a database is staged first."""
     league = _live_league(spark, options)
     with Scratch(spark) as scratch:
-        yield league if options.source_dir else stage_sources(spark, league, scratch.new_path())
+        if not options.source_dir:
+            league = stage_sources(spark, league, scratch.new_path(), [*SOURCE_TABLES, *also])
+        yield league
 
 
 def _parser() -> ArgumentParser:
@@ -182,6 +208,11 @@ def _parser() -> ArgumentParser:
     target.add_argument("--output-dir", required=True, help="folder that the job writes to")
     result = ArgumentParser(add_help=False)
     result.add_argument("--output-dir", help="write the result there instead of previewing it")
+    scope = ArgumentParser(add_help=False)
+    scope.add_argument(
+        "--regions", type=parse_regions, default=DEFAULT_SCOPE.regions, help="for example NA,EMEA"
+    )
+    scope.add_argument("--filter-complete-only", action="store_true", help="skip unfinished maps")
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(
@@ -191,28 +222,38 @@ def _parser() -> ArgumentParser:
         return added
 
     command("extract", _extract, anywhere, target)
-    build = command("build", _build, anywhere, target)
-    build.add_argument(
-        "--regions", type=parse_regions, default=DEFAULT_SCOPE.regions, help="for example NA,EMEA"
-    )
-    build.add_argument("--filter-complete-only", action="store_true", help="skip unfinished maps")
-    build.add_argument("--dry-run", action="store_true", help="compute and report, write nothing")
+    build = command("build", _build, anywhere, target, scope)
+    for flag, meaning in {
+        "--dry-run": "compute and report, write nothing",
+        "--with-derived": "also write team matches, prices and the player timeline",
+        "--surrogate-keys": "number players, teams, maps and heroes from 1",
+        "--one-week-brackets": "count a whole playoff bracket as one week",
+        "--region-from-team": "file global tournaments under each team's home region",
+    }.items():
+        build.add_argument(flag, action="store_true", help=meaning)
     command("refresh", _refresh, anywhere, target).add_argument(
         "--tournaments", type=int, nargs="+", metavar="ID", help="by default those that differ"
     )
-    command("ingest", _ingest, files, target)
-    team_matches = command("team-matches", _team_matches, files, target)
-    team_matches.add_argument("--refresh", action="store_true", help="apply the change logs")
-    command("prices", _prices, files, target)
+    command("ingest", _ingest, files, target).add_argument(
+        "--tables", nargs="+", choices=CHANGE_LOGS, default=PLAY_TABLES, help="whose logs to apply"
+    )
+    derived = {"team-matches": TEAM_MATCH_FACT, "prices": PRICE_FACT, "timeline": TIMELINE}
+    for name, table in derived.items():
+        command(name, _derive, files, target).set_defaults(table=table)
+    command("merge-team-matches", _merge_team_matches, files, target, scope)
     command("merge-stats", _merge_stats, files, target)
     stream = command("stream", _stream, files, target)
     stream.add_argument("job", choices=[*_LEAGUE_STREAMS, *_FEED_STREAMS])
     stream.add_argument("--feed-dir", help="folder where files arrive; by default the sources")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
     stream.add_argument("--files-per-batch", type=int)
-    command("query", _query, files, result).add_argument(
+    query = command("query", _query, result)
+    query.add_argument(
         "name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s"
     )
+    basis = query.add_mutually_exclusive_group(required=True)
+    basis.add_argument("--source-dir", help="folder of <table>.parquet sources")
+    basis.add_argument("--warehouse-dir", help="a warehouse built --with-derived")
     sql = command("sql", _sql, result)
     sql.add_argument("statement")
     sql.add_argument("--warehouse-dir", required=True)

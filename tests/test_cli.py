@@ -23,6 +23,7 @@ def test_from_extract_to_sql(spark, sample_dir, tmp_path):
             [job, "--source-dir", sample_dir, "--output-dir", folder]
             for job in ("ingest", "team-matches", "prices", "merge-stats")
         ),
+        ["query", "team_record", "--warehouse-dir", folder, "--output-dir", str(tmp_path)],
         ["sql", count, "--warehouse-dir", folder, "--output-dir", str(tmp_path)],
     ]
     for command in commands:
@@ -30,6 +31,8 @@ def test_from_extract_to_sql(spark, sample_dir, tmp_path):
     assert Warehouse(spark, folder).scope() == Scope(regions=("NA", "korea"), complete_only=True)
     assert rows_of(spark.read.parquet(str(tmp_path / "result.parquet"))) == [("NA", 9)]
     assert set(rows_of(spark.table("fact_team_match_stats"), "match_id")) == {(100,), (101,)}
+    assert spark.read.parquet(str(tmp_path / "team_record.parquet")).count() == 3
+    assert main(["query", "recent_maps", "--warehouse-dir", folder], spark) == 1
 
 
 def test_build_from_a_database_named_in_the_environment(spark, sample, tmp_path, monkeypatch):
