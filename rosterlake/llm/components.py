@@ -28,7 +28,7 @@ def unite(
     """
     merges: list[DataFrame] = []
     while True:
-        links = workspace.store(links.select("a", "b").distinct())
+        links = workspace.store(links.select("a", "b"))
         n_tasks = math.ceil(links.count() / links_per_task)
         shares = links.repartitionByRange(n_tasks, "a", "b") if n_tasks > 1 else links.coalesce(1)
         forest = workspace.store(
@@ -39,7 +39,7 @@ def unite(
         chosen = forest.groupBy("node").agg(F.min_by("root", "lot").alias("component"))
         merges.append(workspace.store(chosen))
         disputed = forest.join(merges[-1], "node").where("root != component")
-        links = disputed.selectExpr("component AS a", "root AS b")
+        links = disputed.selectExpr("component AS a", "root AS b").distinct()
     labels = forest.selectExpr("node", "root AS component")
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS later")

@@ -1,13 +1,14 @@
 """Removing lines that repeat anywhere in the corpus, exactly or nearly.
 
 MinHash bands put similar lines in a common bucket. Every member of a bucket is first compared with
-the bucket's pivot, which connects a group of near copies in linear time. Where a bucket then still
+one pivot, which connects a group of near copies in linear time. Where a bucket then still
 spans several components, its members meet in bounded tiles, so no link within a bucket is lost.
 """
 
+import string
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rosterlake.llm.arrays import as_list, run_bounds
+from rosterlake.llm.arrays import as_list, ranges, run_bounds
 from rosterlake.llm.columns import (
-    WORD,
     once,
     seniority,
     spare_name,
@@ -29,14 +29,16 @@ from rosterlake.llm.components import LINK, unite, with_component_minimum
 from rosterlake.llm.minhash import ShingleSets, Similarity, band_keys
 from rosterlake.llm.postings import Matcher, match_postings, records
 from rosterlake.llm.tasks import Batches, Columns, map_batches, portions, whole_groups
-from rosterlake.llm.tiles import assign_tiles, deal_tiles
+from rosterlake.llm.tiles import assign_tiles, blocks_for, deal_tiles
 from rosterlake.llm.workspace import Workspace, lasting
 
 NEAR_COPIES = Similarity()
 TILE_CHARS = 1 << 20
 
-_POSTING = np.dtype([("key", "<u8"), ("digest", "<i8")])
-_MEMBER = np.dtype([("bucket", "<u8"), ("digest", "<i8")])
+_POSTING = np.dtype([("key", "<u8"), ("node", "<i8"), ("log_length", "u1")])
+_MEMBER = np.dtype([("bucket", "<u8"), ("node", "<i8"), ("log_length", "u1"), ("pivot", "<i8")])
+_PORTION_BYTES, _PAIR_BYTES = 4 << 20, 1 << 16
+_BYTES_PER_LINE = 200
 
 # The seed of Spark's xxhash64, so that Python and SQL give a line the same digest.
 _SPARK_SEED = 42
@@ -56,13 +58,13 @@ def dedup_lines(
     count as one document and get the same result.
     """
     with Workspace(docs.sparkSession) as workspace:
-        buckets = workspace.store(_shared_buckets(docs, similarity))
-        occurrences = workspace.store(_occurrences(docs, buckets, workspace))
+        members = workspace.store(_bucket_members(docs, similarity))
+        occurrences = workspace.store(_occurrences(docs, members, workspace))
         lines = workspace.store(_suspect_lines(occurrences))
-        labels = _link_similar(lines, buckets, similarity, tile_chars, workspace)
+        labels = _link_similar(lines, members, similarity, tile_chars, workspace)
         keepers = with_component_minimum(lines.drop("line"), labels, "first", workspace)
         removals = lasting(
-            occurrences.join(workspace.store(keepers), ["digest", "second_digest"])
+            occurrences.join(workspace.store(keepers), ["node", "second_hash"])
             .where("place != first")
             .groupBy("place.seniority", "place.version")
             .agg(F.sort_array(F.collect_set("place.number")).alias("found"))
@@ -82,115 +84,130 @@ def dedup_lines(
     return with_findings(docs, removals, name).withColumns(changed).drop(name)
 
 
-def _shared_buckets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``digest`` of each line in each ``bucket`` that holds two different lines or more."""
-    texts = docs.select(whole_text().alias("text"))
-    (n_lines,) = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()
+def _bucket_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The lines of each ``bucket`` that holds different ones. A line's hash is its ``node``."""
+    (n_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
     matcher = Matcher(_POSTING, _MEMBER, partial(_post_bands, similarity=similarity), _settle)
-    return match_postings(texts, matcher, n_lines or 0)
+    expected = (n_bytes or 0) // _BYTES_PER_LINE * similarity.bands
+    return match_postings(docs.select(whole_text().cast("binary").alias("text")), matcher, expected)
 
 
-def _occurrences(docs: DataFrame, buckets: DataFrame, workspace: Workspace) -> DataFrame:
-    """Every line's ``place`` and 128 bits of digest, and the ``line`` if it shares a bucket."""
-    wanted = workspace.store(buckets.select("digest").distinct()).withColumn("wanted", F.lit(True))
+def _occurrences(docs: DataFrame, members: DataFrame, workspace: Workspace) -> DataFrame:
+    """Every line's ``place`` and two hashes, and the ``line`` itself if it shares a bucket."""
+    wanted = workspace.store(members.select("node").distinct()).withColumn("wanted", F.lit(True))
     owners = docs.select(seniority().alias("seniority"), text_version().alias("version"), "text")
     each_line = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
     return (
         owners.select("seniority", "version", each_line)
-        .where(F.col("line").rlike(WORD))
-        .withColumn("digest", F.xxhash64("line"))
-        .join(wanted, "digest", "left")
+        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
+        .withColumn("node", F.xxhash64("line"))
+        .join(wanted, "node", "left")
         .select(
             F.struct("seniority", "version", "number").alias("place"),
-            "digest",
-            F.xxhash64(F.lit(1), "line").alias("second_digest"),
+            "node",
+            F.xxhash64(F.lit(1), "line").alias("second_hash"),
             F.when(F.col("wanted"), F.col("line")).alias("line"),
         )
     )
 
 
 def _suspect_lines(occurrences: DataFrame) -> DataFrame:
-    """Each distinct line that repeats or shares a bucket, as a ``node`` with its ``first`` place."""
+    """The ``first`` occurrence of each node that repeats or shares a bucket.
+
+    Another line that happens to have the same hash differs in its second one, and is left alone.
+    """
+    first = F.struct(F.col("place").alias("first"), "second_hash", "line")
     return (
-        occurrences.groupBy("digest", "second_digest", "line")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1 OR line IS NOT NULL")
-        .withColumn("node", F.monotonically_increasing_id())
+        occurrences.groupBy("node")
+        .agg(F.min(first).alias("earliest"), F.count("*").alias("copies"))
+        .where("copies > 1 OR earliest.line IS NOT NULL")
+        .select("node", "earliest.*")
     )
 
 
 def _link_similar(
     lines: DataFrame,
-    buckets: DataFrame,
+    members: DataFrame,
     similarity: Similarity,
     tile_chars: int,
     workspace: Workspace,
 ) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another."""
-    candidates = lines.where("line IS NOT NULL")
-    sized = candidates.select("digest", "node", F.length("line").alias("n_chars"))
-    members = workspace.store(buckets.join(sized, "digest").drop("digest").distinct())
-    pivots = workspace.store(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
-    followers = members.join(pivots, "bucket").where("node != pivot")
+    texts = lines.where("line IS NOT NULL").select("node", "line")
     pairs = (
-        followers.selectExpr("pivot AS a", "node AS b")
+        members.where("node != pivot")
+        .selectExpr("pivot AS a", "node AS b")
         .distinct()
-        .join(candidates.selectExpr("node AS b", "line AS line_b"), "b")
-        .join(candidates.selectExpr("node AS a", "line AS line_a"), "a")
+        .join(texts.toDF("b", "line_b"), "b")
+        .join(texts.toDF("a", "line_a"), "a")
     )
     labels = unite(map_batches(pairs, _verify_pairs, LINK, similarity=similarity), workspace)
 
-    labelled = followers.drop("pivot").join(labels, "node", "left")
+    labelled = members.drop("pivot").join(labels, "node", "left")
     labelled = workspace.store(labelled.withColumn("component", F.coalesce("component", "node")))
-    divided = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS divided"))
-    unsettled = labelled.join(workspace.store(divided.where("divided")), "bucket", "left_semi")
-    tiles = assign_tiles(workspace.store(unsettled), F.col("n_chars"), tile_chars, workspace)
-    tiles = deal_tiles(tiles.join(candidates.select("node", "line"), "node"))
+    # The two lines of a bucket that has no third have been compared already.
+    is_open = F.expr("count(*) > 2 AND min(component) < max(component) AS is_open")
+    n_blocks = blocks_for(F.sum(F.pow(2, "log_length")), tile_chars)
+    unsettled = labelled.groupBy("bucket").agg(is_open, n_blocks).where("is_open")
+    tiles = assign_tiles(labelled.join(workspace.store(unsettled), "bucket"))
+    tiles = deal_tiles(tiles.select("tile", "node", "component").distinct().join(texts, "node"))
     bridges = map_batches(tiles, _verify_tiles, LINK, similarity=similarity)
     return unite(labels.selectExpr("component AS a", "node AS b").union(bridges), workspace)
 
 
 def _post_bands(batches: Batches, similarity: Similarity) -> Iterator[np.ndarray]:
-    for docs in portions(batches, "text"):
-        distinct = set(b"\n".join(as_list(docs["text"].cast(pa.binary()))).split(b"\n"))
+    for docs in portions(batches, "text", size=_PORTION_BYTES):
+        distinct = set(b"\n".join(as_list(docs["text"])).split(b"\n"))
         lines = [line for line in distinct if line.strip()]
         if lines:
-            digests = np.fromiter(map(xxh64_intdigest, lines, repeat(_SPARK_SEED)), np.uint64)
-            keys = band_keys([line.decode() for line in lines], similarity)
-            yield records(_POSTING, keys.ravel(), np.repeat(digests, similarity.bands))
+            texts = [line.decode() for line in lines]
+            nodes = np.fromiter(map(xxh64_intdigest, lines, repeat(_SPARK_SEED)), np.uint64)
+            log_lengths = np.log2(list(map(len, texts))).round()
+            holders = (np.repeat(field, similarity.bands) for field in (nodes, log_lengths))
+            yield records(_POSTING, band_keys(texts, similarity).ravel(), *holders)
 
 
 def _settle(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bounds = run_bounds(postings["key"])
-    starts, digests = bounds[:-1], postings["digest"]
-    is_shared = np.minimum.reduceat(digests, starts) < np.maximum.reduceat(digests, starts)
-    members = postings.compress(np.repeat(is_shared, np.diff(bounds)))
-    return postings.take(starts), members.view(_MEMBER)
+    """A bucket's least node is the pivot of the others, and goes on to meet other pivots."""
+    bounds, nodes = run_bounds(postings["key"]), postings["node"]
+    sizes = np.diff(bounds)
+    crowded = np.flatnonzero(sizes > 1)
+    rows = ranges(bounds[crowded], sizes[crowded])
+    rivals = postings.take(rows[np.lexsort((nodes[rows], postings["key"][rows]))])
+    rivals = rivals.take(run_bounds(rivals)[:-1])
+    buckets = run_bounds(rivals["key"])
+    n_lines, going_on = np.diff(buckets), postings.take(bounds[:-1])
+    going_on[crowded] = pivots = rivals.take(buckets[:-1])
+    fields = [*(rivals[name] for name in _POSTING.names), np.repeat(pivots["node"], n_lines)]
+    return going_on, records(_MEMBER, *fields).compress(np.repeat(n_lines > 1, n_lines))
 
 
 def _verify_pairs(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
-    for pairs in portions(batches, "line_a", "line_b", size=TILE_CHARS):
+    for pairs in portions(batches, "line_a", "line_b", size=_PAIR_BYTES):
         lines = pa.concat_arrays([pairs["line_a"], pairs["line_b"]]).dictionary_encode()
         sets = ShingleSets(as_list(lines.dictionary), similarity.shingle_chars)
-        a, b = lines.indices.to_numpy().reshape(2, -1)
-        scores = [sets.jaccard(a[start], b[start:end]) for start, end in pairwise(run_bounds(a))]
-        similar = np.concatenate(scores) >= similarity.threshold
+        scores = map(sets.jaccard, *lines.indices.to_numpy().reshape(2, -1).tolist())
+        similar = np.fromiter(scores, float) >= similarity.threshold
         yield {"a": pairs["a"].filter(similar), "b": pairs["b"].filter(similar)}
 
 
 def _verify_tiles(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
     for tile in whole_groups(batches, "tile"):
         sets = ShingleSets(as_list(tile["line"]), similarity.shingle_chars)
-        before = tile["component"].to_numpy()
-        after = before.copy()
-        components, sizes = np.unique(before, return_counts=True)
-        waiting = np.ones(len(tile), bool)
-        # Any link between two components has an end outside the largest one.
-        for one in np.flatnonzero(before != components[sizes.argmax()]):
-            waiting[one] = False
-            others = np.flatnonzero(waiting & (after != after[one]))
-            similar = others[sets.jaccard(one, others) >= similarity.threshold]
-            if len(similar):
-                after[np.isin(after, after[similar])] = after[one]
-        if (moved := before != after).any():
-            yield {"a": after[moved], "b": before[moved]}
+        if links := list(_bridges(sets, tile["component"].to_numpy().copy(), similarity.threshold)):
+            yield dict(zip("ab", np.array(links).T))
+
+
+def _bridges(sets: ShingleSets, components: np.ndarray, threshold: float) -> Iterator[tuple]:
+    """Pairs of components that a link joins. Any such link has an end outside the largest one."""
+    names, sizes = np.unique(components, return_counts=True)
+    waiting = np.ones(len(components), bool)
+    for one in np.flatnonzero(components != names[sizes.argmax()]):
+        waiting[one] = False
+        others = np.flatnonzero(waiting & (components != components[one]))
+        if not len(others):
+            continue
+        for other in others[sets.upper_bounds(one, others) >= threshold]:
+            if components[other] != components[one] and sets.jaccard(one, other) >= threshold:
+                yield components[one], components[other]
+                components[components == components[other]] = components[one]

@@ -5,6 +5,7 @@ serve as padding.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,6 @@ from rosterlake.llm.arrays import (
     bounds_of,
     code_points,
     item_sums,
-    ranges,
     run_bounds,
     scramble,
     window_hashes,
@@ -21,6 +21,12 @@ from rosterlake.llm.arrays import (
 
 _EMPTY = np.iinfo(np.uint32).max
 
+# Hashing makes many passes over its arrays, so it takes as much text as fits a core's cache.
+_CACHED_CHARS = 1 << 15
+
+# 2**64 divided by the golden ratio, for Fibonacci hashing.
+_SLOT_FACTOR = 0x9E3779B97F4A7C15
+
 
 class Similarity(NamedTuple):
     """When two lines are near copies, and how hard to look for them.
@@ -49,15 +55,9 @@ def _signatures(texts: Sequence[str], width: int, n_bins: int) -> np.ndarray:
     A shingle is hashed once and competes in one bin, so the cost does not grow with the bins. An
     empty bin copies the first filled one in a random order of its own.
     """
-    codes, bounds = _padded(texts, width)
-    hashes = window_hashes(np.pad(codes, (0, width - 1)), width)
-    values = hashes.astype(np.uint32) >> 1
-    values[(bounds[1:, None] - np.arange(1, width)).ravel()] = _EMPTY
-    cells = ((hashes >> 32) * n_bins >> 32).view(np.int64)
-    cells += np.repeat(np.arange(len(texts)) * n_bins, np.diff(bounds))
-    minima = np.full(len(texts) * n_bins, _EMPTY, np.uint32)
-    np.minimum.at(minima, cells, values)
-
+    portion = np.cumsum(list(map(len, texts))) // _CACHED_CHARS
+    parts = (texts[start:end] for start, end in pairwise(run_bounds(portion).tolist()))
+    minima = np.concatenate([_bin_minima(part, width, n_bins) for part in parts])
     filled = minima.copy()
     empty = np.flatnonzero(minima == _EMPTY)
     bins = empty % n_bins
@@ -69,42 +69,73 @@ def _signatures(texts: Sequence[str], width: int, n_bins: int) -> np.ndarray:
     return filled.reshape(len(texts), n_bins)
 
 
+def _bin_minima(texts: Sequence[str], width: int, n_bins: int) -> np.ndarray:
+    codes, bounds = _padded(texts, width)
+    hashes = window_hashes(codes, width)
+    values = hashes.astype(np.uint32) >> 1
+    values[_overhanging(bounds, width)] = _EMPTY
+    cells = np.repeat(np.arange(len(texts)) * n_bins, np.diff(bounds))
+    cells += (hashes >> 48).astype(np.uint32) * n_bins >> 16
+    minima = np.full(len(texts) * n_bins, _EMPTY, np.uint32)
+    np.minimum.at(minima, cells, values)
+    return minima
+
+
 class ShingleSets:
     """The shingle sets of some texts. Shingles are numbered, not hashed, so results are exact."""
 
     def __init__(self, texts: Sequence[str], width: int):
         codes, bounds = _padded(texts, width)
-        counts = np.diff(bounds) - width + 1
-        numbers, n_shingles = _number_shingles(codes, ranges(bounds[:-1], counts), width)
-        held = np.sort(np.repeat(np.arange(len(texts)) * n_shingles, counts) + numbers)
-        text, self._shingles = np.divmod(held[run_bounds(held)[:-1]], n_shingles)
-        self._bounds = run_bounds(text)
-        self._sizes = np.diff(self._bounds)
-        self._marked = np.zeros(n_shingles, bool)
-
-    def jaccard(self, one: int, others: np.ndarray) -> np.ndarray:
-        """The similarity of one text to each of some others, all given by position."""
-        own = self._shingles[self._bounds[one] : self._bounds[one + 1]]
-        sizes = self._sizes[others]
-        self._marked[own] = True
-        hits = self._marked.take(self._shingles.take(ranges(self._bounds[others], sizes)))
-        self._marked[own] = False
-        shared = item_sums(hits, bounds_of(sizes), np.int64)
-        return shared / (len(own) + sizes - shared)
+        numbers = _number_shingles(codes, width)
+        is_new = np.ones(len(numbers), bool)
+        for start, end in pairwise(bounds.tolist()):
+            numbers[start : end - width + 1].sort()
+        is_new[1:] = numbers[1:] != numbers[:-1]
+        is_new[bounds[:-1]], is_new[_overhanging(bounds, width)] = True, False
+        self._sizes = item_sums(is_new, bounds, np.int64)
+        numbers, spans = numbers[is_new], list(pairwise(bounds_of(self._sizes).tolist()))
+        slots = (numbers.view(np.uint64) * _SLOT_FACTOR >> 48).view(np.int64)
+        self._sets = [numbers[start:end] for start, end in spans]
+        self._slots = [slots[start:end] for start, end in spans]
+
+    def jaccard(self, one: int, other: int) -> float:
+        """The similarity of two texts, given by position."""
+        both = np.concatenate([self._sets[one], self._sets[other]])
+        both.sort(kind="stable")
+        shared = np.count_nonzero(both[1:] == both[:-1])
+        return shared / (len(both) - shared)
+
+    def upper_bounds(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Quick bounds on one text's similarities to others, from a bitmap of its shingles."""
+        marked = np.zeros(1 << 16, bool)
+        marked[self._slots[one]] = True
+        hits = marked.take(np.concatenate([self._slots[other] for other in others.tolist()]))
+        own, sizes = self._sizes[one], self._sizes[others]
+        shared = np.minimum(item_sums(hits, bounds_of(sizes), np.int32), own)
+        return shared / (own + sizes - shared)
 
 
 def _padded(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    return code_points([text.ljust(width, "\n") for text in texts])
+    """Code points and bounds, with enough after the last text for a window at every position."""
+    codes, bounds = code_points([*(text.ljust(width, "\n") for text in texts), "\n" * (width - 1)])
+    return codes, bounds[:-1]
+
+
+def _overhanging(bounds: np.ndarray, width: int) -> np.ndarray:
+    """The positions whose window reaches beyond its text."""
+    return (bounds[1:, None] - np.arange(1, width)).ravel()
 
 
-def _number_shingles(codes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, int]:
-    """Read each shingle as a number in the base of the alphabet, renumbering before an overflow."""
+def _number_shingles(codes: np.ndarray, width: int) -> np.ndarray:
+    """Spell each window in the bits of a number, and renumber when the bits run out."""
     digit_of = np.cumsum(np.bincount(codes) > 0) - 1
-    digits, base = digit_of.take(codes), int(digit_of[-1]) + 1
-    numbers, limit = np.zeros(len(starts), np.int64), 1
+    digits, digit_bits = digit_of.take(codes), int(digit_of[-1]).bit_length()
+    numbers, bits = np.zeros(len(codes) - width + 1, np.int64), 0
     for place in range(width):
-        numbers, limit = numbers * base + digits[place:].take(starts), limit * base
-        if place == width - 1 or limit * base >= 2**63:
+        if bits + digit_bits > 64:
             distinct, numbers = np.unique(numbers, return_inverse=True)
-            limit = len(distinct)
-    return numbers, limit
+            bits = len(distinct).bit_length()
+        numbers <<= digit_bits
+        numbers |= digits[place : place + len(numbers)]
+        bits += digit_bits
+    return numbers

@@ -21,7 +21,7 @@ from rosterlake.llm.arrays import as_list, ranges, run_bounds
 from rosterlake.llm.columns import spare_name, whole_text
 from rosterlake.llm.components import LINK, find_roots, unite, with_component_minimum
 from rosterlake.llm.tasks import Batches, Columns, map_batches, portions, whole_groups
-from rosterlake.llm.tiles import assign_tiles, deal_tiles
+from rosterlake.llm.tiles import assign_tiles, blocks_for, deal_tiles
 from rosterlake.llm.workspace import Workspace, lasting
 
 SHINGLE_WORDS = 4
@@ -89,8 +89,11 @@ def close_links(
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
     sharded = nodes.select("node", F.explode(F.lit(signed).cast("array<long>")).alias("keyed"))
     shard = F.xxhash64("keyed", F.col("node").bitwiseAND(F.col("keyed")))
-    tiles = assign_tiles(sharded.withColumn("bucket", shard), F.lit(1), tile_rows, workspace)
-    return map_batches(deal_tiles(tiles), _link, LINK, n_keyed=n_keyed, max_distance=max_distance)
+    members = sharded.withColumn("bucket", shard)
+    crowded = members.groupBy("bucket").agg(blocks_for(F.count("*"), tile_rows))
+    crowded = workspace.store(crowded.where("n_blocks > 2"))
+    tiles = deal_tiles(assign_tiles(members.join(crowded, "bucket", "left")))
+    return map_batches(tiles, _link, LINK, n_keyed=n_keyed, max_distance=max_distance).distinct()
 
 
 def shard_layouts(min_matches: int, n_keyed: int) -> list[tuple[int, ...]]:

@@ -4,25 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.tasks import shuffle_partitions
-from rosterlake.llm.workspace import Workspace
 
 
-def assign_tiles(members: DataFrame, size: Column, limit: int, workspace: Workspace) -> DataFrame:
-    """Put each member (``bucket``, ``node``) in one ``tile`` or more, each of about ``limit``.
+def blocks_for(total_size: Column, limit: int) -> Column:
+    """How many blocks a bucket needs so that two of them come to about ``limit`` at most."""
+    return F.ceil(2 * total_size / limit).alias("n_blocks")
 
-    A bucket whose total ``size`` is within the limit is one tile. A larger one is hashed into
-    blocks of half the limit, and every two of its blocks make a tile.
+
+def assign_tiles(members: DataFrame) -> DataFrame:
+    """Put each member (``bucket``, ``node``, ``n_blocks``) in one ``tile`` or more.
+
+    A bucket is hashed into its blocks, and every two of them make a tile. One whose ``n_blocks`` is
+    null or at most two is thus a single tile.
     """
-    crowded = members.groupBy("bucket").agg(F.ceil(2 * F.sum(size) / limit).alias("n_blocks"))
-    crowded = workspace.store(crowded.where("n_blocks > 2"))
-    partners = F.array_remove(F.sequence(F.lit(0), F.col("n_blocks") - 1), F.col("block"))
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    return (
-        members.join(crowded, "bucket", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("partner", F.explode_outer(partners))
-        .select(tile.alias("tile"), *members.drop("bucket").columns)
-    )
+    n_blocks = F.greatest("n_blocks", F.lit(2))
+    block = F.pmod(F.xxhash64("node"), n_blocks)
+    partner = F.explode(F.array_remove(F.sequence(F.lit(0), n_blocks - 1), block))
+    tile = F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
+    tiled = members.withColumn("partner", partner).withColumn("tile", tile)
+    return tiled.drop("bucket", "n_blocks", "partner")
 
 
 def deal_tiles(members: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ class Workspace(Scratch):
     only if both sides of the join come straight from a shuffle.
     """
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and return a scan of what was written."""
         before = self.spark.conf.get(_RELEASE_SHUFFLES)
         self.spark.conf.set(_RELEASE_SHUFFLES, "true")
         try:
-            return super().store(rows)
+            return super().store(rows, partition_by)
         finally:
             self.spark.conf.set(_RELEASE_SHUFFLES, before)
 

@@ -94,10 +94,9 @@ def test_union_find_on_a_chain_a_hub_and_random_links(spark, like_a_cluster, lin
 
 
 def test_tiles_stay_small_and_every_two_members_meet(spark):
-    members = [(0, node) for node in range(200)] + [(1, 500), (1, 501), (2, 502)]
-    with Workspace(spark) as workspace:
-        frame = frame_of(spark, members, "bucket long, node long")
-        placed = rows_of(assign_tiles(frame, F.lit(1), 40, workspace), "tile", "node")
+    members = [(0, node, 200) for node in range(200)] + [(1, 500, 2), (1, 501, 2), (2, 502, None)]
+    frame = frame_of(spark, members, "bucket long, node long, size long")
+    placed = rows_of(assign_tiles(frame.select("*", blocks_for(F.col("size"), 40))), "tile", "node")
     tiles = defaultdict(list)
     for tile, node in placed:
         tiles[tile].append(node)

@@ -72,7 +72,7 @@ def test_bands_find_pairs_at_the_threshold_and_leave_others_apart(n_words):
     rng = random.Random(n_words)
     originals = [prose(rng, n_words) for _ in range(1000)]
     shortened = [line[: 8 + int(0.8 * (len(line) - 7))] for line in originals]
-    assert 0.8 <= jaccard(shingles(originals[0]), shingles(shortened[0])) < 0.82
+    assert jaccard(shingles(originals[0]), shingles(shortened[0])) == pytest.approx(0.8, abs=0.01)
     keys, near = band_keys(originals, Similarity()), band_keys(shortened, Similarity())
     assert (keys == near).any(axis=1).mean() >= 0.99
     assert len(np.unique(keys)) == keys.size
@@ -81,8 +81,10 @@ def test_bands_find_pairs_at_the_threshold_and_leave_others_apart(n_words):
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab é🌲", min_size=1), min_size=1), st.sampled_from([1, 3, 8, 40]))
 def test_similarities_are_exact(lines, width):
-    found = ShingleSets(lines, width).jaccard(0, np.arange(len(lines)))
-    assert found.tolist() == [jaccard(shingles(lines[0], width), shingles(x, width)) for x in lines]
+    sets, everyone = ShingleSets(lines, width), np.arange(len(lines))
+    expected = [jaccard(shingles(lines[0], width), shingles(line, width)) for line in lines]
+    assert [sets.jaccard(0, other) for other in everyone] == expected
+    assert (sets.upper_bounds(0, everyone) >= expected).all()
 
 
 def test_odd_rows(spark):
