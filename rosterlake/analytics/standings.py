@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.results import STRONG_WIN_RATE, strength_tier, total, win_rate
-from rosterlake.operators.ranking import dense_rank_from_top, rank_from_top, with_standing
+from rosterlake.operators.ordering import OrderedGroups
+from rosterlake.operators.ranking import dense_rank_from_top, with_standing
 from rosterlake.star.hierarchy import both_sides
 from rosterlake.storage import materialize
 
@@ -70,10 +71,11 @@ def stage_standings(contests: DataFrame, match_maps: DataFrame) -> DataFrame:
         )
         .withColumn("map_diff", F.col("maps_won") - F.col("maps_lost"))
     )
-    by_merit = table.withColumn("merit", F.struct("wins", "map_diff"))
+    behind = table.withColumn("behind", F.struct(-F.col("wins"), -F.col("map_diff")))
+    ranked = OrderedGroups.of(behind, ["stage_id"], ["behind", "fk_team"]).with_rank("standing")
     qualified = sides.where(F.col("stage_type") == "bracket").groupBy("tournament_id", "fk_team")
     return (
-        with_standing(by_merit, ["stage_id"], "merit", standing=rank_from_top())
+        ranked.rows()
         .join(qualified.count(), ["tournament_id", "fk_team"], "left")
         .select(*table.columns, "standing", F.isnotnull("count").alias("in_playoffs"))
     )

@@ -28,7 +28,9 @@ REPORTS: dict[str, Callable[[Read], DataFrame]] = {
     "rolling_form": lambda read: form.rolling_form(read(TIMELINE)),
     "player_trend": lambda read: form.player_trend(read(TIMELINE)),
     "player_consistency": lambda read: form.player_consistency(read(FACT)),
-    "vs_opponent_strength": lambda read: splits.by_opponent_strength(read(FACT), _team_record(read)),
+    "vs_opponent_strength": lambda read: splits.by_opponent_strength(
+        read(FACT), _team_record(read)
+    ),
     "win_loss_split": lambda read: splits.by_result(read(FACT)),
     "player_by_map": lambda read: splits.by_game_map(read(FACT), read("dim_gamemap")),
     "value_rating": lambda read: value.value_rating(

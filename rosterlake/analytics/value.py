@@ -11,7 +11,7 @@ _KEY = ["fk_player", *WEEK]
 
 
 def weekly_values(fact: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each played week's score, the player's price of that week if there is one, and their ratio."""
+    """Each played week's score, the player's price then if there is one, and their ratio."""
     rating = F.try_divide("total_score", "price").alias("value_rating")
     priced = weekly_scores(fact).join(prices.select(*_KEY, "price"), _KEY, "left")
     return priced.select(*_KEY, "total_score", "price", rating)

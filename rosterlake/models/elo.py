@@ -110,8 +110,6 @@ def _replay(leg: pd.DataFrame, k_factor: float) -> pd.DataFrame:
         ratings[winner] += gain
         ratings[loser] -= gain
         after += ratings[winner], ratings[loser]
-    shared = {name: leg[name].to_numpy().repeat(2) for name in ("match_id", "tournament_id", "turn")}
+    sides = leg.loc[leg.index.repeat(2), ["match_id", "tournament_id", "turn"]]
     won = np.tile([True, False], len(leg))
-    return pd.DataFrame(
-        shared | {"fk_team": teams, "won": won, "rating_before": before, "rating_after": after}
-    )
+    return sides.assign(fk_team=teams, won=won, rating_before=before, rating_after=after)

@@ -122,7 +122,8 @@ def warehouse_region_read(spark: SparkSession, data_dir: str, region: str = "kor
 
 def fact_team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the fact with one row per team and match."""
-    table = ParquetTable(spark, f"{new_folder(spark, 'facts')}/{TEAM_MATCH_FACT}", TEAM_MATCH_SCHEMA)
+    path = f"{new_folder(spark, 'facts')}/{TEAM_MATCH_FACT}"
+    table = ParquetTable(spark, path, TEAM_MATCH_SCHEMA)
     table.overwrite(team_matches(read_checked_league(spark, data_dir)))
     return table.read()
 

@@ -150,7 +150,8 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _files(self, values: DataFrame | None = None) -> DataFrame:
-        files = self._scan().select(*self.partition_by, "_metadata.file_path", "_metadata.file_size")
+        described = ["_metadata.file_path", "_metadata.file_size"]
+        files = self._scan().select(*self.partition_by, *described)
         if values is not None:
             files = pruning_semi_join(files, values, self.partition_by[-1])
         return files.distinct()

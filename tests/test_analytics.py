@@ -73,6 +73,13 @@ def test_candidates_take_the_role_of_their_newest_scored_row(spark, dirty_dir):
     )
     assert_same_rows(rows_of(candidates(fact_rows(league), league["player_price"])), expected)
 
+    weeks = defaultdict(list)
+    for offer in expected:
+        weeks[offer[1:3]].append(offer)
+    best = [(*week, *top) for week, offers in weeks.items() if (top := best_by_trying_all(offers))]
+    assert best
+    assert_same_rows(rows_of(queries.best_budget_lineup(spark, dirty_dir).drop("player_ids")), best)
+
 
 def test_the_scorecard_agrees_with_the_separate_reports(spark, dirty_dir):
     card = queries.player_scorecard(spark, dirty_dir)

@@ -159,7 +159,8 @@ def test_a_failing_transform_leaves_the_earlier_warehouse_as_it_was(spark, sampl
 
 
 @pytest.mark.parametrize(
-    ("earlier_scope", "last_table"), [(COMPLETE_MAPS, "dim_time"), (Scope(regions=("japan",)), FACT)]
+    ("earlier_scope", "last_table"),
+    [(COMPLETE_MAPS, "dim_time"), (Scope(regions=("japan",)), FACT)],
 )
 def test_a_stopped_build_is_closed_to_readers_until_run_again(
     spark, sample, tmp_path, monkeypatch, earlier_scope, last_table

@@ -17,7 +17,14 @@ from rosterlake.sinks.warehouse import Warehouse, WarehouseNotReady
 from rosterlake.sources.league import read_checked_league
 from rosterlake.sources.staging import stage_sources
 from rosterlake.sqlspec import specification, with_shared_views
-from rosterlake.star.schemas import DERIVED_SCHEMAS, FACT, PRICE_FACT, TEAM_MATCH_FACT, TIMELINE, WEEK
+from rosterlake.star.schemas import (
+    DERIVED_SCHEMAS,
+    FACT,
+    PRICE_FACT,
+    TEAM_MATCH_FACT,
+    TIMELINE,
+    WEEK,
+)
 from tests.leagues import at, change, dirty_league, records, sample_league
 from tests.support import assert_same_table, rows_of, run_sql, stop, write_league
 
@@ -34,7 +41,8 @@ def priced_dir(tmp_path_factory):
 
 
 def prices_in(warehouse):
-    return rows_of(with_week(warehouse.read(PRICE_FACT), warehouse.read("dim_time")), *WEEK, "price")
+    prices = with_week(warehouse.read(PRICE_FACT), warehouse.read("dim_time"))
+    return rows_of(prices, *WEEK, "price")
 
 
 def test_prices_keep_their_weeks_through_an_ingest_and_a_rebuild(
@@ -88,7 +96,7 @@ def test_a_build_with_variants_keeps_source_ids_and_refuses_a_refresh(spark, sam
         ingest_changes(warehouse, league)
 
 
-def test_reports_on_a_refreshed_warehouse_equal_those_on_changed_sources(spark, dirty_dir, tmp_path):
+def test_reports_after_an_ingest_equal_those_on_changed_sources(spark, dirty_dir, tmp_path):
     warehouse, snapshot = Warehouse(spark, f"{tmp_path}/w"), read_checked_league(spark, dirty_dir)
     build_warehouse(spark, snapshot, warehouse.folder, derived=DERIVED_SCHEMAS)
     ingest_changes(warehouse, snapshot)

@@ -13,7 +13,7 @@ from rosterlake.operators.components import connected_components
 from rosterlake.operators.linear import NotConverged, solve_symmetric
 from rosterlake.operators.neighbors import nearest_neighbors
 from rosterlake.operators.ordering import OrderedGroups, with_dense_ids
-from rosterlake.operators.ranking import group_medians
+from rosterlake.operators.ranking import group_medians, with_rank_from_top
 from tests.support import assert_same_rows, frame_of, in_order, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -53,6 +53,20 @@ def test_history_and_running_sums_carry_over_between_slices(spark, n_rows, n_sli
         assert rows_of(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("n_slices", [1, 4, 40])
+def test_ties_share_a_rank_across_slices(spark, n_slices):
+    rows = skewed_rows(300)
+
+    def rank(player, score):
+        return 1 + sum(row[0] == player and row[2] is not None and row[2] > score for row in rows)
+
+    expected = [(*row, None if row[2] is None else rank(row[0], row[2])) for row in rows]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_slices)}):
+        frame = frame_of(spark, rows, "player bigint, turn bigint, score double")
+        ranked = with_rank_from_top(frame, ["player"], "score", "turn", "rank")
+        assert rows_of(ranked) == in_order(expected)
+
+
 def test_a_hot_group_is_spread_over_slices(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "10"}):
         sliced = ordered_groups(spark, skewed_rows(5000)).sliced

@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 
 from rosterlake.models import queries
-from rosterlake.models.elo import elo_history
+from rosterlake.models.elo import elo_history, with_circuits
 from rosterlake.models.profiles import similar_players, style_clusters
 from rosterlake.sources.league import read_league
 from rosterlake.star.fact import fact_rows
 from rosterlake.star.hierarchy import contests
 from rosterlake.star.schemas import COUNTERS
-from tests.support import ask, assert_same_rows, rows_of
+from tests.support import ask, assert_same_rows, frame_of, rows_of
 
 MEDIANS = ", ".join(f"median({counter})" for counter in COUNTERS)
 FULLY_COUNTED = " AND ".join(f"{counter} IS NOT NULL" for counter in COUNTERS)
@@ -69,6 +69,14 @@ def test_elo_is_the_same_however_tournaments_are_cut(spark, dirty_dir, matches_p
     assert_same_rows(rows_of(history), expected)
 
 
+def test_unlinked_teams_of_a_long_tournament_replay_apart(spark):
+    results = [(1, 1, 2), (1, 3, 2), (1, 4, 5), (2, 1, 2), (2, 4, 5)]
+    frame = frame_of(spark, results, "tournament_id bigint, winner bigint, loser bigint")
+    circuits = [row[-1] for row in rows_of(with_circuits(frame, most_unsplit=2))]
+    assert circuits[0] == circuits[1] != circuits[2]
+    assert circuits[3] == circuits[4]
+
+
 def test_similar_players_are_the_true_nearest(spark, dirty_dir):
     by_role = defaultdict(dict)
     for role, player, *medians in ask(

@@ -103,7 +103,8 @@ def test_a_database_sends_only_the_listed_tournaments(spark, sample, warehouse,
     untouched = files_under(f"{warehouse.folder}/{FACT}")
     staged = refresh_from_source(warehouse, database, [3], str(tmp_path / "staged"))
     assert [staged[table].count() for table in SOURCE_TABLES[:5]] == [1, 1, 1, 1, 2]
-    assert rows_of(partition_summary(warehouse), "tournament_id", "n_rows") == [(1, 9), (2, 1), (3, 2)]
+    sizes = rows_of(partition_summary(warehouse), "tournament_id", "n_rows")
+    assert sizes == [(1, 9), (2, 1), (3, 2)]
     assert untouched < files_under(f"{warehouse.folder}/{FACT}")
 
 
