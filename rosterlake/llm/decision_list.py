@@ -1,4 +1,4 @@
-"""Decision lists learned by sequential covering, after Fürnkranz and Widmer (1994), Cohen (1995)."""
+"""Decision lists learned by sequential covering (Fürnkranz and Widmer, 1994; Cohen, 1995)."""
 
 import math
 import operator

@@ -4,7 +4,7 @@
 
 A frame holds a document's ids as little-endian unsigned integers. The catalog holds their width in
 bytes and the 64-bit document ids. The seek table gives each frame's compressed size, plain size and
-checksum, the low 32 bits of its XXH64. Both are skippable frames, so ``zstd -d`` yields just the ids.
+checksum, the low 32 bits of its XXH64. Both are skippable frames: ``zstd -d`` yields just the ids.
 """
 
 import struct
@@ -48,7 +48,8 @@ class FrameWriter:
     def finish(self) -> None:
         """Write the catalog and the seek table."""
         catalog = bytes([self._id_bytes]) + np.array(self.doc_ids, "<i8").tobytes()
-        self._write(_skippable(_CATALOG_MAGIC, catalog + struct.pack("<I", _checksum(catalog))), b"")
+        catalog += struct.pack("<I", _checksum(catalog))
+        self._write(_skippable(_CATALOG_MAGIC, catalog), b"")
         footer = struct.pack(_FOOTER, len(self._entries), _HAS_CHECKSUMS, _FOOTER_MAGIC)
         table = np.array(self._entries, _ENTRY).tobytes()
         self._stream.write(_skippable(_TABLE_MAGIC, table + footer))

@@ -43,7 +43,7 @@ def simhash_groups(
     A fingerprint has the bits that are set in more than half of the XXH64 hashes of the text's word
     shingles, A-Z lowered. A text shorter than a shingle is one shingle. One without words, as a
     null or empty text, has fingerprint zero and is linked like any other. Fingerprints at most
-    ``max_distance`` bits apart are linked, and a group is all that links connect; no link is missed.
+    ``max_distance`` bits apart are linked, without fail, and a group is all that links connect.
 
     Every row gets a row, repeats included. One without an id joins its group but cannot name it,
     so a group of only such rows has a null ``component_id``. Other columns are ignored.
@@ -125,7 +125,8 @@ def _link(batches: Batches, n_keyed: int, max_distance: int) -> Iterator[Columns
     """Count-filter and verify within tiles, and pass on only a spanning forest of the links."""
     for tiles in whole_groups(batches, "tile", TILE_ROWS):
         nodes = tiles["node"].to_numpy()
-        pairs, tallies = np.unique(np.concatenate(list(_listed_together(tiles))), return_counts=True)
+        listings = np.concatenate(list(_listed_together(tiles)))
+        pairs, tallies = np.unique(listings, return_counts=True)
         needed = _BYTES - max_distance - n_keyed
         a, b = np.divmod(pairs[tallies >= needed], len(nodes))
         close = np.bitwise_count((nodes[a] ^ nodes[b]).view(np.uint64)) <= max_distance

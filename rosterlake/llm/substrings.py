@@ -1,9 +1,9 @@
 """Removing passages that an earlier document already holds, by relative Lempel-Ziv parsing.
 
 Documents are cut into overlapping blocks, and a block is factored against the indexed blocks of
-earlier documents. Nearly all of those could not yield a long factor, or only one that another block
-yields too. Window fingerprints tell which: a block is sent to one earlier block for each window that
-it may share. Fingerprints only choose what is parsed. Every span comes from comparing words.
+earlier documents. Nearly all of those would yield no long factor, or only one that another yields
+too, and window fingerprints rule them out: for each window that it may share, a block is routed to
+one earlier block. Fingerprints only choose what is parsed. Every span comes from comparing words.
 """
 
 import re
@@ -69,8 +69,8 @@ def dedup_substrings(
         routes = match_postings(texts.drop("version"), matcher, (n_bytes or 0) // _BYTES_PER_WORD)
         routes = workspace.store(routes.distinct())
         blocks = workspace.store(_routed_blocks(texts, routes, **shape))
-        sources = blocks.selectExpr("seniority AS source", "block AS source_block", "words AS known")
-        pairs = routes.join(blocks, ["seniority", "block"]).join(sources, ["source", "source_block"])
+        known = blocks.selectExpr("seniority AS source", "block AS source_block", "words AS known")
+        pairs = routes.join(blocks, ["seniority", "block"]).join(known, ["source", "source_block"])
         schema = "seniority long, version long, start long, end long"
         spans = lasting(
             map_batches(pairs, _parse, schema, **shape)

@@ -78,9 +78,8 @@ def _covering(sections: Column, n_chars: Column) -> Column:
     def completed(parts: Column) -> Column:
         total = F.aggregate(parts, F.lit(0).cast("long"), lambda sum_, part: sum_ + part["length"])
         rest = F.array(_section(F.lit(None), n_chars - total))
-        return F.when((total < n_chars) | (F.size(parts) == 0), F.concat(parts, rest)).otherwise(
-            parts
-        )
+        is_complete = (total >= n_chars) & (F.size(parts) > 0)
+        return F.when(is_complete, parts).otherwise(F.concat(parts, rest))
 
     clean = F.transform(sections, lambda s: _section(s["name"], F.greatest(s["length"], F.lit(0))))
     return once(clean, completed)
@@ -89,8 +88,8 @@ def _covering(sections: Column, n_chars: Column) -> Column:
 def _count(batches: Batches, tokenizer: Broadcast, rule: BoundaryRule) -> Iterator[Columns]:
     for docs in portions(batches, "text"):
         tokens = worker_encoder(tokenizer).encode(docs["text"])
-        n_chars, n_sections = docs["n_chars"].to_numpy(), docs["sections"].value_lengths().to_numpy()
-        sections = docs["sections"].flatten()
+        n_chars, sections = docs["n_chars"].to_numpy(), docs["sections"].flatten()
+        n_sections = docs["sections"].value_lengths().to_numpy()
         doc = np.repeat(np.arange(len(docs)), n_sections)
         claimed = bounds_of(sections.field("length").to_numpy())
         before = claimed[bounds_of(n_sections)[doc]]

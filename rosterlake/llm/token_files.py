@@ -78,7 +78,7 @@ def read_token_files(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``token_ids``.
 
-    The ids come as little-endian 32-bit integers. With ``doc_ids``, only the files whose range holds
+    The ids come as little-endian 32-bit integers. With ``doc_ids``, only files whose range holds
     one are opened and only their frames decompressed; an unknown id gives no row. A damaged frame
     fails the job that reads it.
     """
@@ -138,7 +138,7 @@ def _write(
 def _read(batches: Batches, uri: str, wanted: np.ndarray | None) -> Iterator[Columns]:
     filesystem, folder = FileSystem.from_uri(uri)
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        if wanted is not None and not _any_within(wanted, file["first_doc_id"], file["last_doc_id"]):
+        if wanted is not None and _none_within(wanted, file["first_doc_id"], file["last_doc_id"]):
             continue
         with filesystem.open_input_file(f"{folder}/{file['file']}") as stream:
             reader = FrameReader(stream)
@@ -156,5 +156,5 @@ def _read(batches: Batches, uri: str, wanted: np.ndarray | None) -> Iterator[Col
                 }
 
 
-def _any_within(ordered: np.ndarray, low: int, high: int) -> bool:
-    return np.searchsorted(ordered, low, "left") < np.searchsorted(ordered, high, "right")
+def _none_within(ordered: np.ndarray, low: int, high: int) -> bool:
+    return np.searchsorted(ordered, low, "left") == np.searchsorted(ordered, high, "right")

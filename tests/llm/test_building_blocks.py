@@ -17,7 +17,7 @@ from rosterlake.llm.arrays import window_hashes
 from rosterlake.llm.components import LINK, unite
 from rosterlake.llm.encoding import Encoder
 from rosterlake.llm.tasks import whole_groups
-from rosterlake.llm.tiles import assign_tiles
+from rosterlake.llm.tiles import assign_tiles, blocks_for
 from rosterlake.llm.workspace import Workspace
 from tests.llm.corpora import ODD_TEXTS, components_of, tokenizer_of
 from tests.support import frame_of, rows_of
@@ -68,8 +68,8 @@ def test_windows_hash_alike_exactly_when_they_are_equal(width):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 9)), st.integers(1, 7), st.integers(1, 7))
 def test_groups_stay_whole_across_batches(keys, batch_rows, size):
-    table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    parts = [part["key"].to_pylist() for part in whole_groups(table.to_batches(batch_rows), "key", size)]
+    batches = pa.table({"key": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)
+    parts = [part["key"].to_pylist() for part in whole_groups(batches, "key", size)]
     assert sum(parts, []) == sorted(keys)
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(parts))
     assert size > 1 or len(parts) == len(set(keys))

@@ -17,12 +17,13 @@ DOCS = "doc_id long, text string, source string"
 def uneven(spark):
     source = F.when(F.col("id") < 15_000, "web").when(F.col("id") < 19_000, "books")
     text = F.repeat(F.lit("x"), (F.col("id") % 5 + 1).cast("int"))
-    return spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"), source.alias("source"))
+    return spark.range(20_000).select("id", text, source).toDF("doc_id", "text", "source")
 
 
 def shares(mix):
     sizes = dict(mix.groupBy("source").agg(F.sum(F.length("text"))).collect())
-    return {source: size / sum(sizes.values()) for source, size in sizes.items()}, sum(sizes.values())
+    total = sum(sizes.values())
+    return {source: size / total for source, size in sizes.items()}, total
 
 
 def poisson_quantile(rate, draw):
@@ -34,7 +35,8 @@ def poisson_quantile(rate, draw):
 
 
 def test_sources_reach_their_target_shares(uneven):
-    found, size = shares(mix_sources(uneven, fixed_weights({"books": 3, None: 1, "absent": 9}), 2.0))
+    weights = fixed_weights({"books": 3, None: 1, "absent": 9})
+    found, size = shares(mix_sources(uneven, weights, epochs=2.0))
     assert found == pytest.approx({"books": 0.75, None: 0.25}, abs=0.01)
     assert size == pytest.approx(120_000, rel=0.02)
     roots = {"web": 15**0.5, "books": 2, None: 1}

@@ -24,7 +24,9 @@ def english(corpus):
     return lambda n_words: " ".join(rng.choices(words, k=n_words))
 
 
-def test_each_stage_acts_on_what_was_planted_for_it(spark, corpus, corpus_dir, english, byte_tokenizer):
+def test_each_stage_acts_on_what_was_planted_for_it(
+    spark, corpus, corpus_dir, english, byte_tokenizer
+):
     footer, own_line, article = english(30), english(200), english(600)
     rewrapped = "\n".join(" ".join(article.split()[i : i + 40]) for i in range(0, 600, 40))
     planted = [

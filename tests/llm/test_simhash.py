@@ -29,7 +29,8 @@ def fingerprint(text):
 
 def groups_by_all_pairs(prints, distance=4):
     pairs = combinations(set(prints), 2)
-    return components_of(prints, [p for p in pairs if ((p[0] ^ p[1]) % 2**64).bit_count() <= distance])
+    links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
+    return components_of(prints, links)
 
 
 def test_the_corpus_against_all_pairs(spark, corpus, corpus_dir):

@@ -81,4 +81,5 @@ def test_text_outside_all_sections_is_counted_too(spark, byte_tokenizer):
     rows = [(1, "a b c", [("head", 1), None, ("void", -4)]), (2, "a b", None)]
     docs = frame_of(spark, rows, "doc_id long, text string, parts array<struct<a string, b int>>")
     found = count_tokens(docs, byte_tokenizer, sections=F.col("parts")).where("n_tokens > 0")
-    assert rows_of(found, "doc_id", "name", "n_tokens") == [(1, "head", 1), (1, None, 2), (2, None, 2)]
+    expected = [(1, "head", 1), (1, None, 2), (2, None, 2)]
+    assert rows_of(found, "doc_id", "name", "n_tokens") == expected

@@ -1,6 +1,7 @@
 import io
 import random
 import zlib
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
@@ -68,7 +69,8 @@ def test_only_requested_frames_of_listed_files_are_read(spark, tmp_path, word_to
     (folder / "part-0000000-00000-abandoned.zst").write_bytes(b"half")
 
     expected = list(laid_out(word_tokenizer, rows, 1))
-    assert rows_of(read_token_files(spark, str(folder), [1, 79, 500])) == [expected[1], expected[79]]
+    found = read_token_files(spark, str(folder), [1, 79, 500])
+    assert rows_of(found) == [expected[1], expected[79]]
     with pytest.raises(PythonException, match="frame 0 cannot be decompressed"):
         read_token_files(spark, str(folder)).collect()
 
@@ -82,10 +84,10 @@ def test_no_damaged_byte_changes_a_result_unnoticed():
     data = small_file()
     assert contents(data) == DOCUMENTS
     for place in range(len(data)):
-        try:
-            assert contents(data[:place] + bytes([data[place] ^ 1]) + data[place + 1 :]) == DOCUMENTS
-        except CorruptTokenFile:
-            pass
+        # Damage made up for the test: one flipped bit, then a cut.
+        flipped = data[:place] + bytes([data[place] ^ 1]) + data[place + 1 :]
+        with suppress(CorruptTokenFile):
+            assert contents(flipped) == DOCUMENTS
         with pytest.raises(CorruptTokenFile):
             contents(data[:place])
 
