@@ -6,8 +6,9 @@ each piece then finds its place by its rank among its equals. That gives exactly
 best-fit pass over the whole corpus, without the half-empty sequences that shards would leave.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -71,12 +72,10 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFra
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
-    placed = np.array(list(plan_best_fit(counts, capacity)), np.int64)
-    columns = placed.reshape(-1, len(Placement._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(columns), Placement._fields))
+    plan = _small_table(pieces, plan_best_fit(counts, capacity), Placement._fields)
     turn = F.col("rank") - F.col("first_rank")
     return (
-        _ranked_among_equals(pieces)
+        _ranked_among_equals(pieces, counts)
         .join(F.broadcast(plan), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .select(
@@ -152,20 +151,31 @@ class _OpenSequences:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
 
 
-def _ranked_among_equals(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. Ranges of the hash split a common length."""
-    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(pieces)
-    lot = uniform("doc_id", "piece")
-    salt = F.floor(lot * n_salts).alias("salt")
+def _ranked_among_equals(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. Ranges of a hash split a common length.
+
+    Lengths get salts in proportion to their pieces, so the table of salted counts has at most one
+    row per length and a few more per shuffle partition.
+    """
+    per_salt = sum(counts.values()) / (_SALTS_PER_PARTITION * shuffle_partitions(pieces))
+    salts = [(length, math.ceil(count / per_salt)) for length, count in counts.items()]
+    salted = (
+        pieces.select("length", F.struct("*").alias("given"))
+        .join(F.broadcast(_small_table(pieces, salts, ["length", "n_salts"])), "length")
+        .withColumn("lot", uniform("given.doc_id", "given.piece"))
+        .withColumn("salt", F.floor(F.col("lot") * F.col("n_salts")))
+    )
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    earlier = pieces.groupBy("length", salt).count()
+    earlier = salted.groupBy("length", "salt").count()
     earlier = earlier.select("length", "salt", (so_far - F.col("count")).alias("earlier"))
     in_salt = Window.partitionBy("length", "salt").orderBy("lot", "given.doc_id", "given.piece")
-    return (
-        pieces.select("length", salt, lot.alias("lot"), F.struct("*").alias("given"))
-        .join(earlier, ["length", "salt"])
-        .withColumn("rank", F.col("earlier") + F.row_number().over(in_salt) - 1)
-    )
+    rank = F.col("earlier") + F.row_number().over(in_salt) - 1
+    return salted.join(earlier, ["length", "salt"]).withColumn("rank", rank)
+
+
+def _small_table(beside: DataFrame, rows: Iterable[tuple], names: Sequence[str]) -> DataFrame:
+    columns = np.array(list(rows), np.int64).reshape(-1, len(names)).T
+    return beside.sparkSession.createDataFrame(pa.table(list(columns), names))
 
 
 def _cut(batches: Batches, tokenizer: Broadcast, end_id: int, capacity: int) -> Iterator[Columns]:
