@@ -80,5 +80,6 @@ def as_list(column: pa.Array) -> list:
 
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A column that holds each item's values as their raw bytes."""
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    offsets = bounds if values.itemsize == 1 else bounds * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

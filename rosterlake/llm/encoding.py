@@ -7,7 +7,9 @@ remembers the tokens of the words it has met. The result equals that of encoding
 
 import json
 import os
-from itertools import repeat
+import string
+from array import array
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,10 +20,19 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rosterlake.llm.arrays import as_list, bounds_of, ranges, raw_bytes
+from rosterlake.llm.arrays import (
+    as_binary,
+    as_list,
+    bounds_of,
+    item_sums,
+    ranges,
+    raw_bytes,
+    scramble,
+)
 
 # A worker forgets all words once it knows this many words or tokens, about 100 MB.
-_MEMO_WORDS, _MEMO_TOKENS = 600_000, 4_000_000
+_MEMO_WORDS, _MEMO_TOKENS = 1_500_000, 8_000_000
+_MEMO_CELLS = 1 << 22
 _WORDS_PER_CALL = 200
 
 # Pre-tokenizer and normalizer steps that are known to treat each word by itself.
@@ -65,7 +76,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_openers = _word_openers(json.loads(definition))
+        self._word_edges = _word_edges(json.loads(definition))
         self._with_spans = with_spans
         self._forget()
 
@@ -76,63 +87,91 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of ``texts``, none of which is null."""
-        if len(self._slots) > _MEMO_WORDS or len(self._ids) > _MEMO_TOKENS:
+        if len(self._words) > _MEMO_WORDS or len(self._ids) > _MEMO_TOKENS:
             self._forget()
         data, text_bounds = raw_bytes(texts)
         cuts = self._cuts(data, text_bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        words = as_binary(data, cuts).view(pa.large_string())
         coded = words.dictionary_encode()
-        slots = self._slots_of(as_list(coded.dictionary))[coded.indices.to_numpy()]
-        firsts = self._bounds[slots]
-        counts = self._bounds[slots + 1] - firsts
+        numbers, new_words = self._words.number(coded.dictionary)
+        self._learn(as_list(new_words))
+        known_bounds, uses = np.asarray(self._bounds), coded.indices.to_numpy()
+        firsts, ends = (known_bounds.take(numbers + side).take(uses) for side in (0, 1))
+        counts = ends - firsts
         tokens = ranges(firsts, counts)
-        found = Tokens(self._ids[tokens], bounds_of(counts)[np.searchsorted(cuts, text_bounds)])
+        ids = np.asarray(self._ids).take(tokens)
+        bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
         if not self._with_spans:
-            return found
-        word_starts = bounds_of(pc.utf8_length(words).to_numpy())[:-1]
-        shifts = np.repeat(word_starts, counts)[:, None]
-        return found._replace(spans=self._spans.take(tokens, axis=0) + shifts)
+            return Tokens(ids, bounds)
+        word_starts = np.repeat(bounds_of(pc.utf8_length(words).to_numpy())[:-1], counts)
+        spans = np.asarray(self._spans).reshape(-1, 2).take(tokens, axis=0)
+        return Tokens(ids, bounds, spans + word_starts[:, None])
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Byte positions that no token crosses and across which no rule looks."""
         cut = np.zeros(len(data) + 1, bool)
-        if self._word_openers is not None and len(data):
+        if self._word_edges is not None and len(data):
+            opens_word, ends_word = self._word_edges
             left, right = data[:-1], data[1:]
-            cut[:-2] = (left == ord(" ")) & self._word_openers.take(right)
+            cut[:-2] = (left == ord(" ")) & opens_word[right]
             cut[text_bounds[1:] - 1] = False
-            after_letter = ((left | 0x20) >= ord("a")) & ((left | 0x20) <= ord("z"))
-            cut[1:-1] |= after_letter & ((right == ord(".")) | (right == ord(",")))
+            is_letter = ((left | 0x20) >= ord("a")) & ((left | 0x20) <= ord("z"))
+            cut[1:-1] |= is_letter & ends_word[right]
             cut[1:-1] |= (left > ord(" ")) & (left <= ord("~")) & (right == ord("\n"))
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _slots_of(self, words: list[str]) -> np.ndarray:
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._slots) + np.arange(len(unknown))
-        new_words = [words[place] for place in unknown.tolist()]
-        self._learn(new_words)
-        self._slots.update(zip(new_words, slots[unknown].tolist()))
-        return slots
-
     def _learn(self, words: list[str]) -> None:
-        ids, bounds, spans = [self._ids], [self._bounds], [self._spans]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
             counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            bounds.append(bounds[-1][-1] + np.cumsum(counts))
+            self._bounds.fromlist((len(self._ids) + np.cumsum(counts)).tolist())
+            self._ids.fromlist(encoded.ids)
             if self._with_spans:
-                spans.append(np.array(encoded.offsets, np.int32).reshape(-1, 2))
-        self._ids, self._bounds, self._spans = map(np.concatenate, (ids, bounds, spans))
+                self._spans.extend(chain.from_iterable(encoded.offsets))
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._ids = np.empty(0, "<u4")
-        self._bounds = np.zeros(1, np.int64)
-        self._spans = np.empty((0, 2), np.int32)
+        self._words = _WordNumbers()
+        self._ids, self._bounds, self._spans = array("I"), array("q", [0]), array("i")
+
+
+class _WordNumbers:
+    """Numbers words as they come. A hash table in flat arrays takes a quarter of a dict's room."""
+
+    def __init__(self) -> None:
+        self._table = np.full(_MEMO_CELLS, -1, np.int32)
+        self._spellings, self._bounds = array("B"), array("q", [0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def number(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The numbers of some distinct words, and the words that got new ones, in order."""
+        numbers, cells = self._find(words)
+        unknown = np.flatnonzero(numbers < 0)
+        # Of two new words that want the same cell, one is left out and will be numbered again.
+        numbers[unknown] = self._table[cells[unknown]] = len(self) + np.arange(len(unknown))
+        new_words = words.take(unknown)
+        spellings, bounds = raw_bytes(new_words)
+        self._bounds.frombytes((len(self._spellings) + bounds[1:]).tobytes())
+        self._spellings.frombytes(spellings)
+        return numbers, new_words
+
+    def _find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number or -1, and the cell at which linear probing stopped."""
+        data, bounds = raw_bytes(words)
+        placed = (ranges(0, np.diff(bounds)) << 8 | data).view(np.uint64)
+        cells = item_sums(scramble(placed), bounds, np.uint64).view(np.int64) % _MEMO_CELLS
+        known = as_binary(np.asarray(self._spellings), np.asarray(self._bounds)).view(words.type)
+        numbers, searching = np.full(len(words), -1), np.arange(len(words))
+        while len(searching := searching[self._table[cells[searching]] >= 0]):
+            offered = self._table[cells[searching]]
+            same = np.asarray(pc.equal(known.take(offered), words.take(searching)))
+            numbers[searching[same]] = offered[same]
+            searching = searching[~same]
+            cells[searching] = (cells[searching] + 1) % _MEMO_CELLS
+        return numbers, cells
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -156,8 +195,11 @@ def worker_encoder(tokenizer: Broadcast) -> Encoder:
     return tokenizer.value["encoder"]
 
 
-def _word_openers(definition: dict) -> np.ndarray | None:
-    """Which bytes surely begin a word after a space; none if texts must be encoded whole."""
+def _word_edges(definition: dict) -> tuple[np.ndarray, np.ndarray] | None:
+    """Which bytes surely open a word after a space, and which end one after a letter.
+
+    None for a tokenizer whose texts must be encoded whole.
+    """
     steps = _steps(definition["normalizer"]) + _steps(definition["pre_tokenizer"])
     added = definition["added_tokens"]
     is_wordwise = any(
@@ -165,15 +207,16 @@ def _word_openers(definition: dict) -> np.ndarray | None:
         for known in _WORDWISE_PIPELINES
     )
     looks_around = any(
-        set(token["content"]) & set(" \n.,")
+        set(token["content"]) & set(" \n")
         or any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
         for token in added
     )
     if not is_wordwise or looks_around or definition["post_processor"]:
         return None
-    openers = np.arange(256) > ord(" ")
-    openers[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return openers
+    every_byte, reserved = np.arange(256), [token["content"].encode() for token in added]
+    doubtful = np.isin(every_byte, _WIDE_SPACE_LEADS + [token[0] for token in reserved])
+    punctuation = set(string.punctuation.encode()).difference(*reserved)
+    return (every_byte > ord(" ")) & ~doubtful, np.isin(every_byte, list(punctuation))
 
 
 def _steps(part: dict | None) -> list[dict]:
