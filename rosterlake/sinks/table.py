@@ -113,16 +113,19 @@ class ParquetTable:
         self._staging.overwrite(rows)
         storage.write_note(self.spark, self._pending_note, json.dumps({"rows": self._staging.path}))
         self.recover()
+        self._staging.overwrite(no_rows(self.spark, self.schema))
 
     def recover(self) -> None:
-        """Finish a pending ``rewrite``. A writer calls this before it reads the table."""
+        """Finish a pending ``rewrite``. A writer calls this before it reads the table.
+
+        There is one place for staged rows, so a copy that a stop left lasts until the next rewrite.
+        """
         note = storage.read_note(self.spark, self._pending_note)
         if not note:
             return
         rows = self.spark.read.schema(self.schema).parquet(json.loads(note)["rows"])
         self._write(rows, "dynamic" if self.partition_by else "static")
         storage.write_note(self.spark, self._pending_note, "")
-        self._staging.overwrite(no_rows(self.spark, self.schema))
 
     def compact(self, values: DataFrame, spare_files: int) -> None:
         """Rewrite those partitions that have ``spare_files`` more than their size calls for."""

@@ -115,6 +115,7 @@ def test_rows_lost_in_a_broken_write_come_back(partitioned, tmp_path, monkeypatc
 
     partitioned.recover()
     assert rows_of(partitioned.read()) == [(1, "B"), (1, "a"), (2, "c")]
+    partitioned.rewrite(partitioned.read())
     staged = [tmp_path / "_state" / path for path in files_under(tmp_path / "_state")]
     assert sum(pq.read_metadata(path).num_rows for path in staged) == 0
 
