@@ -20,8 +20,11 @@ def load_prices(
     Each feed row counts once: as ``incomplete`` if it lacks a key or the price, else under
     ``no_player``, ``no_week`` or ``priced``.
     """
-    outcomes = Observation()
+    keyed, observation = keyed_prices(feed, players, weeks), Observation()
     tallies = [total("feed_rows", F.col("outcome") == name).alias(name) for name in OUTCOMES]
-    table.overwrite(priced(keyed_prices(feed, players, weeks).observe(outcomes, *tallies)))
-    log.info("price feed rows by outcome: %s", outcomes.get)
-    return outcomes.get
+    table.overwrite(priced(keyed.observe(observation, *tallies)))
+    # If no row is left to write, adaptive execution can drop the step that was being observed.
+    was_observed = bool(table.read().inputFiles())
+    outcomes = observation.get if was_observed else keyed.agg(*tallies).first().asDict()
+    log.info("price feed rows by outcome: %s", outcomes)
+    return outcomes
