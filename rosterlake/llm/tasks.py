@@ -1,6 +1,8 @@
 """Running NumPy code on Arrow batches, in portions whose size is bounded.
 
 The code travels with its tasks, so executors need the third-party packages but not this library.
+A session that has not chosen a size for Arrow batches is given a small one: batches of whole
+documents would otherwise take tens of megabytes each, outside the heap and again in Python.
 """
 
 import sys
@@ -11,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterlake.llm.arrays import run_bounds
+from rosterlake.llm.arrays import bounds_of, run_bounds
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -24,6 +26,8 @@ Columns = Mapping[str, object]
 # Working arrays are some ten times the size of the text that they describe.
 PORTION_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
@@ -89,10 +93,13 @@ def whole_groups(batches: Batches, key: str, size: int = 1) -> Iterator[pa.Recor
 
 
 def _prepare(schema: str) -> pa.Schema:
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, PORTION_BYTES)
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def _slices(lengths: np.ndarray, size: int) -> Iterator[slice]:
-    portion = np.cumsum(lengths, dtype=np.int64) // size
+    portion = bounds_of(lengths)[:-1] // size
     return (slice(start, end) for start, end in pairwise(run_bounds(portion).tolist()))
