@@ -6,6 +6,7 @@ word of the corpus, so postings cross the shuffle packed by key range instead of
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import as_binary, raw_bytes, run_bounds
-from rosterlake.llm.tasks import Batches, Columns, map_batches, shuffle_partitions, whole_groups
+from rosterlake.llm.tasks import Batches, Columns, map_batches, shuffle_partitions
 
 POSTINGS_PER_SHARD = 500_000
 
@@ -71,11 +72,27 @@ def _send(batches: Batches, matcher: Matcher, n_shards: int) -> Iterator[Columns
 
 
 def _receive(batches: Batches, matcher: Matcher) -> Iterator[Columns]:
-    for shard in whole_groups(batches, "shard"):
-        (postings, _), (known, _) = raw_bytes(shard["postings"]), raw_bytes(shard["matches"])
-        _, found = matcher.settle(_by_key(postings.view(matcher.posting)))
-        matches = np.concatenate([known.view(matcher.match), found])
-        yield {name: matches[name].astype(np.int64) for name in matcher.match.names}
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(run_bounds(batch["shard"].to_numpy()).tolist())
+    )
+    for _, shard in groupby(runs, key=lambda run: run["shard"][0].as_py()):
+        for matches in _shard_matches(shard, matcher):
+            yield {name: matches[name].astype(np.int64) for name in matcher.match.names}
+
+
+def _shard_matches(shard: Batches, matcher: Matcher) -> Iterator[np.ndarray]:
+    """A shard that hot keys have swollen is settled on the way, so they cannot fill the memory."""
+    waiting, limit = bytearray(), 2 * POSTINGS_PER_SHARD * matcher.posting.itemsize
+    for parcels in shard:
+        yield raw_bytes(parcels["matches"])[0].view(matcher.match)
+        waiting += raw_bytes(parcels["postings"])[0].data
+        if len(waiting) > limit:
+            unsettled, matches = matcher.settle(_by_key(np.frombuffer(waiting, matcher.posting)))
+            waiting, limit = bytearray(unsettled), max(limit, 2 * unsettled.nbytes)
+            yield matches
+    yield matcher.settle(_by_key(np.frombuffer(waiting, matcher.posting)))[1]
 
 
 def _by_key(postings: np.ndarray) -> np.ndarray:
