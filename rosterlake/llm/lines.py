@@ -1,8 +1,8 @@
 """Removing lines that repeat anywhere in the corpus, exactly or nearly.
 
 MinHash bands put similar lines in a common bucket. Every member of a bucket is first compared with
-one pivot, which connects a group of near copies in linear time. Where a bucket then still
-spans several components, its members meet in bounded tiles, so no link within a bucket is lost.
+one pivot, which connects a group of near copies in linear time. Where a bucket then still spans
+several components, its members meet in bounded tiles, so no link within a bucket is lost.
 """
 
 import string
@@ -29,18 +29,18 @@ from rosterlake.llm.components import LINK, unite, with_component_minimum
 from rosterlake.llm.minhash import ShingleSets, Similarity, band_keys
 from rosterlake.llm.postings import Matcher, match_postings, records
 from rosterlake.llm.tasks import Batches, Columns, map_batches, portions, whole_groups
-from rosterlake.llm.tiles import assign_tiles, blocks_for, deal_tiles
+from rosterlake.llm.tiles import assign_tiles_around_core, blocks_for, deal_tiles
 from rosterlake.llm.workspace import Workspace, lasting
 
 NEAR_COPIES = Similarity()
-TILE_CHARS = 1 << 20
+TILE_CHARS = 1 << 18
 
 _POSTING = np.dtype([("key", "<u8"), ("node", "<i8"), ("log_length", "u1")])
 _MEMBER = np.dtype([("bucket", "<u8"), ("node", "<i8"), ("log_length", "u1"), ("pivot", "<i8")])
-_PORTION_BYTES, _PAIR_BYTES = 4 << 20, 1 << 16
+_PAIR_BYTES = 1 << 16
 _BYTES_PER_LINE = 200
 
-# The seed of Spark's xxhash64, so that Python and SQL give a line the same digest.
+# The seed of Spark's xxhash64, so that Python and SQL give a line the same hash.
 _SPARK_SEED = 42
 
 
@@ -142,21 +142,37 @@ def _link_similar(
         .join(texts.toDF("a", "line_a"), "a")
     )
     labels = unite(map_batches(pairs, _verify_pairs, LINK, similarity=similarity), workspace)
+    tiles = deal_tiles(_unsettled_tiles(members, labels, tile_chars, workspace).join(texts, "node"))
+    bridges = map_batches(tiles, _verify_tiles, LINK, similarity=similarity)
+    return unite(labels.selectExpr("component AS a", "node AS b").union(bridges), workspace)
 
+
+def _unsettled_tiles(
+    members: DataFrame, labels: DataFrame, tile_chars: int, workspace: Workspace
+) -> DataFrame:
+    """Tiles of the buckets that span several components. The largest one is a bucket's core."""
     labelled = members.drop("pivot").join(labels, "node", "left")
     labelled = workspace.store(labelled.withColumn("component", F.coalesce("component", "node")))
-    # The two lines of a bucket that has no third have been compared already.
-    is_open = F.expr("count(*) > 2 AND min(component) < max(component) AS is_open")
-    n_blocks = blocks_for(F.sum(F.pow(2, "log_length")), tile_chars)
-    unsettled = labelled.groupBy("bucket").agg(is_open, n_blocks).where("is_open")
-    tiles = assign_tiles(labelled.join(workspace.store(unsettled), "bucket"))
-    tiles = deal_tiles(tiles.select("tile", "node", "component").distinct().join(texts, "node"))
-    bridges = map_batches(tiles, _verify_tiles, LINK, similarity=similarity)
-    return unite(labels.selectExpr("component AS a", "node AS b").union(bridges), workspace)
+    unsettled = workspace.store(
+        labelled.groupBy("bucket", "component")
+        .agg(F.count("*").alias("lines"), F.sum(F.pow(2, "log_length")).alias("chars"))
+        .groupBy("bucket")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.max_by("component", "chars").alias("core"),
+            blocks_for(F.max("chars"), tile_chars).alias("core_blocks"),
+            blocks_for(F.sum("chars") - F.max("chars"), tile_chars).alias("outer_blocks"),
+        )
+        # The two lines of a bucket that has no third have been compared already.
+        .where("outer_blocks > 0 AND lines > 2")
+    )
+    shape = F.col("component") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
+    tiles = assign_tiles_around_core(labelled.join(unsettled, "bucket"), *shape)
+    return tiles.select("tile", "node", "component").distinct()
 
 
 def _post_bands(batches: Batches, similarity: Similarity) -> Iterator[np.ndarray]:
-    for docs in portions(batches, "text", size=_PORTION_BYTES):
+    for docs in portions(batches, "text"):
         distinct = set(b"\n".join(as_list(docs["text"])).split(b"\n"))
         lines = [line for line in distinct if line.strip()]
         if lines:

@@ -90,9 +90,10 @@ def close_links(
     sharded = nodes.select("node", F.explode(F.lit(signed).cast("array<long>")).alias("keyed"))
     shard = F.xxhash64("keyed", F.col("node").bitwiseAND(F.col("keyed")))
     members = sharded.withColumn("bucket", shard)
-    crowded = members.groupBy("bucket").agg(blocks_for(F.count("*"), tile_rows))
+    crowded = members.groupBy("bucket").agg(blocks_for(F.count("*"), tile_rows).alias("n_blocks"))
     crowded = workspace.store(crowded.where("n_blocks > 2"))
-    tiles = deal_tiles(assign_tiles(members.join(crowded, "bucket", "left")))
+    tiles = assign_tiles(members.join(crowded, "bucket", "left"), F.col("n_blocks"))
+    tiles = deal_tiles(tiles.select("tile", "node", "keyed"))
     return map_batches(tiles, _link, LINK, n_keyed=n_keyed, max_distance=max_distance).distinct()
 
 

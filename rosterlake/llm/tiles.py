@@ -7,22 +7,32 @@ from rosterlake.llm.tasks import shuffle_partitions
 
 
 def blocks_for(total_size: Column, limit: int) -> Column:
-    """How many blocks a bucket needs so that two of them come to about ``limit`` at most."""
-    return F.ceil(2 * total_size / limit).alias("n_blocks")
+    """How many blocks some members need so that two blocks come to about ``limit`` at most."""
+    return F.ceil(2 * total_size / limit)
 
 
-def assign_tiles(members: DataFrame) -> DataFrame:
-    """Put each member (``bucket``, ``node``, ``n_blocks``) in one ``tile`` or more.
+def assign_tiles(members: DataFrame, n_blocks: Column) -> DataFrame:
+    """Put each member (``bucket``, ``node``) in a ``tile`` with every other one of its bucket.
 
-    A bucket is hashed into its blocks, and every two of them make a tile. One whose ``n_blocks`` is
-    null or at most two is thus a single tile.
+    A bucket is hashed into ``n_blocks``, at least two, and every two blocks make a tile.
     """
-    n_blocks = F.greatest("n_blocks", F.lit(2))
-    block = F.pmod(F.xxhash64("node"), n_blocks)
-    partner = F.explode(F.array_remove(F.sequence(F.lit(0), n_blocks - 1), block))
+    return assign_tiles_around_core(members, F.lit(False), F.greatest(n_blocks, F.lit(2)), F.lit(0))
+
+
+def assign_tiles_around_core(
+    members: DataFrame, in_core: Column, outer_blocks: Column, core_blocks: Column
+) -> DataFrame:
+    """The same where the members of a core need not meet each other, but only the outer ones.
+
+    However large a core is, with one outer block each of its members is sent just once.
+    """
+    lot = F.xxhash64("node")
+    block = F.when(in_core, outer_blocks + F.pmod(lot, core_blocks))
+    block = block.otherwise(F.pmod(lot, outer_blocks))
+    n_met = outer_blocks + F.when(in_core, 0).otherwise(core_blocks)
+    partner = F.explode(F.array_remove(F.sequence(F.lit(0), n_met - 1), block))
     tile = F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
-    tiled = members.withColumn("partner", partner).withColumn("tile", tile)
-    return tiled.drop("bucket", "n_blocks", "partner")
+    return members.withColumn("partner", partner).withColumn("tile", tile).drop("partner")
 
 
 def deal_tiles(members: DataFrame) -> DataFrame:

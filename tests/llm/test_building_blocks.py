@@ -12,17 +12,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rosterlake.llm import encoding
+from rosterlake.llm import encoding, postings
 from rosterlake.llm.arrays import window_hashes
 from rosterlake.llm.components import LINK, unite
 from rosterlake.llm.encoding import Encoder
 from rosterlake.llm.tasks import whole_groups
-from rosterlake.llm.tiles import assign_tiles, blocks_for
+from rosterlake.llm.tiles import assign_tiles, assign_tiles_around_core, blocks_for
 from rosterlake.llm.workspace import Workspace
 from tests.llm.corpora import ODD_TEXTS, components_of, tokenizer_of
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, rows_of, session_settings
 
-FRAGMENTS = [*"aZ.,'s1 \n\t\r\x1c\x85\xa0 　é́Σ🌲<", "  ", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ.#'s1 \n\t\r\x1c\x85\xa0 　é́Σ🌲<", "  ", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=5)
 
 
@@ -39,6 +39,7 @@ def assert_encodes_like(encoder, tokenizer, texts):
 def test_remembered_words_give_the_tokens_of_the_whole_text(request, monkeypatch, tokenizer):
     path = request.getfixturevalue(tokenizer)
     monkeypatch.setattr(encoding, "_MEMO_WORDS", 300)
+    monkeypatch.setattr(encoding, "_MEMO_CELLS", 512)
     encoder = Encoder(Path(path).read_text(encoding="utf-8"), with_spans=True)
 
     @settings(max_examples=1500, deadline=None, database=None)
@@ -75,6 +76,26 @@ def test_groups_stay_whole_across_batches(keys, batch_rows, size):
     assert size > 1 or len(parts) == len(set(keys))
 
 
+def test_the_holders_of_a_hot_key_are_never_all_in_memory(spark, monkeypatch):
+    posting = np.dtype([("key", "<u8"), ("holder", "<i8")])
+
+    def one_by_one(batches):
+        for batch in batches:
+            yield from (np.array([(7, holder)], posting) for holder in batch["id"].to_pylist())
+
+    def all_but_the_least(held):
+        if len(held) > 50:
+            raise MemoryError(f"{len(held)} postings at once")
+        is_least = held["holder"] == held["holder"].min()
+        return held[is_least], held[~is_least]
+
+    monkeypatch.setattr(postings, "POSTINGS_PER_SHARD", 10)
+    matcher = postings.Matcher(posting, posting, one_by_one, all_but_the_least)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = rows_of(postings.match_postings(spark.range(1000), matcher, expected=1000))
+    assert found == [(7, holder) for holder in range(1, 1000)]
+
+
 @pytest.mark.parametrize("links_per_task", [150, 10_000])
 def test_union_find_on_a_chain_a_hub_and_random_links(spark, like_a_cluster, links_per_task):
     rng = random.Random(2)
@@ -93,13 +114,25 @@ def test_union_find_on_a_chain_a_hub_and_random_links(spark, like_a_cluster, lin
     assert len(labels) == len(expected)
 
 
-def test_tiles_stay_small_and_every_two_members_meet(spark):
-    members = [(0, node, 200) for node in range(200)] + [(1, 500, 2), (1, 501, 2), (2, 502, None)]
-    frame = frame_of(spark, members, "bucket long, node long, size long")
-    placed = rows_of(assign_tiles(frame.select("*", blocks_for(F.col("size"), 40))), "tile", "node")
+def pairs_met(placed):
     tiles = defaultdict(list)
     for tile, node in placed:
         tiles[tile].append(node)
-    met = {pair for nodes in tiles.values() for pair in combinations(nodes, 2)}
-    assert met == {*combinations(range(200), 2), (500, 501)}
+    return {pair for nodes in tiles.values() for pair in combinations(nodes, 2)}
+
+
+def test_tiles_stay_small_and_every_two_members_meet(spark):
+    members = [(0, node, 200) for node in range(200)] + [(1, 500, 2), (1, 501, 2), (2, 502, None)]
+    frame = frame_of(spark, members, "bucket long, node long, size long")
+    placed = rows_of(assign_tiles(frame, blocks_for(F.col("size"), 40)), "tile", "node")
+    assert pairs_met(placed) == {*combinations(range(200), 2), (500, 501)}
     assert max(Counter(tile for tile, _ in placed).values()) < 70
+
+
+@pytest.mark.parametrize("outer_blocks", [1, 3])
+def test_a_core_is_sent_once_per_outer_block(spark, outer_blocks):
+    members = spark.range(200).selectExpr("0 AS bucket", "id AS node")
+    tiles = assign_tiles_around_core(members, F.col("node") >= 10, F.lit(outer_blocks), F.lit(12))
+    placed = rows_of(tiles, "tile", "node")
+    assert pairs_met(placed) >= {(a, b) for a, b in combinations(range(200), 2) if a < 10}
+    assert sum(node >= 10 for _, node in placed) == 190 * outer_blocks
