@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from typing import Self
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -140,8 +141,10 @@ def _rename_over(spark: SparkSession, filesystem, source, target) -> None:
 def _locate_note(spark: SparkSession, path: str):
     """A local note has no checksum file, since the two could not be renamed in one step."""
     filesystem, location = _locate(spark, path)
-    is_local = filesystem.getUri().getScheme() == "file"
-    return filesystem.getRawFileSystem() if is_local else filesystem, location
+    gateway = spark.sparkContext._gateway
+    if is_instance_of(gateway, filesystem, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        return filesystem.getRawFileSystem(), location
+    return filesystem, location
 
 
 def _locate(spark: SparkSession, path: str):

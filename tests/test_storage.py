@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from rosterlake import storage
 from rosterlake.storage import Scratch, materialize, read_note, shared_folder, write_note
 
 
@@ -36,3 +37,16 @@ def test_a_note_keeps_its_text_when_a_write_stops(spark, tmp_path):
     assert read_note(spark, path) == "first"
     write_note(spark, path, "second")
     assert read_note(spark, path) == "second"
+
+
+def test_a_note_is_replaced_where_a_plain_rename_refuses(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "note")
+    write_note(spark, path, "first")
+    local, location = storage._locate_note(spark, path)
+    like_hdfs = SimpleNamespace(
+        create=local.create, getUri=local.getUri, getConf=local.getConf, rename=lambda *_: False
+    )
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "_locate_note", lambda *_: (like_hdfs, location))
+        write_note(spark, path, "second")
+    assert read_note(spark, path) == "second"
