@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.columns import WORD, once, spare_name, whole_text, words
+from rosterlake.llm.columns import WORD, once, spare_name, uniform, whole_text, words
 from rosterlake.llm.decision_list import Rule, first_match, learn_rules
 from rosterlake.llm.workspace import lasting
 
@@ -69,14 +69,15 @@ def learn_quality_rules(
     """
     features = _features()
     labelled = labels.groupBy("doc_id").agg((F.min(F.col("quality").cast("int")) == 0).alias("bad"))
-    sample = (
+    examples = (
         measured.where(~_base_failed())
         .select("doc_id", F.array(*features.values()).alias("values"))
         .join(labelled.where("bad IS NOT NULL"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "values")
-        .limit(max_training_rows)
-        .collect()
     )
+    # Thinning first keeps every partition from sending in a whole sample of its own.
+    share = (max_training_rows + 6 * max_training_rows**0.5) / max(examples.count(), 1)
+    lot = uniform("doc_id")
+    sample = examples.where(lot < share).orderBy(lot, "values").limit(max_training_rows).collect()
     table = np.array([row["values"] for row in sample]).reshape(-1, len(features))
     return learn_rules(dict(zip(features, table.T)), np.array([row.bad for row in sample], bool))
 
