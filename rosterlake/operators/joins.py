@@ -15,6 +15,11 @@ def scanned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The most bytes that the session of ``rows`` allows in a broadcast; negative for none."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """Ask for a broadcast only if the size is within the session's broadcast threshold.
 
@@ -24,8 +29,7 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFr
     """
     if size_bytes is None:
         size_bytes = rows.count() * (len(rows.columns) + 1) * _BYTES_PER_FIELD
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return F.broadcast(rows) if size_bytes <= settings.autoBroadcastJoinThreshold() else rows
+    return F.broadcast(rows) if size_bytes <= broadcast_threshold(rows) else rows
 
 
 def pruning_semi_join(scan: DataFrame, values: DataFrame, column: str) -> DataFrame:
