@@ -1,11 +1,12 @@
 """Order-dependent computations that never hand a whole group to one task.
 
 A plain window sorts each group in a single task, which stalls on a player, region or role that
-holds much of the data. Here rows are cut into slices by a range partitioning on group and order,
-so a large group spans many slices. Windows run inside a slice, and only a summary of each slice
-is carried over to the next.
+holds much of the data. Here rows are cut into slices by ranges of group and order, so a large
+group spans many slices. Windows run inside a slice, and only a summary of each slice is carried
+over to the next.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -19,6 +20,8 @@ from rosterlake.operators.joins import join_null_safe
 from rosterlake.storage import materialize
 
 _SLICE = "_slice"
+_LEAST_SLICE_ROWS = 100_000
+_SAMPLES_PER_SLICE = 100
 
 # monotonically_increasing_id keeps a row's offset within its partition in the low 33 bits.
 _OFFSET_MASK = (1 << 33) - 1
@@ -53,7 +56,7 @@ def with_dense_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> Dat
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), "id": F.monotonically_increasing_id()})
     )
-    n_slices = _count_slices(sliced)
+    n_slices = sliced.rdd.getNumPartitions()
     sizes = dict(sliced.groupBy(_SLICE).count().collect()) if n_slices > 1 else {}
     first_ids = accumulate((sizes.get(index, 0) for index in range(n_slices)), initial=after + 1)
     first_id = F.lit(list(first_ids)).cast("array<bigint>")[F.col(_SLICE)]
@@ -61,33 +64,63 @@ def with_dense_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> Dat
     return sliced.select((first_id + offset).alias("id"), *rows.columns)
 
 
-def _count_slices(sliced: DataFrame) -> int:
-    """Adaptive execution leaves small data in a single slice, and then nothing is carried over."""
-    return sliced.rdd.getNumPartitions()
+def _count_slices(rows: DataFrame, n_rows: int) -> int:
+    """One per shuffle partition, or fewer for small data if the session merges small partitions."""
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    merges = settings.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    return min(partitions, math.ceil(n_rows / _LEAST_SLICE_ROWS) if merges else n_rows)
+
+
+def _sampled_cuts(keys: DataFrame, n_rows: int, n_slices: int) -> DataFrame:
+    """One row, whose ``cuts`` hold the least ``key`` of each slice but the first, ascending."""
+    sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    nth_cut = f"n -> get(keys, n * size(keys) DIV {n_slices})"
+    cuts = F.expr(f"transform(sequence(1L, {n_slices - 1}L), {nth_cut})")
+    return materialize(ordered.select(cuts.alias("cuts")))
+
+
+def _with_slice(rows: DataFrame, key: Column, cuts: DataFrame, n_slices: int) -> DataFrame:
+    """Count the cuts at or below each row's key, by a binary search that settles a bit a step."""
+    below = F.col(_SLICE)
+    for bit in reversed(range((n_slices - 1).bit_length())):
+        further = below + (1 << bit)
+        is_reached = F.get(cuts.scalar(), further - 1) <= key
+        rows = rows.withColumn(_SLICE, F.when(is_reached, further).otherwise(below))
+    return rows
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows in ascending order, nulls first, cut into slices of about equal size.
 
-    ``order`` must be unique within a group. Only a slice's first and last group can continue in
-    another slice, so what is carried over is at most two rows per shuffle partition, however
-    large the data is. That bound is what allows it to be broadcast.
+    ``order`` must be unique within a group. Only a group that lies at one of the ``cuts`` can
+    continue in another slice, so what is carried over is at most two rows per shuffle partition,
+    however large the data is. That bound is what allows it to be broadcast.
     """
 
     sliced: DataFrame
     n_slices: int
     group: tuple[str, ...]
     order: tuple[str, ...]
+    cuts: DataFrame | None = None
     is_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice ``rows``. The boundaries are sampled, so a checkpoint pins them against retries."""
-        sliced = materialize(
-            rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        )
-        return cls(sliced, _count_slices(sliced), tuple(group), tuple(order))
+        """Compute ``rows`` once and label their slices. The first window shuffles them, once.
+
+        The cuts are sampled, so a checkpoint pins them against retries.
+        """
+        rows = materialize(rows.withColumn(_SLICE, F.lit(0)))
+        n_rows, cuts = rows.count(), None
+        n_slices = _count_slices(rows, n_rows)
+        if n_slices > 1:
+            key = F.struct(*group, *order)
+            cuts = _sampled_cuts(rows.select(key.alias("key")), n_rows, n_slices)
+            rows = _with_slice(rows, key, cuts, n_slices)
+        return cls(rows, n_slices, tuple(group), tuple(order), cuts)
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -139,12 +172,20 @@ class OrderedGroups:
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.group, _SLICE).orderBy(*self.order)
 
+    @property
+    def _at_cuts(self) -> DataFrame:
+        """The rows of the groups that may span several slices."""
+        if not self.group:
+            return self.sliced
+        cut_groups = self.cuts.select(F.inline("cuts")).select(*self.group)
+        return join_null_safe(self.sliced, F.broadcast(cut_groups), self.group, "left_semi")
+
     def _carried_sums(self, terms: dict[str, Column]) -> DataFrame:
         slices = Window.partitionBy(*self.group).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            self.sliced.groupBy(*self.group, _SLICE)
+            self._at_cuts.groupBy(*self.group, _SLICE)
             .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
             .select(
                 *self.group,
@@ -161,7 +202,7 @@ class OrderedGroups:
         same_end = Window.partitionBy(*self.group, "_end._value").orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         return (
-            self.sliced.groupBy(*self.group, _SLICE, F.col(value).alias("_value"))
+            self._at_cuts.groupBy(*self.group, _SLICE, F.col(value).alias("_value"))
             .count()
             .groupBy(*self.group, _SLICE)
             .agg(F.sum("count").alias("_size"), F.max(F.struct("_value", "count")).alias("_end"))
@@ -177,8 +218,8 @@ class OrderedGroups:
         )
 
     def _carried_history(self, value: str, depth: int) -> DataFrame:
-        tails = top_rows(self.sliced, [_SLICE], latest_first(self.group + self.order), depth)
-        sizes = self.sliced.groupBy(*self.group, _SLICE).agg(F.count("*").alias("_size"))
+        tails = top_rows(self._at_cuts, [_SLICE], latest_first(self.group + self.order), depth)
+        sizes = self._at_cuts.groupBy(*self.group, _SLICE).agg(F.count("*").alias("_size"))
         tail = F.collect_list(F.when(F.isnotnull("place"), F.struct("place", value)))
         slices = Window.partitionBy(*self.group).orderBy(_SLICE)
         nearest = slices.rowsBetween(-depth, -1)

@@ -69,8 +69,9 @@ def test_ties_share_a_rank_across_slices(spark, n_slices):
 
 def test_a_hot_group_is_spread_over_slices(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "10"}):
-        sliced = ordered_groups(spark, skewed_rows(5000)).sliced
-        assert max(n for _, n in rows_of(sliced.groupBy(F.spark_partition_id()).count())) < 800
+        history = ordered_groups(spark, skewed_rows(5000)).with_history("score", 1).rows()
+        per_task = history.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("position") > 0))
+        assert max(n for _, n in rows_of(per_task)) < 800
 
 
 @pytest.mark.parametrize("most_sorted", [0, 10, 1000])

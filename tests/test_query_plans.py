@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.analytics import queries
+from rosterlake.analytics.form import rolling_form
 from rosterlake.catalog import all_queries
+from rosterlake.operators import ordering
 from rosterlake.sources.league import read_league
 from rosterlake.star.fact import fact_rows
+from rosterlake.storage import materialize
 from tests.support import plan_of, session_settings
 
 
@@ -63,3 +66,17 @@ def test_windows_run_within_or_over_slices(spark, dirty_dir, like_a_cluster, que
     assert windows
     assert all("_slice" in window for window in windows)
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
+
+
+def test_a_moving_average_shuffles_its_rows_once(spark, dirty_dir, like_a_cluster, monkeypatch):
+    fact = materialize(fact_rows(read_league(spark, dirty_dir)))
+    steps = []
+
+    def recorded(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(ordering, "materialize", recorded)
+    steps.append(rolling_form(fact))
+    plan = "\n".join(line for step in steps for line in plan_of(step))
+    assert len(re.findall("Arguments: (rangepartitioning|shufflepartitionid)", plan, re.I)) == 1
