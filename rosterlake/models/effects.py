@@ -1,7 +1,5 @@
 """Skill apart from schedule: a score is the mean, plus a player's and an opponent's effect."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.predicates import filled
 from rosterlake.operators.joins import with_group_aggregates
-from rosterlake.operators.linear import solve_symmetric
+from rosterlake.operators.linear import dealt, solve_symmetric
 from rosterlake.storage import Scratch, materialize
 
 
@@ -44,8 +42,9 @@ def opponent_adjusted_scores(
         equations = meetings.groupBy("unknown").agg(
             weight.alias("diagonal"), F.sum(surplus - maps * F.col("unadjusted")).alias("target")
         )
+        entries = meetings.select("fk_player", "unknown", "maps", "player_weight")
         # The system is diagonally dominant by the shrinkage, which bounds the error of a solution.
-        with _dealt(meetings, "unknown") as by_opponent, _dealt(meetings, "fk_player") as by_player:
+        with dealt(entries, "unknown") as by_opponent, dealt(entries, "fk_player") as by_player:
             product = partial(_through_players, by_opponent, by_player)
             opponents = solve_symmetric(materialize(equations), product, tolerance * shrinkage)
         effect = F.sum(surplus - maps * F.col("value")) / weight
@@ -56,19 +55,6 @@ def opponent_adjusted_scores(
         )
 
 
-@contextmanager
-def _dealt(meetings: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Shuffled and sorted once for all iterations. Lost parts come back from the stored table."""
-    partitions = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = meetings.select("fk_player", "unknown", "maps", "player_weight")
-    cached = needed.repartition(partitions, key).sortWithinPartitions(key).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
-
-
 def _through_players(
     by_opponent: DataFrame, by_player: DataFrame, opponents: DataFrame
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.joins import with_group_aggregates
-from rosterlake.operators.linear import NotConverged, solve_symmetric
+from rosterlake.operators.linear import NotConverged, dealt, solve_symmetric
 from rosterlake.star.hierarchy import both_sides, decided
 from rosterlake.storage import Scratch, materialize
 
@@ -59,7 +59,8 @@ def _balanced_ratings(pairs: DataFrame, tolerance: float, scratch: Scratch) -> D
             length /= 2
             continue
         accuracy = max(worst * _STEP_ACCURACY, tolerance / 2)
-        step = solve_symmetric(teams, partial(_coupled, couplings), accuracy)
+        with dealt(couplings.select("unknown", "other", "weight"), "other") as by_other:
+            step = solve_symmetric(teams, partial(_coupled, by_other), accuracy)
         origin = teams.selectExpr("unknown", "rating AS origin")
         search, length, best = scratch.store(origin.join(step, "unknown")), 1.0, worst
     raise NotConverged(f"strengths not within {tolerance} after {_MAX_NEWTON_STEPS} steps")

@@ -1,12 +1,13 @@
 """Solving a sparse linear system whose unknowns are too many for one machine."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake.operators.frames import stack
-from rosterlake.operators.joins import broadcast_if_small
+from rosterlake.operators.joins import broadcast_if_small, broadcast_threshold, scanned_bytes
 from rosterlake.storage import materialize
 
 _BYTES_PER_UNKNOWN = 80
@@ -63,6 +64,24 @@ def solve_symmetric(
     raise NotConverged(f"no solution within {tolerance} after {max_iterations} iterations")
 
 
+@contextmanager
+def dealt(entries: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A stored matrix, shuffled and sorted once for the joins on ``key`` of all iterations.
+
+    Lost parts come back from the stored table. One small enough to broadcast is left as it is.
+    """
+    if scanned_bytes(entries) <= broadcast_threshold(entries):
+        yield entries
+        return
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = entries.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _advanced(state: DataFrame, inertia: float, length: float) -> DataFrame:
     """Turn the ``heading``, whose product with the matrix is the ``effect``, and step along it."""
     heading = f"(residual / diagonal + {inertia!r}D * heading)"
