@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import scramble
+from rosterlake.llm.salting import salted_join
 from rosterlake.llm.tasks import Batches, Columns, map_batches
 from rosterlake.llm.workspace import Workspace
 
@@ -43,7 +44,7 @@ def unite(
     labels = forest.selectExpr("node", "root AS component")
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS later")
-        relabelled = merge.join(later, "component", "left")
+        relabelled = salted_join(merge, later, ["component"], "left")
         labels = workspace.store(
             relabelled.selectExpr("node", "coalesce(later, component) AS component")
         )
@@ -57,7 +58,7 @@ def with_component_minimum(
     labelled = nodes.join(labels, "node", "left")
     least = labelled.where("component IS NOT NULL").groupBy("component")
     least = workspace.store(least.agg(F.min(value).alias("least")))
-    spread = labels.join(least, "component").select("node", "least")
+    spread = salted_join(labels, least, ["component"]).select("node", "least")
     lowered = nodes.join(spread, "node", "left").withColumn(value, F.coalesce("least", value))
     return lowered.drop("least")
 

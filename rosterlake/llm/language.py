@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.columns import once, pinned, spare_name
 from rosterlake.llm.markup import primary_language
+from rosterlake.llm.salting import salted_join
 from rosterlake.llm.trigrams import UNDETERMINED, TextModel
 from rosterlake.llm.workspace import Workspace, lasting
 
@@ -63,10 +64,13 @@ def identify_language(
     languages = model.languages
     host = F.coalesce(F.lower(F.lit(host).cast("string")), F.lit(""))
     texts = docs.select(host.alias("host"), model.evidence(F.col("text")).alias("evidence"))
-    site, evidence, posterior = (spare_name(docs, n) for n in ("site", "evidence", "posterior"))
-    priors = _host_priors(texts, languages, smoothing).select(F.struct("*").alias(site))
+    working = ("site", "prior", "evidence", "posterior")
+    site, prior, evidence, posterior = (spare_name(docs, name) for name in working)
+    priors = _host_priors(texts, languages, smoothing).toDF(site, prior)
+    sited = docs.withColumn(site, host)
+    scored = sited.withColumn(evidence, pinned(model.evidence(F.col("text"))))
 
-    others = _minus(F.col(site).mass, _vote(F.col(evidence)))
+    others = _minus(F.col(prior), _vote(F.col(evidence)))
     named = F.array_position(F.lit(list(languages)), primary_language(F.lit(declared))) - 1
     log_posterior = once(
         named,
@@ -83,11 +87,10 @@ def identify_language(
     is_known = (language != UNDETERMINED) | F.lit(len(languages) == 1)
     kept = (F.col(evidence).n_letters > 0) & is_known & (confidence >= min_confidence)
     return (
-        docs.withColumn(evidence, pinned(model.evidence(F.col("text"))))
-        .join(priors, host == F.col(site).host, "left")
+        salted_join(scored, priors, [site], "left", counted=sited)
         .withColumn(posterior, pinned(_softmax(log_posterior)))
         .withColumns({"language": language, "confidence": confidence, "kept": kept})
-        .drop(site, evidence, posterior)
+        .drop(site, prior, evidence, posterior)
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.columns import spare_name, uniform, whole_text
+from rosterlake.llm.salting import salted_join
 from rosterlake.llm.tasks import shuffle_partitions
 from rosterlake.llm.workspace import Workspace, lasting
 
@@ -45,18 +46,20 @@ def mix_sources(docs: DataFrame, weight: Column, epochs: float = 1.0, seed: int
     ``seed`` and ``doc_id``, or on the text where the id is null, so repeated rows draw alike.
     """
     docs = docs.drop("rate", "copy", "shuffle_key")
-    plan = spare_name(docs, "plan")
-    rates = _repetition_rates(docs, weight, epochs).select(F.struct("*").alias(plan))
+    source, plan = spare_name(docs, "source"), spare_name(docs, "plan")
+    # Inside a struct, a null source matches like any other.
+    key = F.struct(F.col("source").cast("string").alias("name"))
+    rates = _repetition_rates(docs, weight, epochs).select(key, F.struct("*")).toDF(source, plan)
     identity = [F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), whole_text())]
     draw = uniform(F.lit("count"), *identity)
     n_copies = F.col(plan).fewest + F.size(F.filter(F.col(plan).cdf, lambda below: below <= draw))
     copies = F.slice(F.sequence(F.lit(0), n_copies), 1, n_copies)
     partitions = shuffle_partitions(docs)
     return (
-        docs.join(rates, F.col("source").cast("string").eqNullSafe(F.col(plan).source))
+        salted_join(docs.withColumn(source, key), rates, [source])
         .withColumn("rate", F.col(plan).rate)
         .withColumn("copy", F.explode(copies))
-        .drop(plan)
+        .drop(source, plan)
         .withColumn("shuffle_key", uniform(F.lit("order"), "copy", *identity))
         # The key is uniform, so equal ranges of it balance the partitions without a sampling pass.
         .repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))

@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from rosterlake.llm.arrays import as_list, ranges, run_bounds
 from rosterlake.llm.columns import spare_name, whole_text
 from rosterlake.llm.components import LINK, find_roots, unite, with_component_minimum
+from rosterlake.llm.salting import salted_join
 from rosterlake.llm.tasks import Batches, Columns, map_batches, portions, whole_groups
 from rosterlake.llm.tiles import assign_tiles, blocks_for, deal_tiles
 from rosterlake.llm.workspace import Workspace, lasting
@@ -57,7 +58,7 @@ def simhash_groups(
         nodes = workspace.store(prints.groupBy("node").agg(F.min("doc_id").alias("component_id")))
         labels = unite(close_links(nodes, max_distance, tile_rows, workspace), workspace)
         groups = workspace.store(with_component_minimum(nodes, labels, "component_id", workspace))
-        grouped = prints.join(groups, "node")
+        grouped = salted_join(prints, groups, ["node"])
         return lasting(grouped.selectExpr("doc_id", "node AS fingerprint", "component_id"))
 
 
@@ -92,7 +93,7 @@ def close_links(
     members = sharded.withColumn("bucket", shard)
     crowded = members.groupBy("bucket").agg(blocks_for(F.count("*"), tile_rows).alias("n_blocks"))
     crowded = workspace.store(crowded.where("n_blocks > 2"))
-    tiles = assign_tiles(members.join(crowded, "bucket", "left"), F.col("n_blocks"))
+    tiles = assign_tiles(salted_join(members, crowded, ["bucket"], "left"), F.col("n_blocks"))
     tiles = deal_tiles(tiles.select("tile", "node", "keyed"))
     return map_batches(tiles, _link, LINK, n_keyed=n_keyed, max_distance=max_distance).distinct()
 

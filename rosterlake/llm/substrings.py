@@ -28,6 +28,7 @@ from rosterlake.llm.columns import (
 )
 from rosterlake.llm.factors import BlockIndex, Span, copied_spans
 from rosterlake.llm.postings import Matcher, match_postings, records
+from rosterlake.llm.salting import salted_join
 from rosterlake.llm.tasks import Batches, Columns, map_batches, map_texts, portions
 from rosterlake.llm.workspace import Workspace, lasting
 
@@ -70,7 +71,8 @@ def dedup_substrings(
         routes = workspace.store(routes.distinct())
         blocks = workspace.store(_routed_blocks(texts, routes, **shape))
         known = blocks.selectExpr("seniority AS source", "block AS source_block", "words AS known")
-        pairs = routes.join(blocks, ["seniority", "block"]).join(known, ["source", "source_block"])
+        routed = routes.join(blocks, ["seniority", "block"])
+        pairs = salted_join(routed, known, ["source", "source_block"], counted=routes)
         schema = "seniority long, version long, start long, end long"
         spans = lasting(
             map_batches(pairs, _parse, schema, **shape)
