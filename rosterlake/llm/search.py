@@ -2,6 +2,9 @@
 
 Shards are searched in waves that grow geometrically. Each wave starts from the k-th best score that
 the earlier ones found, so its trees prune from the first node on and report only improvements.
+
+Queries meet shards in tiles. As the data grows, a tile takes in several shards and several blocks
+of queries, which divides the rows shuffled, the trees built and the hits reported by as much.
 """
 
 import math
@@ -12,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.arrays import ranges
 from rosterlake.llm.kdtree import NO_SCORE, KDTree
 from rosterlake.llm.tasks import Batches, Columns, map_batches, shuffle_partitions, whole_groups
 from rosterlake.llm.workspace import Workspace, lasting
 from rosterlake.operators.frames import stack
 from rosterlake.operators.ordering import top_rows
 
+TILE_VALUES = 1 << 22
+
 _WAVE_GROWTH = 16
 _HIT = "query_id long, vec_id long, score long"
 
@@ -38,13 +42,15 @@ def top_inner_products(
     shard_rows: int = 4096,
     block_rows: int = 2048,
     leaf_rows: int = 128,
+    tile_values: int = TILE_VALUES,
 ) -> DataFrame:
     """For each query, the ``k`` vectors of highest inner product, ties to the smaller id.
 
     Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query
     never finds its own id. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``,
-    and fewer than ``k`` rows where there are fewer candidates. A task holds one shard of about
-    ``shard_rows`` vectors and one block of about ``block_rows`` queries at a time.
+    and fewer than ``k`` rows where there are fewer candidates. A tree holds about ``shard_rows``
+    vectors and is searched by about ``block_rows`` queries at a time. A task holds one tile: as
+    many shards and blocks as fit in ``tile_values`` components, and at least one of each.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
     zeros, and a score beyond 64 bits stops at that limit. A repeated candidate can be found twice.
@@ -54,16 +60,16 @@ def top_inner_products(
         vectors = workspace.store(_usable(vectors))
         queries = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
         queries = workspace.store(queries)
-        n_shards = max(1, math.ceil(vectors.count() / shard_rows))
-        n_blocks = max(1, math.ceil(queries.count() / block_rows))
-        vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-        queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+        vectors, n_shards, width = _in_parts(vectors, shard_rows)
+        queries, n_blocks, query_width = _in_parts(queries, block_rows)
+        max_span = tile_values // ((shard_rows + block_rows) * max(width, query_width))
         best = vectors.sparkSession.createDataFrame([], f"{_HIT}, place long").limit(0)
         shards = range(1)
         while shards:
             to_beat = best.where(F.col("place") == k)
             to_beat = to_beat.selectExpr("query_id AS vec_id", "score", "vec_id AS rival")
-            tiles = _tiles(queries.join(to_beat, "vec_id", "left"), vectors, shards, n_blocks)
+            asking = queries.join(to_beat, "vec_id", "left")
+            tiles = _tiles(asking, vectors, shards, n_blocks, max_span)
             hits = map_batches(tiles, _search, _HIT, k=k, leaf_rows=leaf_rows)
             hits = hits.unionByName(best.drop("place"))
             best = workspace.store(top_rows(hits, ["query_id"], [F.desc("score"), "vec_id"], k))
@@ -76,41 +82,71 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _tiles(queries: DataFrame, vectors: DataFrame, shards: range, n_blocks: int) -> DataFrame:
-    """Bring every block of queries together with each of the given shards."""
-    first, last = F.lit(shards[0]).cast("long"), F.lit(shards[-1])
-    asking = queries.withColumn("shard", F.explode(F.sequence(first, last)))
-    offered = vectors.where(F.col("shard").between(first, last))
-    offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    sides = [asking.withColumn("asks", F.lit(True)), offered.withColumn("asks", F.lit(False))]
-    tile = (F.col("shard") - first) * n_blocks + F.col("block")
-    partitions = min(shuffle_partitions(vectors), len(shards) * n_blocks)
+def _in_parts(rows: DataFrame, part_rows: int) -> tuple[DataFrame, int, int]:
+    """The rows with their shard or block as ``part``, the number of parts, and the widest row."""
+    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_parts = max(1, math.ceil(n_rows / part_rows))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))
+    return rows.withColumn("part", part), n_parts, width or 1
+
+
+def tile_span(n_shards: int, n_blocks: int, max_span: int, n_cores: int) -> int:
+    """The most shards and blocks to a tile that still leave a tile for every core."""
+    spans = range(2, min(max_span, max(n_shards, n_blocks)) + 1)
+    busy = (s for s in spans if math.ceil(n_shards / s) * math.ceil(n_blocks / s) >= n_cores)
+    return max(busy, default=1)
+
+
+def _tiles(
+    queries: DataFrame, vectors: DataFrame, shards: range, n_blocks: int, max_span: int
+) -> DataFrame:
+    """Bring every block of queries together with each of the given shards, on a grid of tiles."""
+    n_cores = min(shuffle_partitions(vectors), vectors.sparkSession.sparkContext.defaultParallelism)
+    span = tile_span(len(shards), n_blocks, max_span, n_cores)
+    n_across, n_down = math.ceil(len(shards) / span), math.ceil(n_blocks / span)
+
+    def each_of(n_places: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n_places - 1).cast("long")))
+
+    asking = queries.withColumns({"asks": F.lit(True), "down": F.col("part") % n_down})
+    offered = vectors.where(F.col("part").between(shards[0], shards[-1]))
+    offered = offered.withColumns({"asks": F.lit(False), "across": F.col("part") % n_across})
+    asking = asking.withColumn("across", each_of(n_across))
+    offered = offered.withColumn("down", each_of(n_down))
+    partitions = min(shuffle_partitions(vectors), n_across * n_down)
     return (
-        stack(sides)
-        .withColumn("tile", tile)
+        stack([asking, offered])
+        .withColumn("tile", F.col("across") * n_down + F.col("down"))
+        .drop("across", "down")
         .repartitionById(partitions, (F.col("tile") % partitions).cast("int"))
         .sortWithinPartitions("tile")
     )
 
 
 def _search(batches: Batches, k: int, leaf_rows: int) -> Iterator[Columns]:
+    """A block goes through a tile's trees in turn, and takes its k-th scores along."""
     for tile in whole_groups(batches, "tile"):
-        asks = tile["asks"].to_numpy(zero_copy_only=False)
-        if asks.all() or not asks.any():
-            continue
+        asks, parts = tile["asks"].to_numpy(zero_copy_only=False), tile["part"].to_numpy()
         row_ids, matrix = tile["vec_id"].to_numpy(), _padded_matrix(tile["vector"])
-        floor = tile["score"].fill_null(NO_SCORE).to_numpy()[asks, None]
-        rival = tile["rival"].fill_null(0).to_numpy()[asks, None]
-        scores, ids = np.repeat(floor, k, axis=1), np.repeat(rival, k, axis=1)
-        tree = KDTree(row_ids[~asks], matrix[~asks], leaf_rows)
-        tree.improve(row_ids[asks], matrix[asks], scores, ids)
-        is_new = (scores > NO_SCORE) & ((scores > floor) | (ids < rival))
-        query_ids = np.repeat(row_ids[asks], is_new.sum(axis=1))
-        yield {"query_id": query_ids, "vec_id": ids[is_new], "score": scores[is_new]}
+        floors = tile["score"].fill_null(NO_SCORE).to_numpy()
+        rivals = tile["rival"].fill_null(0).to_numpy()
+        trees = [KDTree(row_ids[rows], matrix[rows], leaf_rows) for rows in _by_part(parts, ~asks)]
+        for block in _by_part(parts, asks):
+            floor, rival = floors[block, None], rivals[block, None]
+            scores, ids = np.repeat(floor, k, axis=1), np.repeat(rival, k, axis=1)
+            for tree in trees:
+                tree.improve(row_ids[block], matrix[block], scores, ids)
+            is_new = (scores > NO_SCORE) & ((scores > floor) | (ids < rival))
+            query_ids = np.repeat(row_ids[block], is_new.sum(axis=1))
+            yield {"query_id": query_ids, "vec_id": ids[is_new], "score": scores[is_new]}
+
+
+def _by_part(parts: np.ndarray, among: np.ndarray) -> Iterator[np.ndarray]:
+    return (np.flatnonzero(among & (parts == part)) for part in np.unique(parts[among]))
 
 
 def _padded_matrix(vectors: pa.ListArray) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(1, lengths.max())), np.int64)
-    matrix[np.repeat(np.arange(len(vectors)), lengths), ranges(0, lengths)] = vectors.flatten()
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten()
     return matrix

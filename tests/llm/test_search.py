@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.kdtree import NO_SCORE, KDTree
 from rosterlake.llm.queries import nearest_embeddings
-from rosterlake.llm.search import quantized, top_inner_products
+from rosterlake.llm.search import quantized, tile_span, top_inner_products
 from tests.llm.corpora import stated_result, with_extra
 from tests.support import assert_same_table, frame_of, rows_of
 
@@ -38,6 +38,20 @@ def test_many_shards_waves_and_ties(spark, like_a_cluster, dimensions, reach, k)
     assert rows_of(found) == list(by_brute_force(rows[::20], rows, k))
 
 
+def test_tiles_of_one_shard_give_the_same(spark, like_a_cluster):
+    rng = random.Random(2)
+    rows = [(vec_id, [rng.randint(-3, 3) for _ in range(4)]) for vec_id in range(200)]
+    frames = frame_of(spark, rows[::10], VECTORS), frame_of(spark, rows, VECTORS)
+    found = top_inner_products(*frames, 5, shard_rows=20, block_rows=6, tile_values=1)
+    assert rows_of(found) == list(by_brute_force(rows[::10], rows, 5))
+
+
+def test_tiles_grow_until_memory_or_idle_cores_stop_them():
+    assert tile_span(n_shards=3, n_blocks=2, max_span=10, n_cores=8) == 1
+    assert tile_span(n_shards=16, n_blocks=4, max_span=10, n_cores=8) == 3
+    assert tile_span(n_shards=30_000, n_blocks=3000, max_span=10, n_cores=4000) == 10
+
+
 def test_boxes_prune_and_a_known_kth_score_prunes_more():
     rng = np.random.default_rng(1)
     tree = KDTree(np.arange(4096), rng.integers(-1000, 1000, (4096, 3)), leaf_rows=16)
