@@ -60,11 +60,10 @@ def dedup_lines(
     """
     with Workspace(docs.sparkSession) as workspace:
         members = workspace.store(_bucket_members(docs, similarity))
-        occurrences = workspace.store(_occurrences(docs))
-        lines = workspace.store(_suspect_lines(occurrences, members))
-        texts = workspace.store(_line_texts(docs, lines.where("shares_bucket"), workspace))
-        labels = _link_similar(texts, members, similarity, tile_chars, workspace)
-        keepers = with_component_minimum(lines.drop("shares_bucket"), labels, "first", workspace)
+        occurrences = workspace.store(_occurrences(docs, members, workspace))
+        lines = workspace.store(_suspect_lines(occurrences))
+        labels = _link_similar(lines, members, similarity, tile_chars, workspace)
+        keepers = with_component_minimum(lines.drop("line"), labels, "first", workspace)
         removals = lasting(
             salted_join(occurrences, workspace.store(keepers), ["node", "second_hash"])
             .where("place != first")
@@ -94,66 +93,48 @@ def _bucket_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return match_postings(docs.select(whole_text().cast("binary").alias("text")), matcher, expected)
 
 
-def _owners(docs: DataFrame) -> DataFrame:
-    return docs.select(seniority().alias("seniority"), text_version().alias("version"), "text")
-
-
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line's ``place`` and two hashes, without its text."""
+def _occurrences(docs: DataFrame, members: DataFrame, workspace: Workspace) -> DataFrame:
+    """Every line's ``place`` and two hashes, and the ``line`` itself if it shares a bucket."""
+    wanted = workspace.store(members.select("node").distinct()).withColumn("wanted", F.lit(True))
+    owners = docs.select(seniority().alias("seniority"), text_version().alias("version"), "text")
     each_line = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
-    return (
-        _owners(docs)
-        .select("seniority", "version", each_line)
+    lines = (
+        owners.select("seniority", "version", each_line)
         .where(F.ltrim("line", F.lit(string.whitespace)) != "")
-        .select(
-            F.struct("seniority", "version", "number").alias("place"),
-            F.xxhash64("line").alias("node"),
-            F.xxhash64(F.lit(1), "line").alias("second_hash"),
-        )
+        .withColumn("node", F.xxhash64("line"))
+    )
+    nodes = workspace.store(lines.select("node"))
+    return salted_join(lines, wanted, ["node"], "left", counted=nodes).select(
+        F.struct("seniority", "version", "number").alias("place"),
+        "node",
+        F.xxhash64(F.lit(1), "line").alias("second_hash"),
+        F.when(F.col("wanted"), F.col("line")).alias("line"),
     )
 
 
-def _suspect_lines(occurrences: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``first`` occurrence of each node that repeats or ``shares_bucket`` with another.
+def _suspect_lines(occurrences: DataFrame) -> DataFrame:
+    """The ``first`` occurrence of each node that repeats or shares a bucket.
 
     Another line that happens to have the same hash differs in its second one, and is left alone.
     """
-    first = F.struct(F.col("place").alias("first"), "second_hash")
-    sharing = members.select("node").distinct().withColumn("shares_bucket", F.lit(True))
+    first = F.struct(F.col("place").alias("first"), "second_hash", "line")
     return (
         occurrences.groupBy("node")
         .agg(F.min(first).alias("earliest"), F.count("*").alias("copies"))
-        .join(sharing, "node", "left")
-        .where("copies > 1 OR shares_bucket")
-        .select("node", "earliest.*", "shares_bucket")
-    )
-
-
-def _line_texts(docs: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """The ``line`` of each ``node``, read from its first occurrence only, however common it is."""
-    wanted = lines.groupBy("first.seniority", "first.version")
-    wanted = workspace.store(wanted.agg(F.collect_list("first.number").alias("numbers")))
-
-    def picked(all_lines: Column) -> Column:
-        return F.transform("numbers", lambda number: all_lines[number])
-
-    return (
-        _owners(docs)
-        .join(wanted, ["seniority", "version"])
-        .select(F.explode(once(F.split(whole_text(), "\n"), picked)).alias("line"))
-        .select(F.xxhash64("line").alias("node"), "line")
-        .distinct()
+        .where("copies > 1 OR earliest.line IS NOT NULL")
+        .select("node", "earliest.*")
     )
 
 
 def _link_similar(
-    texts: DataFrame,
+    lines: DataFrame,
     members: DataFrame,
     similarity: Similarity,
     tile_chars: int,
     workspace: Workspace,
 ) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another."""
+    texts = lines.where("line IS NOT NULL").select("node", "line")
     followers = members.where("node != pivot").selectExpr("pivot AS a", "node AS b")
     pairs = followers.distinct().join(texts.toDF("b", "line_b"), "b")
     pairs = salted_join(pairs, texts.toDF("a", "line_a"), ["a"], counted=followers)
