@@ -18,9 +18,9 @@ from rosterlake.sources.league import League
 from rosterlake.sources.schemas import SOURCE_SCHEMAS
 from rosterlake.star.dimensions import describe_weeks, numbered_weeks, static_dimensions
 from rosterlake.star.fact import fact_rows, kept, published_fact, scope_rules, stat_census
-from rosterlake.star.schemas import FACT, FACT_PARTITIONING, PRICE_FACT, WEEK
+from rosterlake.star.schemas import FACT, FACT_DETAIL, FACT_PARTITIONING, PRICE_FACT, WEEK
 from rosterlake.star.views import renumbered_dimensions, with_surrogate_keys
-from rosterlake.storage import materialize
+from rosterlake.storage import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -62,12 +62,17 @@ class StarPlan:
         self.scope = scope
         self.variants = variants
         self._census = materialize(stat_census(league, scope, variants))
+        self._rows = fact_rows(league, scope, variants)
+
+    def store_rows(self, scratch: Scratch) -> DataFrame:
+        """Compute the fact's rows once, for a caller that makes further tables from them."""
+        self._rows = scratch.store(self._rows.select(*FACT_DETAIL))
+        return self._rows
 
     def fact_and_weeks(self) -> dict[str, DataFrame]:
         """The fact and the week dimension, by table name."""
         weeks = numbered_weeks(kept(self._census))
-        rows = fact_rows(self.league, self.scope, self.variants)
-        fact = published_fact(rows, broadcast_if_small(weeks))
+        fact = published_fact(self._rows, broadcast_if_small(weeks))
         return {"dim_time": describe_weeks(self.league, weeks), FACT: fact}
 
     def tables(self) -> dict[str, DataFrame]:
@@ -133,14 +138,16 @@ def build_warehouse(
     plan, warehouse = StarPlan(spark, league, scope, variants), Warehouse(spark, output_dir)
 
     def write() -> None:
-        tables = plan.tables()
         if dry_run:
+            tables = plan.tables()
             concurrently(spark, tables, lambda n: tables[n].write.save(None, "noop", "append"))
             return
-        warehouse.replace(tables, scope, variants, plan.partitions())
         wanted = derivable(league, {*derived, *warehouse.derived()})
-        if wanted and variants == NO_VARIANTS:
-            derive_tables(warehouse, league, wanted)
+        with Scratch(spark) as scratch:
+            rows = plan.store_rows(scratch) if wanted and variants == NO_VARIANTS else None
+            warehouse.replace(plan.tables(), scope, variants, plan.partitions())
+            if rows is not None:
+                derive_tables(warehouse, league, wanted, rows)
 
     steps = {"write": write, "report": plan.report}
     report = concurrently(spark, steps, lambda step: steps[step]())["report"]

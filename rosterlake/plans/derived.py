@@ -32,14 +32,21 @@ log = logging.getLogger(__name__)
 
 
 def derive_tables(
-    warehouse: Warehouse, league: League, names: Collection[str] = tuple(DERIVED_SCHEMAS)
+    warehouse: Warehouse,
+    league: League,
+    names: Collection[str] = tuple(DERIVED_SCHEMAS),
+    fact: DataFrame | None = None,
 ) -> None:
-    """Write the named tables in full, from the sources and the logs that the fact was made of."""
+    """Write the named tables in full, from the sources and the logs that the fact was made of.
+
+    A caller that has the ``fact`` rows stored with their working columns spares making them again.
+    """
     with warehouse.deriving(names), Scratch(warehouse.spark) as scratch:
         league = impact_of_logs(league, scratch, warehouse.follow()).after()
-        fact = fact_rows(league, warehouse.scope())
-        if len(names) > 1:
-            fact = scratch.store(fact.select(*FACT_DETAIL))
+        if fact is None:
+            fact = fact_rows(league, warehouse.scope())
+            if len(names) > 1:
+                fact = scratch.store(fact.select(*FACT_DETAIL))
 
         def write(name: str) -> None:
             if name == PRICE_FACT:
@@ -57,14 +64,11 @@ def refresh_derived(
     current = [name for name, is_current in warehouse.derived().items() if is_current]
     possible = derivable(league, current)
     warehouse.mark_outdated(set(current) - set(possible))
-    with Scratch(warehouse.spark) as scratch:
 
-        def refresh(name: str) -> None:
-            rows = _rows_of(name, warehouse, league, fact)
-            stored = rows if rows is fact else scratch.store(rows)
-            warehouse.table(name).overwrite_where(stored, tournaments)
+    def refresh(name: str) -> None:
+        warehouse.table(name).overwrite_where(_rows_of(name, warehouse, league, fact), tournaments)
 
-        concurrently(warehouse.spark, possible, refresh)
+    concurrently(warehouse.spark, possible, refresh)
 
 
 def derivable(league: League, names: Collection[str]) -> list[str]:

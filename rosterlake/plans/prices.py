@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake.functions.results import total
+from rosterlake.sinks.shelved import ShelvedTable
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.star.prices import OUTCOMES, keyed_prices, priced
 
@@ -13,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def load_prices(
-    table: ParquetTable, feed: DataFrame, players: DataFrame, weeks: DataFrame
+    table: ParquetTable | ShelvedTable, feed: DataFrame, players: DataFrame, weeks: DataFrame
 ) -> dict[str, int]:
     """Replace the price fact, and return what became of the feed's rows, counted on the way.
 

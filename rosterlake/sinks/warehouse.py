@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from rosterlake.config import NO_VARIANTS, Scope, Variants
 from rosterlake.parallel import concurrently
+from rosterlake.sinks.shelved import ShelvedTable
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sources.schemas import BIGINT, extended
 from rosterlake.star.schemas import (
@@ -30,6 +31,9 @@ _SCHEMAS = DIMENSION_SCHEMAS | {FACT: FACT_SCHEMA} | DERIVED_SCHEMAS
 
 _BUILDING, _REFRESHING, _READY, _APPENDING = "building", "refreshing", "ready", "appending"
 
+# Marks a current derived table. One in an earlier layout lacks it, and must be derived again.
+_SHELVED = "shelved"
+
 
 class WarehouseNotReady(RuntimeError):
     """The folder holds no warehouse, or the table or job asked for would give wrong results."""
@@ -48,14 +52,15 @@ class Warehouse:
         self.folder = folder
         self._note = f"{folder}/_state/warehouse.json"
 
-    def table(self, name: str) -> ParquetTable:
+    def table(self, name: str) -> ParquetTable | ShelvedTable:
         """A table by name, whatever state the warehouse is in."""
         schema = _SCHEMAS[name]
         if name in LOOKUP_KEYS.values() and self.variants().surrogate_keys:
             schema = extended(schema, source_id=BIGINT)
         partition_by = () if name in DIMENSION_SCHEMAS else FACT_PARTITIONING
         path = f"{self.folder}/{relative_path(name)}"
-        return ParquetTable(self.spark, path, schema, partition_by)
+        kind = ShelvedTable if name in DERIVED_SCHEMAS else ParquetTable
+        return kind(self.spark, path, schema, partition_by)
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. Refuses while the tables might come from different runs."""
@@ -98,7 +103,7 @@ class Warehouse:
 
     def derived(self) -> dict[str, bool]:
         """The derived tables that the warehouse keeps, and whether each agrees with the fact."""
-        return self._state().get("derived", {})
+        return {name: mark == _SHELVED for name, mark in self._state().get("derived", {}).items()}
 
     def build_id(self) -> str:
         """A name that changes with every full build."""
@@ -190,12 +195,15 @@ class Warehouse:
         self.require_refreshable()
         self.mark_outdated(names)
         yield
-        self._update_state(derived=self.derived() | dict.fromkeys(names, True))
+        self._mark(names, _SHELVED)
 
     def mark_outdated(self, names: Collection[str]) -> None:
         """Make reading some derived tables fail until they have been derived again."""
         if names:
-            self._update_state(derived=self.derived() | dict.fromkeys(names, False))
+            self._mark(names, False)
+
+    def _mark(self, names: Collection[str], mark: str | bool) -> None:
+        self._update_state(derived=self._state().get("derived", {}) | dict.fromkeys(names, mark))
 
     def _switch_fact(self, rows: DataFrame, earlier_state: dict) -> None:
         fact = self.table(FACT)
