@@ -1,6 +1,7 @@
 """The reports, answered from a written warehouse without touching any source table or feed."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +68,9 @@ def stored_report(warehouse: Warehouse, name: str) -> DataFrame:
 
 def player_headlines(warehouse: Warehouse) -> DataFrame:
     """Every row of the eight reports on players, cut down to its keys, ``maps`` and ``figure``."""
+    read = cache(warehouse.read)
     reports = (
-        stored_report(warehouse, name).withColumns(
+        REPORTS[name](read).withColumns(
             {"report": F.lit(name), "maps": F.expr(maps), "figure": F.expr(figure)}
         )
         for name, (maps, figure) in _HEADLINES.items()

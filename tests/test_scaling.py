@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlake.analytics.stored import player_headlines
+from rosterlake.operators.frames import no_rows
 from rosterlake.sinks.shelved import SHELVES
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
@@ -43,3 +45,15 @@ def test_a_broken_write_loses_no_other_tournament_of_the_shelf(spark, tmp_path,
         table.overwrite_where(changed, changed.select("tournament_id"))
     table.overwrite_where(changed, changed.select("tournament_id"))
     assert rows_of(table.read().agg(F.count("*"), F.sum("price"))) == [(40, 202.0)]
+
+
+def test_the_reports_on_players_open_each_table_once(spark, tmp_path, monkeypatch):
+    opened = []
+
+    def read(warehouse, name):
+        opened.append(name)
+        return no_rows(spark, warehouse.table(name).schema)
+
+    monkeypatch.setattr(Warehouse, "read", read)
+    player_headlines(Warehouse(spark, str(tmp_path)))
+    assert len(opened) == len(set(opened)) == 6
