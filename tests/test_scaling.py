@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from rosterlake.analytics.stored import player_headlines
 from rosterlake.operators.frames import no_rows
+from rosterlake.plans.stat_access import FiledStats
 from rosterlake.sinks.shelved import SHELVES
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
+from rosterlake.sources.league import read_league
 from rosterlake.star.schemas import PRICE_FACT
-from tests.support import files_under, folders_under, rows_of, stop
+from tests.support import files_under, folders_under, rows_of, stop, write_league
 
 
 def prices(spark, start, end, price, region="NA"):
@@ -57,3 +59,23 @@ def test_the_reports_on_players_open_each_table_once(spark, tmp_path, monkeypatc
     monkeypatch.setattr(Warehouse, "read", read)
     player_headlines(Warehouse(spark, str(tmp_path)))
     assert len(opened) == len(set(opened)) == 6
+
+
+@pytest.fixture(scope="module")
+def many(spark, tmp_path_factory):
+    """A hundred tournaments, each with one phase, match, map and stat row of the same id."""
+    links = {
+        "tournament_phase": "tournament_id",
+        "tournament_match": "tournament_phase_id",
+        "match_map": "match_id",
+        "player_map_stats": "match_map_id",
+    }
+    tables = {table: [{"id": n, link: n} for n in range(100)] for table, link in links.items()}
+    tables["tournament"] = [{"id": n} for n in range(100)]
+    return read_league(spark, write_league(tmp_path_factory.mktemp("many"), tables))
+
+
+def test_filed_stat_rows_take_a_bounded_number_of_folders(spark, many, tmp_path):
+    stats = FiledStats(many, str(tmp_path), "first")
+    assert len(folders_under(tmp_path / "rows")) == SHELVES
+    assert rows_of(stats.on_maps(spark.range(40, 42)), "id") == [(40,), (41,)]
