@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from rosterlake.functions.predicates import filled
 from rosterlake.operators.changes import apply_versions, latest_versions
 from rosterlake.operators.frames import stack
+from rosterlake.operators.sieve import without_keys
 from rosterlake.parallel import concurrently
 from rosterlake.plans.stat_access import ScannedStats, StatAccess
 from rosterlake.sources.league import League
@@ -47,7 +48,7 @@ class ChangeImpact:
             return rows
         versions = self.versions[_STATS]
         arrived = ScannedStats(versions.where("NOT deleted")).on_maps(map_ids)
-        return rows.join(versions, "id", "left_anti").unionByName(arrived.select(*rows.columns))
+        return without_keys(rows, versions, ["id"]).unionByName(arrived.select(*rows.columns))
 
     def touched(self, table: str) -> DataFrame:
         """The ``id`` of every row that changed, or that a touched row below is or was part of."""

@@ -4,14 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.analytics.stored import player_headlines
+from rosterlake.operators import sieve
 from rosterlake.operators.frames import no_rows
-from rosterlake.plans.stat_access import FiledStats
+from rosterlake.plans.stat_access import FiledStats, ScannedStats
 from rosterlake.sinks.shelved import SHELVES
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import read_league
 from rosterlake.star.schemas import PRICE_FACT
-from tests.support import files_under, folders_under, rows_of, stop, write_league
+from tests.support import files_under, folders_under, plan_of, rows_of, session_settings, stop, write_league
 
 
 def prices(spark, start, end, price, region="NA"):
@@ -79,3 +80,33 @@ def test_filed_stat_rows_take_a_bounded_number_of_folders(spark, many, tmp_path)
     stats = FiledStats(many, str(tmp_path), "first")
     assert len(folders_under(tmp_path / "rows")) == SHELVES
     assert rows_of(stats.on_maps(spark.range(40, 42)), "id") == [(40,), (41,)]
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
+def is_sifted(rows):
+    return any(line.startswith("Join condition") and "_word0" in line for line in plan_of(rows))
+
+
+@pytest.mark.parametrize("most_blocks", [1, 1000])
+def test_sifted_joins_are_exact(spark, nothing_is_small, monkeypatch, most_blocks):
+    monkeypatch.setattr(sieve, "_MOST_BLOCKS", most_blocks)
+    rows = spark.range(-5000, 5000).selectExpr("nullif(id DIV 2, 0) AS key", "id")
+    keys = rows.where("id % 20 < 2 AND id >= 0").select("key")
+    for sifted, how in [(sieve.with_keys, "semi"), (sieve.without_keys, "anti")]:
+        assert rows_of(sifted(rows, keys, ["key"])) == rows_of(rows.join(keys, "key", how))
+
+
+def test_few_unmatched_rows_pass_the_sieve(spark, nothing_is_small):
+    candidates, _ = sieve._sifted(spark.range(50_000), spark.range(0, 50_000, 10), ["id"])
+    assert 5000 <= candidates.count() < 7500
+
+
+def test_the_stat_rows_of_some_maps_are_sifted_before_the_shuffle(spark, many, nothing_is_small):
+    found = ScannedStats(many["player_map_stats"]).on_maps(spark.range(3, 5))
+    assert is_sifted(found)
+    assert rows_of(found, "id") == [(3,), (4,)]
