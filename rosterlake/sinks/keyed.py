@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.operators.frames import no_rows, stack
+from rosterlake.operators.sieve import with_keys, without_keys
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sources.schemas import BIGINT, BOOLEAN, SOURCE_SCHEMAS, extended
 from rosterlake.storage import read_note, write_note
@@ -57,7 +58,7 @@ class KeyedTable:
             return self.read()
         given = [column for column in self.key if column in keys.columns]
         nearby = self._rows(_covering_ranges(keys, self.key[0]))
-        return nearby.join(keys.select(*given).distinct(), given, "semi").select(*self.schema.names)
+        return with_keys(nearby, keys.select(*given).distinct(), given).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -96,7 +97,7 @@ class KeyedTable:
         changes = stack(later)
         last = changes.groupBy(*self.key).agg(F.max("layer").alias("layer"))
         current = changes.join(last, last.columns, "semi") if len(later) > 1 else changes
-        return oldest.join(last, self.key, "anti").unionByName(current.drop("layer"))
+        return without_keys(oldest, last, self.key).unionByName(current.drop("layer"))
 
     def _add_layer(self, below: list, rows: DataFrame, batch: int) -> list:
         """Write over a folder that no listed layer uses, which is how folded layers go away."""

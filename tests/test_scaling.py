@@ -7,6 +7,7 @@ from rosterlake.analytics.stored import player_headlines
 from rosterlake.operators import sieve
 from rosterlake.operators.frames import no_rows
 from rosterlake.plans.stat_access import FiledStats, ScannedStats
+from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sinks.shelved import SHELVES
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
@@ -110,3 +111,14 @@ def test_the_stat_rows_of_some_maps_are_sifted_before_the_shuffle(spark, many, n
     found = ScannedStats(many["player_map_stats"]).on_maps(spark.range(3, 5))
     assert is_sifted(found)
     assert rows_of(found, "id") == [(3,), (4,)]
+
+
+def test_a_keyed_table_leaves_unchanged_rows_out_of_the_shuffle(spark, tmp_path, nothing_is_small):
+    rows = prices(spark, 0, 1000, 5)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["fk_player"])
+    table.overwrite(rows)
+    table.replace(prices(spark, 990, 1010, 7))
+    found = table.lookup(spark.range(989, 991).toDF("fk_player"))
+    assert is_sifted(table.read()) and is_sifted(found)
+    assert rows_of(table.read().groupBy("price").count()) == [(5.0, 990), (7.0, 20)]
+    assert rows_of(found, "fk_player", "price") == [(989, 5.0), (990, 7.0)]
