@@ -122,3 +122,19 @@ def test_a_keyed_table_leaves_unchanged_rows_out_of_the_shuffle(spark, tmp_path,
     assert is_sifted(table.read()) and is_sifted(found)
     assert rows_of(table.read().groupBy("price").count()) == [(5.0, 990), (7.0, 20)]
     assert rows_of(found, "fk_player", "price") == [(989, 5.0), (990, 7.0)]
+
+
+@pytest.fixture
+def unreadable(spark, tmp_path):
+    rows, folder = prices(spark, 0, 3, 5), tmp_path / "table"
+    table = ParquetTable(spark, str(folder), rows.schema, ("region", "tournament_id"))
+    table.overwrite(rows)
+    for path in files_under(folder):
+        # Made up for the test: damaged contents fail whatever opens the file.
+        (folder / path).write_text("damaged")
+    return table
+
+
+def test_partitions_are_replaced_and_emptied_without_opening_them(spark, unreadable):
+    unreadable.overwrite_where(prices(spark, 0, 1, 7), spark.range(3).toDF("tournament_id"))
+    assert rows_of(unreadable.read(), "tournament_id", "price") == [(0, 7.0)]
