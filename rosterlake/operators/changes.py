@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.ordering import top_rows
+from rosterlake.operators.sieve import without_keys
 
 
 def latest_versions(log: DataFrame) -> DataFrame:
@@ -20,5 +21,5 @@ def latest_versions(log: DataFrame) -> DataFrame:
 
 def apply_versions(table: DataFrame, versions: DataFrame) -> DataFrame:
     """``table`` with its rows replaced, added or removed as ``latest_versions`` says."""
-    untouched = table.join(versions.select("id"), "id", "left_anti")
+    untouched = without_keys(table, versions, ["id"])
     return untouched.unionByName(versions.where(~F.col("deleted")).select(*table.columns))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.analytics.stored import player_headlines
 from rosterlake.operators import sieve
+from rosterlake.operators.changes import apply_versions
 from rosterlake.operators.frames import no_rows
 from rosterlake.plans.stat_access import FiledStats, ScannedStats
 from rosterlake.sinks.keyed import KeyedTable
@@ -138,3 +139,11 @@ def unreadable(spark, tmp_path):
 def test_partitions_are_replaced_and_emptied_without_opening_them(spark, unreadable):
     unreadable.overwrite_where(prices(spark, 0, 1, 7), spark.range(3).toDF("tournament_id"))
     assert rows_of(unreadable.read(), "tournament_id", "price") == [(0, 7.0)]
+
+
+def test_applying_changes_leaves_other_rows_out_of_the_shuffle(spark, nothing_is_small):
+    table = spark.range(4).selectExpr("id", "'old' AS label")
+    versions = spark.range(2, 5).selectExpr("id", "'new' AS label", "id = 3 AS deleted")
+    changed = apply_versions(table, versions)
+    assert is_sifted(changed)
+    assert rows_of(changed) == [(0, "old"), (1, "old"), (2, "new"), (4, "new")]
