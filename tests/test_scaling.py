@@ -147,3 +147,9 @@ def test_applying_changes_leaves_other_rows_out_of_the_shuffle(spark, nothing_is
     changed = apply_versions(table, versions)
     assert is_sifted(changed)
     assert rows_of(changed) == [(0, "old"), (1, "old"), (2, "new"), (4, "new")]
+
+
+def test_looking_for_crowded_partitions_opens_no_file(spark, unreadable):
+    before = files_under(unreadable.path)
+    unreadable.compact(spark.range(3).toDF("tournament_id"), spare_files=1)
+    assert files_under(unreadable.path) == before
