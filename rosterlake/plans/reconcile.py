@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.regions import region_key
+from rosterlake.functions.results import total
 from rosterlake.operators.frames import stack
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import League
@@ -20,16 +21,17 @@ def compare_tournaments(warehouse: Warehouse, league: League) -> DataFrame:
     """Per tournament, its stored rows, the rows that it should have, and a ``status``.
 
     The status is ``current``, ``stale``, ``missing`` from the warehouse, or ``obsolete``. Each
-    side is reduced to a count and a sum of row hashes, so the two facts are never joined. A row's
-    hash includes what the week dimension says about its stage.
+    side is reduced to a count and a sum of row hashes, so the two facts are never joined. Rows are
+    summed by week first, and only those sums meet what the week dimension says about their stage.
     """
     warehouse.require_refreshable()
     stage = F.when(has_week(), F.col("stage_id"))
     described = stages(league).withColumn("fk_region", region_key(F.col("region")))
     due = fact_rows(league, warehouse.scope()).withColumn("stage_id", stage)
+    due = _row_sums(due, *WEEK)
     due = due.join(described.select("stage_id", _stage_hash()), "stage_id", "left")
     weeks = warehouse.stored("dim_time").select(F.col("id").alias("fk_time"), *WEEK, _stage_hash())
-    stored = warehouse.stored(FACT).join(weeks, "fk_time", "left")
+    stored = _row_sums(warehouse.stored(FACT), "fk_time").join(weeks, "fk_time", "left")
     stored_rows, source_rows = F.col("stored_rows"), F.col("source_rows")
     status = (
         F.when(stored_rows == 0, "missing")
@@ -38,11 +40,11 @@ def compare_tournaments(warehouse: Warehouse, league: League) -> DataFrame:
         .otherwise("stale")
     )
     return (
-        stack([_row_hashes(stored, "stored"), _row_hashes(due, "source")])
+        stack([_week_hashes(stored, "stored"), _week_hashes(due, "source")])
         .groupBy("tournament_id")
         .agg(
-            F.count("stored").alias("stored_rows"),
-            F.count("source").alias("source_rows"),
+            total("stored_rows").alias("stored_rows"),
+            total("source_rows").alias("source_rows"),
             (F.sum("stored") == F.sum("source")).alias("same_hashes"),
         )
         .select("tournament_id", "stored_rows", "source_rows", status.alias("status"))
@@ -60,10 +62,24 @@ def _stage_hash() -> Column:
     return _hash("stage_name", "stage_type", "tournament_id", "fk_region").alias("stage_hash")
 
 
-def _row_hashes(fact: DataFrame, name: str) -> DataFrame:
+def _row_sums(fact: DataFrame, *week: str) -> DataFrame:
+    digest = _summand(*(name for name in FACT_CONTENT if name not in WEEK))
+    sums = F.count("*").alias("n_rows"), F.sum(digest).alias("digest")
+    return fact.groupBy("tournament_id", *week).agg(*sums)
+
+
+def _week_hashes(sums: DataFrame, name: str) -> DataFrame:
+    week = [*WEEK, "stage_hash"]
+    return (
+        sums.groupBy("tournament_id", *week)
+        .agg(F.sum("n_rows").alias(f"{name}_rows"), F.sum("digest").alias("digest"))
+        .select("tournament_id", f"{name}_rows", _summand(*week, "digest").alias(name))
+    )
+
+
+def _summand(*columns: str) -> Column:
     # Decimals keep the sum in range.
-    digest = _hash(*FACT_CONTENT, "stage_hash").cast("decimal(28, 0)")
-    return fact.select("tournament_id", digest.alias(name))
+    return _hash(*columns).cast("decimal(28, 0)")
 
 
 def _hash(*columns: str) -> Column:

@@ -1,5 +1,7 @@
 """Folders, shuffles, broadcasts and tasks must stay in bounds as the tables grow."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from rosterlake.analytics.stored import player_headlines
 from rosterlake.operators import sieve
 from rosterlake.operators.changes import apply_versions
 from rosterlake.operators.frames import no_rows
+from rosterlake.plans.queries import new_warehouse
+from rosterlake.plans.reconcile import compare_tournaments
 from rosterlake.plans.stat_access import FiledStats, ScannedStats
 from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sinks.shelved import SHELVES
@@ -153,3 +157,13 @@ def test_looking_for_crowded_partitions_opens_no_file(spark, unreadable):
     before = files_under(unreadable.path)
     unreadable.compact(spark.range(3).toDF("tournament_id"), spare_files=1)
     assert files_under(unreadable.path) == before
+
+
+def shuffles_of(rows, column):
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "\n".join(plan_of(rows))))
+
+
+def test_checksums_shuffle_only_the_stat_rows_and_only_once(spark, sample, like_a_cluster):
+    compared = compare_tournaments(new_warehouse(spark, sample), sample)
+    assert shuffles_of(compared, "deaths") == 1
+    assert rows_of(compared) == [(1, 10, 10, "current"), (2, 1, 1, "current"), (3, 2, 2, "current")]
