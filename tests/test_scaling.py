@@ -167,3 +167,9 @@ def test_checksums_shuffle_only_the_stat_rows_and_only_once(spark, sample, like_
     compared = compare_tournaments(new_warehouse(spark, sample), sample)
     assert shuffles_of(compared, "deaths") == 1
     assert rows_of(compared) == [(1, 10, 10, "current"), (2, 1, 1, "current"), (3, 2, 2, "current")]
+
+
+def test_a_rebuild_learns_the_earlier_partitions_without_opening_them(spark, unreadable):
+    partitions = prices(spark, 0, 3, 5).select("region", "tournament_id")
+    assert unreadable.has_only_partitions(partitions)
+    assert not unreadable.has_only_partitions(partitions.where("tournament_id > 0"))
