@@ -10,7 +10,7 @@ from rosterlake.operators.frames import id_rows
 from rosterlake.operators.ordering import with_dense_ids
 from rosterlake.plans.derived import refresh_derived
 from rosterlake.plans.impact import ChangeImpact, impact_of_logs, only_matches
-from rosterlake.plans.stat_access import FiledStats
+from rosterlake.plans.stat_access import FiledStats, ScannedStats
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.conform import SourceError
@@ -40,6 +40,8 @@ def refresh_tournaments(
     with warehouse.refreshing(new_sources=True), Scratch(warehouse.spark) as scratch:
         warehouse.write(static_dimensions(warehouse.spark, league))
         narrowed = only_matches(league, _matches_of(league, tournaments), scratch)
+        stats = ScannedStats(league["player_map_stats"]).on_maps(narrowed["match_map"].select("id"))
+        narrowed = narrowed.replacing(player_map_stats=stats)
         _replace_tournaments(warehouse, narrowed, tournaments, scratch)
 
 

@@ -9,6 +9,7 @@ from rosterlake.analytics.stored import player_headlines
 from rosterlake.operators import sieve
 from rosterlake.operators.changes import apply_versions
 from rosterlake.operators.frames import no_rows
+from rosterlake.plans import refresh
 from rosterlake.plans.queries import new_warehouse
 from rosterlake.plans.reconcile import compare_tournaments
 from rosterlake.plans.stat_access import FiledStats, ScannedStats
@@ -173,3 +174,11 @@ def test_a_rebuild_learns_the_earlier_partitions_without_opening_them(spark, unr
     partitions = prices(spark, 0, 3, 5).select("region", "tournament_id")
     assert unreadable.has_only_partitions(partitions)
     assert not unreadable.has_only_partitions(partitions.where("tournament_id > 0"))
+
+
+def test_a_refresh_joins_only_the_stat_rows_of_its_tournaments(spark, sample, monkeypatch):
+    leagues = []
+    monkeypatch.setattr(refresh, "_replace_tournaments", lambda *given: leagues.append(given[1]))
+    monkeypatch.setattr(refresh.Scratch, "discard", lambda _: None)
+    refresh.refresh_tournaments(new_warehouse(spark, sample), sample, [3])
+    assert rows_of(leagues[0]["player_map_stats"], "id") == [(11,), (12,)]
