@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.config import DEFAULT_SCOPE, NO_VARIANTS, Scope, Variants
 from rosterlake.functions.results import total
 from rosterlake.operators.frames import stack
-from rosterlake.operators.joins import broadcast_if_small
+from rosterlake.operators.joins import broadcast_dimension
 from rosterlake.parallel import concurrently
 from rosterlake.plans.derived import derivable, derive_tables
 from rosterlake.sinks.warehouse import Warehouse, relative_path
@@ -72,7 +72,7 @@ class StarPlan:
     def fact_and_weeks(self) -> dict[str, DataFrame]:
         """The fact and the week dimension, by table name."""
         weeks = numbered_weeks(kept(self._census))
-        fact = published_fact(self._rows, broadcast_if_small(weeks))
+        fact = published_fact(self._rows, broadcast_dimension(weeks))
         return {"dim_time": describe_weeks(self.league, weeks), FACT: fact}
 
     def tables(self) -> dict[str, DataFrame]:

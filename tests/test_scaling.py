@@ -18,6 +18,7 @@ from rosterlake.sinks.shelved import SHELVES
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import read_league
+from rosterlake.star.fact import fact_rows
 from rosterlake.star.schemas import PRICE_FACT
 from tests.support import files_under, folders_under, plan_of, rows_of, session_settings, stop, write_league
 
@@ -182,3 +183,7 @@ def test_a_refresh_joins_only_the_stat_rows_of_its_tournaments(spark, sample, mo
     monkeypatch.setattr(refresh.Scratch, "discard", lambda _: None)
     refresh.refresh_tournaments(new_warehouse(spark, sample), sample, [3])
     assert rows_of(leagues[0]["player_map_stats"], "id") == [(11,), (12,)]
+
+
+def test_stat_rows_meet_their_maps_without_being_sorted(sample, like_a_cluster):
+    assert not re.search(r"\) Sort\nInput .*pms_id", "\n".join(plan_of(fact_rows(sample))))
