@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from rosterlake.operators.joins import broadcast_dimension
 from rosterlake.operators.ordering import with_dense_ids
 from rosterlake.parallel import concurrently
 from rosterlake.star.schemas import LOOKUP_KEYS
@@ -41,11 +42,15 @@ def renumbered_dimensions(dimensions: Mapping[str, DataFrame]) -> dict[str, Data
 
 def with_surrogate_keys(fact: DataFrame, renumbered: Mapping[str, DataFrame]) -> DataFrame:
     """Point the fact's keys at ``renumbered_dimensions``. A key without a member becomes null."""
+    numbers = {
+        name: broadcast_dimension(renumbered[name].select("source_id", "id"))
+        for name in set(LOOKUP_KEYS.values())
+    }
     remapped = fact
     for key, name in LOOKUP_KEYS.items():
         remapped = (
             remapped.withColumnRenamed(key, "source_id")
-            .join(renumbered[name].selectExpr("source_id", f"id AS {key}"), "source_id", "left")
+            .join(numbers[name].selectExpr("source_id", f"id AS {key}"), "source_id", "left")
             .drop("source_id")
         )
     return remapped.select(*fact.columns)

@@ -19,7 +19,9 @@ from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import read_league
 from rosterlake.star.fact import fact_rows
-from rosterlake.star.schemas import PRICE_FACT
+from rosterlake.star.schemas import LOOKUP_KEYS, PRICE_FACT
+from rosterlake.star.views import with_surrogate_keys
+from rosterlake.storage import materialize
 from tests.support import files_under, folders_under, plan_of, rows_of, session_settings, stop, write_league
 
 
@@ -187,3 +189,12 @@ def test_a_refresh_joins_only_the_stat_rows_of_its_tournaments(spark, sample, mo
 
 def test_stat_rows_meet_their_maps_without_being_sorted(sample, like_a_cluster):
     assert not re.search(r"\) Sort\nInput .*pms_id", "\n".join(plan_of(fact_rows(sample))))
+
+
+def test_small_dimensions_renumber_the_fact_without_shuffling_it(spark):
+    overrated = spark.range(2_000_000).where("id < 3").selectExpr("id AS source_id", "id + 1 AS id")
+    dimensions = dict.fromkeys(LOOKUP_KEYS.values(), materialize(overrated))
+    fact = spark.range(2, 4).selectExpr(*(f"id AS {key}" for key in [*LOOKUP_KEYS, "deaths"]))
+    renumbered = with_surrogate_keys(fact, dimensions)
+    assert shuffles_of(renumbered, "deaths") == 0
+    assert rows_of(renumbered, "deaths", "fk_player", "fk_map") == [(2, 3, 3), (3, None, None)]
