@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.analytics.stored import player_headlines
+from rosterlake.config import COMPLETE_MAPS
 from rosterlake.operators import sieve
 from rosterlake.operators.changes import apply_versions
 from rosterlake.operators.frames import no_rows
@@ -13,15 +14,18 @@ from rosterlake.plans import refresh
 from rosterlake.plans.queries import new_warehouse
 from rosterlake.plans.reconcile import compare_tournaments
 from rosterlake.plans.stat_access import FiledStats, ScannedStats
+from rosterlake.plans.team_matches import build_team_matches, refresh_team_matches, team_match_table
 from rosterlake.sinks.keyed import KeyedTable
 from rosterlake.sinks.shelved import SHELVES
 from rosterlake.sinks.table import ParquetTable
 from rosterlake.sinks.warehouse import Warehouse
 from rosterlake.sources.league import read_league
+from rosterlake.sqlspec import specification
 from rosterlake.star.fact import fact_rows
 from rosterlake.star.schemas import LOOKUP_KEYS, PRICE_FACT
 from rosterlake.star.views import with_surrogate_keys
 from rosterlake.storage import materialize
+from tests import support
 from tests.support import files_under, folders_under, plan_of, rows_of, session_settings, stop, write_league
 
 
@@ -198,3 +202,18 @@ def test_small_dimensions_renumber_the_fact_without_shuffling_it(spark):
     renumbered = with_surrogate_keys(fact, dimensions)
     assert shuffles_of(renumbered, "deaths") == 0
     assert rows_of(renumbered, "deaths", "fk_player", "fk_map") == [(2, 3, 3), (3, None, None)]
+
+
+def test_team_matches_are_refreshed_through_the_sieve(spark, dirty_dir, tmp_path, nothing_is_small):
+    league, table = read_league(spark, dirty_dir), team_match_table(spark, str(tmp_path))
+    build_team_matches(table, league, COMPLETE_MAPS)
+    replace = table.replace
+
+    def replace_sifted(rows, keys):
+        assert is_sifted(rows)
+        replace(rows, keys)
+
+    table.replace = replace_sifted
+    refresh_team_matches(table, league, COMPLETE_MAPS)
+    expected = support.run_sql(dirty_dir, specification("plans", "team_match_refresh"))
+    support.assert_same_table(table.read().select(*expected.schema.names).toArrow(), expected)
