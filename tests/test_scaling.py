@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.analytics.stored import player_headlines
+from rosterlake.audits.fact import faulty_sides
 from rosterlake.config import COMPLETE_MAPS
-from rosterlake.operators import sieve
+from rosterlake.operators import joins, sieve
 from rosterlake.operators.changes import apply_versions
 from rosterlake.operators.frames import no_rows
 from rosterlake.plans import refresh
@@ -217,3 +218,11 @@ def test_team_matches_are_refreshed_through_the_sieve(spark, dirty_dir, tmp_path
     refresh_team_matches(table, league, COMPLETE_MAPS)
     expected = support.run_sql(dirty_dir, specification("plans", "team_match_refresh"))
     support.assert_same_table(table.read().select(*expected.schema.names).toArrow(), expected)
+
+
+def test_the_side_audit_takes_more_tasks_for_more_stat_rows(sample, monkeypatch):
+    monkeypatch.setattr(joins, "_STORED_BYTES_PER_TASK", 100)
+    n_tasks = joins.scanned_bytes(sample["player_map_stats"]) // 100
+    plan = "\n".join(plan_of(faulty_sides(sample)))
+    (found,) = re.findall(r"Exchange\nInput .*person_id.*\n.*match_map_id#\w+, (\d+)\)", plan)
+    assert int(found) >= n_tasks > 8
