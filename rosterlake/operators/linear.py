@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake.operators.frames import stack
-from rosterlake.operators.joins import broadcast_if_small, broadcast_threshold, scanned_bytes
+from rosterlake.operators.joins import broadcast_threshold, scanned_bytes, tasks_for
 from rosterlake.storage import materialize
 
 _BYTES_PER_UNKNOWN = 80
 
+# A broadcast passes through the driver anew in each iteration, so this many share the threshold.
+_USUAL_ITERATIONS = 32
+
 
 class NotConverged(RuntimeError):
     """An iterative method could not reach the requested accuracy."""
@@ -46,11 +49,12 @@ def solve_symmetric(
         F.expr("sum(residual * product / diagonal) AS curvature"),
         F.expr("max(abs(residual)) AS worst"),
     ]
+    strategy = "broadcast" if _bears_repeating(equations, size_bytes) else "merge"
     previous_size, length = float("inf"), 1.0
     for _ in range(max_iterations):
         scaled = state.selectExpr("unknown", "residual / diagonal AS value")
         own = state.selectExpr("*", "residual AS product")
-        products = stack([own, couple(broadcast_if_small(scaled, size_bytes))])
+        products = stack([own, couple(scaled.hint(strategy))])
         observed = Observation()
         state = materialize(products.groupBy("unknown").agg(*totals).observe(observed, *measures))
         sums = observed.get
@@ -70,18 +74,21 @@ def dealt(entries: DataFrame, key: str) -> Iterator[DataFrame]:
 
     Lost parts come back from the stored table. One small enough to broadcast is left as it is.
     """
-    if scanned_bytes(entries) <= broadcast_threshold(entries):
+    if _bears_repeating(entries, scanned_bytes(entries)):
         yield entries
         return
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cached = entries.repartition(partitions, key).sortWithinPartitions(key).persist()
+    cached = entries.repartition(tasks_for(entries), key).sortWithinPartitions(key).persist()
     try:
         cached.count()
-        yield cached
+        yield cached.hint("merge")
     finally:
         cached.unpersist()
 
 
+def _bears_repeating(rows: DataFrame, size_bytes: int) -> bool:
+    return size_bytes * _USUAL_ITERATIONS <= broadcast_threshold(rows)
+
+
 def _advanced(state: DataFrame, inertia: float, length: float) -> DataFrame:
     """Turn the ``heading``, whose product with the matrix is the ``effect``, and step along it."""
     heading = f"(residual / diagonal + {inertia!r}D * heading)"

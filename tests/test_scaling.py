@@ -11,6 +11,7 @@ from rosterlake.config import COMPLETE_MAPS
 from rosterlake.operators import joins, sieve
 from rosterlake.operators.changes import apply_versions
 from rosterlake.operators.frames import no_rows
+from rosterlake.operators.linear import solve_symmetric
 from rosterlake.plans import refresh
 from rosterlake.plans.queries import new_warehouse
 from rosterlake.plans.reconcile import compare_tournaments
@@ -226,3 +227,16 @@ def test_the_side_audit_takes_more_tasks_for_more_stat_rows(sample, monkeypatch)
     plan = "\n".join(plan_of(faulty_sides(sample)))
     (found,) = re.findall(r"Exchange\nInput .*person_id.*\n.*match_map_id#\w+, (\d+)\)", plan)
     assert int(found) >= n_tasks > 8
+
+
+def test_a_solver_does_not_broadcast_a_long_vector_in_every_iteration(spark):
+    equations = spark.range(20_000).selectExpr("id AS unknown", "3D AS diagonal", "8D AS target")
+    pairs = spark.range(20_000).selectExpr("id AS unknown", "id ^ 1 AS other")
+
+    def couple(vector):
+        products = pairs.join(vector, "unknown").selectExpr("other AS unknown", "value AS product")
+        assert not any("Broadcast" in line for line in plan_of(products))
+        return products
+
+    solution = solve_symmetric(equations, couple, 1e-9)
+    assert rows_of(solution.select(F.round("value", 6)).distinct()) == [(2.0,)]
