@@ -21,6 +21,7 @@ from rosterlake.storage import materialize
 
 _SLICE = "_slice"
 _LEAST_SLICE_ROWS = 100_000
+_MOST_SLICE_ROWS = 500_000
 _SAMPLES_PER_SLICE = 100
 
 # monotonically_increasing_id keeps a row's offset within its partition in the low 33 bits.
@@ -65,10 +66,14 @@ def with_dense_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> Dat
 
 
 def _count_slices(rows: DataFrame, n_rows: int) -> int:
-    """One per shuffle partition, or fewer for small data if the session merges small partitions."""
+    """One per shuffle partition, or fewer for small data if the session merges small partitions.
+
+    Large data gets more, so that what one task sorts does not grow with it.
+    """
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     merges = settings.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    partitions = max(partitions, math.ceil(n_rows / _MOST_SLICE_ROWS))
     return min(partitions, math.ceil(n_rows / _LEAST_SLICE_ROWS) if merges else n_rows)
 
 
@@ -96,8 +101,8 @@ class OrderedGroups:
     """Groups of rows in ascending order, nulls first, cut into slices of about equal size.
 
     ``order`` must be unique within a group. Only a group that lies at one of the ``cuts`` can
-    continue in another slice, so what is carried over is at most two rows per shuffle partition,
-    however large the data is. That bound is what allows it to be broadcast.
+    continue in another slice, so what is carried over is at most two rows per slice, however large
+    the groups are. That bound is what allows it to be broadcast.
     """
 
     sliced: DataFrame

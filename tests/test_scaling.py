@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlake.analytics.form import player_consistency
 from rosterlake.analytics.stored import player_headlines
 from rosterlake.audits.fact import faulty_sides
 from rosterlake.config import COMPLETE_MAPS
-from rosterlake.operators import joins, sieve
+from rosterlake.operators import joins, ordering, sieve
 from rosterlake.operators.changes import apply_versions
 from rosterlake.operators.frames import no_rows
 from rosterlake.operators.linear import solve_symmetric
@@ -240,3 +241,12 @@ def test_a_solver_does_not_broadcast_a_long_vector_in_every_iteration(spark):
 
     solution = solve_symmetric(equations, couple, 1e-9)
     assert rows_of(solution.select(F.round("value", 6)).distinct()) == [(2.0,)]
+
+
+def test_slices_outnumber_the_shuffle_partitions_once_they_are_full(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_LEAST_SLICE_ROWS", 10)
+    monkeypatch.setattr(ordering, "_MOST_SLICE_ROWS", 50)
+    fact = spark.range(1, 1001).selectExpr("1L AS fk_player", "double(id) AS fantasy_score")
+    assert ordering.OrderedGroups.of(fact, ["fk_player"], ["fantasy_score"]).n_slices == 20
+    scores = ["floor_score", "median_score", "ceiling_score"]
+    assert rows_of(player_consistency(fact), *scores) == [(100.0, 500.0, 900.0)]
