@@ -1,9 +1,12 @@
 """Small conveniences for assembling DataFrames."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,3 +34,23 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """``rows`` in a copy of their session, so that ``settings`` reach no job that runs beside."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    if all(spark.conf.get(name, None) == str(value) for name, value in settings.items()):
+        return rows
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A session may list settings of the whole application, which no session can set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    # Dropping a view uncaches an equal frame, so a spare column makes it differ from all.
+    rows.withColumn(view, F.lit(view)).createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").drop(view)
+    finally:
+        spark.catalog.dropGlobalTempView(view)

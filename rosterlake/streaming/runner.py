@@ -52,12 +52,14 @@ def start_job(
     folder: str,
     on_batch: Callable[[DataFrame, int, Scratch], None],
     interval: str | None = None,
+    stored: bool = True,
 ) -> StreamingQuery:
     """Call ``on_batch(batch, batch_id, scratch)`` with each batch of new or updated rows.
 
     Progress is kept in ``folder``, beside the job's tables. A batch that was interrupted comes
     again with the same id and rows, so ``on_batch`` must bear repeating. Without an ``interval``
-    such as ``"5 minutes"``, the query handles what has arrived and then ends.
+    such as ``"5 minutes"``, the query handles what has arrived and then ends. Batches need
+    not be ``stored`` if they come straight from files, which are as quick to read again as a copy.
     """
     spark = rows.sparkSession
 
@@ -65,7 +67,7 @@ def start_job(
         # Storing the batch computes it just once, and moves it to the caller's session, where
         # adaptive execution can balance joins even if the stream itself has state.
         with Scratch(spark) as scratch:
-            on_batch(scratch.store(batch), batch_id, scratch)
+            on_batch(scratch.store(batch) if stored else batch, batch_id, scratch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
